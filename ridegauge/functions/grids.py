@@ -5,11 +5,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridegauge.functions.numbers import is_finite
+
 CELL = ("cell_x", "cell_y")
 MAP_ZOOM = 7
 HEX_RADIUS = 0.005
 
 
+def on_the_map() -> Column:
+    """Whether a point has a cell at all. Spark would file a NaN coordinate under cell 0."""
+    return is_finite(F.col("longitude")) & is_finite(F.col("latitude"))
+
+
 def square_cell(zoom: int = MAP_ZOOM) -> list[Column]:
     """`cell_x` and `cell_y` at `2 ** zoom` cells per degree. Powers of two make the cells nest exactly."""
     scale = 2.0**zoom

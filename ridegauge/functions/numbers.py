@@ -1,4 +1,4 @@
-"""Strict number parsing, and the one special function the models need."""
+"""Strict parsing of fields, and the one special function the models need."""
 
 import math
 
@@ -14,7 +14,7 @@ _EXACT_FACTORS = 24
 
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark sorts above them; null for null."""
-    return F.abs(value) < math.inf
+    return F.abs(value.cast("double")) < math.inf
 
 
 def parse_decimal(text: Column) -> Column:
@@ -27,6 +27,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{INTEGER}\z"), text.try_cast("long"))
 
 
+def parse_boolean(text: Column) -> Column:
+    """An unpadded `true` or `false` in any case, or null. A bare cast would take `1` and `yes` too."""
+    return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
+
+
 def log_rising_factorial(base: Column, n: Column) -> Column:
     """`ln(base * (base + 1) * ... * (base + n - 1))` for a positive base, in constant time.
 

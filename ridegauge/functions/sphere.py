@@ -16,7 +16,7 @@ def metres_between(longitude_a: str, latitude_a: str, longitude_b: str, latitude
             + cos(radians({latitude_a})) * cos(radians({latitude_b}))
               * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"""
     )
-    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), haversine))))
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(F.abs(haversine))))
 
 
 def pickup_metres() -> Column:

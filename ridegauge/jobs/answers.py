@@ -35,7 +35,14 @@ def answer_from_history(calls: DataFrame, history: DataFrame, location: str) ->
     return _answer(calls, lambda probes: lookups.against_history(probes, history), location)
 
 
-def answer_from_files(calls: DataFrame, folder: str, zones: ShapeIndex, location: str, prefix: str = PREFIX) -> DataFrame:
+def answer_from_store(calls: DataFrame, store: RateStore, zones: ShapeIndex, location: str) -> DataFrame:
+    """As `answer_from_history`, from a rate store and the zones that it was computed for."""
+    return _answer(calls, lambda probes: lookups.against_zone_rates(probes, store.read(), zones), location)
+
+
+def answer_from_files(
+    calls: DataFrame, folder: str, zones: ShapeIndex, location: str, prefix: str = PREFIX
+) -> DataFrame:
     """Run the whole system: the matcher's files to a topic, the topic to stored rates, the rates to answers.
 
     Under `location` it leaves `topic`, `invalid_lines` and `rates`, and what `answer_from_history` does.
@@ -45,18 +52,22 @@ def answer_from_files(calls: DataFrame, folder: str, zones: ShapeIndex, location
     publish_files(spark, folder, topic, prefix, run_id="files")
     quarantine_records(topic.read(), f"{location}/invalid_lines")
     backfill(valid_lines(decode_lines(topic.read(), "payload")), zones, store)
-    return _answer(calls, lambda probes: lookups.against_zone_rates(probes, store.read(), zones), location)
+    return answer_from_store(calls, store, zones, location)
 
 
 def _answer(calls: DataFrame, look_up: Callable[[DataFrame], lookups.Timeline], location: str) -> DataFrame:
     decoded = materialize(decode_calls(calls))
     scores = look_up(decoded.where(F.col("problem").isNull()).withColumnRenamed("call_id", "probe_id")).scores()
     replies = scores.select(F.col("probe_id").alias("call_id"), F.lit(ANSWERED).alias("status"), "n_rates", "result")
-    refusals = decoded.where(F.col("problem").isNotNull()).select("call_id", _refusal(0).alias("status"), _refusal(1).alias("error"))
-    return write_new(replies, f"{location}/replies", "json").unionByName(
-        write_new(refusals, f"{location}/refused", "json").drop("error"), allowMissingColumns=True
-    )
+    refusals = decoded.where(F.col("problem").isNotNull()).select("call_id", _refusal().alias("refusal"))
+    answered = write_new(replies, f"{location}/replies", "json")
+    refused = write_new(refusals.select("call_id", "refusal.*"), f"{location}/refused", "json")
+    return answered.unionByName(refused.drop("error"), allowMissingColumns=True)
 
 
-def _refusal(part: int) -> Column:
-    return F.coalesce(*[F.when(F.col("problem") == problem, reply[part]) for problem, reply in REFUSALS.items()])
+def _refusal() -> Column:
+    choices = [
+        F.when(F.col("problem") == problem, F.struct(F.lit(status).alias("status"), F.lit(error).alias("error")))
+        for problem, (status, error) in REFUSALS.items()
+    ]
+    return F.coalesce(*choices)

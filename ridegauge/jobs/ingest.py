@@ -59,7 +59,9 @@ def load_strictly(files: DataFrame, location: str, fail_on_bad_line: bool = Fals
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
     verdicts = materialize(
         decoded.groupBy("object_key").agg(
-            F.count("line_no").alias("n_lines"), F.count(bad_line).alias("n_bad"), F.min(bad_line).alias("first_bad_line")
+            F.count("line_no").alias("n_lines"),
+            F.count(bad_line).alias("n_bad"),
+            F.min(bad_line).alias("first_bad_line"),
         )
     )
     refused = verdicts.where("n_bad > 0")

@@ -64,11 +64,11 @@ def export_documents(rates: DataFrame, zones: DataFrame, location: str) -> None:
     """
     polygon = F.struct(F.lit("Polygon").alias("type"), F.min_by("rings", "wkt").alias("coordinates"))
     shapes = materialize(zone_polygons(zones).groupBy("zone_name").agg(F.to_json(polygon).alias("polygon")))
-    fields = F.to_json(F.struct(F.col("zone_name").alias("polygonName"), F.col("computed_at").alias("computeAt"), "rate"))
+    fields = F.expr("to_json(struct(zone_name AS polygonName, computed_at AS computeAt, rate))")
     document = F.concat(F.rtrim(fields, F.lit("}")), F.lit(',"polygon":'), "polygon", F.lit("}"))
-    rates = materialize(rates)
+    with_shapes = materialize(rates).join(shapes, "zone_name")
     for side, collection in COLLECTIONS.items():
-        rates.where(F.col("side") == side).join(shapes, "zone_name").select(document).write.text(f"{location}/{collection}")
+        with_shapes.where(F.col("side") == side).select(document).write.text(f"{location}/{collection}")
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -42,7 +42,7 @@ def demand_centres(pickups: DataFrame, k: int = 12, tolerance: float = 0.0002, s
 
 def _rough_centres(places: DataFrame, k: int, tolerance: float, seed: int) -> list[_Centre]:
     squares = _weighted_means(places, *square_cell(_SEED_ZOOM)).withColumn("features", array_to_vector(F.array(*POINT)))
-    model = KMeans(k=max(k, 2), weightCol="weight", tol=tolerance, maxIter=100, seed=seed).fit(squares)
+    model = KMeans(k=max(k, 2), weightCol="weight", tol=tolerance, maxIter=100, seed=seed, solver="row").fit(squares)
     return [(float(x), float(y)) for x, y in model.clusterCenters()[:k]]
 
 

@@ -22,16 +22,18 @@ def predict_latest_night(examples: DataFrame, features: Mapping[str, Column], ou
     features are merged into weighted rows before the fit. That loses nothing, and with coarse features
     it keeps the optimiser's many passes off the full data.
     """
-    examples = materialize(examples.withColumn("inputs", F.array(*[value.cast("double") for value in features.values()])))
+    inputs = F.array(*[value.cast("double") for value in features.values()])
+    examples = materialize(examples)
     latest = examples.agg(F.max("night")).first()[0]
     training = materialize(
         examples.where(F.col("night") < F.lit(latest))
-        .groupBy("inputs")
+        .groupBy(inputs.alias("inputs"))
         .agg(F.sum(outcome.cast("double")).alias("hits"), F.count("*").alias("n"))
         .selectExpr("inputs", "stack(2, 1D, hits, 0D, n - hits) AS (label, weight)")
         .where("weight > 0")
     )
-    return examples.where(F.col("night") == F.lit(latest)).withColumn(name, _fit(training)).drop("inputs")
+    held_out = examples.where(F.col("night") == F.lit(latest)).withColumn("inputs", inputs)
+    return held_out.withColumn(name, _fit(training)).drop("inputs")
 
 
 def in_steps(value: Column, step: float) -> Column:
@@ -50,7 +52,8 @@ def _fit(training: DataFrame) -> Column:
     hits, size = training.selectExpr("sum(label * weight)", "sum(weight)").first()
     if not size or hits in (0, size):
         return F.lit(hits / size if size else 0.5)
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_EXAMPLES / size, maxIter=40, tol=1e-4, family="binomial")
+    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_EXAMPLES / size, maxIter=40, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
-    score = model.intercept + sum(float(slope) * F.col("inputs")[i] for i, slope in enumerate(model.coefficients.toArray()))
+    slopes = model.coefficients.toArray().tolist()
+    score = model.intercept + sum(slope * F.col("inputs")[i] for i, slope in enumerate(slopes))
     return 1 / (1 + F.exp(-score))

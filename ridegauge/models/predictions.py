@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ridegauge.functions.clock import HOUR, PERIOD, night, period_start
 from ridegauge.functions.sphere import pickup_metres
 from ridegauge.models.holdout import in_steps, predict_latest_night, time_of_day
-from ridegauge.operators.attempts import RUN
+from ridegauge.operators.attempts import RUN, SIDES
 from ridegauge.operators.rates import entity_rates, merge_rates
-from ridegauge.operators.requests import request_spans
+from ridegauge.operators.requests import first_match
 from ridegauge.sources.scratch import materialize
 
 # Beyond this distance nobody is matched, and a bad position fix says no more than a far driver.
@@ -17,7 +17,16 @@ _FAR_KM = 8.0
 
 def match_probability(attempts: DataFrame) -> DataFrame:
     """The `probability` that each tried pair of the latest night is matched, from distance and competition."""
-    km, rival_drivers, rival_requests = F.col("km"), F.col("km") - F.col("request_km"), F.col("km") - F.col("driver_km")
+    pairs = _tried_pairs(attempts)
+    latest = pairs.agg(F.max("night")).first()[0]
+    # Ids are several times the size of the rest, and only the scored night needs them after this.
+    ids = F.when(F.col("night") == F.lit(latest), F.struct(*RUN, "request_id", "driver_id")).alias("ids")
+    examples = pairs.select("night", ids, "is_match", "km", "request_key", "driver_key")
+    for side in SIDES:
+        examples = examples.join(_options(pairs, side), f"{side}_key").drop(f"{side}_key")
+
+    km = F.col("km")
+    rival_drivers, rival_requests = km - F.col("request_km"), km - F.col("driver_km")
     features = {
         "distance": in_steps(km, 0.25),
         "is_nearest_driver": rival_drivers == 0,
@@ -28,22 +37,22 @@ def match_probability(attempts: DataFrame) -> DataFrame:
         "drivers_tried": in_steps(F.log("request_options"), 0.5),
         "requests_tried": in_steps(F.log("driver_options"), 0.5),
     }
-    scored = predict_latest_night(_contested_pairs(attempts).withColumn("night", night()), features, F.col("is_match"), "probability")
-    return scored.select(*RUN, "request_id", "driver_id", "is_match", "probability")
+    scored = predict_latest_night(examples, features, F.col("is_match"), "probability")
+    return scored.select("ids.*", "is_match", "probability")
 
 
 def request_failure(attempts: DataFrame) -> DataFrame:
     """The `risk` that each request of the latest night goes unserved, from the field at its first tick."""
-    requests = request_spans(attempts).select(
-        "request_id", F.col("first_at").alias("computed_at"), F.col("matched_at").isNull().alias("unserved")
-    )
+    pairs = _tried_pairs(attempts)
+    requests = pairs.groupBy("request_id").agg(F.min("computed_at").alias("computed_at"), first_match())
     openings = (
-        _contested_pairs(attempts)
-        .join(requests, ["request_id", "computed_at"])
-        .groupBy("request_id", F.col("computed_at").alias("first_at"), night(), "unserved")
+        pairs.join(requests, ["request_id", "computed_at"])
+        .join(_options(pairs, "driver"), "driver_key")
+        .groupBy("request_id", F.col("computed_at").alias("first_at"), "night", "matched_at")
         .agg(
             F.min("km").alias("km"),
             F.count("*").alias("drivers"),
+            F.sum(F.exp(-F.col("km"))).alias("nearby_supply"),
             F.max("driver_options").alias("requests"),
             F.max(F.col("km") == F.col("driver_km")).alias("is_nearest_to_someone"),
         )
@@ -54,9 +63,12 @@ def request_failure(attempts: DataFrame) -> DataFrame:
         "drivers": in_steps(F.log("drivers"), 0.25),
         "requests": in_steps(F.log("requests"), 0.25),
         "is_nearest_to_someone": F.col("is_nearest_to_someone"),
-        **time_of_day("first_at"),
+        "nearby_supply": in_steps(F.log("nearby_supply"), 0.25),
     }
-    return predict_latest_night(openings, features, F.col("unserved"), "risk").select("request_id", "first_at", "unserved", "risk")
+    # An id can return on a later night. Judging each by its own night keeps the scored night out of the training.
+    failed = ~night("matched_at").eqNullSafe(F.col("night"))
+    scored = predict_latest_night(openings, features, failed, "risk")
+    return scored.select("request_id", "first_at", F.col("matched_at").isNull().alias("unserved"), "risk")
 
 
 def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFrame:
@@ -65,7 +77,7 @@ def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFram
     A period has few requests, so its rate is mostly noise. The features are therefore pooled counts:
     the zone's whole past, its last hour and quarter of an hour, and the city's.
     """
-    rates = materialize(entity_rates(located_requests, "zone_name", period_start(period)).withColumn("night", night("period_start")))
+    rates = materialize(entity_rates(located_requests, "zone_name", night(), period_start(period)))
     zone = Window.partitionBy("zone_name").orderBy("period_start")
     tonight = Window.partitionBy("night").orderBy("period_start")
     city = merge_rates(rates, "night", "period_start").select(
@@ -81,22 +93,22 @@ def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFram
         }
     )
     features = {name: F.col(name) for name in ("city_rate", "usual", "last_hour", "last_quarter")}
-    scored = predict_latest_night(
-        examples.where(F.col("previous_rate").isNotNull()), features | time_of_day("period_start"), F.col("rate"), "forecast"
-    )
+    features |= time_of_day("period_start")
+    scored = predict_latest_night(examples.where("previous_rate IS NOT NULL"), features, F.col("rate"), "forecast")
     return scored.select("zone_name", "period_start", "rate", "previous_rate", "forecast")
 
 
-def _contested_pairs(attempts: DataFrame) -> DataFrame:
-    """Each run's pairs with their distance, and for both members their number of options and least distance."""
-    km = F.least(F.min(pickup_metres()) / 1000, F.lit(_FAR_KM))
-    pairs = materialize(attempts.groupBy(*RUN, "request_id", "driver_id").agg(F.max("is_match").alias("is_match"), km.alias("km")))
-    contested = pairs
-    for side in ("driver", "request"):
-        member = [*RUN, f"{side}_id"]
-        options = pairs.groupBy(*member).agg(F.count("*").alias(f"{side}_options"), F.min("km").alias(f"{side}_km"))
-        contested = contested.join(options, member)
-    return contested
+def _tried_pairs(attempts: DataFrame) -> DataFrame:
+    """Each run's distinct pairs with their distance, and a short key for each of their two members in that run."""
+    km = F.least(F.min(pickup_metres()) / 1000, F.lit(_FAR_KM)).alias("km")
+    pairs = attempts.groupBy(*RUN, "request_id", "driver_id").agg(F.max("is_match").alias("is_match"), km)
+    keys = [F.xxhash64(*RUN, f"{side}_id").alias(f"{side}_key") for side in SIDES]
+    return materialize(pairs.select("*", night(), *keys))
+
+
+def _options(pairs: DataFrame, side: str) -> DataFrame:
+    """For each member of a run on one side, with how many it was tried and how far the nearest was."""
+    return pairs.groupBy(f"{side}_key").agg(F.count("*").alias(f"{side}_options"), F.min("km").alias(f"{side}_km"))
 
 
 def _pooled(window: WindowSpec, prior: Column, prior_requests: int = 10) -> Column:

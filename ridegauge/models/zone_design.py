@@ -7,7 +7,7 @@ a fixed lattice, after one pass over the pickups.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.operators.attempts import POINT
@@ -18,16 +18,20 @@ from ridegauge.sources.scratch import materialize
 
 LATTICE = 1024
 
-# What a cut costs: per unit of demand out of balance, and of log aspect ratio; and what it gains per unit
-# of difference between the match rates of its halves.
-_IMBALANCE_COST = 10.0
+# What a cut costs for the square of its halves' imbalance in demand per zone and for the square of their log
+# aspect ratios, and what it gains for the difference between their match rates.
+_IMBALANCE_COST = 20.0
 _ELONGATION_COST = 1.0
 _CONTRAST_GAIN = 2.0
+# Levels beyond the fewest possible. They let a cut give most of the zones to a small, busy half.
+_SPARE_LEVELS = 2
 
 _BOX = ("west", "east", "south", "north", "quota")
 
 
-def design_zones(pickups: DataFrame, current: ShapeIndex, n_zones: int | None = None, lattice: int = LATTICE) -> DataFrame:
+def design_zones(
+    pickups: DataFrame, current: ShapeIndex, n_zones: int | None = None, lattice: int = LATTICE
+) -> DataFrame:
     """Propose `n_zones` zones, by default as many as there are now, over the current zones' bounding box.
 
     Cuts keep the pickups per zone even and the zones close to square. Among such cuts they prefer those
@@ -47,17 +51,18 @@ def design_zones(pickups: DataFrame, current: ShapeIndex, n_zones: int | None =
     row = F.least(F.floor((F.col("latitude") - area.y_low) / step_y), F.lit(lattice - 1)).alias("y")
     whole = dict(zip(_BOX, (F.lit(value).cast("long") for value in (0, lattice, 0, lattice, n_zones))))
     cells = materialize(attempt_rates(pickups.where(area.cell_of(*POINT).isNotNull()), column, row).withColumns(whole))
-    for _ in range(math.ceil(math.log2(n_zones))):
-        cells = materialize(_apply_cuts(cells, _best_cuts(cells, stretch)))
+    for levels_left in reversed(range(math.ceil(math.log2(n_zones)) + _SPARE_LEVELS)):
+        cells = materialize(_apply_cuts(cells, _best_cuts(cells, stretch, max_quota=2**levels_left)))
 
     all_pickups = cells.agg(F.sum("total")).first()[0]
     west, east = (area.x_low + step_x * F.col(edge) for edge in ("west", "east"))
     south, north = (area.y_low + step_y * F.col(edge) for edge in ("south", "north"))
     corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
+    ring = F.concat_ws(",", *[F.format_string("%.9f %.9f", x, y) for x, y in corners])
     width, height = (F.col("east") - F.col("west")) * stretch, F.col("north") - F.col("south")
     zones = number_rows(merge_rates(cells, *_BOX), [], ["south", "west"]).select(
         F.format_string("Zone %d", F.col("position") + 1).alias("zone_name"),
-        F.format_string("POLYGON((%s))", F.concat_ws(",", *[F.format_string("%.9f %.9f", x, y) for x, y in corners])).alias("wkt"),
+        F.format_string("POLYGON((%s))", ring).alias("wkt"),
         "matched",
         "total",
         "rate",
@@ -67,34 +72,35 @@ def design_zones(pickups: DataFrame, current: ShapeIndex, n_zones: int | None =
     return zones.withColumn("line_text", F.concat_ws("|", "wkt", "zone_name"))
 
 
-def _best_cuts(cells: DataFrame, stretch: float) -> DataFrame:
+def _best_cuts(cells: DataFrame, stretch: float, max_quota: int) -> DataFrame:
     """Per box that is to be cut: whether the cut `is_upright`, where it is `at`, and the `low_quota` below it."""
-    strips = merge_rates(
-        cells.where("quota > 1").selectExpr("*", "stack(2, true, x, false, y) AS (is_upright, strip)"), *_BOX, "is_upright", "strip"
-    )
+    both_ways = cells.where("quota > 1").selectExpr("*", "stack(2, true, x, false, y) AS (is_upright, strip)")
+    strips = merge_rates(both_ways, *_BOX, "is_upright", "strip")
     box = Window.partitionBy(*_BOX, "is_upright")
     up_to = box.orderBy("strip")
+    # Anywhere between two strips with pickups parts them alike, so a cut goes as near to the middle as it can.
+    middle = F.expr("if(is_upright, west + east, south + north) DIV 2")
     cuts = (
         strips.select(
             *_BOX,
             "is_upright",
-            F.floor((F.col("strip") + F.lead("strip").over(up_to) + 1) / 2).alias("at"),
+            "strip",
+            F.lead("strip").over(up_to).alias("next_strip"),
             *[F.sum(name).over(up_to).alias(f"low_{name}") for name in ("matched", "total")],
             *[F.sum(name).over(box).alias(name) for name in ("matched", "total")],
         )
-        .where(F.col("at").isNotNull())
-        .selectExpr("*", "(quota + int(2 * low_total > total)) DIV 2 AS low_quota")
+        .where(F.col("next_strip").isNotNull())
+        .withColumn("at", F.greatest(F.col("strip") + 1, F.least("next_strip", middle)))
+        .selectExpr("*", f"least(quota - 1, {max_quota}) AS most")
+        .selectExpr("*", "greatest(quota - most, least(most, bigint(rint(quota * low_total / total)))) AS low_quota")
     )
 
-    def elongation(length: str) -> Column:
-        across = F.expr(f"if(is_upright, (north - south) / {stretch}D, (east - west) * {stretch}D)")
-        return F.abs(F.log(F.expr(length) / across))
-
-    cost = (
-        _IMBALANCE_COST * F.expr("abs(low_total / low_quota - (total - low_total) / (quota - low_quota)) * quota / total")
-        + _ELONGATION_COST * F.greatest(elongation("at - if(is_upright, west, south)"), elongation("if(is_upright, east, north) - at"))
-        - _CONTRAST_GAIN * F.expr("abs(low_matched / low_total - (matched - low_matched) / (total - low_total))")
-    )
+    across = F.expr(f"if(is_upright, (north - south) / {stretch}D, (east - west) * {stretch}D)")
+    lengths = F.expr("at - if(is_upright, west, south)"), F.expr("if(is_upright, east, north) - at")
+    elongation = sum(F.log(length / across) ** 2 for length in lengths)
+    imbalance = F.expr("abs(low_total / low_quota - (total - low_total) / (quota - low_quota)) * quota / total")
+    contrast = F.expr("abs(low_matched / low_total - (matched - low_matched) / (total - low_total))")
+    cost = _IMBALANCE_COST * imbalance**2 + _ELONGATION_COST * elongation - _CONTRAST_GAIN * contrast
     best = F.min(F.struct(cost.alias("cost"), "is_upright", "at", "low_quota"))
     return cuts.groupBy(*_BOX).agg(best.alias("cut")).select(*_BOX, "cut.*")
 
@@ -107,4 +113,5 @@ def _apply_cuts(cells: DataFrame, cuts: DataFrame) -> DataFrame:
         "north": "if(NOT is_upright AND y < at, at, north)",
         "quota": "coalesce(if(if(is_upright, x, y) < at, low_quota, quota - low_quota), quota)",
     }
-    return cells.join(cuts, list(_BOX), "left").withColumns({name: F.expr(sql) for name, sql in halves.items()}).select(*cells.columns)
+    with_cuts = cells.join(cuts, list(_BOX), "left")
+    return with_cuts.withColumns({name: F.expr(sql) for name, sql in halves.items()}).select(*cells.columns)

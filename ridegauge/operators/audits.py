@@ -32,16 +32,18 @@ def quality_profile(raw_attempts: DataFrame) -> DataFrame:
     faults = raw_attempts.groupBy(day).agg(
         F.count("*").alias("n_rows"), *[F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()]
     )
-    originals = raw_attempts.groupBy(*ATTEMPT_FIELDS).agg(F.min("received_at").alias("received_at")).groupBy(day).count()
+    originals = raw_attempts.groupBy(*ATTEMPT_FIELDS).agg(F.min("received_at").alias("received_at"))
     repeats = F.col("n_rows") - F.coalesce("count", F.lit(0))
-    return faults.join(originals, "received_day", "left").select(*faults.columns, repeats.alias("n_repeats"))
+    days = faults.join(originals.groupBy(day).count(), "received_day", "left")
+    return days.select(*faults.columns, repeats.alias("n_repeats"))
 
 
 def run_audit(attempts: DataFrame) -> DataFrame:
     """Per run, whether every request was tried once with every driver, and nobody was matched twice."""
-    pairs = attempts.groupBy(*RUN, "request_id", "driver_id").agg(F.count("*").alias("n"), F.max("is_match").alias("is_match"))
     members = (
-        pairs.selectExpr("*", "explode(array(true, false)) AS is_request")
+        attempts.groupBy(*RUN, "request_id", "driver_id")
+        .agg(F.count("*").alias("n"), F.max("is_match").alias("is_match"))
+        .selectExpr("*", "explode(array(true, false)) AS is_request")
         .groupBy(*RUN, "is_request", F.expr("if(is_request, request_id, driver_id)"))
         .agg(F.sum("n").alias("n"), F.count("*").alias("partners"), (F.count_if("is_match") > 1).alias("is_double"))
     )

@@ -1,9 +1,9 @@
 """Raw lookup calls: strict decoding of their JSON bodies.
 
-`from_json` with a struct schema is both too strict and too lenient for this. It matches keys by case,
-and it takes quoted numbers and ignores text after the object. So a body is read as a map of raw values
-instead, after every string in it has been given a leading mark. A value that was quoted then no longer
-looks like a number or an object, and no body can imitate the unmarked end that is appended to it.
+On its own, `from_json` is both too strict and too lenient for this. It matches keys by case, while it
+takes quoted numbers and ignores text after the object. So every string in a body is first given a
+leading mark, and the known keys one spelling. A value that was quoted then no longer looks like a number
+or an object, and no body can imitate the unmarked end that is appended to it.
 """
 
 from functools import reduce
@@ -16,9 +16,9 @@ from ridegauge.functions.evaluation import once
 from ridegauge.functions.numbers import is_finite, parse_decimal, parse_integer
 from ridegauge.operators.attempts import SIDES
 
-# The keys of a body, in lower case, by the probe column that they fill.
+# The keys of a body and of its `point`, by the probe column that they fill.
 POINT_KEYS = {"longitude": "longitude", "latitude": "latitude"}
-BODY_KEYS = {"as_of": "computeat", "p": "precision", "alpha": "smoothing"}
+BODY_KEYS = {"as_of": "computeAt", "p": "precision", "alpha": "smoothing"}
 
 _INTEGERS = ("as_of", "p")
 _MARK = "~"
@@ -33,33 +33,24 @@ def decode_calls(calls: DataFrame) -> DataFrame:
     columns are then null. Keys match in any case, the last of a repeated key wins, unknown keys are
     ignored, and absent or null numbers read as 0.
     """
-    marked = F.regexp_replace("body_json", _JSON_STRING, f'"{_MARK}$1$2')
-    wrapped = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": 0}]}'))
-    parsed = calls.select(
-        "call_id",
-        "route",
-        once(F.from_json(wrapped, "items array<map<string, string>>, broken string", _STRICT)).alias("parsed"),
-    )
-    bodies = parsed.selectExpr(
-        "call_id",
-        "route",
-        "get(parsed.items, 0) AS body",
-        """(parsed.broken IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 0) IS NOT NULL
-            AND map_contains_key(get(parsed.items, 1), 'end')) IS TRUE AS is_object""",
-    )
-    bodies = bodies.withColumn("point_text", once(_last_value("body", "point")))
-    bodies = bodies.withColumn("point", once(F.from_json("point_text", "map<string, string>")))
+    items = F.col("parsed.items")
+    body = F.get(items, 0)
+    ends_there = (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
+    is_object = F.col("parsed.broken").isNull() & body.isNotNull() & ends_there
+    point_text = body[f"{_MARK}point"]
+    parsed = calls.select("call_id", "route", once(_parse_strictly(F.col("body_json"))).alias("parsed"))
+    parsed = parsed.withColumn("point", once(F.from_json(point_text, f"struct<{_raw_fields(*POINT_KEYS.values())}>")))
 
-    texts = {name: _last_value("point", key) for name, key in POINT_KEYS.items()}
-    texts |= {name: _last_value("body", key) for name, key in BODY_KEYS.items()}
-    raw = bodies.withColumn("raw", once(F.struct(*[text.alias(name) for name, text in texts.items()])))
-    numbers = raw.withColumns({name: _number(name, F.col("raw")[name]) for name in texts})
+    texts = {name: F.col("point")[_MARK + key] for name, key in POINT_KEYS.items()}
+    texts |= {name: body[_MARK + key] for name, key in BODY_KEYS.items()}
+    values = [(parse_integer if name in _INTEGERS else parse_decimal)(text).alias(name) for name, text in texts.items()]
+    numbers = parsed.select("*", F.inline(F.array(F.struct(*values))))
 
-    wrong_type = reduce(or_, [F.col("raw")[name].isNotNull() & F.col(name).isNull() for name in texts])
+    is_no_number = [text.isNotNull() & ~is_finite(F.col(name)).eqNullSafe(True) for name, text in texts.items()]
     problem = (
         F.when(~F.col("route").isin(*SIDES).eqNullSafe(True), "bad_route")
-        .when(~F.col("is_object") | wrong_type | ~F.col("point_text").startswith("{"), "bad_body")
-        .when(F.col("point_text").isNull(), "no_point")
+        .when(~is_object | reduce(or_, is_no_number) | ~point_text.startswith("{"), "bad_body")
+        .when(point_text.isNull(), "no_point")
     )
     is_sound = F.col("problem").isNull()
     return numbers.withColumn("problem", problem).select(
@@ -70,13 +61,22 @@ def decode_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def _last_value(members: str, key: str) -> Column:
-    """The raw value of the last member with a key. The map keeps repeated keys in their order."""
-    return F.expr(f"try_element_at(filter(map_entries({members}), m -> lower(m.key) = '{_MARK}{key}'), -1).value")
+def _parse_strictly(body: Column) -> Column:
+    """A struct of `items`, which are the body and the appended end, and of `broken`, set on a syntax error."""
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1$2')
+    for key in ("point", *POINT_KEYS.values(), *BODY_KEYS.values()):
+        marked = F.regexp_replace(marked, f'"{_MARK}(?!{key}"){_any_spelling(key)}"', f'"{_MARK}{key}"')
+    wrapped = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": 0}]}'))
+    item = f"struct<{_raw_fields('point', *BODY_KEYS.values())}, end: string>"
+    return F.from_json(wrapped, f"items array<{item}>, broken string", _STRICT)
+
 
+def _raw_fields(*keys: str) -> str:
+    return ", ".join(f"`{_MARK}{key}`: string" for key in keys)
 
-def _number(name: str, text: Column) -> Column:
-    if name in _INTEGERS:
-        return parse_integer(text)
-    value = parse_decimal(text)
-    return F.when(is_finite(value), value)
+
+def _any_spelling(key: str) -> str:
+    """A pattern for a key with each letter in either case, plain or as a JSON escape."""
+    return "".join(
+        rf"(?:[{small}{big}]|\\u00(?i:{ord(small):x}|{ord(big):x}))" for small, big in zip(key.lower(), key.upper())
+    )

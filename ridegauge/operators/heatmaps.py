@@ -39,7 +39,8 @@ def adaptive_cells(pickups: DataFrame, capacity: int = 50, max_zoom: int = 14) -
     siblings = Window.partitionBy("zoom", *[F.shiftright(axis, 1) for axis in CELL])
     is_reached = (F.col("zoom") == 0) | (F.col("parent_total") > capacity)
     is_split = (F.col("zoom") < max_zoom) & (F.col("total") > capacity)
-    return squares.withColumn("parent_total", F.sum("total").over(siblings)).where(is_reached & ~is_split).drop("parent_total")
+    with_parents = squares.withColumn("parent_total", F.sum("total").over(siblings))
+    return with_parents.where(is_reached & ~is_split).drop("parent_total")
 
 
 def neighbour_blend(points: DataFrame, zoom: int = MAP_ZOOM) -> DataFrame:

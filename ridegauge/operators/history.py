@@ -6,7 +6,7 @@ fewer than documents, so geometry is done once per distinct polygon and joined b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry, smoothing
@@ -21,7 +21,8 @@ SERIES = ("side", "zone_name")
 DOCUMENT = ("doc_id", *SERIES, "computed_at", "rate")
 
 _RINGS = "polygon.coordinates"
-_TOP_K_ROWS = 100_000
+# Up to this limit, Spark cuts a ranking short before its shuffle.
+_TOP_K_ROWS = 1000
 
 
 def newest_first() -> list[Column]:
@@ -51,14 +52,15 @@ def at_point(history: DataFrame, longitude: float, latitude: float) -> DataFrame
     return history.select(*DOCUMENT, geometry.shape_id(_RINGS)).join(covering, "shape_id", "left_semi").drop("shape_id")
 
 
-def look_up(history: DataFrame, side: str, longitude: float, latitude: float, time: int, p: int, alpha: float) -> DataFrame:
+def look_up(
+    history: DataFrame, side: str, longitude: float, latitude: float, time: int, p: int, alpha: float
+) -> DataFrame:
     """One lookup: a row with `n_rates` and the smoothed `result` of the `|p|` newest rates, or all if `p` is 0."""
     if side not in SIDES:
         raise ValueError(f"side must be one of {SIDES}, got {side!r}")
     documents = at_point(as_of(history.where(F.col("side") == side), time), longitude, latitude)
     if 0 < abs(p) <= _TOP_K_ROWS:
-        newest = documents.orderBy(*newest_first()).limit(abs(p))
-        ranked = newest.withColumn("recency", F.row_number().over(Window.partitionBy("side").orderBy(*newest_first())) - 1)
+        ranked = newest_per(documents, ["side"], abs(p))
     else:
         ranked = number_rows(documents, [], newest_first(), name="recency")
         ranked = ranked.where(F.col("recency") < smoothing.depth(F.lit(p)))
@@ -117,19 +119,22 @@ def shape_versions(history: DataFrame) -> DataFrame:
     """
     documents = history.select("zone_name", "computed_at", "doc_id", geometry.shape_id(_RINGS))
     numbered = number_rows(documents, ["zone_name"], ["computed_at", "doc_id"])
-    paired = over_nearby_rows(
-        numbered,
-        ["zone_name"],
-        lambda window: {"shape_before": F.lag("shape_id").over(window), "time_before": F.lag("computed_at").over(window)},
-        before=1,
-    )
+
+    def document_before(window: WindowSpec) -> dict[str, Column]:
+        return {"shape_before": F.lag("shape_id").over(window), "time_before": F.lag("computed_at").over(window)}
+
+    paired = over_nearby_rows(numbered, ["zone_name"], document_before, before=1)
     changes = paired.where(~F.col("shape_id").eqNullSafe(F.col("shape_before")))
     ends = numbered.groupBy("zone_name").agg(F.count("*").alias("position"), F.max("computed_at").alias("time_before"))
     breaks = changes.select(*ends.columns, "computed_at", "shape_id").unionByName(ends, allowMissingColumns=True)
     breaks = number_rows(breaks, ["zone_name"], ["position"], name="break_no")
 
-    openings = breaks.selectExpr("zone_name", "break_no + 1 AS version_no", "computed_at AS first_at", "position AS start", "shape_id")
-    closings = breaks.selectExpr("zone_name", "break_no AS version_no", "time_before AS last_at", "computed_at AS next_at", "position")
+    openings = breaks.selectExpr(
+        "zone_name", "break_no + 1 AS version_no", "computed_at AS first_at", "position AS start", "shape_id"
+    )
+    closings = breaks.selectExpr(
+        "zone_name", "break_no AS version_no", "time_before AS last_at", "computed_at AS next_at", "position"
+    )
     return (
         openings.join(closings, ["zone_name", "version_no"])
         .join(distinct_shapes(history), "shape_id")

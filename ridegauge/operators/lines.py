@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.evaluation import once
-from ridegauge.functions.numbers import is_finite, parse_decimal, parse_integer
+from ridegauge.functions.numbers import is_finite, parse_boolean, parse_decimal, parse_integer
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
 from ridegauge.sources.landing import PREFIX, SUFFIX
@@ -17,7 +17,7 @@ _PARSERS = {
     "string": lambda text: text,
     "double": parse_decimal,
     "bigint": parse_integer,
-    "boolean": lambda text: F.when(F.lower(text) == "false", False).when(F.lower(text) == "true", True),
+    "boolean": parse_boolean,
 }
 
 
@@ -59,7 +59,8 @@ def decode_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """
     split = lines.withColumn("_fields", F.split(F.rtrim(text, F.lit(",")), ","))
     fields = [_PARSERS[kind](F.get("_fields", i)).alias(name) for i, (name, kind) in enumerate(ATTEMPT_FIELDS.items())]
-    parsed = split.select(*lines.columns, once(F.struct(F.size("_fields").alias("_n_fields"), *fields)).alias("_parsed"))
+    n_fields = F.size("_fields").alias("_n_fields")
+    parsed = split.select(*lines.columns, once(F.struct(n_fields, *fields)).alias("_parsed"))
     all_finite = reduce(and_, [is_finite(F.col(name)) for name in COORDINATES])
     reason = (
         F.when(F.col(text).isNull(), "no_payload")

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry, smoothing
 from ridegauge.functions.clock import DAY, HOUR, PERIOD, period_start
-from ridegauge.functions.grids import CELL, MAP_ZOOM, square_cell
-from ridegauge.functions.numbers import is_finite
+from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import SIDES
 from ridegauge.operators.history import index_history_shapes
 from ridegauge.operators.ordering import block_of, number_rows
@@ -28,6 +27,7 @@ from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.scratch import materialize
 
 _QUESTION = ("probe_id", "side", "as_of", "p", "alpha")
+_DOCUMENT_TIES = ("zone_name", "doc_id")
 _BLOCK_ROWS = 32
 _AGE_BANDS = {"fresh": PERIOD, "hour": HOUR, "day": DAY}
 
@@ -76,8 +76,7 @@ def flat_probes(probes: DataFrame) -> DataFrame:
 
 def against_history(probes: DataFrame, history: DataFrame) -> Timeline:
     """Look up stored documents, each by the polygon it was stored with. Ties go by zone, then document."""
-    rates = history.select("side", geometry.shape_id("polygon.coordinates").alias("area"), "computed_at", "zone_name", "doc_id", "rate")
-    return build_timeline(_with_areas(probes, index_history_shapes(history)), rates, ["zone_name", "doc_id"])
+    return build_timeline(_with_areas(probes, index_history_shapes(history)), _by_shape(history), _DOCUMENT_TIES)
 
 
 def against_zone_rates(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -> Timeline:
@@ -117,27 +116,43 @@ def both_sides_by_square(probes: DataFrame, points: DataFrame, zoom: int = MAP_Z
     rates = entity_rates(points, "side", *square_cell(zoom), period_start(period)).select(
         "side", F.struct(*CELL).alias("area"), F.try_add("period_start", F.lit(period)).alias("computed_at"), "rate"
     )
-    on_the_map = is_finite(F.col("longitude")) & is_finite(F.col("latitude"))
-    areas = F.when(on_the_map, F.array(F.struct(*square_cell(zoom))))
+    areas = F.when(on_the_map(), F.array(F.struct(*square_cell(zoom))))
     asked = probes.withColumn("side", F.explode(F.lit(list(SIDES)))).withColumn("areas", areas)
     results = [F.max(F.when(F.col("side") == side, F.col("result"))).alias(f"{side}_result") for side in SIDES]
     return build_timeline(asked, rates, []).scores().groupBy("probe_id").agg(*results)
 
 
-def staleness(timeline: Timeline) -> DataFrame:
-    """Per side, how many probes rest on a newest rate of each age. Smoothing itself ignores gaps in time."""
+def staleness(probes: DataFrame, history: DataFrame) -> DataFrame:
+    """Per side, how many probes rest on a newest rate of each age. Smoothing itself ignores gaps in time.
+
+    The newest rate of several polygons is the newest of their newest, so their series need not be merged.
+    """
+    located = index_history_shapes(history).locate(probes, "area", keep_uncovered=True)
+    ticks = history.select("side", _shape_as_area(), "computed_at").distinct()
+    timeline = build_timeline(located.withColumn("areas", F.array("area")), ticks, [])
     age = F.try_subtract("as_of", "computed_at")
     band = F.when(F.col("computed_at").isNull(), "no_history")
     for name, limit in _AGE_BANDS.items():
         band = band.when(age < limit, name)
     return (
         timeline.newest_rates()
+        .groupBy("probe_id", "side", "as_of")
+        .agg(F.max("computed_at").alias("computed_at"))
         .groupBy("side", band.otherwise("older").alias("band"))
         .agg(F.count("*").alias("n_probes"), F.max(age).alias("max_age"))
         .selectExpr("side", "band", "n_probes", "n_probes / sum(n_probes) OVER (PARTITION BY side) AS share", "max_age")
     )
 
 
+def _shape_as_area() -> Column:
+    return geometry.shape_id("polygon.coordinates").alias("area")
+
+
+def _by_shape(history: DataFrame) -> DataFrame:
+    """Documents without their polygons. They are stored, because sorting them takes two passes."""
+    return materialize(history.select("side", _shape_as_area(), "computed_at", *_DOCUMENT_TIES, "rate"))
+
+
 def _with_areas(probes: DataFrame, areas: ShapeIndex) -> DataFrame:
     located = areas.locate(probes, "area", keep_uncovered=True)
     return located.groupBy(*_QUESTION).agg(F.sort_array(F.collect_list("area")).alias("areas"))

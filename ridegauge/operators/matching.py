@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 TASK_PAIRS = 1_000_000
 
 _PAIR = ("request_id", "driver_id")
+_PATH = "array<struct<request_id: string, driver_id: string>>"
 _SIZES = "matching_id string, computed_at bigint, n_possible bigint"
 
 
@@ -106,7 +107,7 @@ def _augmenting_pairs(pairs: DataFrame, matching: DataFrame, phase: int) -> Data
         pairs.select(*request)
         .distinct()
         .join(matching, request, "left_anti")
-        .selectExpr("*", "request_id AS root", "CAST(array() AS array<struct<request_id: string, driver_id: string>>) AS path")
+        .selectExpr("*", "request_id AS root", f"CAST(array() AS {_PATH}) AS path")
     )
     unvisited, forest = pairs, None
     while True:

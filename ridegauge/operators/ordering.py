@@ -72,22 +72,18 @@ def over_nearby_rows(
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
-    """Add `previous`: a struct of the `order` columns of the row before, null for a key's first row.
+    """The `keys` and `order` columns, with the row before's as the struct `previous`; null for a key's first row.
 
     `stretch` cuts a key into pieces that fit a task, such as hours, and must not fall as `order`
-    rises. The last row of each piece is handed to the next piece that has rows.
+    rises. The last row of each piece is handed to the next piece that has rows. Keys must not be null.
     """
-    rows = rows.withColumns({"_stretch": stretch, "_place": F.struct(*order)})
+    piece = [*keys, "_stretch"]
+    # The join below infers these filters for one branch. Stating them lets both branches share one shuffle.
+    present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    pieces = rows.withColumns({"_stretch": stretch, "_place": F.struct(*order)}).where(present)
+    pieces = pieces.select(*piece, "_place").repartition(*piece)
     next_stretch = F.lead("_stretch").over(Window.partitionBy(*keys).orderBy("_stretch"))
-    handed_over = (
-        rows.groupBy(*keys, "_stretch")
-        .agg(F.max("_place").alias("_place"))
-        .select(*keys, next_stretch.alias("_stretch"), "_place", F.lit(True).alias("_handed_over"))
-        .where(F.col("_stretch").isNotNull())
-    )
-    return (
-        rows.unionByName(handed_over, allowMissingColumns=True)
-        .withColumn("previous", F.lag("_place").over(Window.partitionBy(*keys, "_stretch").orderBy("_place")))
-        .where(F.col("_handed_over").isNull())
-        .drop("_stretch", "_place", "_handed_over")
-    )
+    handed_over = pieces.groupBy(*piece).agg(F.max("_place").alias("_last")).withColumn("_stretch", next_stretch)
+    in_piece = F.lag("_place").over(Window.partitionBy(*piece).orderBy("_place"))
+    joined = pieces.withColumn("_before", in_piece).join(handed_over.hint("merge"), piece, "left")
+    return joined.select(*keys, "_place.*", F.coalesce("_before", "_last").alias("previous"))

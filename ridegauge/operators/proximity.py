@@ -1,106 +1,29 @@
-"""Searches by distance around the requests that were never served.
+"""Joins by distance on the Earth. Space is cut into cubes, so each is an equi-join on nearby cubes.
 
-Space is cut into cubes (see `functions.sphere`), so every search is an equi-join on nearby cubes.
+Both sides need `longitude`, `latitude` and the columns of `sphere.position()`. In the results, the
+seeker's columns go by `a.` and the target's by `b.`.
 """
 
-import math
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions import sphere
-from ridegauge.functions.clock import night
 from ridegauge.functions.sphere import AXES
-from ridegauge.operators.attempts import POINT, driver_points
-from ridegauge.operators.components import connected_components
-from ridegauge.operators.requests import unserved_requests
-from ridegauge.sources.scratch import materialize
-
-CROWDED_PLACES = 16
-
-# Straight-line tests only narrow a search down, and allow this many metres for rounding.
-_SLACK = 1e-6
-_SPLIT = 4
-
-
-def missed_supply(attempts: DataFrame, metres: float = 500.0, seconds: int = 60) -> DataFrame:
-    """Per unserved request, the free drivers seen within `metres` and `seconds` of its last attempt."""
-    requests = materialize(unserved_requests(attempts, "last").withColumnRenamed("computed_at", "last_at"))
-    points = driver_points(attempts)
-    taken = points.where("is_match").select("driver_id", "computed_at").distinct()
-    free = points.select("driver_id", "computed_at", *POINT).distinct().join(taken, taken.columns, "left_anti")
-
-    # Requests given up at the same place and time share one search.
-    moment, slot_seconds = ["last_at", *POINT], max(2 * seconds, 1)
-    first_slot = F.floor(F.try_subtract("last_at", F.lit(seconds)) / slot_seconds)
-    searches = requests.select(*moment).distinct().withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-    sightings = free.withColumn("slot", F.floor(F.col("computed_at") / slot_seconds))
-    found = (
-        _pairs_within(searches.withColumns(sphere.position()), sightings.withColumns(sphere.position()), "slot", metres)
-        .where(F.abs(F.col("b.computed_at") - F.col("a.last_at")) <= seconds)
-        .groupBy(*[f"a.{name}" for name in moment])
-        .agg(F.count_distinct("driver_id").alias("n_drivers"), F.min(_metres_apart()).alias("nearest_metres"))
-    )
-    return requests.join(found, moment, "left").select(
-        "request_id", "last_at", F.coalesce("n_drivers", F.lit(0)).alias("n_drivers"), "nearest_metres"
-    )
-
-
-def hotspots(attempts: DataFrame, metres: float = 400.0, min_requests: int = 3, crowded: int = CROWDED_PLACES) -> DataFrame:
-    """Cluster each night's unserved requests by density (DBSCAN; Ester, Kriegel, Sander and Xu, 1996).
-
-    A request's `role` is core, border or noise, and its `hotspot` is named after its first core request.
-
-    Cubes are so small that everything in one is mutually near, so a cube's core places are one node of
-    the graph. Places in a cube with more than `crowded` of them are core without any count, and are
-    never paired with each other. Only the places of the other cubes list their neighbours, so the
-    number of pairs grows with the places and not with their square.
-    """
-    side = sphere.chord(metres) / math.sqrt(3) - _SLACK
-    requests = materialize(unserved_requests(attempts, "first").select("request_id", night(), *POINT))
-    places = (
-        requests.groupBy("night", *POINT)
-        .agg(F.count("*").alias("weight"), F.min("request_id").alias("place"))
-        .withColumns(sphere.position())
-        .withColumn("node", sphere.cube(side).cast("string"))
-    )
-    cubes = places.groupBy("night", "node").agg((F.count("*") > max(crowded, min_requests)).alias("is_crowded"))
-    places = materialize(places.join(cubes, ["night", "node"]))
-
-    nearby = _pairs_within(places.where(~F.col("is_crowded")), places, "night", metres)
-    counts = nearby.groupBy("a.place").agg(F.sum("b.weight").alias("n_near"))
-    is_core = F.col("is_crowded") | (F.col("n_near") >= min_requests)
-    places = materialize(places.join(counts, "place", "left").withColumn("is_core", is_core))
-    cores = places.where("is_core")
+from ridegauge.operators.attempts import POINT
 
-    sparse_links = _pairs_within(cores.where(~F.col("is_crowded")), cores, "night", metres).select(*_link())
-    links = sparse_links.union(_crowded_links(places.where("is_crowded"), metres, side))
-    members = cores.join(connected_components(links, "night"), ["night", "node"], "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
-    names = members.groupBy("night", "component").agg(F.min("place").alias("hotspot"))
-    named = members.join(names, ["night", "component"])
+# Bounds only narrow a search down, and allow this many metres for rounding.
+SLACK = 1e-6
 
-    borders = (
-        _pairs_within(places.where(~F.col("is_core")), named, "night", metres)
-        .groupBy("night", *[f"a.{axis}" for axis in POINT])
-        .agg(F.lit("border").alias("role"), F.min("hotspot").alias("hotspot"))
-    )
-    roles = named.select("night", *POINT, F.lit("core").alias("role"), "hotspot").unionByName(borders)
-    return requests.join(roles, ["night", *POINT], "left").select(
-        "request_id", "night", F.coalesce("role", F.lit("noise")).alias("role"), "hotspot"
-    )
 
+def pairs_within(seekers: DataFrame, targets: DataFrame, scope: str, metres: float) -> DataFrame:
+    """Seekers with the targets of the same `scope` that lie at most `metres` away."""
+    reach = sphere.chord(metres) + SLACK
+    gap = F.expr(" + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in AXES))
+    return candidate_pairs(seekers, targets, scope, reach).where((gap <= reach**2) & (metres_apart() <= metres))
 
-def _pairs_within(seekers: DataFrame, targets: DataFrame, scope: str, metres: float) -> DataFrame:
-    """Seekers, as `a`, with the targets, as `b`, of the same `scope` that lie at most `metres` away."""
-    reach = sphere.chord(metres) + _SLACK
-    gap = " + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in AXES)
-    return _candidates(seekers, targets, scope, reach).where(F.expr(gap) <= reach**2).where(_metres_apart() <= metres)
 
-
-def _candidates(seekers: DataFrame, targets: DataFrame, scope: str, reach: float) -> DataFrame:
-    """Join on cubes twice as wide as the reach: two on each axis hold everything that a seeker can reach."""
+def candidate_pairs(seekers: DataFrame, targets: DataFrame, scope: str, reach: float) -> DataFrame:
+    """Those pairs and more. Cubes are twice as wide as the reach, so a seeker needs two on each axis."""
     for axis in AXES:
         lowest = F.floor(F.col(axis) / (2 * reach) - 0.5)
         seekers = seekers.withColumn(f"block_{axis}", F.explode(F.array(lowest, lowest + 1)))
@@ -108,58 +31,30 @@ def _candidates(seekers: DataFrame, targets: DataFrame, scope: str, reach: float
     return seekers.alias("a").join(targets.alias("b").hint("merge"), [scope, *[f"block_{axis}" for axis in AXES]])
 
 
-def _crowded_links(places: DataFrame, metres: float, side: float) -> DataFrame:
-    """The pairs of crowded cubes that hold two places within `metres` of each other.
+def metres_apart() -> Column:
+    """The distance between the two places of a pair."""
+    return sphere.metres_between("a.longitude", "a.latitude", "b.longitude", "b.latitude")
+
 
-    Two boxes are linked if one place of each shows it, and apart if their bounds do. Where neither is
-    the case both are split, and the question passes to their parts.
-    """
-    reach = sphere.chord(metres) + _SLACK
-    links = places.select("night", "node", F.col("node").alias("other")).limit(0)
-    if places.isEmpty():
-        return links
-    gap = " + ".join(f"pow(greatest(0, a.{v}_low - b.{v}_high, b.{v}_low - a.{v}_high), 2)" for v in AXES)
-    boxes = _boxes(places, side)
-    pairs = _candidates(boxes, boxes, "night", reach + 2 * side).where("a.node < b.node")
-    for depth in count(1):
-        verdicts = materialize(
-            pairs.where(F.expr(gap) <= reach**2).select(
-                *_link(),
-                F.col("a.box").alias("node_box"),
-                F.col("b.box").alias("other_box"),
-                (_metres_apart() <= metres).alias("is_linked"),
-                (F.col("a.size") + F.col("b.size") > _SLACK).alias("can_split"),
-            )
-        )
-        linked = verdicts.where("is_linked").select(*links.columns)
-        links = links.union(linked)
-        undecided = verdicts.where("can_split").join(linked, links.columns, "left_anti").select("node_box", "other_box")
-        if undecided.isEmpty():
-            break
-        boxes = _boxes(places, side / _SPLIT**depth)
-        pairs = undecided.join(boxes.alias("a"), F.col("a.parent") == F.col("node_box")).join(
-            boxes.drop("night").alias("b"), F.col("b.parent") == F.col("other_box")
-        )
-    return links
+def box_of(scope: str, side: float) -> Column:
+    """A place's `scope` and its cube of `side` metres, as one value."""
+    return F.struct(scope, sphere.cube(side).alias("cube"))
 
 
-def _boxes(places: DataFrame, side: float) -> DataFrame:
-    """Per night and cube of `side` metres: the bounds of its places, and one of them."""
-    box, parent = (F.struct("night", sphere.cube(length).alias("cube")) for length in (side, side * _SPLIT))
+def boxes(places: DataFrame, scope: str, side: float, parent_side: float) -> DataFrame:
+    """One of the places from each `box`, with the bounds of them all, and the larger box it lies in as `parent`.
+
+    No two places of a box are further apart than its `size`. `parent_side` is `side` times a power of two.
+    """
+    sample = F.struct(*POINT, *[name for name in places.columns if name not in POINT])
+    size = " + ".join(f"({axis}_high - {axis}_low)" for axis in AXES)
     return (
-        places.groupBy("night", "node", box.alias("box"), parent.alias("parent"))
+        places.groupBy(box_of(scope, side).alias("box"), box_of(scope, parent_side).alias("parent"))
         .agg(
-            F.min(F.struct("place", *POINT, *AXES)).alias("sample"),
+            F.min(sample).alias("sample"),
             *[F.min(axis).alias(f"{axis}_low") for axis in AXES],
             *[F.max(axis).alias(f"{axis}_high") for axis in AXES],
         )
-        .selectExpr("*", "sample.*", f"{' + '.join(f'({axis}_high - {axis}_low)' for axis in AXES)} AS size")
+        .selectExpr("*", "sample.*", f"{size} AS size")
+        .drop("sample")
     )
-
-
-def _metres_apart() -> Column:
-    return sphere.metres_between("a.longitude", "a.latitude", "b.longitude", "b.latitude")
-
-
-def _link() -> list[Column]:
-    return [F.col("night"), F.col("a.node").alias("node"), F.col("b.node").alias("other")]

@@ -7,6 +7,8 @@ Everything here aggregates before it shuffles, and distinct counts are shuffled
 zone, tick or login never gathers in one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def merge_rates(rates: DataFrame, *keys: Column | str) -> DataFrame:
     return with_rate(rates.groupBy(*keys).agg(F.sum("matched").alias("matched"), F.sum("total").alias("total")))
 
 
+def adding_up(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The rule for merging more counts into a stored table of rates."""
+    return lambda stored, more: merge_rates(stored.unionByName(more), *keys)
+
+
 def tick_rates(located: DataFrame) -> DataFrame:
     """The core metric: the share of attempts matched per side, zone and tick."""
     return attempt_rates(located, *TICK)
@@ -84,8 +91,9 @@ def rollup(located: DataFrame) -> DataFrame:
     """
     finest = presence(located, "side", "zone_name", night(), utc_hour())
     copies = finest.withColumn("grain", F.explode(F.lit(list(_GRAINS))))
-    dimensions = [
-        F.when(F.col("grain").isin([grain for grain, named in _GRAINS.items() if name in named]), F.col(name)).alias(name)
-        for name in _GRAINS["zone_night_hour"]
-    ]
-    return entity_rates(copies, "side", "grain", *dimensions)
+
+    def if_in_grain(dimension: str) -> Column:
+        grains = [grain for grain, dimensions in _GRAINS.items() if dimension in dimensions]
+        return F.when(F.col("grain").isin(grains), F.col(dimension)).alias(dimension)
+
+    return entity_rates(copies, "side", "grain", *map(if_in_grain, _GRAINS["zone_night_hour"]))

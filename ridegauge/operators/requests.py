@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import night, utc_hour
 from ridegauge.functions.sphere import pickup_metres
-from ridegauge.operators.attempts import POINT, RUN, earliest_place, latest_place, request_points
+from ridegauge.operators.attempts import RUN, earliest_place, latest_place, request_points
 from ridegauge.operators.rates import attempt_rates, merge_rates
 from ridegauge.operators.spatial import ShapeIndex
 
@@ -44,7 +44,8 @@ def outcomes(attempts: DataFrame) -> DataFrame:
         .groupingSets([by_tick, by_driver], "request_id", "tick", "driver_id")
         .agg(first_match())
     )
-    match = F.when(F.col("driver_id").isNotNull() & F.col("matched_at").isNotNull(), F.struct("matched_at", "driver_id"))
+    took_it = F.col("driver_id").isNotNull() & F.col("matched_at").isNotNull()
+    match = F.when(took_it, F.struct("matched_at", "driver_id"))
     return (
         parts.groupBy("request_id")
         .agg(
@@ -63,7 +64,11 @@ def wait_percentiles(attempts: DataFrame, zones: ShapeIndex, percents: Sequence[
     """Exact percentiles of the wait for a match, by the zone and night in which a request first appeared."""
     wait = (F.col("matched_at") - F.col("first_at")).alias("wait")
     requests = request_spans(attempts).select("first_place.*", night("first_at"), wait)
-    histogram = zones.locate(requests).groupBy("zone_name", "night", "wait").agg(F.count("*").alias("n"), F.count("wait").alias("n_waits"))
+    histogram = (
+        zones.locate(requests)
+        .groupBy("zone_name", "night", "wait")
+        .agg(F.count("*").alias("n"), F.count("wait").alias("n_waits"))
+    )
     group = Window.partitionBy("zone_name", "night")
     running = histogram.withColumns(
         {"up_to": F.sum("n_waits").over(group.orderBy("wait")), "of": F.sum("n_waits").over(group)}
@@ -86,9 +91,8 @@ def survival_curve(attempts: DataFrame) -> DataFrame:
     hour = Window.partitionBy("utc_hour")
     n_waiting = F.sum(F.col("n_matched") + F.col("n_given_up")).over(hour.orderBy(F.desc("wait_seconds")))
     surviving = F.product(1 - F.col("n_matched") / F.col("n_waiting")).over(hour.orderBy("wait_seconds"))
-    return histogram.select("utc_hour", "wait_seconds", n_waiting.alias("n_waiting"), "n_matched", "n_given_up").withColumn(
-        "still_unmatched", surviving
-    )
+    at_risk = histogram.select("utc_hour", "wait_seconds", n_waiting.alias("n_waiting"), "n_matched", "n_given_up")
+    return at_risk.withColumn("still_unmatched", surviving)
 
 
 def distance_profile(attempts: DataFrame, band_metres: int = 250, last_band: int = 5000) -> DataFrame:
@@ -96,10 +100,11 @@ def distance_profile(attempts: DataFrame, band_metres: int = 250, last_band: int
     distances = attempt_rates(attempts, *RUN, "request_id", F.floor(pickup_metres()).alias("metres"))
     metres = F.col("metres")
     ranked = distances.withColumn("is_nearest", metres == F.min(metres).over(Window.partitionBy(*RUN, "request_id")))
-    return merge_rates(ranked, F.least(metres - metres % band_metres, F.lit(last_band)).alias("band_start"), "is_nearest")
+    band_start = F.least(metres - metres % band_metres, F.lit(last_band)).alias("band_start")
+    return merge_rates(ranked, band_start, "is_nearest")
 
 
 def unserved_requests(attempts: DataFrame, when: str) -> DataFrame:
     """The requests that never matched, with the `computed_at` and point of their "first" or "last" attempt."""
     unserved = request_spans(attempts).where(F.col("matched_at").isNull())
-    return unserved.select("request_id", F.col(f"{when}_at").alias("computed_at"), *[f"{when}_place.{axis}" for axis in POINT])
+    return unserved.select("request_id", F.col(f"{when}_at").alias("computed_at"), f"{when}_place.*")

@@ -31,7 +31,7 @@ def night_series(points: DataFrame, period: int = PERIOD) -> DataFrame:
     }
     tonight = Window.partitionBy("night").orderBy("period_start")
     running = {
-        f"{side}_rate_so_far": F.try_divide(F.sum(f"{side}_is_new_match").over(tonight), F.sum(f"{side}_is_new").over(tonight))
+        f"{side}_rate_so_far": F.sum(f"{side}_is_new_match").over(tonight) / F.sum(f"{side}_is_new").over(tonight)
         for side in SIDES
     }
     return both_sides(entities, "night", "period_start", **firsts).withColumns(running).drop(*firsts)
@@ -42,7 +42,7 @@ def gap_filled(located: DataFrame, period: int = PERIOD) -> DataFrame:
     rates = attempt_rates(located, "side", "zone_name", period_start(period)).withColumn("night", night("period_start"))
     following = F.lead("period_start").over(Window.partitionBy("side", "zone_name", "night").orderBy("period_start"))
     n_empty = F.coalesce(((following - F.col("period_start")) / period).cast("long") - 1, F.lit(0))
-    filled = rates.withColumn("n_empty", n_empty).withColumn("periods_stale", F.explode(F.sequence(F.lit(0), "n_empty")))
+    filled = rates.withColumn("n_empty", n_empty).selectExpr("*", "explode(sequence(0, n_empty)) AS periods_stale")
     return filled.select(
         "side",
         "zone_name",

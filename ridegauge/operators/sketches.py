@@ -57,11 +57,12 @@ def hot_cells(requests: DataFrame, min_share: float = 0.0025, zoom: int = 8) ->
     """
     most, counters = math.ceil(2 / min_share), math.ceil(35 / min_share)
     failed = requests.where(~F.col("is_match")).select(F.concat_ws(" ", *square_cell(zoom)).alias("square"))
+    square = [F.split("item", " ")[i].cast("long").alias(axis) for i, axis in enumerate(CELL)]
     return (
         failed.selectExpr(f"approx_top_k(square, {most}, {counters}) AS top", "count(*) AS n_failed")
         .select("n_failed", F.inline("top"))
         .where(F.col("count") >= min_share * F.col("n_failed"))
-        .selectExpr(*[f"bigint(split(item, ' ')[{i}]) AS {axis}" for i, axis in enumerate(CELL)], "count AS failed_estimate", "n_failed")
+        .select(*square, F.col("count").alias("failed_estimate"), "n_failed")
     )
 
 
@@ -70,16 +71,14 @@ def pool_overlap(located_drivers: DataFrame, log_size: int = LOG_SIZE) -> DataFr
 
     The result has a row for each pair of zones by definition. Its cost does not depend on the attempts.
     """
-    pools = located_drivers.groupBy("zone_name").agg(F.theta_sketch_agg(F.xxhash64("entity_id"), log_size).alias("pool"))
-    pools = number_rows(pools, [], ["zone_name"])
+    pool = F.theta_sketch_agg(F.xxhash64("entity_id"), log_size).alias("pool")
+    pools = number_rows(located_drivers.groupBy("zone_name").agg(pool), [], ["zone_name"])
     earlier = pools.selectExpr("position", "zone_name AS zone_a", "pool AS pool_a")
     later = pools.where("position > 0").selectExpr(
         "explode(sequence(0, position - 1)) AS position", "zone_name AS zone_b", "pool AS pool_b"
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("pool_a", "pool_b"))
     either = F.theta_sketch_estimate(F.theta_union("pool_a", "pool_b", log_size))
-    return (
-        later.join(earlier.hint("shuffle_hash"), "position")
-        .withColumn("shared_estimate", shared)
-        .select("zone_a", "zone_b", "shared_estimate", F.least(F.col("shared_estimate") / either, F.lit(1.0)).alias("jaccard_estimate"))
-    )
+    jaccard = F.least(shared / either, F.lit(1.0))
+    pairs = later.join(earlier.hint("shuffle_hash"), "position")
+    return pairs.select("zone_a", "zone_b", shared.alias("shared_estimate"), jaccard.alias("jaccard_estimate"))

@@ -9,7 +9,7 @@ does not matter where they crowd.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import BROADCAST_LIMIT, sized_side
@@ -89,23 +89,31 @@ def index_shapes(polygons: DataFrame, key: str, broadcast_limit: int = BROADCAST
     """Index valid polygons, given as `key` and `rings`. Polygons that share a key form one shape.
 
     The shapes are cut and stored once, so an index can serve any number of joins and micro-batches.
+    Totals taken on the way choose the grid and bound the size of the join side.
     """
-    pieces = materialize(trapezoids(polygons, key))
-    totals = pieces.selectExpr(
-        "count(*) AS pieces",
-        "sum(abs(x_high - x_low)) AS width",
-        "sum(y_high - y_low) AS height",
-        "sum(abs(x_high - x_low) * (y_high - y_low)) AS area",
-        "min(x_low) AS x_low",
-        "max(x_high) AS x_high",
-        "min(y_low) AS y_low",
-        "max(y_high) AS y_high",
-        f"max(octet_length(string({key}))) AS key_bytes",
-    ).collect()[0]
+    measured = Observation()
+    pieces = materialize(trapezoids(polygons, key).observe(measured, *_measures(key)))
+    totals = Row(**measured.get)
     if totals.pieces == 0:
         return ShapeIndex(pieces, key, Grid(0.0, 0.0, 0.0, 0.0, 1, 1), 0, broadcast_limit)
     grid = _choose_grid(totals)
-    return ShapeIndex(pieces, key, grid, _entry_bound(totals, grid) * (_ENTRY_BYTES + totals.key_bytes), broadcast_limit)
+    size_bound = _entry_bound(totals, grid) * (_ENTRY_BYTES + totals.key_bytes)
+    return ShapeIndex(pieces, key, grid, size_bound, broadcast_limit)
+
+
+def _measures(key: str) -> list[Column]:
+    totals = {
+        "pieces": "count(*)",
+        "width": "sum(abs(x_high - x_low))",
+        "height": "sum(y_high - y_low)",
+        "area": "sum(abs(x_high - x_low) * (y_high - y_low))",
+        "x_low": "min(x_low)",
+        "x_high": "max(x_high)",
+        "y_low": "min(y_low)",
+        "y_high": "max(y_high)",
+        "key_bytes": f"max(octet_length(string({key})))",
+    }
+    return [F.expr(total).alias(name) for name, total in totals.items()]
 
 
 def _choose_grid(totals: Row) -> Grid:

@@ -11,9 +11,11 @@ lines. A shape's trapezoids hold each point that it covers exactly once, border
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def trapezoids(polygons: DataFrame, key: str) -> DataFrame:
     Besides `key` and `FIELDS`, each row has the trapezoid's extent as `x_low` and `x_high`.
     """
     row_type = ", ".join(f"{field}: double" for field in FIELDS)
-    cut = F.udf(cut_shape, f"array<struct<{row_type}>>")
+    cut = F.arrow_udf(_cut_shapes, f"array<struct<{row_type}>>")
     return (
         polygons.groupBy(key)
         .agg(F.collect_set("rings").alias("polygons"))
@@ -47,7 +49,7 @@ def trapezoids(polygons: DataFrame, key: str) -> DataFrame:
 
 
 def x_at(line: str, y: str) -> str:
-    """SQL for where a trapezoid's line is at height `y`. It rounds exactly as `_Edge.x_at` does."""
+    """SQL for where a trapezoid's line is at height `y`. It does the same arithmetic as `_Edge.x_at`."""
     return f"({line}_x + ({y} - {line}_y) * {line}_dx / {line}_dy)"
 
 
@@ -75,6 +77,11 @@ class _Edge(NamedTuple):
 _Span = tuple[_Edge, _Edge]
 
 
+def _cut_shapes(shapes: pa.Array) -> pa.Array:
+    piece = pa.struct([(field, pa.float64()) for field in FIELDS])
+    return pa.array([cut_shape(polygons) for polygons in shapes.to_pylist()], pa.list_(piece))
+
+
 def cut_shape(polygons: Iterable[Rings]) -> list[tuple[float, ...]]:
     """The trapezoids of one shape, as tuples of `FIELDS`, by a sweep from its bottom to its top.
 
@@ -128,13 +135,14 @@ def _sweep(rising: dict[float, list[_Edge]], heights: list[float]) -> Iterator[t
 
 
 def _crossings(placed: list[tuple[float, float, _Edge]], bottom: float, top: float) -> Iterator[float]:
-    """The heights at which neighbouring edges change places."""
-    for (a_bottom, a_top, _), (b_bottom, b_top, _) in pairwise(placed):
-        below, above = b_bottom - a_bottom, b_top - a_top
-        if (below < 0) != (above < 0) and not (_same(a_bottom, b_bottom) or _same(a_top, b_top)):
-            y = bottom + (top - bottom) * below / (below - above)
-            if bottom < y < top:
-                yield y
+    """The heights at which neighbouring edges change places, exactly, so that a point there lies on a level."""
+    for (a_bottom, a_top, a), (b_bottom, b_top, b) in pairwise(placed):
+        if b_bottom < a_bottom or b_top < a_top:
+            (ax, ay, adx, ady), (bx, by, bdx, bdy) = (map(Fraction, edge.line()) for edge in (a, b))
+            if closing := adx / ady - bdx / bdy:
+                y = (bx - ax + ay * adx / ady - by * bdx / bdy) / closing
+                if bottom < y < top and float(y) not in (bottom, top):
+                    yield float(y)
 
 
 def _covered_spans(placed: list[tuple[float, float, _Edge]]) -> set[_Span]:
@@ -153,7 +161,7 @@ def _touching(stretches: list[tuple]) -> list[list]:
     """Group closed intervals that touch, as [start, end, members]."""
     groups = []
     for stretch in sorted(stretches, key=lambda stretch: stretch[0]):
-        if groups and stretch[0] <= groups[-1][1]:
+        if groups and (stretch[0] <= groups[-1][1] or _same(stretch[0], groups[-1][1])):
             groups[-1][1] = max(groups[-1][1], stretch[1])
             groups[-1][2].append(stretch)
         else:

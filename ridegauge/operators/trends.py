@@ -58,11 +58,14 @@ def smoothed_series(history: DataFrame, alpha: float = 0.1, p: int = 3, block_ro
         over_nearby_rows(numbered, SERIES, along_block, before=p - 1, after=1, block_rows=block_rows)
         .where(~F.col("computed_at").eqNullSafe(F.col("next_at")))
         .join(carried, [*SERIES, "block"], "left")
-        .select(*SERIES, "computed_at", (F.col("position") + 1).alias("n_rates"), f"smoothed_{p}", everything.alias("smoothed_all"))
+        .withColumns({"n_rates": F.col("position") + 1, "smoothed_all": everything})
+        .select(*SERIES, "computed_at", "n_rates", f"smoothed_{p}", "smoothed_all")
     )
 
 
-def backtest_smoothing(history: DataFrame, alphas: Sequence[float] = ALPHAS, depths: Sequence[int] = DEPTHS) -> DataFrame:
+def backtest_smoothing(
+    history: DataFrame, alphas: Sequence[float] = ALPHAS, depths: Sequence[int] = DEPTHS
+) -> DataFrame:
     """Per series and setting, the mean squared error of predicting each tick's rate from those before it."""
     ticks = history.groupBy(*SERIES, "computed_at").agg(F.avg("rate").alias("rate"))
     lags = [f"lag_{i}" for i in range(1, max(depths) + 1)]
@@ -72,7 +75,7 @@ def backtest_smoothing(history: DataFrame, alphas: Sequence[float] = ALPHAS, dep
         lambda window: {name: F.lag("rate", i).over(window) for i, name in enumerate(lags, 1)},
         before=len(lags),
     )
-    cases = lagged.where(F.col("position") > 0).selectExpr(*SERIES, "rate", *[f"coalesce({lag}, 0D) AS {lag}" for lag in lags])
+    cases = lagged.where("position > 0").selectExpr(*SERIES, "rate", *[f"coalesce({lag}, 0D) AS {lag}" for lag in lags])
 
     def error(p: int) -> str:
         nested = " + (1 - alpha) * (".join(lags[:p]) + ")" * (p - 1)

@@ -46,7 +46,8 @@ def crosswalk(pickups: DataFrame, current: ShapeIndex, draft: ShapeIndex) -> Dat
 def uncovered_pickups(pickups: DataFrame, polygons: DataFrame) -> DataFrame:
     """The pickups that no zone's polygon covers, each with the `nearest_zone` and its `distance_deg`."""
     located = index_shapes(polygons, "zone_name").locate(pickups, keep_uncovered=True)
-    outside = materialize(located.where(F.col("zone_name").isNull()).select("request_id", *POINT, F.col("is_match").alias("served")))
+    outside = located.where(F.col("zone_name").isNull()).select("request_id", *POINT, F.col("is_match").alias("served"))
+    outside = materialize(outside)
     nearest = nearest_zones(outside.select(*POINT).distinct(), polygons)
     return outside.join(nearest, list(POINT), "left").select(*outside.columns, "nearest_zone", "distance_deg")
 
@@ -72,8 +73,9 @@ def nearest_zones(places: DataFrame, polygons: DataFrame) -> DataFrame:
     cell = ["scale", "cell_x", "cell_y"]
 
     def measure(scaled_places: DataFrame, candidates: DataFrame) -> DataFrame:
-        in_cells = scaled_places.selectExpr("*", "floor(longitude * scale) AS cell_x", "floor(latitude * scale) AS cell_y")
-        return in_cells.join(sized_side(candidates, size_bound), cell).withColumn("distance", geometry.distance_to_edge(*POINT))
+        own_cell = "floor(longitude * scale) AS cell_x", "floor(latitude * scale) AS cell_y"
+        near = scaled_places.selectExpr("*", *own_cell).join(sized_side(candidates, size_bound), cell)
+        return near.withColumn("distance", geometry.distance_to_edge(*POINT))
 
     samples = listed.groupBy(*cell).agg(F.min(F.struct("x1", "y1", "x2", "y2")).alias("edge")).select(*cell, "edge.*")
     bounded = (
@@ -133,8 +135,9 @@ def overlaps(polygons: DataFrame, min_area: float = MIN_OVERLAP) -> DataFrame:
 def _shared_area() -> Column:
     """The area common to the trapezoids `a` and `b` between the heights `south` and `north`.
 
-    Writing `(u)+` for `max(u, 0)`, two intervals share `(Ra - Lb)+ - (Ra - Rb)+ - (La - Lb)+ + (La - Rb)+`.
-    Each term is the positive part of a straight line, whose mean over the height has a closed form.
+    At each height they share what of `a` lies beyond the left side of `b`, less what lies beyond its
+    right side. That comes down to how far one straight line leads another, if it does, and the mean of
+    that over the height has a closed form.
     """
 
     def mean_lead(side_a: str, side_b: str) -> Column:
@@ -142,5 +145,6 @@ def _shared_area() -> Column:
         low, high = F.least(*ends), F.greatest(*ends)
         return F.when(low >= 0, (low + high) / 2).when(high > 0, high * high / (high - low) / 2).otherwise(0.0)
 
-    width = mean_lead("right", "left") - mean_lead("right", "right") - mean_lead("left", "left") + mean_lead("left", "right")
-    return width * (F.col("north") - F.col("south"))
+    beyond_left = mean_lead("right", "left") - mean_lead("left", "left")
+    beyond_right = mean_lead("right", "right") - mean_lead("left", "right")
+    return (beyond_left - beyond_right) * (F.col("north") - F.col("south"))

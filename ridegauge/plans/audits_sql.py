@@ -9,7 +9,8 @@ WITH marked AS (
            row_number() OVER (PARTITION BY ids, coordinates, is_match, computed_at ORDER BY received_at) AS copy_no
     FROM attempts)
 SELECT {day_of("epoch(received_at)")} AS received_day, count(*) AS n_rows,
-       count(*) FILTER (list_count(ids) + list_count(coordinates) < 7 OR is_match IS NULL OR computed_at IS NULL) AS n_null,
+       count(*) FILTER (list_count(ids) + list_count(coordinates) < 7
+                        OR is_match IS NULL OR computed_at IS NULL) AS n_null,
        count(*) FILTER (list_bool_or([NOT isfinite(c) FOR c IN coordinates])) AS n_non_finite,
        count(*) FILTER (list_contains(ids, '')) AS n_empty_id,
        count(*) FILTER (coordinates[1:2] = [0, 0] OR coordinates[3:4] = [0, 0]) AS n_zero_point,
@@ -20,8 +21,10 @@ MATCHING_RUN_AUDIT = f"""
 WITH {USABLE},
 marked AS (
     SELECT *,
-           count(DISTINCT if(is_match, driver_id, NULL)) OVER (PARTITION BY matching_id, computed_at, request_id) AS cars,
-           count(DISTINCT if(is_match, request_id, NULL)) OVER (PARTITION BY matching_id, computed_at, driver_id) AS riders
+           count(DISTINCT if(is_match, driver_id, NULL))
+               OVER (PARTITION BY matching_id, computed_at, request_id) AS cars,
+           count(DISTINCT if(is_match, request_id, NULL))
+               OVER (PARTITION BY matching_id, computed_at, driver_id) AS riders
     FROM usable)
 SELECT matching_id, computed_at, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests,
        count(DISTINCT driver_id) AS n_drivers, count(DISTINCT (request_id, driver_id)) AS n_pairs,

@@ -73,10 +73,11 @@ def edges_of(polygons: str, key: str) -> str:
 def cover(points: str, polygons: str, key: str = "zone_name") -> str:
     """Each distinct point with the keys that cover it, by counting the crossings of a ray."""
     return f"""
+        WITH edges AS MATERIALIZED ({edges_of(polygons, key)})
         SELECT DISTINCT longitude, latitude, {key} FROM (
           SELECT *, (x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) AS turn
           FROM (SELECT DISTINCT longitude, latitude FROM {points} WHERE isfinite(longitude) AND isfinite(latitude))
-          JOIN ({edges_of(polygons, key)}) ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2))
+          JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2))
         GROUP BY longitude, latitude, {key}, polygon_no
         HAVING bool_or(turn = 0 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2))
             OR count(*) FILTER ((y1 > latitude) <> (y2 > latitude) AND (turn > 0) = (y2 > y1)) % 2 = 1"""
@@ -139,4 +140,7 @@ lines AS (
     FROM (SELECT object_key, len(pieces) AS n, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS line_no
           FROM (SELECT object_key, string_split(file_text, chr(10)) AS pieces FROM files))
     WHERE line_no < n OR piece <> '')"""
+FILE_POINTS = f"""{FILE_LINES},
+valid AS (SELECT * FROM ({decoded("lines", "line_text")}) WHERE reason IS NULL),
+points AS ({points_of("valid")})"""
 RECORDS = "records AS (SELECT DISTINCT * FROM topic_records WHERE topic_name = 'matching-data')"

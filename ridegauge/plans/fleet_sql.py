@@ -48,7 +48,8 @@ WITH {USABLE},
 active AS (SELECT driver_id, night, bool_or(is_match) AS is_match FROM usable GROUP BY ALL),
 cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY first_night, first_matched) AS cohort_size
-    FROM (SELECT driver_id, min(night) AS first_night, arg_min(is_match, night) AS first_matched FROM active GROUP BY ALL))
+    FROM (SELECT driver_id, min(night) AS first_night, arg_min(is_match, night) AS first_matched
+          FROM active GROUP BY ALL))
 SELECT first_night, first_matched, night, cohort_size, count(*) AS n_active, count(*) / cohort_size AS retention
 FROM active JOIN cohorts USING (driver_id) GROUP BY first_night, first_matched, night, cohort_size"""
 

@@ -7,7 +7,8 @@ SCAN_CSV_FILES = f"WITH {FILE_LINES} SELECT * FROM lines"
 SCAN_FIRST_FILES = f"""
 WITH {FILE_LINES}
 SELECT object_key, file_no, line_no, line_text
-FROM lines JOIN (SELECT object_key, row_number() OVER (ORDER BY object_key)::INT AS file_no FROM files) USING (object_key)
+FROM lines
+JOIN (SELECT object_key, row_number() OVER (ORDER BY object_key)::INT AS file_no FROM files) USING (object_key)
 WHERE file_no <= 50"""
 
 STRICT_FILE_LOAD = f"""
@@ -18,7 +19,8 @@ FROM files LEFT JOIN ({decoded("lines", "line_text")}) USING (object_key) GROUP
 
 DECODE_ATTEMPTS = f"""
 WITH {RECORDS}
-SELECT * EXCLUDE (topic_name, appended_at, payload, reason) FROM ({decoded("records", "payload")}) WHERE reason IS NULL"""
+SELECT * EXCLUDE (topic_name, appended_at, payload, reason)
+FROM ({decoded("records", "payload")}) WHERE reason IS NULL"""
 
 DECODE_REJECTS = f"""
 WITH {RECORDS}

@@ -18,14 +18,14 @@ ALPHA = 0.1
 
 def rates_as_of(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """The stored rates as they stood at a given time."""
-    return history.as_of(Inputs(spark, data_dir).table("rate_history"), as_of).select(*history.DOCUMENT)
+    return history.as_of(_history(spark, data_dir), as_of).select(*history.DOCUMENT)
 
 
 def rates_at_point(
     spark: SparkSession, data_dir: str, longitude: float = LONGITUDE, latitude: float = LATITUDE, as_of: int = AS_OF
 ) -> DataFrame:
     """The stored rates of one place, on both sides, up to a given time."""
-    return history.at_point(history.as_of(Inputs(spark, data_dir).table("rate_history"), as_of), longitude, latitude)
+    return history.at_point(history.as_of(_history(spark, data_dir), as_of), longitude, latitude)
 
 
 def latest_rates(spark: SparkSession, data_dir: str, as_of: int = AS_OF, p: int = P) -> DataFrame:
@@ -36,17 +36,19 @@ def latest_rates(spark: SparkSession, data_dir: str, as_of: int = AS_OF, p: int
 
 def smoothed_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup: the smoothed request rate at a place and time."""
-    return history.look_up(Inputs(spark, data_dir).table("rate_history"), "request", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
+    return history.look_up(_history(spark, data_dir), "request", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
 
 
 def smoothed_driver_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup: the smoothed driver rate at a place and time."""
-    return history.look_up(Inputs(spark, data_dir).table("rate_history"), "driver", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
+    return history.look_up(_history(spark, data_dir), "driver", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
 
 
-def smoothed_heatmap(spark: SparkSession, data_dir: str, as_of: int = AS_OF, p: int = P, alpha: float = ALPHA) -> DataFrame:
+def smoothed_heatmap(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, p: int = P, alpha: float = ALPHA
+) -> DataFrame:
     """What a lookup would answer all over the map at one moment."""
-    return history.smoothed_map(history.as_of(Inputs(spark, data_dir).table("rate_history"), as_of), p, alpha)
+    return history.smoothed_map(history.as_of(_history(spark, data_dir), as_of), p, alpha)
 
 
 def smoothed_probes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,12 @@ def probe_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the newest rate behind the probes is, in bands per side."""
-    return lookups.staleness(_timeline(spark, data_dir))
+    return lookups.staleness(_probes(spark, data_dir), _history(spark, data_dir))
 
 
 def smoothed_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request and driver rates for every probe, smoothed over the five-minute rates of its square."""
-    inputs = Inputs(spark, data_dir)
-    return lookups.both_sides_by_square(lookups.flat_probes(inputs.table("probes")), inputs.points())
+    return lookups.both_sides_by_square(_probes(spark, data_dir), Inputs(spark, data_dir).points())
 
 
 def decode_lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +79,17 @@ def decode_lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status for every raw lookup call, and the smoothed rate for those that can be answered."""
-    inputs = Inputs(spark, data_dir)
-    return answer_from_history(inputs.table("lookup_calls"), inputs.table("rate_history"), scratch_folder(spark, "answers"))
+    calls = Inputs(spark, data_dir).table("lookup_calls")
+    return answer_from_history(calls, _history(spark, data_dir), scratch_folder(spark, "answers"))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("rate_history")
+
+
+def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.flat_probes(Inputs(spark, data_dir).table("probes"))
 
 
 def _timeline(spark: SparkSession, data_dir: str) -> lookups.Timeline:
-    inputs = Inputs(spark, data_dir)
-    return lookups.against_history(lookups.flat_probes(inputs.table("probes")), inputs.table("rate_history"))
+    return lookups.against_history(_probes(spark, data_dir), _history(spark, data_dir))

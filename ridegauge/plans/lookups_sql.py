@@ -3,7 +3,8 @@
 from ridegauge.plans.common_sql import ENTITY_COUNTS, POINTS, SMOOTHED, cell, cover, newest
 
 PROBES = """asked AS (
-    SELECT probe_id, side, coalesce(probe_point.longitude, 0) AS longitude, coalesce(probe_point.latitude, 0) AS latitude,
+    SELECT probe_id, side,
+           coalesce(probe_point.longitude, 0) AS longitude, coalesce(probe_point.latitude, 0) AS latitude,
            coalesce(as_of, 0) AS as_of, coalesce(p, 0) AS p, coalesce(alpha, 0) AS alpha
     FROM probes WHERE probe_point IS NOT NULL)"""
 
@@ -53,18 +54,20 @@ SMOOTHED_DRIVER_RATE = f"{_ONE_LOOKUP} AND side = 'driver'"
 SMOOTHED_HEATMAP = f"""
 WITH {_SHAPES},
 extents AS (
-    SELECT [floor(v[1] * 512)::BIGINT FOR v IN flatten(rings)] AS xs, [floor(v[2] * 512)::BIGINT FOR v IN flatten(rings)] AS ys
+    SELECT [floor(v[1] * 512)::BIGINT FOR v IN flatten(rings)] AS xs,
+           [floor(v[2] * 512)::BIGINT FOR v IN flatten(rings)] AS ys
     FROM shapes),
 cells AS (
     SELECT DISTINCT cell_x, unnest(generate_series(list_min(ys), list_max(ys))) AS cell_y
     FROM (SELECT ys, unnest(generate_series(list_min(xs), list_max(xs))) AS cell_x FROM extents)),
-asked AS (
-    SELECT *, (side, cell_x, cell_y) AS probe_id, (cell_x + 0.5e0) / 512 AS longitude, (cell_y + 0.5e0) / 512 AS latitude,
-           1745024400 AS as_of, 3 AS p, 0.1e0 AS alpha
-    FROM (SELECT *, unnest(['request', 'driver']) AS side FROM cells)),
-{_CANDIDATES}
+centres AS (SELECT *, (cell_x + 0.5e0) / 512 AS longitude, (cell_y + 0.5e0) / 512 AS latitude FROM cells),
+settings AS (SELECT *, 1745024400 AS as_of, 3 AS p, 0.1e0 AS alpha FROM documents),
+candidates AS (
+    SELECT * EXCLUDE (recency) FROM centres
+    JOIN ({cover("centres", "shapes", "shape_no")}) USING (longitude, latitude)
+    JOIN ({newest("settings", "zone_name, doc_id", "side, shape_no")}) USING (shape_no))
 SELECT side, cell_x, cell_y, count(*) AS n_rates, max(computed_at) AS newest_at, {SMOOTHED} AS result
-FROM used GROUP BY ALL"""
+FROM ({newest("candidates", "zone_name, doc_id", "side, cell_x, cell_y")}) GROUP BY ALL"""
 
 SMOOTHED_PROBES = f"WITH {PROBES}, {_SHAPES}, {_CANDIDATES}, {SCORES} SELECT * FROM scores"
 
@@ -90,7 +93,8 @@ candidates AS (
     SELECT *
     FROM (SELECT * EXCLUDE (side), {cell(128)} FROM asked WHERE isfinite(longitude) AND isfinite(latitude))
     JOIN rates USING (cell_x, cell_y)),
-results AS (SELECT probe_id, side, {SMOOTHED} AS result FROM ({newest("candidates", "rate", "probe_id, side")}) GROUP BY ALL)
+results AS (
+    SELECT probe_id, side, {SMOOTHED} AS result FROM ({newest("candidates", "rate", "probe_id, side")}) GROUP BY ALL)
 SELECT probe_id, coalesce(max(result) FILTER (results.side = 'request'), 0) AS request_result,
        coalesce(max(result) FILTER (results.side = 'driver'), 0) AS driver_result
 FROM asked LEFT JOIN results USING (probe_id) GROUP BY ALL"""
@@ -105,7 +109,8 @@ outer_members AS (
     WHERE name IN ('point', 'computeat', 'precision', 'smoothing') GROUP BY ALL),
 point_members AS (
     SELECT call_id, lower(m.key) AS name, arg_max_null(m.value, m.id) AS value, arg_max(m.type, m.id) AS kind
-    FROM (SELECT call_id, value AS point FROM outer_members WHERE name = 'point' AND kind = 'OBJECT'), json_each(point) m
+    FROM (SELECT call_id, value AS point FROM outer_members WHERE name = 'point' AND kind = 'OBJECT'),
+         json_each(point) m
     WHERE name IN ('longitude', 'latitude') GROUP BY ALL),
 members AS (
     SELECT *,

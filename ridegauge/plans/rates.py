@@ -10,8 +10,8 @@ from ridegauge.plans.inputs import Inputs
 
 def attempt_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt as a request point and a driver point, the input of every map."""
-    flag = F.col("is_match").cast("int").alias("match_flag")
-    return Inputs(spark, data_dir).points().select("matching_id", "side", "entity_id", "longitude", "latitude", flag, "computed_at")
+    points = Inputs(spark, data_dir).points().withColumn("match_flag", F.col("is_match").cast("int"))
+    return points.select("matching_id", "side", "entity_id", "longitude", "latitude", "match_flag", "computed_at")
 
 
 def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the queries in `rates` return, as DuckDB SQL."""
 
-from ridegauge.plans.common_sql import ATTEMPT_COUNTS, DRAFT_POLYGONS, ENTITY_COUNTS, LOCATED, POINTS, USABLE, cover, hour_of
+from ridegauge.plans.common_sql import (
+    ATTEMPT_COUNTS,
+    DRAFT_POLYGONS,
+    ENTITY_COUNTS,
+    LOCATED,
+    POINTS,
+    USABLE,
+    cover,
+    hour_of,
+)
 
 ATTEMPT_POINTS = f"""
 WITH {POINTS}

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.operators import proximity, requests
+from ridegauge.operators import requests
+from ridegauge.operators.hotspots import hotspots
+from ridegauge.operators.missed_supply import missed_supply
 from ridegauge.plans.inputs import Inputs
 
 
@@ -29,9 +31,9 @@ def pickup_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_nearby_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unserved request, the free drivers within 500 metres and a minute of its last attempt."""
-    return proximity.missed_supply(Inputs(spark, data_dir).attempts())
+    return missed_supply(Inputs(spark, data_dir).attempts())
 
 
 def unserved_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's clusters of unserved requests, found by density and not by zone or grid."""
-    return proximity.hotspots(Inputs(spark, data_dir).attempts())
+    return hotspots(Inputs(spark, data_dir).attempts())

@@ -23,7 +23,8 @@ WAIT_TIME_PERCENTILES = f"""
 WITH {_SPANS},
 origins AS (SELECT first_place.*, {night_of("first_at")} AS night, matched_at - first_at AS wait FROM spans),
 sorted AS (
-    SELECT zone_name, night, count(*) AS n_requests, count(wait) AS n_matched, list(wait ORDER BY wait NULLS LAST) AS waits
+    SELECT zone_name, night, count(*) AS n_requests, count(wait) AS n_matched,
+           list(wait ORDER BY wait NULLS LAST) AS waits
     FROM ({located("origins")}) GROUP BY ALL)
 SELECT * EXCLUDE (waits), waits[(50 * n_matched + 99) // 100] AS p50, waits[(90 * n_matched + 99) // 100] AS p90,
        waits[(99 * n_matched + 99) // 100] AS p99

@@ -29,7 +29,8 @@ WITH marked AS (
     SELECT *, polygon.coordinates IS DISTINCT FROM lag(polygon.coordinates) OVER zone AS opens
     FROM rate_history WINDOW zone AS (PARTITION BY zone_name ORDER BY computed_at, doc_id)),
 numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY zone_name ORDER BY computed_at, doc_id)::BIGINT AS version_no FROM marked)
+    SELECT *, sum(opens::INT) OVER (PARTITION BY zone_name ORDER BY computed_at, doc_id)::BIGINT AS version_no
+    FROM marked)
 SELECT zone_name, version_no, min(computed_at) AS first_at, max(computed_at) AS last_at,
        lead(min(computed_at)) OVER (PARTITION BY zone_name ORDER BY version_no) AS next_at,
        count(*) AS n_documents, max(len(flatten(polygon.coordinates)))::INT AS n_vertices

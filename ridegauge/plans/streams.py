@@ -43,4 +43,5 @@ def stream_driver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that really followed each probe, in its square over the next five minutes."""
     inputs = Inputs(spark, data_dir)
-    return LookupOutcomes(inputs.stream("probes"), inputs.stream("attempts"), scratch_folder(spark, "outcomes")).catch_up()
+    job = LookupOutcomes(inputs.stream("probes"), inputs.stream("attempts"), scratch_folder(spark, "outcomes"))
+    return job.catch_up()

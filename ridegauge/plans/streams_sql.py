@@ -21,7 +21,8 @@ AGGREGATE_TOPIC_BATCHES = f"""
 WITH {RECORDS},
 valid AS (SELECT * FROM ({decoded("records", "payload")}) WHERE reason IS NULL),
 points AS ({points_of("valid")})
-SELECT {floor_to("floor(epoch(appended_at))::BIGINT", 60)} AS batch_start, side, zone_name, computed_at, {ATTEMPT_COUNTS}
+SELECT {floor_to("floor(epoch(appended_at))::BIGINT", 60)} AS batch_start,
+       side, zone_name, computed_at, {ATTEMPT_COUNTS}
 FROM ({located("points")}) GROUP BY ALL"""
 
 STREAM_SLIDING_RATES = f"""
@@ -34,7 +35,8 @@ WITH {USABLE},
 spans AS (
     SELECT request_id, min(computed_at) AS first_at, min(computed_at) FILTER (is_match) AS matched_at
     FROM usable GROUP BY ALL)
-SELECT request_id, first_at, min(computed_at) AS alert_at, matched_at, if(matched_at IS NULL, 'open', 'closed') AS status
+SELECT request_id, first_at, min(computed_at) AS alert_at, matched_at,
+       if(matched_at IS NULL, 'open', 'closed') AS status
 FROM usable JOIN spans USING (request_id)
 WHERE computed_at >= first_at + 60 AND (matched_at IS NULL OR computed_at < matched_at)
 GROUP BY ALL"""
@@ -47,7 +49,8 @@ ticks AS (
     FROM usable GROUP BY driver_id, computed_at)
 SELECT driver_id, min(computed_at) AS start_at, max(computed_at) AS end_at, count(*) AS n_ticks,
        count(*) FILTER (is_match) AS n_matched_ticks
-FROM (SELECT *, count(*) FILTER (away > 300) OVER (PARTITION BY driver_id ORDER BY computed_at) AS session_no FROM ticks)
+FROM (SELECT *, count(*) FILTER (away > 300) OVER (PARTITION BY driver_id ORDER BY computed_at) AS session_no
+      FROM ticks)
 GROUP BY driver_id, session_no"""
 
 STREAM_DRIVER_POSITIONS = f"""

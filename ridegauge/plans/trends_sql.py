@@ -13,7 +13,8 @@ FROM ticks JOIN numbered USING (side, zone_name) WHERE n >= newest GROUP BY ALL"
 
 TUNE_SMOOTHING = """
 WITH series AS (
-    SELECT side, zone_name, avg(rate) AS rate, row_number() OVER (PARTITION BY side, zone_name ORDER BY computed_at) AS n
+    SELECT side, zone_name, avg(rate) AS rate,
+           row_number() OVER (PARTITION BY side, zone_name ORDER BY computed_at) AS n
     FROM rate_history GROUP BY side, zone_name, computed_at),
 earlier AS (
     SELECT side, zone_name, a.n, a.rate AS actual, a.n - b.n - 1 AS i, b.rate, unnest([1, 3, 10, 30])::BIGINT AS p

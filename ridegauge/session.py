@@ -26,3 +26,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_settings(partitions: int) -> dict[str, str]:
+    """Extra settings for small data on one machine, where planning and code generation take most of the time."""
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.openCostInBytes": str(512 << 10),
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }

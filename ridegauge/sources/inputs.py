@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions.geometry import RINGS_TYPE
+from ridegauge.sources.stored import StoredTable
 
 # The nine fields of an attempt, in the order in which the matcher writes them on a line.
 ATTEMPT_FIELDS = {
@@ -47,8 +48,9 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a Parquet file or folder with the schema of the input table `name`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    """Read a Parquet file, a folder of them or a `StoredTable`, with the schema of the input table `name`."""
+    stored = StoredTable(spark, location, SCHEMAS[name])
+    return stored.read() if stored.load_count() else spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
 def stream_table(spark: SparkSession, name: str, location: str, files_per_batch: int | None = None) -> DataFrame:

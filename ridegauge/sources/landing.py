@@ -15,6 +15,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -99,7 +100,12 @@ def stream_files(
     """
     if files_per_fetch < 1:
         raise ValueError(f"files_per_fetch must be positive, got {files_per_fetch}")
-    spark.dataSource.register(_LandingSource)
+    try:
+        spark.dataSource.register(_LandingSource)
+    except AnalysisException as error:
+        # Another thread or session of this application has just registered it.
+        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
     reader = spark.readStream.format(_LandingSource.name()).options(
         folder=folder,
         ledger=ledger,

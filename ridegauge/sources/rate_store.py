@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import utc_day
-from ridegauge.operators.rates import TICK, merge_rates
+from ridegauge.operators.rates import TICK, adding_up
 from ridegauge.sources.stored import StoredTable
 
 RATE_SCHEMA = "matched bigint, total bigint, rate double"
@@ -26,7 +26,7 @@ class RateStore:
 
     def add(self, rates: DataFrame, load_id: str) -> None:
         """Add counts to those already stored, rewriting only the sides and days they touch."""
-        self.table.merge(rates, lambda stored, more: merge_rates(stored.unionByName(more), *TICK), load_id)
+        self.table.merge(rates, adding_up(*TICK), load_id)
 
     def replace_days(self, rates: DataFrame, first_day: date | None, last_day: date | None, load_id: str) -> None:
         """Swap the stored rates of a range of days, ends included and open where None, for `rates`."""

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from ridegauge.sources.folders import Folder
 from ridegauge.sources.scratch import materialize
 
+MAX_LOADS = 200
+
 _CONTENTS = "_contents.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NUMBER_WIDTH = 9
@@ -33,7 +35,11 @@ def new_load_id() -> str:
 
 
 class StoredTable:
-    """A Parquet table at `location`. `partition_by` maps its partition columns to their expressions."""
+    """A Parquet table at `location`. `partition_by` maps its partition columns to their expressions.
+
+    A partition that has been appended to `max_loads` times is rewritten as one load, so that a long-lived
+    stream does not leave ever more small files to read.
+    """
 
     def __init__(
         self,
@@ -41,11 +47,13 @@ class StoredTable:
         location: str,
         schema: str | StructType,
         partition_by: Mapping[str, Column] | None = None,
+        max_loads: float = MAX_LOADS,
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = dict(partition_by or {})
+        self._max_loads = max_loads
 
     def read(self) -> DataFrame:
         """The table as it is now. Later loads do not change the returned DataFrame."""
@@ -74,7 +82,7 @@ class StoredTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add rows."""
         if not self.has_load(load_id):
-            self._publish(rows, load_id, self._contents())
+            self._publish(rows, load_id, self._consolidated())
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> DataFrame:
         """Add the rows whose keys are not in the table yet, and return them; the same ones on a replay.
@@ -104,7 +112,8 @@ class StoredTable:
             changes = materialize(changes)
             touched = self._partitions_of(changes)
         merged = combine(self._scan(contents, touched), changes.withColumns(self._partition_by))
-        self._publish(merged, load_id, {path: loads for path, loads in contents.items() if unquote(path) not in touched})
+        untouched = {path: loads for path, loads in contents.items() if unquote(path) not in touched}
+        self._publish(merged, load_id, untouched)
 
     def superseded(self) -> list[str]:
         """The folders whose Parquet files the table no longer uses, for a retention job to clear."""
@@ -116,6 +125,15 @@ class StoredTable:
             if load not in contents.get(partition, [])
         ]
 
+    def _consolidated(self) -> _Contents:
+        contents = self._contents()
+        scattered = {path: loads for path, loads in contents.items() if len(loads) >= self._max_loads}
+        if not scattered:
+            return contents
+        others = {path: loads for path, loads in contents.items() if path not in scattered}
+        self._publish(self._scan(scattered), new_load_id(), others)
+        return self._contents()
+
     def _publish(self, rows: DataFrame, load_id: str, contents: _Contents) -> None:
         load = f"load={self.load_count() + 1:0{_NUMBER_WIDTH}}-{load_id}"
         staged = self._folder / f"_staging/{uuid4().hex}"
@@ -136,7 +154,7 @@ class StoredTable:
             for load in loads
         ]
         if not paths:
-            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema]).limit(0)
+            return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.location)
         return reader.parquet(*paths).select(*self._schema.names)
 

@@ -4,6 +4,8 @@ Messages go in as `payload`, with the `object_key` and `run_id` they came from.
 `topic_name`, `partition_id`, `record_offset` and `appended_at` as well.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, location: str, name: str = TOPIC):
         self._spark, self._location, self._name = spark, location, name
         headers = ", ".join(f"{header} string" for header in _HEADERS)
-        self._records = StoredTable(spark, location, f"{SCHEMAS['topic_records']}, {headers}")
+        # Streams follow the files themselves, so they must never be rewritten.
+        self._records = StoredTable(spark, location, f"{SCHEMAS['topic_records']}, {headers}", max_loads=math.inf)
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         """Append messages. Each task fills a new partition from offset 0, so nothing is shuffled."""

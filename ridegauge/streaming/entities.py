@@ -1,5 +1,7 @@
 """Jobs that follow single attempts, requests and drivers. Late rows always count."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from ridegauge.sources.inputs import ATTEMPT_FIELDS, ATTEMPT_SCHEMA
 from ridegauge.streaming.entity_rates import as_facts
 from ridegauge.streaming.job import StreamJob
 
+_FACT_SCHEMA = "driver_id string, computed_at bigint, is_match boolean"
+_SPELL_SCHEMA = "driver_id string, start_at bigint, end_at bigint, n_ticks bigint, n_matched_ticks bigint"
+
 
 class FirstCopies(StreamJob):
     """Pass on each attempt once, however far apart its copies land.
@@ -41,8 +46,8 @@ class UnservedAlerts(StreamJob):
     output_mode = "update"
 
     def __init__(self, attempts: DataFrame, location: str, patience: int = 60):
-        requests = usable_attempts(attempts).groupBy("request_id").agg(F.collect_set("computed_at").alias("ticks"), first_match())
-        super().__init__(requests, location)
+        ticks = F.collect_set("computed_at").alias("ticks")
+        super().__init__(usable_attempts(attempts).groupBy("request_id").agg(ticks, first_match()), location)
         self._patience = patience
         schema = "request_id string, first_at bigint, alert_at bigint, matched_at bigint, status string"
         self._alerts = self.timed_table("alerts", schema, "first_at", DAY)
@@ -56,11 +61,13 @@ class UnservedAlerts(StreamJob):
         )
         # An earlier alert lies in the day of one of the request's ticks. Each such day gets a row that
         # withdraws it, and the row of the first day also carries the present alert.
-        on_first_day = F.col("day") <= F.col("first_at")
-        changes = (
-            judged.withColumn("day", F.explode(F.array_distinct(F.transform("ticks", lambda tick: floor_to(tick, DAY)))))
-            .withColumns({"alert_at": F.when(on_first_day, F.col("alert_at")), "first_at": F.greatest("first_at", "day")})
-            .drop("ticks", "day")
+        days = F.array_distinct(F.transform("ticks", lambda tick: floor_to(tick, DAY)))
+        changes = judged.withColumn("day", F.explode(days)).selectExpr(
+            "request_id",
+            "greatest(first_at, day) AS first_at",
+            "if(day <= first_at, alert_at, NULL) AS alert_at",
+            "matched_at",
+            "status",
         )
         self._alerts.merge(changes, _upsert("request_id", keep="alert_at IS NOT NULL"), load_id)
 
@@ -75,7 +82,8 @@ class DriverPositions(StreamJob):
 
     def __init__(self, attempts: DataFrame, zones: ShapeIndex, location: str):
         last_tick = F.max(F.struct(F.col("computed_at").alias("last_at"), F.col("is_match").alias("is_matched")))
-        latest = driver_points(usable_attempts(attempts)).groupBy("driver_id").agg(last_tick.alias("tick"), latest_place().alias("place"))
+        points = driver_points(usable_attempts(attempts))
+        latest = points.groupBy("driver_id").agg(last_tick.alias("tick"), latest_place().alias("place"))
         super().__init__(latest.select("driver_id", "tick.*", "place.*"), location)
         self._zones = zones
         self._positions = self.table(
@@ -102,9 +110,8 @@ class DriverSessions(StreamJob):
     def __init__(self, attempts: DataFrame, location: str, gap: int = SESSION_GAP):
         super().__init__(usable_attempts(attempts).select("driver_id", "computed_at", "is_match"), location)
         self._gap = gap
-        self._facts = self.timed_table("facts", "driver_id string, computed_at bigint, is_match boolean", "computed_at", HOUR)
-        schema = "driver_id string, start_at bigint, end_at bigint, n_ticks bigint, n_matched_ticks bigint"
-        self._spells = self.timed_table("spells", schema, "start_at", DAY)
+        self._facts = self.timed_table("facts", _FACT_SCHEMA, "computed_at", HOUR)
+        self._spells = self.timed_table("spells", _SPELL_SCHEMA, "start_at", DAY)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         facts = as_facts(batch.groupBy("driver_id", "computed_at").agg(F.max("is_match").alias("is_match")))
@@ -115,13 +122,16 @@ class DriverSessions(StreamJob):
             "bigint(NOT is_match) AS n_ticks",
             "bigint(is_match) AS n_matched_ticks",
         )
-        self._spells.merge(moments, lambda stored, more: join_spells(stored.unionByName(more), ["driver_id", "slot"], self._gap), load_id)
+        self._spells.merge(moments, self._join_within_days, load_id)
 
     def result(self) -> DataFrame:
         return join_spells(self._spells.read(), ["driver_id"], self._gap)
 
+    def _join_within_days(self, stored: DataFrame, more: DataFrame) -> DataFrame:
+        return join_spells(stored.unionByName(more), ["driver_id", "slot"], self._gap)
+
 
-def _upsert(key: str, keep: str = "true"):
+def _upsert(key: str, keep: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge rule: changes replace the stored rows with their key, and are themselves stored if `keep` holds."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegauge.functions.clock import DAY, HOUR
-from ridegauge.operators.rates import merge_rates, presence, with_rate
+from ridegauge.operators.rates import adding_up, presence, with_rate
 from ridegauge.sources.rate_store import RATE_SCHEMA
 from ridegauge.streaming.job import StreamJob
 
@@ -35,7 +35,7 @@ class EntityRates:
             .groupBy(*self._keys)
             .agg(F.count_if("is_match").alias("matched"), F.count_if(~F.col("is_match")).alias("total"))
         )
-        self._rates.merge(with_rate(gains), lambda stored, more: merge_rates(stored.unionByName(more), *self._keys), load_id)
+        self._rates.merge(with_rate(gains), adding_up(*self._keys), load_id)
 
     def read(self) -> DataFrame:
         """The rates as they are now."""

@@ -54,7 +54,8 @@ class SquareRates(StreamJob):
         lines = file_lines(stream_files(spark, folder, f"{location}/ledger", prefix, files_per_fetch)).drop("line_no")
         super().__init__(decode_lines(lines), location)
         self._period, self._zoom = period, zoom
-        self._rates = EntityRates(self, "side string, cell_x bigint, cell_y bigint, period_start bigint", "period_start")
+        keys = "side string, cell_x bigint, cell_y bigint, period_start bigint"
+        self._rates = EntityRates(self, keys, "period_start")
         self.quarantine = self.table("quarantine", "object_key string, line_text string, reason string")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:

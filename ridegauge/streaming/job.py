@@ -76,7 +76,8 @@ class StreamJob(ABC):
         A batch reads and rewrites only the slots that it touches. So the job can take rows however late
         they are, and the past costs nothing while no such row comes.
         """
-        return StoredTable(self.spark, f"{self.location}/{name}", f"{schema}, slot bigint", {"slot": floor_to(time, span)})
+        partition_by = {"slot": floor_to(time, span)}
+        return StoredTable(self.spark, f"{self.location}/{name}", f"{schema}, slot bigint", partition_by)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batches are numbered from 0 in every checkpoint, so the load id includes the checkpoint's own id.

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import DAY, HOUR, PERIOD, floor_to
-from ridegauge.functions.grids import CELL, MAP_ZOOM, square_cell
-from ridegauge.functions.numbers import is_finite
+from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import side_points, usable_attempts
 from ridegauge.operators.lookups import flat_probes
 from ridegauge.operators.rates import attempt_rates, merge_rates
+from ridegauge.sources.scratch import materialize
 from ridegauge.sources.stored import StoredTable
 from ridegauge.streaming.job import StreamJob
 
@@ -28,9 +28,12 @@ class LookupOutcomes(StreamJob):
     Each batch joins its new probes to all counts, and the earlier probes to its new counts.
     """
 
-    def __init__(self, probes: DataFrame, attempts: DataFrame, location: str, horizon: int = PERIOD, zoom: int = MAP_ZOOM):
-        on_the_map = is_finite(F.col("longitude")) & is_finite(F.col("latitude"))
-        asked = flat_probes(probes).select("probe_id", F.when(on_the_map, F.col("side")).alias("side"), *square_cell(zoom), "as_of")
+    def __init__(
+        self, probes: DataFrame, attempts: DataFrame, location: str, horizon: int = PERIOD, zoom: int = MAP_ZOOM
+    ):
+        # A probe whose point is in no square loses its side, and so meets no attempt.
+        side = F.when(on_the_map(), F.col("side")).alias("side")
+        asked = flat_probes(probes).select("probe_id", side, *square_cell(zoom), "as_of")
         seen = side_points(usable_attempts(attempts)).select("side", *square_cell(zoom), "computed_at", "is_match")
         super().__init__(asked.unionByName(seen, allowMissingColumns=True), location)
         self._horizon = horizon
@@ -40,18 +43,22 @@ class LookupOutcomes(StreamJob):
             f"probe_id bigint, {_PLACE_SCHEMA}, as_of bigint, load_id string, slot bigint",
             {"slot": F.pmod(F.floor(F.col("as_of") / DAY), F.lit(_RING_DAYS))},
         )
-        self._ticks = self.timed_table("ticks", f"{_PLACE_SCHEMA}, computed_at bigint, {_COUNTS_SCHEMA}", "computed_at", HOUR)
+        tick_schema = f"{_PLACE_SCHEMA}, computed_at bigint, {_COUNTS_SCHEMA}"
+        self._ticks = self.timed_table("ticks", tick_schema, "computed_at", HOUR)
         self._gains = self.table("gains", f"probe_id bigint, {_COUNTS_SCHEMA}")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         is_probe = F.col("probe_id").isNotNull()
-        self._probes.append(batch.where(is_probe).withColumn("load_id", F.lit(load_id)), load_id)
-        self._ticks.append(attempt_rates(batch.where(~is_probe), *_PLACE, "computed_at"), load_id)
+        counted = materialize(attempt_rates(batch, "probe_id", "as_of", *_PLACE, "computed_at"))
+        self._probes.append(counted.where(is_probe).withColumn("load_id", F.lit(load_id)), load_id)
+        self._ticks.append(counted.where(~is_probe), load_id)
         probes, ticks = self._probes.read_load(load_id), self._ticks.read_load(load_id)
 
-        offsets = F.explode(F.lit([*range(0, self._horizon, HOUR), self._horizon])).alias("offset")
-        following = self._ticks.read_near(probes.select("as_of", offsets).selectExpr("try_add(as_of, offset) AS computed_at"))
-        waiting = self._probes.read_near(ticks.select("computed_at", offsets).selectExpr("try_subtract(computed_at, offset) AS as_of"))
+        # One moment in every hour of the horizon is enough to name the partitions that it reaches.
+        step = F.explode(F.lit([*range(0, self._horizon, HOUR), self._horizon])).alias("step")
+        ahead = probes.select("as_of", step).selectExpr("try_add(as_of, step) AS computed_at")
+        behind = ticks.select("computed_at", step).selectExpr("try_subtract(computed_at, step) AS as_of")
+        following, waiting = self._ticks.read_near(ahead), self._probes.read_near(behind)
         gains = (
             probes.selectExpr("probe_id", "0L AS matched", "0L AS total")
             .union(self._pair(probes, following))

@@ -24,7 +24,8 @@ class _TopicRates(StreamJob):
     """Takes each record once, quarantines invalid payloads, and places the attempts in zones."""
 
     def __init__(self, topic: Topic, zones: ShapeIndex, location: str):
-        super().__init__(topic.stream().select(*RECORD_ID, F.unix_seconds("appended_at").alias("appended"), "payload"), location)
+        records = topic.stream().select(*RECORD_ID, F.unix_seconds("appended_at").alias("appended"), "payload")
+        super().__init__(records, location)
         self._zones = zones
         self._consumed = self.timed_table("consumed", _RECORD_SCHEMA, "appended", HOUR) if topic.redelivers else None
         self.quarantine = self.table("quarantine", f"{_RECORD_SCHEMA}, reason string")
@@ -55,7 +56,8 @@ class BatchRates(_TopicRates):
         self._rates = StoredTable(self.spark, f"{location}/rates", schema, {"side": F.col("side")})
 
     def _store(self, located: DataFrame, load_id: str) -> None:
-        self._rates.append(attempt_rates(located, floor_to("appended", self._batch_seconds).alias("batch_start"), *TICK), load_id)
+        batch_start = floor_to("appended", self._batch_seconds).alias("batch_start")
+        self._rates.append(attempt_rates(located, batch_start, *TICK), load_id)
 
     def result(self) -> DataFrame:
         """A batch can straddle two micro-batches, so its parts are added up."""

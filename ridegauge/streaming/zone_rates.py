@@ -7,13 +7,13 @@ from ridegauge.functions import smoothing
 from ridegauge.functions.clock import PERIOD, period_start, received_later_than, seconds_rounded_up
 from ridegauge.operators import history
 from ridegauge.operators.attempts import side_points, usable_attempts
-from ridegauge.operators.rates import attempt_rates, merge_rates, presence
+from ridegauge.operators.rates import adding_up, attempt_rates, presence
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.inputs import SCHEMAS
 from ridegauge.sources.rate_store import RATE_SCHEMA
 from ridegauge.sources.stored import new_load_id
 from ridegauge.streaming.entity_rates import EntityRates
-from ridegauge.streaming.job import StreamJob
+from ridegauge.streaming.job import StreamJob, cached
 
 _PERIOD_KEYS = ("side", "zone_name", "period_start")
 
@@ -47,13 +47,13 @@ class FinalPeriodRates(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         is_open = self._is_unpublished()
         too_late = received_later_than(F.col("period_start"), self._deadline)
-        judged = batch.withColumn("reason", F.when(too_late, "too_late").when(~is_open, "after_publication"))
-        self.set_aside.append(judged.where(F.col("reason").isNotNull()), load_id)
-
-        counts = attempt_rates(self._zones.locate(side_points(judged.where(F.col("reason").isNull()))), *_PERIOD_KEYS)
-        self._open.merge(counts, lambda stored, more: merge_rates(stored.where(is_open).union(more), *_PERIOD_KEYS), load_id)
-
-        now = batch.agg(F.max(seconds_rounded_up("received_at"))).first()[0]
+        reason = F.when(too_late, "too_late").when(~is_open, "after_publication")
+        add_up = adding_up(*_PERIOD_KEYS)
+        with cached(batch.withColumn("reason", reason)) as judged:
+            self.set_aside.append(judged.where("reason IS NOT NULL"), load_id)
+            counts = attempt_rates(self._zones.locate(side_points(judged.where("reason IS NULL"))), *_PERIOD_KEYS)
+            self._open.merge(counts, lambda stored, more: add_up(stored.where(is_open), more), load_id)
+            now = judged.agg(F.max(seconds_rounded_up("received_at"))).first()[0]
         if now is not None:
             is_due = F.col("period_start") < now - self._deadline - self._disorder
             self._published.append(self._open.read().where(is_open & is_due), load_id)
@@ -106,7 +106,7 @@ class SmoothedRates(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         document = F.struct(F.bitwise_not("computed_at").alias("age"), "doc_id", "computed_at", "rate")
-        newest = history.newest_per(batch, history.SERIES, self._p).select(*history.SERIES, F.array(document).alias("newest"))
+        newest = history.newest_per(batch, history.SERIES, self._p).withColumn("newest", F.array(document))
         seen = batch.groupBy(*history.SERIES).agg(F.count("*").alias("n_seen"))
         self._current.merge(newest.unionByName(seen, allowMissingColumns=True), self._combine, load_id)
 
@@ -115,7 +115,7 @@ class SmoothedRates(StreamJob):
 
     def _combine(self, stored: DataFrame, more: DataFrame) -> DataFrame:
         newest = F.slice(F.sort_array(F.flatten(F.collect_list("newest"))), 1, self._p)
-        terms = F.transform("newest", lambda document, recency: smoothing.weight(self._alpha, recency) * document["rate"])
+        terms = F.transform("newest.rate", lambda rate, recency: smoothing.weight(self._alpha, recency) * rate)
         return (
             stored.unionByName(more, allowMissingColumns=True)
             .groupBy(*history.SERIES)
