@@ -48,6 +48,7 @@ _OPTIONS = {
     "batch_seconds": {"type": int, "help": "the length of a batch"},
     "broker": {"help": "kafka://host:port[,host:port], or a folder that stands in for a broker"},
     "calls": {"help": "a Parquet log of lookup calls"},
+    "close": {"action": "store_true", "help": "the input has ended: catch up, publish what is still open, and stop"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
     "fail_on_bad_line": {"action": "store_true", "help": "fail, naming the file and line, instead of quarantining"},
     "file_limit": {"type": int, "help": "read only so many files, the first by name; negative reads all"},
@@ -99,9 +100,12 @@ def square_rates(spark, folder, output, period=PERIOD, prefix=PREFIX, interval=P
     _run(SquareRates(spark, folder, output, period, prefix=prefix), interval, once)
 
 
-def watch(spark, view, data_dir, output, interval=60, once=False):
+def watch(spark, view, data_dir, output, interval=60, once=False, close=False):
     """Keep a live view up to date while files are added to the input tables."""
-    _run(LIVE_VIEWS[view](Inputs(spark, data_dir), output), interval, once)
+    job = LIVE_VIEWS[view](Inputs(spark, data_dir), output)
+    _run(job, interval, once or close)
+    if close:
+        job.close()
 
 
 def lookup(spark, rates, side, longitude, latitude, as_of, p=3, alpha=0.1, zones=None):

@@ -15,24 +15,29 @@ from ridegauge.sources.scratch import materialize
 _PRIOR_EXAMPLES = 10.0
 
 
-def predict_latest_night(examples: DataFrame, features: Mapping[str, Column], outcome: Column, name: str) -> DataFrame:
-    """The examples of the latest `night`, with the chance that a logistic regression gives them as `name`.
+def latest_night(rows: DataFrame) -> Column:
+    """The greatest `night` of rows, as a constant."""
+    return F.date_from_unix_date(F.lit(rows.agg(F.unix_date(F.max("night"))).first()[0]))
+
+
+def predict_night(
+    examples: DataFrame, night: Column, features: Mapping[str, Column], outcome: Column, name: str
+) -> DataFrame:
+    """The examples of one night, with the chance that a logistic regression gives them as `name`.
 
     `outcome` is 0, 1 or a share in between, and is read on the earlier nights only. Examples with equal
     features are merged into weighted rows before the fit. That loses nothing, and with coarse features
     it keeps the optimiser's many passes off the full data.
     """
     inputs = F.array(*[value.cast("double") for value in features.values()])
-    examples = materialize(examples)
-    latest = examples.agg(F.max("night")).first()[0]
     training = materialize(
-        examples.where(F.col("night") < F.lit(latest))
+        examples.where(F.col("night") < night)
         .groupBy(inputs.alias("inputs"))
         .agg(F.sum(outcome.cast("double")).alias("hits"), F.count("*").alias("n"))
         .selectExpr("inputs", "stack(2, 1D, hits, 0D, n - hits) AS (label, weight)")
         .where("weight > 0")
     )
-    held_out = examples.where(F.col("night") == F.lit(latest)).withColumn("inputs", inputs)
+    held_out = examples.where(F.col("night") == night).withColumn("inputs", inputs)
     return held_out.withColumn(name, _fit(training)).drop("inputs")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import HOUR, PERIOD, night, period_start
 from ridegauge.functions.sphere import pickup_metres
-from ridegauge.models.holdout import in_steps, predict_latest_night, time_of_day
+from ridegauge.models.holdout import in_steps, latest_night, predict_night, time_of_day
 from ridegauge.operators.attempts import RUN, SIDES
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.rates import entity_rates, merge_rates
 from ridegauge.operators.requests import first_match
 from ridegauge.sources.scratch import materialize
@@ -18,12 +19,12 @@ _FAR_KM = 8.0
 def match_probability(attempts: DataFrame) -> DataFrame:
     """The `probability` that each tried pair of the latest night is matched, from distance and competition."""
     pairs = _tried_pairs(attempts)
-    latest = pairs.agg(F.max("night")).first()[0]
+    latest = latest_night(pairs)
     # Ids are several times the size of the rest, and only the scored night needs them after this.
-    ids = F.when(F.col("night") == F.lit(latest), F.struct(*RUN, "request_id", "driver_id")).alias("ids")
+    ids = F.when(F.col("night") == latest, F.struct(*RUN, "request_id", "driver_id")).alias("ids")
     examples = pairs.select("night", ids, "is_match", "km", "request_key", "driver_key")
     for side in SIDES:
-        examples = examples.join(_options(pairs, side), f"{side}_key").drop(f"{side}_key")
+        examples = join_summary(examples, _options(pairs, side), [f"{side}_key"]).drop(f"{side}_key")
 
     km = F.col("km")
     rival_drivers, rival_requests = km - F.col("request_km"), km - F.col("driver_km")
@@ -37,7 +38,7 @@ def match_probability(attempts: DataFrame) -> DataFrame:
         "drivers_tried": in_steps(F.log("request_options"), 0.5),
         "requests_tried": in_steps(F.log("driver_options"), 0.5),
     }
-    scored = predict_latest_night(examples, features, F.col("is_match"), "probability")
+    scored = predict_night(materialize(examples), latest, features, F.col("is_match"), "probability")
     return scored.select("ids.*", "is_match", "probability")
 
 
@@ -45,9 +46,9 @@ def request_failure(attempts: DataFrame) -> DataFrame:
     """The `risk` that each request of the latest night goes unserved, from the field at its first tick."""
     pairs = _tried_pairs(attempts)
     requests = pairs.groupBy("request_id").agg(F.min("computed_at").alias("computed_at"), first_match())
-    openings = (
-        pairs.join(requests, ["request_id", "computed_at"])
-        .join(_options(pairs, "driver"), "driver_key")
+    first_pairs = join_summary(pairs, requests, ["request_id", "computed_at"])
+    openings = materialize(
+        join_summary(first_pairs, _options(pairs, "driver"), ["driver_key"])
         .groupBy("request_id", F.col("computed_at").alias("first_at"), "night", "matched_at")
         .agg(
             F.min("km").alias("km"),
@@ -67,7 +68,7 @@ def request_failure(attempts: DataFrame) -> DataFrame:
     }
     # An id can return on a later night. Judging each by its own night keeps the scored night out of the training.
     failed = ~night("matched_at").eqNullSafe(F.col("night"))
-    scored = predict_latest_night(openings, features, failed, "risk")
+    scored = predict_night(openings, latest_night(openings), features, failed, "risk")
     return scored.select("request_id", "first_at", F.col("matched_at").isNull().alias("unserved"), "risk")
 
 
@@ -75,9 +76,11 @@ def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFram
     """A `forecast` of each zone's request rate in each period of the latest night, from earlier periods only.
 
     A period has few requests, so its rate is mostly noise. The features are therefore pooled counts:
-    the zone's whole past, its last hour and quarter of an hour, and the city's.
+    the zone's whole past, its last hour and quarter of an hour, and the city's. Requests with a null
+    `zone_name` count only towards which night is the latest.
     """
     rates = materialize(entity_rates(located_requests, "zone_name", night(), period_start(period)))
+    latest, rates = latest_night(rates), rates.where("zone_name IS NOT NULL")
     zone = Window.partitionBy("zone_name").orderBy("period_start")
     tonight = Window.partitionBy("night").orderBy("period_start")
     city = merge_rates(rates, "night", "period_start").select(
@@ -94,7 +97,8 @@ def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFram
     )
     features = {name: F.col(name) for name in ("city_rate", "usual", "last_hour", "last_quarter")}
     features |= time_of_day("period_start")
-    scored = predict_latest_night(examples.where("previous_rate IS NOT NULL"), features, F.col("rate"), "forecast")
+    examples = materialize(examples.where("previous_rate IS NOT NULL"))
+    scored = predict_night(examples, latest, features, F.col("rate"), "forecast")
     return scored.select("zone_name", "period_start", "rate", "previous_rate", "forecast")
 
 

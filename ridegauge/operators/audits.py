@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import PERIOD, floor_to, period_start, received_later_than, utc_day
 from ridegauge.operators.attempts import RUN, SIDES
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.lines import decode_lines, distinct_records, file_lines, valid_lines
 from ridegauge.operators.ordering import with_previous
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
@@ -124,8 +125,7 @@ def reconcile(files: DataFrame, records: DataFrame, topic: str = TOPIC) -> DataF
     sent = distinct_records(records, topic).groupBy(F.col("payload").alias("line_text")).count()
     status = F.expr("CASE n_missing WHEN 0 THEN 'sent' WHEN n_lines THEN 'unsent' ELSE 'incomplete' END")
     return (
-        valid_lines(decode_lines(lines))
-        .join(sent, "line_text", "left")
+        join_summary(valid_lines(decode_lines(lines)), sent, ["line_text"], "left")
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_lines"),

@@ -15,6 +15,7 @@ from ridegauge.functions import sphere
 from ridegauge.functions.clock import night
 from ridegauge.operators.attempts import POINT
 from ridegauge.operators.components import connected_components
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.proximity import SLACK, boxes, candidate_pairs, metres_apart, pairs_within
 from ridegauge.operators.requests import unserved_requests
 from ridegauge.sources.scratch import materialize
@@ -55,7 +56,7 @@ def _judge_places(requests: DataFrame, metres: float, side: float, min_requests:
         .withColumn("node", sphere.cube(side).cast("string"))
     )
     cubes = places.groupBy("night", "node").agg((F.count("*") > crowded).alias("is_crowded"))
-    places = materialize(places.join(cubes, ["night", "node"]))
+    places = materialize(join_summary(places, cubes, ["night", "node"]))
     nearby = pairs_within(places.where("NOT is_crowded"), places, "night", metres)
     counts = nearby.groupBy("a.place").agg(F.sum("b.weight").alias("n_near"))
     is_core = F.col("is_crowded") | (F.col("n_near") >= min_requests)
@@ -70,7 +71,7 @@ def _name_cores(cores: DataFrame, metres: float, side: float) -> DataFrame:
     members = cores.join(connected_components(links, "night"), ["night", "node"], "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     names = members.groupBy("night", "component").agg(F.min("place").alias("hotspot"))
-    return members.join(names, ["night", "component"])
+    return join_summary(members, names, ["night", "component"])
 
 
 def _links_between_crowds(places: DataFrame, metres: float, side: float) -> DataFrame:

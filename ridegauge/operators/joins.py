@@ -1,8 +1,12 @@
-"""The one place where the library asks for a broadcast."""
+"""Joins whose physical form matters at scale."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.sources.scratch import materialize
+
 BROADCAST_LIMIT = 64 << 20
 
 
@@ -14,3 +18,13 @@ def sized_side(rows: DataFrame, size_bound: float, limit: int = BROADCAST_LIMIT)
     execution splits the partitions of hot keys.
     """
     return F.broadcast(rows) if size_bound <= limit else rows.hint("merge")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, even if one key holds a large share of the rows.
+
+    Spark would reuse the aggregate's partitioning for the join, and adaptive execution can then not split
+    a hot partition. Storing the summary prevents that. It also shows Spark the summary's true size, so a
+    small one is broadcast and the rows are not shuffled at all.
+    """
+    return rows.join(materialize(summary), list(keys), how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.evaluation import once
 from ridegauge.functions.numbers import is_finite, parse_boolean, parse_decimal, parse_integer
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
 from ridegauge.sources.landing import PREFIX, SUFFIX
@@ -34,7 +35,7 @@ def first_files(files: DataFrame, limit: int) -> DataFrame:
     keys = number_rows(files.select("object_key"), [], ["object_key"])
     if limit >= 0:
         keys = keys.where(F.col("position") < limit)
-    return files.join(keys.select("object_key", (F.col("position") + 1).cast("int").alias("file_no")), "object_key")
+    return join_summary(files, keys.selectExpr("object_key", "int(position + 1) AS file_no"), ["object_key"])
 
 
 def file_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:

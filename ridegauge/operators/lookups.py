@@ -88,7 +88,7 @@ def against_zone_rates(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -
 def build_timeline(probes: DataFrame, rates: DataFrame, ties: Sequence[str]) -> Timeline:
     """Line up probes, each with its sorted `areas`, with rates that have a `side`, `area` and `computed_at`."""
     probes = materialize(probes.select(*_QUESTION, "areas", F.xxhash64("side", "areas").alias("series")))
-    members = (
+    members = materialize(
         probes.groupBy("series", "side", "areas")
         .agg(F.max("as_of").alias("latest"))
         .select("series", "side", "latest", F.explode("areas").alias("area"))
@@ -98,12 +98,10 @@ def build_timeline(probes: DataFrame, rates: DataFrame, ties: Sequence[str]) ->
     questions = probes.drop("areas").withColumnRenamed("as_of", "computed_at")
     is_rate = F.col("probe_id").isNull()
     order = [F.desc("computed_at"), F.asc_nulls_last("probe_id"), *ties]
-    numbered = number_rows(in_series.unionByName(questions, allowMissingColumns=True), ["series"], order, is_rate)
-
-    lengths = numbered.groupBy("series").agg(F.count_if(is_rate).alias("length"))
+    together = in_series.unionByName(questions, allowMissingColumns=True)
+    numbered = number_rows(together, ["series"], order, counted=is_rate, total="length")
     placed = (
         numbered.where(~is_rate)
-        .join(lengths, "series")
         .withColumnsRenamed({"computed_at": "as_of", "position": "first"})
         .withColumn("n_rates", F.least(smoothing.depth(F.col("p")), F.col("length") - F.col("first")))
         .select(*_QUESTION, "series", "first", "n_rates")

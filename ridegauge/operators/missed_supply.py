@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions import sphere
 from ridegauge.operators.attempts import POINT, driver_points
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.proximity import SLACK, box_of, boxes, metres_apart, pairs_within
 from ridegauge.operators.requests import unserved_requests
 from ridegauge.sources.scratch import materialize
@@ -43,7 +44,7 @@ def missed_supply(
     answers = found.groupBy(*_SEARCH).agg(
         (F.count_distinct("driver_id") + F.sum("counted")).alias("n_drivers"), F.min("metres").alias("nearest_metres")
     )
-    return requests.join(answers, list(_SEARCH), "left").select(
+    return join_summary(requests, answers, _SEARCH, "left").select(
         "request_id", "last_at", F.coalesce("n_drivers", F.lit(0)).alias("n_drivers"), "nearest_metres"
     )
 
@@ -52,7 +53,7 @@ def _free_sightings(attempts: DataFrame) -> DataFrame:
     points = driver_points(attempts)
     taken = points.where("is_match").select("driver_id", "computed_at").distinct()
     seen = points.select("driver_id", "computed_at", *POINT).distinct()
-    return seen.join(taken, taken.columns, "left_anti").withColumns(sphere.position())
+    return join_summary(seen, taken, taken.columns, "left_anti").withColumns(sphere.position())
 
 
 def _seen_near(searches: DataFrame, free: DataFrame, metres: float, seconds: int) -> DataFrame:
@@ -94,12 +95,11 @@ def _sift(found: DataFrame, metres: float) -> DataFrame:
     """
     found = materialize(found.select("box", "size", "driver_id", *_CAR, "metres", "counted"))
     distance, size = F.col("metres"), F.col("size") + SLACK
-    sure = found.where(distance + size <= metres).select("box", "driver_id").dropna().distinct()
+    sure = materialize(found.where(distance + size <= metres).select("box", "driver_id").dropna().distinct())
     nearest = found.groupBy("box").agg(F.min(distance).alias("nearest"))
     undecided = (
-        found.where(distance - size <= metres)
+        join_summary(found.where(distance - size <= metres), nearest, ["box"])
         .join(sure.withColumn("is_sure", F.lit(True)), ["box", "driver_id"], "left")
-        .join(nearest, "box")
         .withColumn("driver_id", F.when(F.col("is_sure").isNull(), F.col("driver_id")))
         .where(F.col("driver_id").isNotNull() | (distance <= F.col("nearest") + 2 * size))
         .select("box", "driver_id", *_CAR, "counted")

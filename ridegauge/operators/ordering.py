@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ridegauge.operators.joins import join_summary
 from ridegauge.sources.scratch import materialize
 
 BLOCK_ROWS = 4096
@@ -20,9 +21,12 @@ def number_rows(
     order: Sequence[Column | str],
     counted: Column | None = None,
     name: str = "position",
+    total: str | None = None,
 ) -> DataFrame:
     """Add the number of rows of the same key that come before each row; only `counted` ones, if given.
 
+    With `total`, a column of that name gets the number of all such rows of the key.
+
     `order` should leave no ties, and keys must not be null. The rows are sorted into even slices,
     whatever their distribution. Each slice counts on its own, and is then shifted by the totals of
     the slices before it. The slices are stored first, since sorting again would cut them elsewhere.
@@ -35,14 +39,16 @@ def number_rows(
     tally = F.when(counted, F.monotonically_increasing_id()).otherwise(F.col("_row") - others_before)
     sliced = materialize(ordered.withColumn("_tally", tally).drop("_row"))
 
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys)
     shifts = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.count_if(counted).alias("n"), F.min("_tally").alias("first"))
-        .select(*keys, "_slice", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("_shift"))
+        .withColumn("_shift", F.sum("n").over(whole_key.orderBy("_slice")) - F.col("n") - F.col("first"))
+        .withColumns({total: F.sum("n").over(whole_key)} if total else {})
+        .drop("n", "first")
     )
-    shifted = sliced.join(materialize(shifts), [*keys, "_slice"])
-    return shifted.select(*rows.columns, (F.col("_tally") + F.col("_shift")).alias(name))
+    shifted = join_summary(sliced, shifts, [*keys, "_slice"]).withColumn(name, F.col("_tally") + F.col("_shift"))
+    return shifted.drop("_slice", "_tally", "_shift")
 
 
 def block_of(position: Column, block_rows: int = BLOCK_ROWS) -> Column:

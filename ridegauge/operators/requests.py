@@ -55,14 +55,14 @@ def outcomes(attempts: DataFrame) -> DataFrame:
             F.count("driver_id").alias("n_drivers"),
             F.min(match).alias("match"),
         )
-        .select("*", "match.*", (F.col("match.matched_at") - F.col("first_at")).alias("wait_seconds"))
+        .select("*", "match.*", F.try_subtract("match.matched_at", "first_at").alias("wait_seconds"))
         .drop("match")
     )
 
 
 def wait_percentiles(attempts: DataFrame, zones: ShapeIndex, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the wait for a match, by the zone and night in which a request first appeared."""
-    wait = (F.col("matched_at") - F.col("first_at")).alias("wait")
+    wait = F.try_subtract("matched_at", "first_at").alias("wait")
     requests = request_spans(attempts).select("first_place.*", night("first_at"), wait)
     histogram = (
         zones.locate(requests)
@@ -82,7 +82,7 @@ def wait_percentiles(attempts: DataFrame, zones: ShapeIndex, percents: Sequence[
 
 def survival_curve(attempts: DataFrame) -> DataFrame:
     """The Kaplan-Meier chance of still being unmatched after each wait, by the hour a request started in."""
-    wait = (F.coalesce("matched_at", "last_at") - F.col("first_at")).alias("wait_seconds")
+    wait = F.try_subtract(F.coalesce("matched_at", "last_at"), "first_at").alias("wait_seconds")
     histogram = (
         request_spans(attempts)
         .groupBy(utc_hour("first_at"), wait)

@@ -8,6 +8,8 @@ from ridegauge.functions.evaluation import once
 from ridegauge.operators.joins import BROADCAST_LIMIT
 from ridegauge.operators.spatial import ShapeIndex, index_shapes
 
+_MAX_TASKS = 16
+
 
 def split_zone_lines(lines: DataFrame) -> DataFrame:
     """Add `wkt` and `zone_name` from `line_text`, which reads `polygon|name`. An empty name is null."""
@@ -27,7 +29,9 @@ def zone_polygons(zones: DataFrame) -> DataFrame:
 
 def index_zones(zones: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> ShapeIndex:
     """Index `zone_name` and `wkt` rows. Rows with one name form one zone; invalid text covers nothing."""
-    return index_shapes(zone_polygons(zones), "zone_name", broadcast_limit)
+    # Polygon text is small but slow to parse and cut, so it is shared out whatever its size.
+    shared_out = zones.repartition(min(zones.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS), "zone_name")
+    return index_shapes(zone_polygons(shared_out), "zone_name", broadcast_limit)
 
 
 def check_zone_lines(lines: DataFrame) -> DataFrame:

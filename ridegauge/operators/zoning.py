@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry
 from ridegauge.operators.attempts import POINT, SIDES
-from ridegauge.operators.joins import sized_side
+from ridegauge.operators.joins import join_summary, sized_side
 from ridegauge.operators.rates import attempt_rates
 from ridegauge.operators.spatial import ShapeIndex, index_shapes
 from ridegauge.operators.trapezoids import x_at
@@ -49,7 +49,7 @@ def uncovered_pickups(pickups: DataFrame, polygons: DataFrame) -> DataFrame:
     outside = located.where(F.col("zone_name").isNull()).select("request_id", *POINT, F.col("is_match").alias("served"))
     outside = materialize(outside)
     nearest = nearest_zones(outside.select(*POINT).distinct(), polygons)
-    return outside.join(nearest, list(POINT), "left").select(*outside.columns, "nearest_zone", "distance_deg")
+    return join_summary(outside, nearest, POINT, "left").select(*outside.columns, "nearest_zone", "distance_deg")
 
 
 def nearest_zones(places: DataFrame, polygons: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def request_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's request rate on the latest night, forecast five minutes ahead."""
-    return predictions.rate_forecast(Inputs(spark, data_dir).located("request"))
+    inputs = Inputs(spark, data_dir)
+    return predictions.rate_forecast(inputs.zones().locate(inputs.points("request"), keep_uncovered=True))
 
 
 def supply_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,10 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def close(self) -> DataFrame:
+        """Say that the input has ended, so that nothing is held back for it any more, and return the result."""
+        return self.result()
+
     def table(self, name: str, schema: str) -> StoredTable:
         """One of the job's tables, without partitions."""
         return StoredTable(self.spark, f"{self.location}/{name}", schema)

@@ -59,7 +59,7 @@ class FinalPeriodRates(StreamJob):
             self._published.append(self._open.read().where(is_open & is_due), load_id)
 
     def close(self) -> DataFrame:
-        """Publish the periods that are still open, once the input has ended, and return the result."""
+        """Publish the periods that are still open."""
         self._published.append(self._open.read().where(self._is_unpublished()), new_load_id())
         return self.result()
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ridegauge.jobs.store import backfill
+from ridegauge.operators.joins import join_summary
 from ridegauge.plans import fleet, heatmaps, ingest, lookups, rates
 from ridegauge.plans.inputs import Inputs
 from ridegauge.sources.rate_store import RateStore
@@ -52,6 +53,16 @@ def test_decoding_stays_in_generated_code(spark, odd_dir, query):
     assert "Python" not in plan and "lambdafunction" not in plan
 
 
+def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined.selectExpr("sum(id * count)"))
+
+
 def test_latest_rates_are_cut_down_in_the_scan_and_before_the_shuffle(spark, odd_dir):
     plan = final_plan(lookups.latest_rates(spark, odd_dir))
     assert "LessThanOrEqual(computed_at" in plan and "polygon" not in plan

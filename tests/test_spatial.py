@@ -19,16 +19,21 @@ from tests import brute_force
 from tests.compare import assert_rows
 from tests.rows import T0, attempt, box, frame, table, wkt
 
-# Four zones that share one vertex, and points inside one, on two outer vertices, and in none.
-CENTRE = (48.882609, 2.336188)
-NORTH, EAST, SOUTH, WEST = (49.109925, 2.335517), (48.845178, 2.865739), (48.736498, 2.333281), (48.844305, 2.03319)
-IN_NW, NW_CORNER, NE_CORNER, ABROAD = (48.915516, 2.241223), (48.961241, 2.113474), (49.094375, 2.670597), (45.5, -73.5)
+# Four zones; then the vertex they share, a point inside one, two outer vertices, and a point in none.
 QUARTERS = [
-    ("NW", wkt([NW_CORNER, NORTH, CENTRE, WEST, NW_CORNER])),
-    ("NE", wkt([NORTH, NE_CORNER, EAST, CENTRE, NORTH])),
-    ("SW", wkt([WEST, CENTRE, SOUTH, (48.675603, 2.014737), WEST])),
-    ("SE", wkt([CENTRE, EAST, (48.628262, 2.767022), SOUTH, CENTRE])),
+    (name, f"POLYGON(({ring}))")
+    for name, ring in [
+        ("NW", "48.961241 2.113474,49.109925 2.335517,48.882609 2.336188,48.844305 2.033190,48.961241 2.113474"),
+        ("NE", "49.109925 2.335517,49.094375 2.670597,48.845178 2.865739,48.882609 2.336188,49.109925 2.335517"),
+        ("SW", "48.844305 2.033190,48.882609 2.336188,48.736498 2.333281,48.675603 2.014737,48.844305 2.033190"),
+        ("SE", "48.882609 2.336188,48.845178 2.865739,48.628262 2.767022,48.736498 2.333281,48.882609 2.336188"),
+    ]
 ]
+CENTRE = (48.882609, 2.336188)
+IN_NW = (48.915516, 2.241223)
+NE_CORNER = (49.094375, 2.670597)
+NW_CORNER = (48.961241, 2.113474)
+ABROAD = (45.506651, -73.5643)
 
 _vertices = st.lists(st.integers(0, 6).map(float), min_size=2, max_size=2)
 _rings = st.lists(_vertices, min_size=3, max_size=7).map(lambda ring: [*ring, ring[0]])

@@ -102,8 +102,7 @@ def outcomes(request, spark, fragile, tmp_path_factory) -> Iterator[dict[tuple,
             assert (restart_until_done(lambda: JOBS[job](inputs, output)) > 0) == (output in fragile)
             fragile.add(output)
         fragile.remove(output)
-        finished = JOBS[job](inputs, output)
-        assert_matches_sql(finished.close() if job == "final-rates" else finished.result(), RESULTS[job], str(folder))
+        assert_matches_sql(JOBS[job](inputs, output).close(), RESULTS[job], str(folder))
 
     yield from side_by_side(spark, request, check)
 
@@ -130,6 +129,15 @@ def test_each_file_is_published_once_a_few_at_a_time(spark, tmp_path, fragile):
     assert_rows(publisher("third").catch_up().select("payload", "run_id"), sent)
 
 
+def test_no_line_stops_the_stream_and_bad_ones_are_quarantined(spark, tmp_path):
+    # Made up for the test: valid lines at the limits of their types, and a corrupt one.
+    lines = [f"m,r,1e308,-1e308,d,0,0,true,{time}" for time in (2**63 - 1, -(2**63), T0)]
+    write_files(tmp_path / "bucket", {"data/a.csv": "\n".join([*lines, "m,r,1,2"])})
+    job = SquareRates(spark, f"{tmp_path}/bucket", f"{tmp_path}/out")
+    assert ("driver", 0, 0, T0, 1, 1, 1.0) in job.catch_up().collect()
+    assert_rows(job.quarantine.read(), [("data/a.csv", "m,r,1,2", "field_count")])
+
+
 def feed(spark, folder: Path, job: type, rows: list[tuple], *arguments) -> StreamJob:
     """Deliver attempts, and let a new job object on the same location catch up with them."""
     deliver(folder, "attempts", rows)
