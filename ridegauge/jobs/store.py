@@ -64,8 +64,8 @@ def export_documents(rates: DataFrame, zones: DataFrame, location: str) -> None:
     """
     polygon = F.struct(F.lit("Polygon").alias("type"), F.min_by("rings", "wkt").alias("coordinates"))
     shapes = materialize(zone_polygons(zones).groupBy("zone_name").agg(F.to_json(polygon).alias("polygon")))
-    fields = F.expr("to_json(struct(zone_name AS polygonName, computed_at AS computeAt, rate))")
-    document = F.concat(F.rtrim(fields, F.lit("}")), F.lit(',"polygon":'), "polygon", F.lit("}"))
+    fields = "to_json(struct(zone_name AS polygonName, computed_at AS computeAt, rate))"
+    document = F.concat(F.expr(f"trim(TRAILING '}}' FROM {fields})"), F.lit(',"polygon":'), "polygon", F.lit("}"))
     with_shapes = materialize(rates).join(shapes, "zone_name")
     for side, collection in COLLECTIONS.items():
         with_shapes.where(F.col("side") == side).select(document).write.text(f"{location}/{collection}")

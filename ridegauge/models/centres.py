@@ -4,12 +4,12 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.grids import square_cell
 from ridegauge.operators.attempts import POINT
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize, materialize_measured
 
 _SEED_ZOOM = 11
 _SCHEMA = "centre_no int, longitude double, latitude double, n_pickups bigint"
@@ -24,8 +24,8 @@ def demand_centres(pickups: DataFrame, k: int = 12, tolerance: float = 0.0002, s
     Lloyd steps over all places then go on until no centre is empty and each lies within `tolerance`
     degrees of the mean of its pickups. Every step lowers the squared error, so they come to an end.
     """
-    places = materialize(pickups.groupBy(*POINT).agg(F.count("*").alias("weight")))
-    k = min(k, places.count())
+    places, totals = materialize_measured(pickups.groupBy(*POINT).agg(F.count("*").alias("weight")), places="count(*)")
+    k = min(k, totals.places)
     if k == 0:
         return pickups.sparkSession.createDataFrame([], _SCHEMA)
     centres = _rough_centres(places, k, tolerance / 4, seed)
@@ -41,8 +41,9 @@ def demand_centres(pickups: DataFrame, k: int = 12, tolerance: float = 0.0002, s
 
 
 def _rough_centres(places: DataFrame, k: int, tolerance: float, seed: int) -> list[_Centre]:
-    squares = _weighted_means(places, *square_cell(_SEED_ZOOM)).withColumn("features", array_to_vector(F.array(*POINT)))
-    model = KMeans(k=max(k, 2), weightCol="weight", tol=tolerance, maxIter=100, seed=seed, solver="row").fit(squares)
+    squares = materialize(_weighted_means(places, *square_cell(_SEED_ZOOM)))
+    search = KMeans(k=max(k, 2), weightCol="weight", tol=tolerance, maxIter=100, seed=seed, solver="row")
+    model = search.fit(squares.withColumn("features", array_to_vector(F.array(*POINT))))
     return [(float(x), float(y)) for x, y in model.clusterCenters()[:k]]
 
 
@@ -55,6 +56,6 @@ def _assign(places: DataFrame, centres: list[_Centre]) -> DataFrame:
     return places.selectExpr("*", f"array_min(array({options})) AS nearest").select(*places.columns, "nearest.*")
 
 
-def _weighted_means(places: DataFrame, *keys) -> DataFrame:
+def _weighted_means(places: DataFrame, *keys: Column | str) -> DataFrame:
     means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in POINT]
     return places.groupBy(*keys).agg(*means, F.sum("weight").alias("weight"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.sources.scratch import materialize
 
-BROADCAST_LIMIT = 64 << 20
+BROADCAST_LIMIT = 256 << 20
 
 
 def sized_side(rows: DataFrame, size_bound: float, limit: int = BROADCAST_LIMIT) -> DataFrame:

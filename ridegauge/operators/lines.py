@@ -58,7 +58,7 @@ def decode_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     A line is nine comma-separated fields without quoting; trailing commas are ignored. The reason is
     the first that applies of no_payload, field_count, coordinate, flag and time.
     """
-    split = lines.withColumn("_fields", F.split(F.rtrim(text, F.lit(",")), ","))
+    split = lines.withColumn("_fields", F.expr(f"split(trim(TRAILING ',' FROM {text}), ',')"))
     fields = [_PARSERS[kind](F.get("_fields", i)).alias(name) for i, (name, kind) in enumerate(ATTEMPT_FIELDS.items())]
     n_fields = F.size("_fields").alias("_n_fields")
     parsed = split.select(*lines.columns, once(F.struct(n_fields, *fields)).alias("_parsed"))

@@ -7,13 +7,13 @@ Joining probes to all earlier rates of their zone would cost probes times histor
 keys. Instead, the probes that are covered by the same areas share one *series*. Its rates and its
 probes are sorted together, newest first, and the rates are numbered. That tells each probe the number
 of its first rate, and it fetches just the ones it needs by an equi-join on blocks of numbers. No series
-and no probe ever has to fit in one task.
+and no probe ever has to fit in one task, and history that no probe reaches is not sorted at all.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry, smoothing
@@ -21,13 +21,13 @@ from ridegauge.functions.clock import DAY, HOUR, PERIOD, period_start
 from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import SIDES
 from ridegauge.operators.history import index_history_shapes
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import block_of, number_rows
 from ridegauge.operators.rates import entity_rates
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.scratch import materialize
 
 _QUESTION = ("probe_id", "side", "as_of", "p", "alpha")
-_DOCUMENT_TIES = ("zone_name", "doc_id")
 _BLOCK_ROWS = 32
 _AGE_BANDS = {"fresh": PERIOD, "hour": HOUR, "day": DAY}
 
@@ -76,7 +76,9 @@ def flat_probes(probes: DataFrame) -> DataFrame:
 
 def against_history(probes: DataFrame, history: DataFrame) -> Timeline:
     """Look up stored documents, each by the polygon it was stored with. Ties go by zone, then document."""
-    return build_timeline(_with_areas(probes, index_history_shapes(history)), _by_shape(history), _DOCUMENT_TIES)
+    ties = ["zone_name", "doc_id"]
+    by_area = history.select("side", _shape_as_area(), "computed_at", *ties, "rate")
+    return build_timeline(_with_areas(probes, index_history_shapes(history)), by_area, ties)
 
 
 def against_zone_rates(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -> Timeline:
@@ -88,12 +90,9 @@ def against_zone_rates(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -
 def build_timeline(probes: DataFrame, rates: DataFrame, ties: Sequence[str]) -> Timeline:
     """Line up probes, each with its sorted `areas`, with rates that have a `side`, `area` and `computed_at`."""
     probes = materialize(probes.select(*_QUESTION, "areas", F.xxhash64("side", "areas").alias("series")))
-    members = materialize(
-        probes.groupBy("series", "side", "areas")
-        .agg(F.max("as_of").alias("latest"))
-        .select("series", "side", "latest", F.explode("areas").alias("area"))
-    )
-    in_series = rates.join(members, ["side", "area"]).where("computed_at <= latest").drop("side", "area", "latest")
+    rates = materialize(rates.withColumn("hour", _hour("computed_at")))
+    where = ["side", "area", "hour"]
+    in_series = join_summary(rates, _hours_in_reach(probes, rates), where).drop(*where)
     # Each probe sorts just before the rates of its own time, since only rates have a null `probe_id`.
     questions = probes.drop("areas").withColumnRenamed("as_of", "computed_at")
     is_rate = F.col("probe_id").isNull()
@@ -142,13 +141,33 @@ def staleness(probes: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _shape_as_area() -> Column:
-    return geometry.shape_id("polygon.coordinates").alias("area")
+def _hours_in_reach(probes: DataFrame, rates: DataFrame) -> DataFrame:
+    """The `side`, `area` and `hour` of all rates that a probe of a `series` may need, found from counts alone.
 
+    Going back in time, a probe reaches through its own hour and at most its depth in rates beyond that.
+    """
+    series = ["series", "side", "areas"]
+    members = probes.select(*series).distinct().withColumn("area", F.explode("areas"))
+    supply = rates.groupBy("side", "area", "hour").count().join(members, ["side", "area"])
+    demand = probes.select(*series, _hour("as_of").alias("hour"), smoothing.depth(F.col("p")).alias("depth"))
+    going_back = Window.partitionBy("series").orderBy(F.desc("hour"))
+    return (
+        supply.unionByName(demand, allowMissingColumns=True)
+        .groupBy(*series, "hour")
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.max("depth").cast("double").alias("depth"))
+        .withColumn("passed", F.sum("n").over(going_back))
+        .withColumn("reach", F.max(F.col("passed") + F.col("depth")).over(going_back))
+        .where("n > 0 AND passed - n < reach")
+        .select("series", "side", "hour", F.explode("areas").alias("area"))
+    )
 
-def _by_shape(history: DataFrame) -> DataFrame:
-    """Documents without their polygons. They are stored, because sorting them takes two passes."""
-    return materialize(history.select("side", _shape_as_area(), "computed_at", *_DOCUMENT_TIES, "rate"))
+
+def _hour(time: str) -> Column:
+    return F.floor(F.col(time) / HOUR)
+
+
+def _shape_as_area() -> Column:
+    return geometry.shape_id("polygon.coordinates").alias("area")
 
 
 def _with_areas(probes: DataFrame, areas: ShapeIndex) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize, materialize_measured
 from ridegauge.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,9 +32,10 @@ def stationary_shares(
     """
     outflow = flows.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    steps = materialize(flows.join(outflow, "origin").select("origin", "destination", chance))
+    steps = flows.join(outflow, "origin").select("origin", "destination", chance)
+    steps, totals = materialize_measured(steps, flows="count(*)")
     n_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    iterate = _iterate_in_task if steps.count() <= task_flows else _iterate_as_joins
+    iterate = _iterate_in_task if totals.flows <= task_flows else _iterate_as_joins
     return iterate(steps, n_steps)
 
 

@@ -9,15 +9,15 @@ does not matter where they crowd.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegauge.operators.joins import BROADCAST_LIMIT, sized_side
 from ridegauge.operators.trapezoids import FIELDS, holds, trapezoids
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize_measured
 
 _MIN_ENTRIES = 30_000
-_ENTRIES_PER_TRAPEZOID = 12
+_ENTRIES_PER_PIECE = (12, 8, 5)
 _ENTRY_BYTES = 136
 _MAX_CELLS_ACROSS = 2**30
 
@@ -91,34 +91,31 @@ def index_shapes(polygons: DataFrame, key: str, broadcast_limit: int = BROADCAST
     The shapes are cut and stored once, so an index can serve any number of joins and micro-batches.
     Totals taken on the way choose the grid and bound the size of the join side.
     """
-    measured = Observation()
-    pieces = materialize(trapezoids(polygons, key).observe(measured, *_measures(key)))
-    totals = Row(**measured.get)
+    pieces, totals = materialize_measured(
+        trapezoids(polygons, key),
+        pieces="count(*)",
+        width="sum(abs(x_high - x_low))",
+        height="sum(y_high - y_low)",
+        area="sum(abs(x_high - x_low) * (y_high - y_low))",
+        x_low="min(x_low)",
+        x_high="max(x_high)",
+        y_low="min(y_low)",
+        y_high="max(y_high)",
+        key_bytes=f"max(octet_length(string({key})))",
+    )
     if totals.pieces == 0:
         return ShapeIndex(pieces, key, Grid(0.0, 0.0, 0.0, 0.0, 1, 1), 0, broadcast_limit)
-    grid = _choose_grid(totals)
-    size_bound = _entry_bound(totals, grid) * (_ENTRY_BYTES + totals.key_bytes)
+    # A coarser grid costs each point a few more comparisons, which is far less than shuffling it would.
+    for entries_per_piece in _ENTRIES_PER_PIECE:
+        grid = _choose_grid(totals, max(_MIN_ENTRIES, entries_per_piece * totals.pieces))
+        size_bound = _entry_bound(totals, grid) * (_ENTRY_BYTES + totals.key_bytes)
+        if size_bound <= broadcast_limit:
+            break
     return ShapeIndex(pieces, key, grid, size_bound, broadcast_limit)
 
 
-def _measures(key: str) -> list[Column]:
-    totals = {
-        "pieces": "count(*)",
-        "width": "sum(abs(x_high - x_low))",
-        "height": "sum(y_high - y_low)",
-        "area": "sum(abs(x_high - x_low) * (y_high - y_low))",
-        "x_low": "min(x_low)",
-        "x_high": "max(x_high)",
-        "y_low": "min(y_low)",
-        "y_high": "max(y_high)",
-        "key_bytes": f"max(octet_length(string({key})))",
-    }
-    return [F.expr(total).alias(name) for name, total in totals.items()]
-
-
-def _choose_grid(totals: Row) -> Grid:
+def _choose_grid(totals: Row, budget: int) -> Grid:
     """Cells shaped like the mean trapezoid, and as small as the budget of entries allows."""
-    budget = max(_MIN_ENTRIES, _ENTRIES_PER_TRAPEZOID * totals.pieces)
     across = _ratio(totals.x_high - totals.x_low, totals.width / totals.pieces)
     down = _ratio(totals.y_high - totals.y_low, totals.height / totals.pieces)
     fineness = 4.0

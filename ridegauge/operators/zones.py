@@ -8,7 +8,7 @@ from ridegauge.functions.evaluation import once
 from ridegauge.operators.joins import BROADCAST_LIMIT
 from ridegauge.operators.spatial import ShapeIndex, index_shapes
 
-_MAX_TASKS = 16
+_MAX_TASKS = 64
 
 
 def split_zone_lines(lines: DataFrame) -> DataFrame:

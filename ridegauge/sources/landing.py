@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from ridegauge.sources.scratch import materialize_measured
 from ridegauge.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,6 +36,9 @@ _ENTRIES = "object_key string, size bigint"
 _CHUNKS = "object_key string, content binary"
 _FOLDERS_TO_SHARE = 256
 _BATCH_BYTES = 4 << 20
+_MIN_TASK_BYTES = 4 << 20
+_MAX_TASK_BYTES = 256 << 20
+_OPEN_COST_BYTES = 16 << 10
 
 # A file's key, and the range of bytes in which the wanted lines start.
 _Chunk = tuple[str, int, int]
@@ -80,8 +84,8 @@ def read_files(files: DataFrame, folder: str, chunk_bytes: int | None = CHUNK_BY
     step = F.lit(chunk_bytes) if chunk_bytes else size
     starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
     chunks = starts.select("object_key", "start", F.least("size", F.col("start") + step).alias("end"))
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chunks, totals = materialize_measured(chunks, n_chunks="count(*)", n_bytes="coalesce(sum(end - start), 0)")
+    tasks = _task_count(totals.n_chunks, totals.n_bytes, files.sparkSession.sparkContext.defaultParallelism)
     return _as_text(chunks.repartition(tasks, "object_key", "start").mapInArrow(read, _CHUNKS))
 
 
@@ -112,7 +116,7 @@ def stream_files(
         prefix=prefix,
         files_per_fetch=files_per_fetch,
         chunk_bytes=chunk_bytes,
-        tasks=spark.sparkContext.defaultParallelism,
+        cores=spark.sparkContext.defaultParallelism,
     )
     return _as_text(reader.load())
 
@@ -210,7 +214,7 @@ class _LandingReader(DataSourceStreamReader):
         step = int(self._options["chunk_bytes"])
         files = [entry for fetch in range(start["fetches"], end["fetches"]) for entry in self._recorded(fetch)]
         chunks = [(key, at, min(at + step, size)) for key, size in files for at in range(0, size, step)]
-        tasks = min(int(self._options["tasks"]), 1 + sum(size for _, size in files) // (1 << 20))
+        tasks = _task_count(len(chunks), sum(size for _, size in files), int(self._options["cores"]))
         return [_Share(chunks[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
@@ -233,6 +237,12 @@ class _LandingReader(DataSourceStreamReader):
         self._fetches += 1
 
 
+def _task_count(n_chunks: int, n_bytes: int, cores: int) -> int:
+    """Tasks of a bounded size, and one for each core if there is enough work."""
+    work = n_bytes + _OPEN_COST_BYTES * n_chunks
+    return max(1, work // _MAX_TASK_BYTES, min(cores, work // _MIN_TASK_BYTES))
+
+
 def _line_start(file: pa.NativeFile, offset: int) -> int:
     """Where the first line at or after `offset` starts, or the end of the file."""
     if offset == 0:

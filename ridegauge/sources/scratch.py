@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ridegauge.sources.folders import TemporaryFolder
 from ridegauge.sources.outputs import write_new
@@ -29,6 +30,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_new(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """As `materialize`, with SQL aggregates over the rows that are taken as they are written."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *[F.expr(sql).alias(name) for name, sql in aggregates.items()]))
+    return stored, Row(**measured.get)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridegauge.functions.clock import floor_to
 from ridegauge.sources.folders import Folder
-from ridegauge.sources.scratch import materialize, scratch_scope
+from ridegauge.sources.scratch import scratch_folder, scratch_scope
 from ridegauge.sources.stored import StoredTable
 
 # Keyed state goes to disk and not to the heap, unless the session has made another choice.
@@ -87,8 +87,13 @@ class StreamJob(ABC):
         # Batches are numbered from 0 in every checkpoint, so the load id includes the checkpoint's own id.
         load_id = f"{json.loads(self._checkpoint.read_text('metadata'))['id']}.{batch_id}"
         with scratch_scope():
-            # Spark commits state as a batch is computed, so that must happen exactly once, on a replay too.
-            self.apply(materialize(batch) if self.output_mode == "update" else batch, load_id)
+            if self.output_mode == "update":
+                # Spark commits state as a batch is computed, so that must happen exactly once, on a replay too.
+                # It is read back in the job's own session, where adaptive execution is not switched off.
+                changes = f"{scratch_folder(self.spark)}/changes"
+                batch.write.parquet(changes)
+                batch = self.spark.read.schema(batch.schema).parquet(changes)
+            self.apply(batch, load_id)
 
 
 @contextmanager

@@ -68,6 +68,15 @@ def test_rates_too_old_to_have_weight_are_still_counted(spark, many_tasks):
         assert result == pytest.approx(sum(alpha * (1 - alpha) ** i * rate for i, rate in enumerate(rates)), 1e-9, 0)
 
 
+def test_history_out_of_every_probe_s_reach_is_left_out_of_the_sort(spark):
+    hourly = [(age, "request", "zone", T0 - 3600 * age, 0.5, geojson(box(0, 0, 1, 1))) for age in range(1000)]
+    probes = [(1, "request", INSIDE, T0, 3, 0.1), (2, "request", INSIDE, T0 - 3600 * 500 - 1, 2, 0.1)]
+    asked = lookups.flat_probes(table(spark, "probes", probes))
+    timeline = lookups.against_history(asked, table(spark, "rate_history", hourly))
+    assert_rows(timeline.used_rates().select("probe_id", "doc_id"), [(1, 0), (1, 1), (1, 2), (2, 501), (2, 502)])
+    assert timeline.rates.count() < 10
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [(named.probe_history, lookups_sql.PROBE_HISTORY), (store.zone_shape_versions, store_sql.ZONE_SHAPE_VERSIONS)],
