@@ -50,7 +50,8 @@ _OPTIONS = {
     "calls": {"help": "a Parquet log of lookup calls"},
     "close": {"action": "store_true", "help": "the input has ended: catch up, publish what is still open, and stop"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
-    "fail_on_bad_line": {"action": "store_true", "help": "fail, naming the file and line, instead of quarantining"},
+    "documents": {"help": "a folder with the JSON collections requestRate and driverRate"},
+    "fail_on_bad_line": {"action": "store_true", "help": "fail, saying where, instead of quarantining"},
     "file_limit": {"type": int, "help": "read only so many files, the first by name; negative reads all"},
     "files_per_fetch": {"type": int, "help": "the most files in one micro-batch"},
     "first_day": {"type": date.fromisoformat, "help": "the first UTC day to redo"},
@@ -89,9 +90,24 @@ def follow(
     _run(job, interval, once)
 
 
-def aggregate(spark, broker, zones, output, topic=TOPIC, batch_seconds=BATCH_SECONDS, per_batch=False, once=False):
+def resend(spark, folder, broker, topic=TOPIC, prefix=PREFIX):
+    """Publish the attempts that stand in the matcher's files but never reached the topic."""
+    ingest.resend_missing(spark, folder, open_topic(spark, broker, topic), prefix)
+
+
+def aggregate(
+    spark,
+    broker,
+    zones,
+    output,
+    topic=TOPIC,
+    batch_seconds=BATCH_SECONDS,
+    per_batch=False,
+    fail_on_bad_line=False,
+    once=False,
+):
     """Turn the topic into rates per side, zone and tick, in the rate store <output>/rates."""
-    inputs = open_topic(spark, broker, topic), _index(spark, zones), output
+    inputs = open_topic(spark, broker, topic), _index(spark, zones), output, fail_on_bad_line
     _run(BatchRates(*inputs, batch_seconds) if per_batch else RunningRates(*inputs), batch_seconds, once)
 
 
@@ -162,6 +178,11 @@ def export(spark, rates, zones, output):
     store.export_documents(RateStore(spark, rates).read(), _zones(spark, zones), output)
 
 
+def import_history(spark, documents, output):
+    """Turn exported JSON documents into a table of rate documents."""
+    store.import_documents(spark, documents, output)
+
+
 def compact(spark, rates, output):
     """Rewrite a table of rate documents without the copies that replays left in it."""
     store.compact_history(read_table(spark, "rate_history", rates), output)
@@ -179,6 +200,7 @@ def query(spark, name, data_dir, output=None):
 COMMANDS = (
     publish,
     follow,
+    resend,
     aggregate,
     square_rates,
     watch,
@@ -190,6 +212,7 @@ COMMANDS = (
     backfill,
     merge,
     export,
+    import_history,
     compact,
     query,
 )

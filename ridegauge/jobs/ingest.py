@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry
+from ridegauge.operators.audits import unsent_lines
 from ridegauge.operators.lines import decode_lines, file_lines, first_files, invalid_lines
 from ridegauge.operators.zones import check_zone_lines
 from ridegauge.sources import landing
@@ -15,7 +16,7 @@ from ridegauge.sources.topic import Topic
 
 
 class BadLineError(ValueError):
-    """A strict load met a line that is no attempt."""
+    """A strict job met a line that is no attempt."""
 
 
 def publish_files(
@@ -35,12 +36,23 @@ def publish_files(
     files = landing.list_files(spark, folder, prefix)
     if file_limit >= 0:
         files = first_files(materialize(files), file_limit)
-    topic.publish(messages_of(landing.read_files(files, folder), run_id), run_id)
+    topic.publish(messages_of(file_lines(landing.read_files(files, folder)), run_id), run_id)
 
 
-def messages_of(files: DataFrame, run_id: str) -> DataFrame:
-    """One message per line of files, with its text unchanged."""
-    return file_lines(files).select(F.col("line_text").alias("payload"), "object_key", F.lit(run_id).alias("run_id"))
+def resend_missing(spark: SparkSession, folder: str, topic: Topic, prefix: str = landing.PREFIX) -> None:
+    """Publish the attempts that stand in the files but not in the topic.
+
+    Sending whole files again would make their other attempts count twice. The topic must still hold all
+    that was published from these files.
+    """
+    run_id = new_load_id()
+    files = landing.read_files(landing.list_files(spark, folder, prefix), folder)
+    topic.publish(messages_of(unsent_lines(files, topic.read()), run_id), run_id)
+
+
+def messages_of(lines: DataFrame, run_id: str) -> DataFrame:
+    """One message per line, with its text unchanged."""
+    return lines.select(F.col("line_text").alias("payload"), "object_key", F.lit(run_id).alias("run_id"))
 
 
 def quarantine_records(records: DataFrame, location: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ridegauge.operators.rates import TICK, tick_rates
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.operators.zones import zone_polygons
 from ridegauge.sources.inputs import GEOJSON_TYPE
+from ridegauge.sources.outputs import write_new
 from ridegauge.sources.rate_store import RateStore
 from ridegauge.sources.scratch import materialize
 from ridegauge.sources.stored import StoredTable, new_load_id
@@ -82,6 +83,12 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, sides)
 
 
+def import_documents(spark: SparkSession, source: str, location: str) -> DataFrame:
+    """Turn the two collections of JSON documents into a rate history table that lookups can use."""
+    documents = read_documents(spark, source).withColumn("doc_id", F.monotonically_increasing_id())
+    return write_new(documents.select(*history.DOCUMENT, "polygon"), location)
+
+
 def compact_history(documents: DataFrame, location: str) -> DataFrame:
     """Publish the history without its copies as the table at `location`, and return it as stored.
 

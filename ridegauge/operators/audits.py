@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ridegauge.functions.clock import PERIOD, floor_to, period_start, received_later_than, utc_day
 from ridegauge.operators.attempts import RUN, SIDES
 from ridegauge.operators.joins import join_summary
-from ridegauge.operators.lines import decode_lines, distinct_records, file_lines, valid_lines
+from ridegauge.operators.lines import decode_lines, file_lines, valid_lines
 from ridegauge.operators.ordering import with_previous
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
-from ridegauge.sources.topic import TOPIC
 
 ALLOWANCES = (0, 60, 300, 600, 1800, 7200)
 
@@ -119,18 +118,28 @@ def offset_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(files: DataFrame, records: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """Per file, how many of its distinct valid lines are missing from a topic, or are in it more than once."""
-    lines = file_lines(files.select("object_key", "file_text")).select("object_key", "line_text").distinct()
-    sent = distinct_records(records, topic).groupBy(F.col("payload").alias("line_text")).count()
+def reconcile(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file, how many of its distinct valid lines are missing from a topic's records, or are in several."""
     status = F.expr("CASE n_missing WHEN 0 THEN 'sent' WHEN n_lines THEN 'unsent' ELSE 'incomplete' END")
     return (
-        join_summary(valid_lines(decode_lines(lines)), sent, ["line_text"], "left")
+        _times_sent(files, records)
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_if(F.col("count").isNull()).alias("n_missing"),
-            F.count_if(F.col("count") > 1).alias("n_multiple"),
+            F.count_if(F.col("n_records") == 0).alias("n_missing"),
+            F.count_if(F.col("n_records") > 1).alias("n_multiple"),
         )
         .withColumn("status", status)
     )
+
+
+def unsent_lines(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The valid lines that are in no record, each once, under the first file by key that holds it."""
+    missing = _times_sent(files, records).where("n_records = 0")
+    return missing.groupBy("line_text").agg(F.min("object_key").alias("object_key"))
+
+
+def _times_sent(files: DataFrame, records: DataFrame) -> DataFrame:
+    lines = file_lines(files.select("object_key", "file_text")).select("object_key", "line_text").distinct()
+    sent = records.groupBy(F.col("payload").alias("line_text")).agg(F.count("*").alias("n_records"))
+    return join_summary(valid_lines(decode_lines(lines)), sent, ["line_text"], "left").fillna({"n_records": 0})

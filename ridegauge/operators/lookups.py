@@ -20,7 +20,7 @@ from ridegauge.functions import geometry, smoothing
 from ridegauge.functions.clock import DAY, HOUR, PERIOD, period_start
 from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import SIDES
-from ridegauge.operators.history import index_history_shapes
+from ridegauge.operators.history import index_history_shapes, without_copies
 from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import block_of, number_rows
 from ridegauge.operators.rates import entity_rates
@@ -141,6 +141,17 @@ def staleness(probes: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def replay_distortion(probes: DataFrame, history: DataFrame) -> DataFrame:
+    """Each probe's `result`, what it would be on the history without its copies, and the `distortion` between them.
+
+    A copy takes up one of a probe's `p` places, so a replay of the topic shifts answers without changing any rate.
+    """
+    as_stored = against_history(probes, history).scores().select("probe_id", "result")
+    compacted = against_history(probes, materialize(without_copies(history))).scores()
+    both = as_stored.join(compacted.selectExpr("probe_id", "result AS compacted_result"), "probe_id")
+    return both.withColumn("distortion", F.col("result") - F.col("compacted_result"))
+
+
 def _hours_in_reach(probes: DataFrame, rates: DataFrame) -> DataFrame:
     """The `side`, `area` and `hour` of all rates that a probe of a `series` may need, found from counts alone.
 

@@ -35,21 +35,21 @@ class Grid:
 
     def cell_of(self, x: str, y: str) -> Column:
         """The cell of a point; null outside the box."""
-        inside = F.col(x).between(self.x_low, self.x_high) & F.col(y).between(self.y_low, self.y_high)
-        return F.when(inside, self._row(y) * self.columns + self._column(x))
+        inside = f"{_within(x, self.x_low, self.x_high)} AND {_within(y, self.y_low, self.y_high)}"
+        return F.expr(f"CASE WHEN {inside} THEN {self._row(y)} * {self.columns} + {self._column(x)} END")
 
     def spread(self, boxes: DataFrame) -> DataFrame:
         """One row per `_cell` that the box `x_low`, `x_high`, `y_low`, `y_high` reaches."""
         return (
-            boxes.withColumn("_row", F.explode(F.sequence(self._row("y_low"), self._row("y_high"))))
-            .withColumn("_column", F.explode(F.sequence(self._column("x_low"), self._column("x_high"))))
-            .select(*boxes.columns, (F.col("_row") * self.columns + F.col("_column")).alias("_cell"))
+            boxes.selectExpr("*", f"explode(sequence({self._row('y_low')}, {self._row('y_high')})) AS _row")
+            .selectExpr("*", f"explode(sequence({self._column('x_low')}, {self._column('x_high')})) AS _column")
+            .selectExpr("* EXCEPT (_row, _column)", f"_row * {self.columns} + _column AS _cell")
         )
 
-    def _column(self, x: str) -> Column:
+    def _column(self, x: str) -> str:
         return _slot(x, self.x_low, self.x_high, self.columns)
 
-    def _row(self, y: str) -> Column:
+    def _row(self, y: str) -> str:
         return _slot(y, self.y_low, self.y_high, self.rows)
 
 
@@ -75,10 +75,10 @@ class ShapeIndex:
 
         Uncovered points drop out, or are kept with a null key. `points` may be a stream.
         """
-        entries = self.grid.spread(self.pieces).select("_cell", F.col(self.key).alias("_key"), *FIELDS)
+        entries = self.grid.spread(self.pieces).selectExpr("_cell", f"{self.key} AS _key", *FIELDS)
         matches = (self.grid.cell_of(x, y) == F.col("_cell")) & F.expr(holds(x, y))
         joined = points.join(self.as_join_side(entries), matches, "left" if keep_uncovered else "inner")
-        return joined.select(*points.columns, F.col("_key").alias(name or self.key))
+        return joined.drop("_cell", *FIELDS).withColumnRenamed("_key", name or self.key)
 
     def as_join_side(self, entries: DataFrame) -> DataFrame:
         """Broadcast the spread pieces if their size allows it, and shuffle them otherwise."""
@@ -134,8 +134,12 @@ def _entry_bound(totals: Row, grid: Grid) -> float:
     return totals.area * per_x * per_y + 2 * (totals.width * per_x + totals.height * per_y) + 4 * totals.pieces
 
 
-def _slot(value: str, low: float, high: float, slots: int) -> Column:
-    return F.least(F.floor((F.col(value) - low) * _ratio(slots, high - low)), F.lit(slots - 1))
+def _within(value: str, low: float, high: float) -> str:
+    return f"{value} >= double('{low}') AND {value} <= double('{high}')"
+
+
+def _slot(value: str, low: float, high: float, slots: int) -> str:
+    return f"least(floor(({value} - double('{low}')) * {_ratio(slots, high - low)}D), {slots - 1})"
 
 
 def _ratio(numerator: float, denominator: float) -> float:

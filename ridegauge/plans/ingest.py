@@ -41,7 +41,12 @@ def load_zone_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files' attempts did not all reach the topic, so that they can be sent again."""
-    return audits.reconcile(_files(spark, data_dir), Inputs(spark, data_dir).table("topic_records"))
+    return audits.reconcile(_files(spark, data_dir), _records(spark, data_dir))
+
+
+def unsent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts in the matcher's files that never reached the topic: exactly what has to be sent again."""
+    return audits.unsent_lines(_files(spark, data_dir), _records(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ SELECT object_key, count(*) AS n_lines, count(*) FILTER (n = 0) AS n_missing, co
        CASE WHEN min(n) > 0 THEN 'sent' WHEN max(n) = 0 THEN 'unsent' ELSE 'incomplete' END AS status
 FROM found GROUP BY ALL"""
 
+UNSENT_LINES = f"""
+WITH {FILE_LINES}, {RECORDS}
+SELECT line_text, min(object_key) AS object_key
+FROM ({decoded("lines", "line_text")}) ANTI JOIN records ON payload = line_text
+WHERE reason IS NULL GROUP BY line_text"""
+
 TOPIC_OFFSET_AUDIT = """
 WITH offsets AS (
     SELECT topic_name, partition_id, record_offset, count(*) AS n,

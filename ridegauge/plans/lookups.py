@@ -67,6 +67,11 @@ def lookup_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.staleness(_probes(spark, data_dir), _history(spark, data_dir))
 
 
+def replay_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the copies in the rate history bend each probe's answer, and so what compacting it would change."""
+    return lookups.replay_distortion(_probes(spark, data_dir), _history(spark, data_dir))
+
+
 def smoothed_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request and driver rates for every probe, smoothed over the five-minute rates of its square."""
     return lookups.both_sides_by_square(_probes(spark, data_dir), Inputs(spark, data_dir).points())

@@ -86,6 +86,15 @@ bands AS (
     FROM asked LEFT JOIN ages USING (probe_id) GROUP BY ALL)
 SELECT side, band, n_probes, n_probes / sum(n_probes) OVER (PARTITION BY side) AS share, max_age FROM bands"""
 
+REPLAY_DISTORTION = f"""
+WITH {PROBES}, {_SHAPES}, {_CANDIDATES}, {SCORES},
+originals AS (
+    SELECT * FROM candidates
+    WHERE doc_id IN (SELECT min(doc_id) FROM rate_history GROUP BY side, zone_name, computed_at, rate, polygon)),
+compacted AS (SELECT probe_id, {SMOOTHED} AS smoothed FROM ({newest("originals", "zone_name, doc_id")}) GROUP BY ALL)
+SELECT probe_id, result, coalesce(smoothed, 0) AS compacted_result, result - compacted_result AS distortion
+FROM scores LEFT JOIN compacted USING (probe_id)"""
+
 SMOOTHED_BOTH_SIDES = f"""
 WITH {PROBES}, {POINTS},
 rates AS (SELECT side, {cell(128)}, period_start + 300 AS computed_at, {ENTITY_COUNTS} FROM points GROUP BY ALL),

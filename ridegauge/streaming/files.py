@@ -28,7 +28,7 @@ class FilePublisher(StreamJob):
         run_id: str | None = None,
     ):
         files = stream_files(spark, folder, f"{location}/ledger", prefix, files_per_fetch)
-        super().__init__(messages_of(files, run_id or new_load_id()), location)
+        super().__init__(messages_of(file_lines(files), run_id or new_load_id()), location)
         self._topic = topic
 
     def apply(self, batch: DataFrame, load_id: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import HOUR, floor_to
+from ridegauge.jobs.ingest import BadLineError
 from ridegauge.operators.attempts import side_points
 from ridegauge.operators.lines import decode_lines, invalid_lines, valid_lines
 from ridegauge.operators.rates import TICK, attempt_rates, merge_rates, tick_rates
@@ -21,12 +22,15 @@ _RECORD_SCHEMA = "partition_id bigint, record_offset bigint, appended bigint, pa
 
 
 class _TopicRates(StreamJob):
-    """Takes each record once, quarantines invalid payloads, and places the attempts in zones."""
+    """Takes each record once and places its attempt in zones.
 
-    def __init__(self, topic: Topic, zones: ShapeIndex, location: str):
+    An invalid payload is quarantined, or with `fail_on_bad_line` stops the job before its batch is counted.
+    """
+
+    def __init__(self, topic: Topic, zones: ShapeIndex, location: str, fail_on_bad_line: bool):
         records = topic.stream().select(*RECORD_ID, F.unix_seconds("appended_at").alias("appended"), "payload")
         super().__init__(records, location)
-        self._zones = zones
+        self._zones, self._fail_on_bad_line = zones, fail_on_bad_line
         self._consumed = self.timed_table("consumed", _RECORD_SCHEMA, "appended", HOUR) if topic.redelivers else None
         self.quarantine = self.table("quarantine", f"{_RECORD_SCHEMA}, reason string")
 
@@ -34,6 +38,8 @@ class _TopicRates(StreamJob):
         if self._consumed:
             batch = self._consumed.append_unseen(batch.distinct(), RECORD_ID, load_id)
         with cached(decode_lines(batch, "payload")) as decoded:
+            if self._fail_on_bad_line and (bad := invalid_lines(decoded).first()):
+                raise BadLineError(f"partition {bad.partition_id}, offset {bad.record_offset}: {bad.reason}")
             self.quarantine.append(invalid_lines(decoded), load_id)
             self._store(self._zones.locate(side_points(valid_lines(decoded))), load_id)
 
@@ -49,8 +55,15 @@ class BatchRates(_TopicRates):
     rows the same whether the job follows the topic live or reads it later.
     """
 
-    def __init__(self, topic: Topic, zones: ShapeIndex, location: str, batch_seconds: int = BATCH_SECONDS):
-        super().__init__(topic, zones, location)
+    def __init__(
+        self,
+        topic: Topic,
+        zones: ShapeIndex,
+        location: str,
+        fail_on_bad_line: bool = False,
+        batch_seconds: int = BATCH_SECONDS,
+    ):
+        super().__init__(topic, zones, location, fail_on_bad_line)
         self._batch_seconds = batch_seconds
         schema = f"batch_start bigint, {TICK_RATE_SCHEMA}"
         self._rates = StoredTable(self.spark, f"{location}/rates", schema, {"side": F.col("side")})
@@ -67,8 +80,8 @@ class BatchRates(_TopicRates):
 class RunningRates(_TopicRates):
     """Keep one rate per side, zone and tick in a rate store, by adding each batch's counts to it."""
 
-    def __init__(self, topic: Topic, zones: ShapeIndex, location: str):
-        super().__init__(topic, zones, location)
+    def __init__(self, topic: Topic, zones: ShapeIndex, location: str, fail_on_bad_line: bool = False):
+        super().__init__(topic, zones, location, fail_on_bad_line)
         self.store = RateStore(self.spark, f"{location}/rates")
 
     def _store(self, located: DataFrame, load_id: str) -> None:

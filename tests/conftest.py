@@ -19,7 +19,8 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("ridegauge-tests", "local[*]", local_settings(4) | {"spark.driver.memory": "4g"})
+    """A local session that, like a cluster, gives a failed task a second try."""
+    session = build_session("ridegauge-tests", "local[*,2]", local_settings(4) | {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("FATAL")
     return session
 

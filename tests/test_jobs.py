@@ -54,6 +54,24 @@ def test_files_become_messages_then_rates_then_answers(site, capsys):
     document = {"polygonName": "west", "computeAt": T0, "rate": 0.25, "polygon": geojson(box(0, 0, 1, 1))}
     assert json_lines(site / "documents/requestRate") == json_lines(site / "documents/driverRate") == [document]
 
+    run("import-history @/documents @/history", site)
+    run(f"lookup @/history request 0.5 0.5 {T0} --alpha 0.5", site)
+    assert json.loads(capsys.readouterr().out) == {"n_rates": 1, "result": 0.125}
+
+
+def test_only_lost_attempts_are_sent_again(spark, site):
+    run("publish @/bucket @/topic --file-limit 1", site)
+    for _ in range(2):
+        run("resend @/bucket @/topic", site)
+    assert_rows(FolderTopic(spark, f"{site}/topic").read().select("payload"), [(MISS,), ("broken",), (MISS,), (HIT,)])
+
+
+def test_a_strict_aggregation_stops_at_a_bad_message(spark, site):
+    run("publish @/bucket @/topic --file-limit 1", site)
+    with pytest.raises(PySparkException, match="offset 1: field_count"):
+        run("aggregate @/topic @/zones.psv @/live --once --fail-on-bad-line", site)
+    assert RateStore(spark, f"{site}/live/rates").read().isEmpty()
+
 
 def test_the_whole_system_runs_from_one_command(spark, site):
     run("end-to-end @/bucket @/zones.psv @/lookup_calls.parquet @/out", site)

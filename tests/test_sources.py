@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,6 +117,21 @@ def test_a_folder_topic_gives_each_message_its_own_record(spark, tmp_path):
     assert other.read().count() == 3
 
 
+def test_a_task_that_dies_half_way_publishes_nothing_twice(spark, tmp_path):
+    def die_on_the_first_try(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is lost")
+
+    columns = "string(id) AS payload", "'data/a.csv' AS object_key", "'1' AS run_id"
+    messages = spark.range(0, 50_000, numPartitions=2).selectExpr(*columns)
+    topic = FolderTopic(spark, str(tmp_path))
+    topic.publish(messages.mapInArrow(die_on_the_first_try, messages.schema), "a")
+    counts = "count(*)", "count(DISTINCT payload)", "count(DISTINCT partition_id, record_offset)"
+    assert_rows(topic.read().selectExpr(*counts), [(50_000, 50_000, 50_000)])
+
+
 def test_messages_survive_the_form_that_kafka_takes(spark):
     messages = [("é,\r", "data/a.csv", "1"), ("", "data/b.csv", "2")]
     sent = to_kafka(frame(spark, "payload object_key run_id", messages))
