@@ -30,7 +30,8 @@ from ridegauge.streaming.topic_rates import BATCH_SECONDS, BatchRates, RunningRa
 from ridegauge.streaming.zone_rates import FinalPeriodRates, SlidingRates, SmoothedRates
 
 LIVE_VIEWS: dict[str, Callable[[Inputs, str], StreamJob]] = {
-    "final-rates": lambda tables, output: FinalPeriodRates(tables.stream("attempts"), tables.zones(), output),
+    # Takes all waiting files at once: one left for the next batch could hold attempts of a period that is due.
+    "final-rates": lambda tables, output: FinalPeriodRates(tables.stream("attempts", None), tables.zones(), output),
     "sliding-rates": lambda tables, output: SlidingRates(tables.stream("attempts"), tables.zones(), output),
     "smoothed-rates": lambda tables, output: SmoothedRates(tables.stream("rate_history"), output),
     "first-copies": lambda tables, output: FirstCopies(tables.stream("attempts"), output),
@@ -111,9 +112,11 @@ def aggregate(
     _run(BatchRates(*inputs, batch_seconds) if per_batch else RunningRates(*inputs), batch_seconds, once)
 
 
-def square_rates(spark, folder, output, period=PERIOD, prefix=PREFIX, interval=PERIOD, once=False):
+def square_rates(
+    spark, folder, output, period=PERIOD, prefix=PREFIX, files_per_fetch=FILES_PER_FETCH, interval=PERIOD, once=False
+):
     """Keep the share of requests and drivers matched per square and period, straight from the files."""
-    _run(SquareRates(spark, folder, output, period, prefix=prefix), interval, once)
+    _run(SquareRates(spark, folder, output, period, prefix=prefix, files_per_fetch=files_per_fetch), interval, once)
 
 
 def watch(spark, view, data_dir, output, interval=60, once=False, close=False):

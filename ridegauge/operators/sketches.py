@@ -67,7 +67,7 @@ def hot_cells(requests: DataFrame, min_share: float = 0.0025, zoom: int = 8) ->
 
 
 def pool_overlap(located_drivers: DataFrame, log_size: int = LOG_SIZE) -> DataFrame:
-    """For every two zones, the drivers they share and their Jaccard similarity, from one theta sketch each.
+    """For every two zones, how many drivers they share and their Jaccard similarity, from one theta sketch each.
 
     The result has a row for each pair of zones by definition. Its cost does not depend on the attempts.
     """

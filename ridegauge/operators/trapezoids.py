@@ -74,9 +74,26 @@ class _Edge(NamedTuple):
         return self.x1, self.y1, self.x2 - self.x1, self.y2 - self.y1
 
 
+# The covered ground between a left and a right edge.
 _Span = tuple[_Edge, _Edge]
 
 
+class _Stretch(NamedTuple):
+    """A covered interval at one height: where a span meets that height, or a level edge, which has no span."""
+
+    start: float
+    end: float
+    span: _Span | None
+
+
+class _Placed(NamedTuple):
+    """An edge with its x at the bottom and at the top of the band between two heights."""
+
+    x_bottom: float
+    x_top: float
+    edge: _Edge
+
+
 def _cut_shapes(shapes: pa.Array) -> pa.Array:
     piece = pa.struct([(field, pa.float64()) for field in FIELDS])
     return pa.array([cut_shape(polygons) for polygons in shapes.to_pylist()], pa.list_(piece))
@@ -85,11 +102,33 @@ def _cut_shapes(shapes: pa.Array) -> pa.Array:
 def cut_shape(polygons: Iterable[Rings]) -> list[tuple[float, ...]]:
     """The trapezoids of one shape, as tuples of `FIELDS`, by a sweep from its bottom to its top.
 
-    Between two heights the shape is a row of spans, each bounded by two edges. A span grows until
-    something touches it. The level at which that happens becomes the bottom of the next span if it is
-    just as wide, and otherwise a trapezoid of its own that is one double high.
+    Between two heights the shape is a row of spans. A span grows until something touches it. The level
+    at which that happens becomes the bottom of the next span if it is just as wide, and otherwise a
+    trapezoid of its own that is one double high.
     """
-    rising, flat = defaultdict(list), defaultdict(list)
+    rising, level = _edges_by_height(polygons)
+    pieces, growing_since = [], {}
+    for y, above in _sweep(rising, sorted({*rising, *level})):
+        just_above = math.nextafter(y, math.inf)
+        met = [_Stretch(*sorted(edge.x_at(y) for edge in span), span) for span in growing_since.keys() | above]
+        for start, end, members in _touching(met + level[y]):
+            spans = [member.span for member in members]
+            if len(spans) == 1 and spans[0] in growing_since and spans[0] in above:
+                continue
+            heir = next((m.span for m in members if m.span in above and (m.start, m.end) == (start, end)), None)
+            if heir is None:
+                pieces.append((y, just_above, start, y, 0.0, 1.0, end, y, 0.0, 1.0))
+            for span in spans:
+                if span in growing_since:
+                    pieces.append((growing_since.pop(span), y, *span[0].line(), *span[1].line()))
+                if span in above:
+                    growing_since[span] = y if span == heir else just_above
+    return pieces
+
+
+def _edges_by_height(polygons: Iterable[Rings]) -> tuple[dict[float, list[_Edge]], dict[float, list[_Stretch]]]:
+    """For the height of every vertex, the edges that rise from there and those that lie level there."""
+    rising, level = defaultdict(list), defaultdict(list)
     for number, rings in enumerate(polygons):
         for ring in rings:
             for ends in pairwise(ring):
@@ -98,24 +137,8 @@ def cut_shape(polygons: Iterable[Rings]) -> list[tuple[float, ...]]:
                     rising[y1].append(_Edge(x1, y1, x2, y2, number))
                     rising.setdefault(y2, [])
                 else:
-                    flat[y1].append((x1, x2, None))
-
-    pieces, growing = [], {}
-    for y, above in _sweep(rising, sorted({*rising, *flat})):
-        just_above = math.nextafter(y, math.inf)
-        stretches = [(*sorted((span[0].x_at(y), span[1].x_at(y))), span) for span in growing.keys() | above]
-        for start, end, members in _touching(stretches + flat[y]):
-            if len(members) == 1 and members[0][2] in growing and members[0][2] in above:
-                continue
-            heir = next((span for *width, span in members if span in above and width == [start, end]), None)
-            if heir is None:
-                pieces.append((y, just_above, start, y, 0.0, 1.0, end, y, 0.0, 1.0))
-            for *_, span in members:
-                if span in growing:
-                    pieces.append((growing.pop(span), y, *span[0].line(), *span[1].line()))
-                if span in above:
-                    growing[span] = y if span == heir else just_above
-    return pieces
+                    level[y1].append(_Stretch(x1, x2, None))
+    return rising, level
 
 
 def _sweep(rising: dict[float, list[_Edge]], heights: list[float]) -> Iterator[tuple[float, set[_Span]]]:
@@ -126,7 +149,8 @@ def _sweep(rising: dict[float, list[_Edge]], heights: list[float]) -> Iterator[t
         active = [edge for edge in active if edge.y2 > y] + rising[y]
         placed = []
         while active:
-            placed = sorted(((edge.x_at(y), edge.x_at(ahead[-1]), edge) for edge in active), key=lambda p: p[0] + p[1])
+            placed = [_Placed(edge.x_at(y), edge.x_at(ahead[-1]), edge) for edge in active]
+            placed.sort(key=lambda at: at.x_bottom + at.x_top)
             crossing = min(_crossings(placed, y, ahead[-1]), default=None)
             if crossing is None:
                 break
@@ -134,39 +158,39 @@ def _sweep(rising: dict[float, list[_Edge]], heights: list[float]) -> Iterator[t
         yield y, _covered_spans(placed)
 
 
-def _crossings(placed: list[tuple[float, float, _Edge]], bottom: float, top: float) -> Iterator[float]:
+def _crossings(placed: list[_Placed], bottom: float, top: float) -> Iterator[float]:
     """The heights at which neighbouring edges change places, exactly, so that a point there lies on a level."""
-    for (a_bottom, a_top, a), (b_bottom, b_top, b) in pairwise(placed):
-        if b_bottom < a_bottom or b_top < a_top:
-            (ax, ay, adx, ady), (bx, by, bdx, bdy) = (map(Fraction, edge.line()) for edge in (a, b))
+    for a, b in pairwise(placed):
+        if b.x_bottom < a.x_bottom or b.x_top < a.x_top:
+            (ax, ay, adx, ady), (bx, by, bdx, bdy) = (map(Fraction, at.edge.line()) for at in (a, b))
             if closing := adx / ady - bdx / bdy:
                 y = (bx - ax + ay * adx / ady - by * bdx / bdy) / closing
                 if bottom < y < top and float(y) not in (bottom, top):
                     yield float(y)
 
 
-def _covered_spans(placed: list[tuple[float, float, _Edge]]) -> set[_Span]:
+def _covered_spans(placed: list[_Placed]) -> set[_Span]:
     """Walk the edges from the left; a span lasts while the walk is inside any polygon."""
-    spans, inside, previous = [], set(), None
-    for x_bottom, x_top, edge in placed:
-        if not inside and not (previous and _same(previous[0], x_bottom) and _same(previous[1], x_top)):
-            spans.append([edge, edge])
-        spans[-1][1] = edge
-        inside ^= {edge.polygon}
-        previous = x_bottom, x_top
-    return {(left, right) for left, right in spans}
-
-
-def _touching(stretches: list[tuple]) -> list[list]:
-    """Group closed intervals that touch, as [start, end, members]."""
-    groups = []
-    for stretch in sorted(stretches, key=lambda stretch: stretch[0]):
-        if groups and (stretch[0] <= groups[-1][1] or _same(stretch[0], groups[-1][1])):
-            groups[-1][1] = max(groups[-1][1], stretch[1])
-            groups[-1][2].append(stretch)
-        else:
-            groups.append([stretch[0], stretch[1], [stretch]])
-    return groups
+    spans, inside = [], set()
+    for before, at in pairwise([None, *placed]):
+        coincide = before and _same(before.x_bottom, at.x_bottom) and _same(before.x_top, at.x_top)
+        left = spans.pop()[0] if inside or coincide else at.edge
+        spans.append((left, at.edge))
+        inside ^= {at.edge.polygon}
+    return set(spans)
+
+
+def _touching(stretches: list[_Stretch]) -> Iterator[tuple[float, float, list[_Stretch]]]:
+    """The start, end and members of each group of stretches that touch."""
+    members, end = [], -math.inf
+    for stretch in sorted(stretches, key=lambda stretch: stretch.start):
+        if members and stretch.start > end and not _same(stretch.start, end):
+            yield members[0].start, end, members
+            members = []
+        members.append(stretch)
+        end = max(end, stretch.end)
+    if members:
+        yield members[0].start, end, members
 
 
 def _same(a: float, b: float) -> bool:

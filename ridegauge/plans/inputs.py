@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.operators.attempts import SIDES, side_points, usable_attempts
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.operators.zones import draft_zones, index_zones
-from ridegauge.sources.inputs import read_table, stream_table, table_location
+from ridegauge.sources.inputs import BATCH_BYTES, read_table, stream_table, table_location
 
 
 @dataclass(frozen=True)
@@ -21,9 +21,9 @@ class Inputs:
         """An input table as it is."""
         return read_table(self.spark, name, table_location(self.data_dir, name))
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, name, table_location(self.data_dir, name))
+        return stream_table(self.spark, name, table_location(self.data_dir, name), batch_bytes)
 
     def attempts(self) -> DataFrame:
         """The attempts without a null, NaN or infinite field."""

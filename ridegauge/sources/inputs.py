@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.functions.geometry import RINGS_TYPE
 from ridegauge.sources.stored import StoredTable
 
+BATCH_BYTES = 64 << 30
+
 # The nine fields of an attempt, in the order in which the matcher writes them on a line.
 ATTEMPT_FIELDS = {
     "matching_id": "string",
@@ -53,10 +55,13 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     return stored.read() if stored.load_count() else spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
-def stream_table(spark: SparkSession, name: str, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet file or folder, subfolders included, with the schema of the input table `name`."""
+def stream_table(spark: SparkSession, name: str, location: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Follow a Parquet file or folder, subfolders included, with the schema of the input table `name`.
+
+    A backlog is worked off in micro-batches of about `batch_bytes`, or with None in a single one.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The stream source takes a single file only if it is named by a pattern, here `{name}`.
     return reader.parquet(re.sub(r"([^/]+\.parquet)$", r"{\1}", location))

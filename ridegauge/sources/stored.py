@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridegauge.operators.joins import join_summary
 from ridegauge.sources.folders import Folder
 from ridegauge.sources.scratch import materialize
 
@@ -84,15 +85,17 @@ class StoredTable:
         if not self.has_load(load_id):
             self._publish(rows, load_id, self._consolidated())
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], time: str, load_id: str) -> DataFrame:
         """Add the rows whose keys are not in the table yet, and return them; the same ones on a replay.
 
-        `rows` must be unique in `keys`, and the keys must determine the partition.
+        `rows` must be unique in `keys`. The keys must determine the column `time`, and that the partition.
+        Only stored rows that share a time with a new one are shuffled for the comparison.
         """
         if not self.has_load(load_id):
             if self._contents():
                 rows = materialize(rows)
-                rows = rows.join(self.read_near(rows).select(*keys), list(keys), "left_anti")
+                seen = join_summary(self.read_near(rows), rows.select(time).distinct(), [time], "left_semi")
+                rows = rows.join(seen.select(*keys), list(keys), "left_anti")
             self.append(rows, load_id)
         return self.read_load(load_id)
 

@@ -18,6 +18,7 @@ RECORD_ID = ("partition_id", "record_offset")
 _HEADERS = ("object_key", "run_id")
 _BROKER_SCHEME = "kafka://"
 _PARTITIONS_PER_LOAD = 1_000_000
+_RECORDS_PER_BATCH = 500_000_000
 
 
 class FolderTopic:
@@ -63,7 +64,13 @@ class KafkaTopic:
         self._spark = spark
         connection = {"kafka.bootstrap.servers": brokers}
         self.write_options = {**connection, "topic": name, "kafka.acks": "all"}
-        self.read_options = {**connection, "subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        self.read_options = {
+            **connection,
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(_RECORDS_PER_BATCH),
+        }
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         """Send messages and wait until all replicas have them. A broker keeps no record of `load_id`."""

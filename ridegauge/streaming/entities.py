@@ -30,7 +30,7 @@ class FirstCopies(StreamJob):
         self._clean = self.timed_table("attempts", ATTEMPT_SCHEMA, "computed_at", HOUR)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        self._clean.append_unseen(batch.distinct(), batch.columns, load_id)
+        self._clean.append_unseen(batch.distinct(), batch.columns, "computed_at", load_id)
 
     def result(self) -> DataFrame:
         return self._clean.read().drop("slot")
@@ -115,7 +115,7 @@ class DriverSessions(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         facts = as_facts(batch.groupBy("driver_id", "computed_at").agg(F.max("is_match").alias("is_match")))
-        moments = self._facts.append_unseen(facts, facts.columns, load_id).selectExpr(
+        moments = self._facts.append_unseen(facts, facts.columns, "computed_at", load_id).selectExpr(
             "driver_id",
             "computed_at AS start_at",
             "computed_at AS end_at",

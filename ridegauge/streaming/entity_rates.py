@@ -23,7 +23,7 @@ class EntityRates:
     """
 
     def __init__(self, job: StreamJob, key_schema: str, time: str):
-        self._keys = StructType.fromDDL(key_schema).names
+        self._keys, self._time = StructType.fromDDL(key_schema).names, time
         self._facts = job.timed_table("facts", f"{key_schema}, entity_id string, is_match boolean", time, HOUR)
         self._rates = job.timed_table("rates", f"{key_schema}, {RATE_SCHEMA}", time, DAY)
 
@@ -31,7 +31,7 @@ class EntityRates:
         """Count points, which have the keys, `entity_id` and `is_match`."""
         facts = as_facts(presence(points, *self._keys))
         gains = (
-            self._facts.append_unseen(facts, facts.columns, load_id)
+            self._facts.append_unseen(facts, facts.columns, self._time, load_id)
             .groupBy(*self._keys)
             .agg(F.count_if("is_match").alias("matched"), F.count_if(~F.col("is_match")).alias("total"))
         )

@@ -36,7 +36,7 @@ class _TopicRates(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         if self._consumed:
-            batch = self._consumed.append_unseen(batch.distinct(), RECORD_ID, load_id)
+            batch = self._consumed.append_unseen(batch.distinct(), RECORD_ID, "appended", load_id)
         with cached(decode_lines(batch, "payload")) as decoded:
             if self._fail_on_bad_line and (bad := invalid_lines(decoded).first()):
                 raise BadLineError(f"partition {bad.partition_id}, offset {bad.record_offset}: {bad.reason}")

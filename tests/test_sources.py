@@ -57,7 +57,8 @@ def test_a_failed_load_changes_nothing_and_can_be_retried(spark, counts):
 
 def test_a_replay_gets_the_same_unseen_rows_back(spark, counts):
     for _ in range(2):
-        assert_rows(counts.append_unseen(frame(spark, "key n", [(1, 9), (2, 9)]), ["key"], "second"), [(2, 9, 0)])
+        unseen = counts.append_unseen(frame(spark, "key n", [(1, 9), (2, 9)]), ["key"], "key", "second")
+        assert_rows(unseen, [(2, 9, 0)])
     assert counts.read().count() == 4
 
 

@@ -17,7 +17,7 @@ from ridegauge.sources.folders import Folder
 from ridegauge.sources.inputs import table_location
 from ridegauge.sources.topic import FolderTopic
 from ridegauge.streaming import results_sql
-from ridegauge.streaming.entities import DriverSessions, UnservedAlerts
+from ridegauge.streaming.entities import DriverSessions, FirstCopies, UnservedAlerts
 from ridegauge.streaming.files import FilePublisher, SquareRates
 from ridegauge.streaming.job import StreamJob
 from ridegauge.streaming.topic_rates import BatchRates, RunningRates
@@ -138,6 +138,14 @@ def test_no_line_stops_the_stream_and_bad_ones_are_quarantined(spark, tmp_path):
     assert_rows(job.quarantine.read(), [("data/a.csv", "m,r,1,2", "field_count")])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for request in "aba":
+        deliver(tmp_path, "attempts", [attempt(request)])
+    clean = FirstCopies(Inputs(spark, str(tmp_path)).stream("attempts", batch_bytes=1), f"{tmp_path}/out").catch_up()
+    assert_rows(clean.select("request_id"), [("a",), ("b",)])
+    assert len(list(tmp_path.glob("out/attempts/load=*"))) == 3
+
+
 def feed(spark, folder: Path, job: type, rows: list[tuple], *arguments) -> StreamJob:
     """Deliver attempts, and let a new job object on the same location catch up with them."""
     deliver(folder, "attempts", rows)
