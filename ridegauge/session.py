@@ -35,5 +35,7 @@ def local_settings(partitions: int) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": str(512 << 10),
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ridegauge.sources.inputs import SCHEMAS, table_location
 
@@ -37,13 +37,13 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(rows) == len(expected) and not wrong, f"{len(rows)} rows for {len(expected)}; first wrong: {wrong[:2]}"
 
 
-def side_by_side(spark: SparkSession, request, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+def side_by_side(request, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
     """For a fixture: start `check` for the `case` of every selected test that uses it, a few at a time.
 
     Small queries spend their time in planning, on one core, so this shortens the suite several times over.
     """
     cases = [item.callspec.params["case"] for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(max(1, spark.sparkContext.defaultParallelism // 2))
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 5))
     yield {case: pool.submit(check, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -20,7 +20,8 @@ settings.load_profile("repeatable")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session that, like a cluster, gives a failed task a second try."""
-    session = build_session("ridegauge-tests", "local[*,2]", local_settings(4) | {"spark.driver.memory": "4g"})
+    small = local_settings(4) | {"spark.default.parallelism": "2", "spark.driver.memory": "6g"}
+    session = build_session("ridegauge-tests", "local[*,2]", small)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

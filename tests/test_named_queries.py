@@ -36,7 +36,7 @@ def outcomes(request, spark, data_root, odd_dir, tmp_path_factory) -> Iterator[d
             assert result.collect() == []
         assert not re.search("CartesianProduct|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
 
-    yield from side_by_side(spark, request, check)
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

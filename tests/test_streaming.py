@@ -104,7 +104,7 @@ def outcomes(request, spark, fragile, tmp_path_factory) -> Iterator[dict[tuple,
         fragile.remove(output)
         assert_matches_sql(JOBS[job](inputs, output).close(), RESULTS[job], str(folder))
 
-    yield from side_by_side(spark, request, check)
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("case", [(job,) for job in JOBS], ids="-".join)
