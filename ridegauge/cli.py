@@ -132,7 +132,7 @@ def lookup(spark, rates, side, longitude, latitude, as_of, p=3, alpha=0.1, zones
     if zones:
         schema = "probe_id long, side string, longitude double, latitude double, as_of long, p long, alpha double"
         probe = spark.createDataFrame([(0, side, longitude, latitude, as_of, p, alpha)], schema)
-        stored = history.as_of(RateStore(spark, rates).read().where(f"side = '{side}'"), as_of)
+        stored = history.as_of(_existing_store(spark, rates).read().where(f"side = '{side}'"), as_of)
         reply = lookups.against_zone_rates(probe, stored, _index(spark, zones)).scores()
     else:
         reply = history.look_up(read_table(spark, "rate_history", rates), side, longitude, latitude, as_of, p, alpha)
@@ -143,7 +143,7 @@ def answer(spark, calls, rates, output, zones=None):
     """Answer a log of lookup calls, as JSON lines in <output>/replies and <output>/refused."""
     log = read_table(spark, "lookup_calls", calls)
     if zones:
-        answers.answer_from_store(log, RateStore(spark, rates), _index(spark, zones), output)
+        answers.answer_from_store(log, _existing_store(spark, rates), _index(spark, zones), output)
     else:
         answers.answer_from_history(log, read_table(spark, "rate_history", rates), output)
 
@@ -178,7 +178,7 @@ def merge(spark, attempts, zones, rates, load_id):
 
 def export(spark, rates, zones, output):
     """Export the rate store as JSON documents with GeoJSON polygons, in one folder per side."""
-    store.export_documents(RateStore(spark, rates).read(), _zones(spark, zones), output)
+    store.export_documents(_existing_store(spark, rates).read(), _zones(spark, zones), output)
 
 
 def import_history(spark, documents, output):
@@ -244,6 +244,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
 
 
+def _existing_store(spark: SparkSession, location: str) -> RateStore:
+    """A mistyped location would otherwise read as an empty store, and every lookup would answer 0.0."""
+    found = RateStore(spark, location)
+    if not found.table.load_count():
+        raise FileNotFoundError(f"there is no rate store at {location}")
+    return found
+
+
 def _zones(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith((".psv", ".csv", ".txt")):
         return draft_zones(ingest.read_zone_lines(spark, location))

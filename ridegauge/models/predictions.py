@@ -12,7 +12,7 @@ from ridegauge.operators.rates import entity_rates, merge_rates
 from ridegauge.operators.requests import first_match
 from ridegauge.sources.scratch import materialize
 
-# Beyond this distance nobody is matched, and a bad position fix says no more than a far driver.
+# Greater distances count as this one, so that a bad position fix weighs no more than a far car.
 _FAR_KM = 8.0
 
 

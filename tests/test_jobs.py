@@ -94,6 +94,11 @@ def test_a_folder_that_cannot_be_listed_fails_the_job(spark, site):
     assert FolderTopic(spark, f"{site}/topic").read().isEmpty()
 
 
+def test_a_lookup_in_a_store_that_is_not_there_fails(site):
+    with pytest.raises(FileNotFoundError, match="no rate store"):
+        run(f"lookup @/nowhere request 0.5 0.5 {T0} --zones @/zones.psv", site)
+
+
 def test_a_strict_load_takes_nothing_from_a_file_with_a_bad_line(spark, site):
     with pytest.raises(ingest.BadLineError, match="data/_b.csv: line 2"):
         run("strict-load @/bucket @/out --fail-on-bad-line", site)
