@@ -1,72 +1,53 @@
-"""Connected components, for merging touching squares and neighbouring requests."""
+"""Connected components of a table of links."""
 
-from itertools import count
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.sources.scratch import materialize
-from ridegauge.tasks import ship_with_tasks
+from ridegauge.sources.scratch import materialize, materialize_counted, release
 
-ship_with_tasks(__name__)
+# Two passes under one ranking collapse any star, the commonest shape; a new ranking then rules out bad luck.
+_PASSES_PER_RANKING = 3
 
-TASK_LINKS = 250_000
 
-
-def connected_components(links: DataFrame, scope: str, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, *scope: str) -> DataFrame:
     """Label the nodes of undirected links, `node` to `other`, with one member of their `component`.
 
-    Each value of the column `scope` is a graph of its own. While any has more than `task_links` links,
-    every node merges into its neighbour with the least hash, which shrinks a graph by a constant factor
-    per pass however long its chains are (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). What remains of each graph is finished by one task.
+    Each value of the `scope` columns is a graph of its own, and a link of a node to itself is none. Until
+    no link is left, every node merges into its neighbour with the least hash, which shrinks a graph by a
+    constant factor per pass however long its chains are (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
+    links, left = materialize_counted(_simplified(links, scope))
     merges = []
-    for salt in count():
-        links = materialize(_simplified(links, scope))
-        if links.groupBy(scope).count().where(F.col("count") > task_links).isEmpty():
-            break
-        merges.append(materialize(_least_neighbours(links, scope, salt)))
+    while left:
+        merges.append(materialize(_least_neighbours(links, scope, len(merges) // _PASSES_PER_RANKING)))
+        finished = links
         for end in ("node", "other"):
             leaders = merges[-1].withColumnRenamed("node", end)
-            links = links.join(leaders, [scope, end]).drop(end).withColumnRenamed("leader", end)
+            links = links.join(leaders, [*scope, end]).drop(end).withColumnRenamed("leader", end)
+        links, left = materialize_counted(_simplified(links, scope))
+        release(finished)
 
-    schema = links.select(scope, "node", F.col("other").alias("component")).schema
-    labels = links.groupBy(scope).applyInArrow(_label_graph, schema)
+    labels = (merges.pop() if merges else links).toDF(*scope, "node", "component")
     for leaders in reversed(merges):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), [scope, "leader"], "left")
-        labels = followed.select(scope, "node", F.coalesce("component", "leader").alias("component"))
+        followed = leaders.join(labels.withColumnRenamed("node", "leader"), [*scope, "leader"], "left")
+        labels = followed.select(*scope, "node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _simplified(links: DataFrame, scope: str) -> DataFrame:
+def _simplified(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(scope, *ends).distinct()
-
-
-def _least_neighbours(links: DataFrame, scope: str, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]
-    offers = links.select(scope, F.least(*ranked).alias("offer"), F.explode(F.array("node", "other")).alias("node"))
-    return offers.groupBy(scope, "node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _label_graph(links: pa.Table) -> pa.Table:
-    parents = {}
+    return links.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct()
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for node, other in zip(links["node"].to_pylist(), links["other"].to_pylist()):
-        parents[root(node)] = root(other)
-    nodes, node_type = list(parents), links["node"].type
-    return pa.table(
-        {
-            links.column_names[0]: pa.repeat(links[0][0], len(nodes)),
-            "node": pa.array(nodes, node_type),
-            "component": pa.array([root(node) for node in nodes], node_type),
-        }
+def _least_neighbours(links: DataFrame, scope: Sequence[str], salt: int) -> DataFrame:
+    own, others = (F.xxhash64(F.lit(salt), end) for end in ("node", "other"))
+    offers = links.select(
+        *scope,
+        F.when(own <= others, F.col("node")).otherwise(F.col("other")).alias("offer"),
+        F.least(own, others).alias("rank"),
+        F.explode(F.array("node", "other")).alias("node"),
     )
+    return offers.groupBy(*scope, "node").agg(F.min_by("offer", "rank").alias("leader"))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,12 @@ from ridegauge.sources.folders import TemporaryFolder
 from ridegauge.sources.outputs import write_new
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str = "step") -> str:
     """A new empty folder under `spark.checkpoint.dir`. It lasts as long as the application or the `scratch_scope`."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"ridegauge-{label}")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.location
+    return _new_folder(spark, label).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,7 +26,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table, unlike `checkpoint()`, gives later steps column pruning and the true size.
     """
-    return write_new(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    folder = _new_folder(rows.sparkSession, "step")
+    stored = write_new(rows, f"{folder.location}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
@@ -37,6 +39,19 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, Row(**measured.get)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As `materialize`, with the number of rows."""
+    stored, measured = materialize_measured(rows, rows_written="count(*)")
+    return stored, measured.rows_written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
@@ -45,12 +60,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"ridegauge-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridegauge-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

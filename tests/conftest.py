@@ -18,10 +18,11 @@ settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    """A local session that, like a cluster, gives a failed task a second try."""
+def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, has a shared folder and gives a failed task a second try."""
     small = local_settings(4) | {"spark.default.parallelism": "2", "spark.driver.memory": "6g"}
-    session = build_session("ridegauge-tests", "local[*,2]", small)
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("ridegauge-tests", "local[*,2]", small | shared)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

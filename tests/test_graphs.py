@@ -18,14 +18,13 @@ from tests.compare import assert_rows
 from tests.rows import T0, attempt, frame, table
 
 
-@pytest.mark.parametrize("task_links", [10_000, 20])
-def test_components_follow_chains_of_any_length(spark, task_links):
+def test_components_follow_chains_of_any_length(spark):
     rng = random.Random(7)
     chain = [(i, i + 1) for i in range(200) if i != 150]
     graphs = {"chain": chain, "random": [rng.sample(range(150), 2) for _ in range(90)]}
     links = frame(spark, "graph node other", [(name, *link) for name, pairs in graphs.items() for link in pairs * 2])
     members = defaultdict(set)
-    for graph, node, component in connected_components(links, "graph", task_links).collect():
+    for graph, node, component in connected_components(links, "graph").collect():
         members[graph, component].add(node)
     for name, pairs in graphs.items():
         assert {frozenset(nodes) for (graph, _), nodes in members.items() if graph == name} == brute_force.groups(pairs)
