@@ -98,7 +98,7 @@ def build_timeline(probes: DataFrame, rates: DataFrame, ties: Sequence[str]) ->
     is_rate = F.col("probe_id").isNull()
     order = [F.desc("computed_at"), F.asc_nulls_last("probe_id"), *ties]
     together = in_series.unionByName(questions, allowMissingColumns=True)
-    numbered = number_rows(together, ["series"], order, counted=is_rate, total="length")
+    numbered = number_rows(together, ["series"], order, weight=is_rate, total="length")
     placed = (
         numbered.where(~is_rate)
         .withColumnsRenamed({"computed_at": "as_of", "position": "first"})

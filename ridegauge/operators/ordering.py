@@ -19,36 +19,38 @@ def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    counted: Column | None = None,
+    weight: Column | None = None,
     name: str = "position",
     total: str | None = None,
 ) -> DataFrame:
-    """Add the number of rows of the same key that come before each row; only `counted` ones, if given.
+    """Add the number of rows of the same key that come before each row, or the sum of their `weight`.
 
-    With `total`, a column of that name gets the number of all such rows of the key.
+    A weight is a whole number or a flag. With `total`, a column of that name gets the key's whole count or sum.
 
-    `order` should leave no ties, and keys must not be null. The rows are sorted into even slices,
-    whatever their distribution. Each slice counts on its own, and is then shifted by the totals of
-    the slices before it. The slices are stored first, since sorting again would cut them elsewhere.
+    Tied rows are numbered in any order, and keys must not be null. The rows are sorted into even slices,
+    whatever their distribution. Each slice keeps a running sum of its own, and is then shifted by the totals
+    of the slices before it. The slices are stored first, since sorting again would cut them elsewhere.
     """
-    counted = F.lit(True) if counted is None else counted
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    ordered = ordered.select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
-    # Each call is a counter of its own, which advances only on the rows that take its branch.
-    others_before = F.monotonically_increasing_id() % 2**33
-    tally = F.when(counted, F.monotonically_increasing_id()).otherwise(F.col("_row") - others_before)
-    sliced = materialize(ordered.withColumn("_tally", tally).drop("_row"))
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(places))
+
+    if weight is None:
+        step, tally, first_tally = F.lit(1), F.col("_row"), F.min("_row")
+    else:
+        step, in_slice = weight.cast("long"), Window.partitionBy(*keys, "_slice").orderBy("_row")
+        tally, first_tally = F.sum(step).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - step, F.lit(0)
 
     whole_key = Window.partitionBy(*keys)
     shifts = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.count_if(counted).alias("n"), F.min("_tally").alias("first"))
+        .agg(F.sum(step).alias("n"), first_tally.alias("first"))
         .withColumn("_shift", F.sum("n").over(whole_key.orderBy("_slice")) - F.col("n") - F.col("first"))
         .withColumns({total: F.sum("n").over(whole_key)} if total else {})
         .drop("n", "first")
     )
-    shifted = join_summary(sliced, shifts, [*keys, "_slice"]).withColumn(name, F.col("_tally") + F.col("_shift"))
-    return shifted.drop("_slice", "_tally", "_shift")
+    shifted = join_summary(sliced, shifts, [*keys, "_slice"]).withColumn(name, tally + F.col("_shift"))
+    return shifted.drop("_slice", "_row", "_shift")
 
 
 def block_of(position: Column, block_rows: int = BLOCK_ROWS) -> Column:
