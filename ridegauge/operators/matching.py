@@ -1,8 +1,7 @@
 """The most matches that a run could have made: exact maximum bipartite matching."""
 
-from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Iterator
-from itertools import batched, count, groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,25 +9,26 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.sphere import pickup_metres
 from ridegauge.operators.attempts import RUN
-from ridegauge.sources.scratch import materialize
+from ridegauge.operators.components import connected_components
+from ridegauge.operators.joins import join_summary
+from ridegauge.sources.scratch import materialize, release
 from ridegauge.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TASK_PAIRS = 1_000_000
-
 _PAIR = ("request_id", "driver_id")
-_PATH = "array<struct<request_id: string, driver_id: string>>"
+_PART = (*RUN, "component")
 _SIZES = "matching_id string, computed_at bigint, n_possible bigint"
+_FREE = -1
 
 
-def headroom(attempts: DataFrame, max_metres: float = 1000.0, task_pairs: int = TASK_PAIRS) -> DataFrame:
+def headroom(attempts: DataFrame, max_metres: float = 1000.0) -> DataFrame:
     """Per run, the requests seen, those matched, and the most that could have been.
 
     A tried pair is feasible if it matched or lay at most `max_metres` apart.
     """
     is_feasible = F.col("is_match") | (pickup_metres() <= max_metres)
-    possible = maximum_matchings(attempts.where(is_feasible).select(*RUN, *_PAIR).distinct(), task_pairs)
+    possible = maximum_matchings(attempts.where(is_feasible).select(*RUN, *_PAIR).distinct())
     return (
         attempts.groupBy(*RUN, "request_id")
         .agg(F.max("is_match").alias("is_match"))
@@ -39,85 +39,83 @@ def headroom(attempts: DataFrame, max_metres: float = 1000.0, task_pairs: int =
     )
 
 
-def maximum_matchings(pairs: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+def maximum_matchings(pairs: DataFrame) -> DataFrame:
     """`n_possible` per run of distinct pairs: the most pairs in which nobody occurs twice.
 
-    Runs of at most `task_pairs` are solved side by side inside tasks. Larger ones are solved with joins.
+    Whoever has a single partner may as well take them, which settles both. What is left of a run falls
+    into connected components. They have nobody in common, so tasks solve them apart, each component whole.
     """
     pairs = materialize(pairs.select(*RUN, *_PAIR))
-    large = materialize(pairs.groupBy(*RUN).count().where(F.col("count") > task_pairs))
-    small = pairs.join(large, list(RUN), "left_anti")
-    sizes = small.repartition(*RUN).sortWithinPartitions(*RUN).mapInArrow(_solve_sorted_runs, _SIZES)
-    if large.isEmpty():
-        return sizes
-    return sizes.union(_match_with_joins(materialize(pairs.join(large, list(RUN), "left_semi"))).groupBy(*RUN).count())
-
-
-def _solve_sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
-    sizes = ((*run, _matching_size(row[2:] for row in pairs)) for run, pairs in groupby(rows, lambda row: row[:2]))
+    sizes = []
+    for lone, partner in (_PAIR, _PAIR[::-1]):
+        singles = pairs.groupBy(*RUN, lone).count().where("count = 1")
+        taken = materialize(join_summary(pairs, singles, [*RUN, lone]).select(*RUN, partner).distinct())
+        sizes.append(taken.groupBy(*RUN).count())
+        finished, pairs = pairs, materialize(pairs.join(taken, [*RUN, partner], "left_anti"))
+        release(finished)
+
+    # Colliding hashes would only put two components into one task.
+    ends = {end: F.xxhash64(F.lit(member), *RUN, member) for end, member in zip(("node", "other"), _PAIR)}
+    links = pairs.withColumns(ends)
+    parts = join_summary(links, connected_components(links), ["node"], "left").select(*_PART, *_PAIR)
+    solved = parts.repartition(*_PART).sortWithinPartitions(*_PART).mapInArrow(_solve_sorted_parts, _SIZES)
+    return solved.union(sizes[0]).union(sizes[1]).groupBy(*RUN).agg(F.sum("n_possible").alias("n_possible"))
+
+
+def _solve_sorted_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    parts = groupby(rows, lambda row: row[: len(_PART)])
+    sizes = ((*part[: len(RUN)], _matching_size(_options(row[len(_PART) :] for row in own))) for part, own in parts)
     for chunk in batched(sizes, 10_000):
         yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=[*RUN, "n_possible"])
 
 
-def _matching_size(pairs: Iterable[tuple[Hashable, Hashable]]) -> int:
-    """Look for an augmenting path from each request in turn. Drivers that led nowhere once never will."""
-    options = defaultdict(list)
+def _options(pairs: Iterable[tuple[Hashable, Hashable]]) -> list[list[int]]:
+    """For each request, the numbers of its drivers."""
+    options, numbers = {}, {}
     for request, driver in pairs:
-        options[request].append(driver)
-    request_of, driver_of, dead_ends = {}, {}, set()
-    for start in sorted(options, key=lambda request: len(options[request])):
-        reached_from, waiting, free = {}, deque([start]), None
-        while waiting and free is None:
-            request = waiting.popleft()
-            for driver in options[request]:
-                if driver not in reached_from and driver not in dead_ends:
-                    reached_from[driver] = request
-                    if driver not in request_of:
-                        free = driver
-                        break
-                    waiting.append(request_of[driver])
-        if free is None:
-            dead_ends.update(reached_from)
-        while free is not None:
-            request = request_of[free] = reached_from[free]
-            driver_of[request], free = free, driver_of.get(request)
-    return len(driver_of)
-
-
-def _match_with_joins(pairs: DataFrame) -> DataFrame:
-    """Apply disjoint augmenting paths until there is none, which makes a matching maximum (Berge, 1957)."""
-    matching = pairs.limit(0)
-    for phase in count():
-        gained = _augmenting_pairs(pairs, matching, phase)
-        if gained.isEmpty():
-            break
-        matching = materialize(matching.join(gained, [*RUN, "request_id"], "left_anti").unionByName(gained))
-    return matching
-
-
-def _augmenting_pairs(pairs: DataFrame, matching: DataFrame, phase: int) -> DataFrame:
-    """Grow a tree of alternating paths from every unmatched request at once, and keep one success per tree.
-
-    A driver joins only one tree, so the paths of different trees never meet.
-    """
-    request, driver = [*RUN, "request_id"], [*RUN, "driver_id"]
-    lot = F.xxhash64(F.lit(phase), *_PAIR).alias("lot")
-    frontier = (
-        pairs.select(*request)
-        .distinct()
-        .join(matching, request, "left_anti")
-        .selectExpr("*", "request_id AS root", f"CAST(array() AS {_PATH}) AS path")
-    )
-    unvisited, forest = pairs, None
+        options.setdefault(request, []).append(numbers.setdefault(driver, len(numbers)))
+    return list(options.values())
+
+
+def _matching_size(options: list[list[int]]) -> int:
+    """Hopcroft and Karp (1973): each phase applies many disjoint augmenting paths along the levels of one search."""
+    request_of = [_FREE] * (max(map(max, options)) + 1)
+    unmatched = list(range(len(options)))
     while True:
-        offer = F.struct(lot, "root", F.array_append("path", F.struct(*_PAIR)).alias("path"))
-        claims = unvisited.join(frontier, request).groupBy(*driver).agg(F.min(offer).alias("offer"))
-        level = materialize(claims.select(*driver, "offer.*").join(matching, driver, "left"))
-        forest = level if forest is None else forest.union(level)
-        successes = forest.where(F.col("request_id").isNull())
-        frontier = level.join(successes, [*RUN, "root"], "left_anti").select(*request, "root", "path")
-        unvisited = pairs.join(forest.select(*driver), driver, "left_anti")
-        if frontier.isEmpty():
-            chosen = successes.groupBy(*RUN, "root").agg(F.min(F.struct("lot", "path"))["path"].alias("path"))
-            return materialize(chosen.select(*RUN, F.inline("path")))
+        levels = _levels(options, request_of, unmatched)
+        untried = {request: iter(options[request]) for request in levels}
+        still_unmatched = [request for request in unmatched if not _augment(request, untried, levels, request_of)]
+        if len(still_unmatched) == len(unmatched):
+            return len(options) - len(unmatched)
+        unmatched = still_unmatched
+
+
+def _levels(options: list[list[int]], request_of: list[int], unmatched: list[int]) -> dict[int, int]:
+    """How many matched pairs lie between each reachable request and the nearest unmatched one."""
+    levels, queue = dict.fromkeys(unmatched, 0), list(unmatched)
+    for request in queue:
+        for driver in options[request]:
+            holder = request_of[driver]
+            if holder != _FREE and holder not in levels:
+                levels[holder] = levels[request] + 1
+                queue.append(holder)
+    return levels
+
+
+def _augment(start: int, untried: dict[int, Iterator[int]], levels: dict[int, int], request_of: list[int]) -> bool:
+    """Descend level by level to a free driver, and hand each driver on the way to the request before it."""
+    requests, drivers = [start], []
+    while requests:
+        driver = next(untried[requests[-1]], None)
+        if driver is None:
+            requests.pop()
+            del drivers[-1:]
+        elif request_of[driver] == _FREE:
+            for request, own in zip(requests, [*drivers, driver]):
+                request_of[own] = request
+            return True
+        elif levels.get(request_of[driver]) == len(requests):
+            requests.append(request_of[driver])
+            drivers.append(driver)
+    return False

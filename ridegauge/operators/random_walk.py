@@ -1,65 +1,40 @@
 """The long-run distribution of a random walk with restarts (Brin and Page's PageRank, 1998)."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.sources.scratch import materialize, materialize_measured
-from ridegauge.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
+from ridegauge.operators.joins import join_summary
+from ridegauge.sources.scratch import materialize, materialize_measured, release
 
-TASK_FLOWS = 1_000_000
+_STEPS_PER_PASS = 6
 
-_STEPS_PER_PASS = 4
 
-
-def stationary_shares(
-    flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, task_flows: int = TASK_FLOWS
-) -> DataFrame:
+def stationary_shares(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The `share` of each `node` in flows of `weight` from `origin` to `destination`.
 
     With probability `damping` the walk follows a flow, chosen by weight. Otherwise, and where no flow
     leads on, it restarts at any node. So a node's share is proportional to its expected visits between
-    two restarts, `1 + damping * (what flows in)`, and only the last step needs a global sum.
+    two restarts, `1 + damping * (what flows in)`, and a step is one join and one sum.
 
-    Flows are already aggregated, so their number depends on the map and not on the traffic. If a count
-    shows at most `task_flows`, one task iterates them, which saves a shuffle per step. More are
-    iterated as joins. Either way the shares are off by at most about `tolerance` in all.
+    Visits only grow, so what a pass adds to their total is its residual, measured while the pass is written.
+    The walk stops when the residuals still to come cannot move the shares by more than `tolerance` in all.
     """
     outflow = flows.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    steps = flows.join(outflow, "origin").select("origin", "destination", chance)
-    steps, totals = materialize_measured(steps, flows="count(*)")
-    n_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    iterate = _iterate_in_task if totals.flows <= task_flows else _iterate_as_joins
-    return iterate(steps, n_steps)
-
-
-def _iterate_in_task(steps: DataFrame, n_steps: int) -> DataFrame:
-    def solve(table: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*table["origin"].chunks, *table["destination"].chunks]).dictionary_encode()
-        origin, destination = ends.indices.to_numpy().reshape(2, -1)
-        chance, visits = table["chance"].to_numpy(), np.ones(len(ends.dictionary))
-        for _ in range(n_steps):
-            visits = 1 + np.bincount(destination, chance * visits[origin], len(visits))
-        return pa.table({"node": ends.dictionary, "share": visits / visits.sum()})
-
-    return steps.groupBy().applyInArrow(solve, steps.selectExpr("origin AS node", "chance AS share").schema)
-
-
-def _iterate_as_joins(steps: DataFrame, n_steps: int) -> DataFrame:
-    nodes = steps.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
-    visits = restarts = materialize(nodes.withColumn("visits", F.lit(1.0)))
-    for _ in range(math.ceil(n_steps / _STEPS_PER_PASS)):
+    steps = join_summary(flows, outflow, ["origin"]).select(F.col("origin").alias("node"), "destination", chance)
+    nodes = flows.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
+    # A step to itself, never taken, keeps a node in the walk even if nothing flows into it.
+    steps = materialize(steps.union(nodes.select("node", "node", F.lit(0.0))))
+
+    visits, measured = materialize_measured(nodes.withColumn("visits", F.lit(1.0)), total="double(count(*))")
+    shrinkage, residual = damping**_STEPS_PER_PASS, measured.total
+    while 2 * residual * shrinkage / (1 - shrinkage) > tolerance * measured.total:
+        finished, total_before = visits, measured.total
         for _ in range(_STEPS_PER_PASS):
-            arrivals = steps.join(visits.withColumnRenamed("node", "origin"), "origin").selectExpr(
-                "destination AS node", "chance * visits AS visits"
-            )
-            visits = restarts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits)
-    all_visits = visits.agg(F.sum("visits")).first()[0]
-    return visits.select("node", (F.col("visits") / all_visits).alias("share"))
+            arrivals = visits.join(steps, "node").groupBy(F.col("destination").alias("node"))
+            visits = arrivals.agg(F.expr("1 + sum(chance * visits) AS visits"))
+        visits, measured = materialize_measured(visits, total="sum(visits)")
+        residual = measured.total - total_before
+        release(finished)
+    release(steps)
+    return visits.select("node", F.try_divide("visits", F.lit(measured.total)).alias("share"))

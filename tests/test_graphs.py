@@ -1,4 +1,4 @@
-"""Components, walks, matchings and searches by distance, each on both sides of its size limit."""
+"""Components, walks, matchings and searches by distance, against brute force."""
 
 import random
 from collections import defaultdict
@@ -31,29 +31,38 @@ def test_components_follow_chains_of_any_length(spark):
     assert all(component in nodes for (_, component), nodes in members.items())
 
 
-@pytest.mark.parametrize(("task_flows", "damping"), [(1000, 0.85), (0, 0.25)])
-def test_stationary_shares_solve_the_walk(spark, task_flows, damping):
+@pytest.mark.parametrize("damping", [0.85, 0.25])
+def test_stationary_shares_solve_the_walk(spark, damping):
     flows = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (2, 3, 5), (4, 0, 2), (4, 3, 2), (5, 6, 1), (6, 5, 1)]
     weights = np.zeros((7, 7))
     for origin, destination, weight in flows:
         weights[origin, destination] = weight
     weights[3] = 1
     steps = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / 7
-    shares = stationary_shares(frame(spark, "origin destination weight", flows), damping, task_flows=task_flows)
+    shares = stationary_shares(frame(spark, "origin destination weight", flows), damping)
     assert_rows(shares, enumerate(np.linalg.matrix_power(steps, 1000)[0].tolist()))
 
 
-@pytest.mark.parametrize("task_pairs", [1000, 6])
-def test_matchings_are_maximum(spark, task_pairs):
+def test_matchings_are_maximum(spark):
     rng = random.Random(8)
-    runs = {f"random {n}": {(str(rng.randrange(n)), str(rng.randrange(n))) for _ in range(2 * n)} for n in range(1, 14)}
+    runs = {f"random {n}": {(str(rng.randrange(n)), str(rng.randrange(n))) for _ in range(2 * n)} for n in range(1, 60)}
     runs["ladder"] = {(str(i), str(i + step)) for i in range(6) for step in (0, 1)} - {("5", "6")}
     runs["star"] = {("", str(i)) for i in range(20)} | {(str(i), "") for i in range(20)}
     rows = [(run, T0, *pair) for run, pairs in runs.items() for pair in pairs]
-    sizes = maximum_matchings(frame(spark, "matching_id computed_at request_id driver_id", rows), task_pairs)
+    sizes = maximum_matchings(frame(spark, "matching_id computed_at request_id driver_id", rows))
     assert_rows(sizes, [(run, T0, brute_force.maximum_matching(pairs)) for run, pairs in runs.items()])
 
 
+def test_a_balanced_run_of_over_a_million_pairs_gets_its_exact_answer(spark):
+    # A hidden permutation matches all of the first requests, and the last thousand compete for ten more drivers.
+    n = 200_000
+    driver = f"if(r >= {n}, {n} + (r + k) % 10, if(k = 0, r * 7 % {n}, pmod(hash(r, k), {n + 10})))"
+    pairs = spark.range(6 * (n + 1000)).selectExpr("id DIV 6 AS r", "id % 6 AS k")
+    pairs = pairs.selectExpr("'m'", "0L", "string(r)", f"string({driver})").distinct()
+    sizes = maximum_matchings(pairs.toDF("matching_id", "computed_at", "request_id", "driver_id"))
+    assert_rows(sizes, [("m", 0, n + 10)])
+
+
 def test_headroom_matches_a_brute_force_search(spark, odd_dir):
     runs = defaultdict(list)
     for row in Inputs(spark, odd_dir).attempts().collect():
