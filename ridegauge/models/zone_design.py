@@ -1,117 +1,152 @@
 """Design zones from the demand: rectangles that tile the service area without gaps or overlaps.
 
-The area is halved again and again, and each half gets its share of the zones still to be made. All boxes
-of a level are cut in one Spark pass, so a design of n zones takes about log2(n) passes over the totals of
-a fixed lattice, after one pass over the pickups.
+The area is halved again and again, and each half gets its share of the zones still to be made. A box may be cut
+at quantiles of its own demand, so the resolution follows the demand wherever it crowds. All boxes of a level are
+cut together, so a design of n zones takes about log2(n) rounds over the places with pickups.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.operators.attempts import POINT
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import number_rows
 from ridegauge.operators.rates import attempt_rates, merge_rates
 from ridegauge.operators.spatial import ShapeIndex
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize_measured, release
 
-LATTICE = 1024
+# The quantiles at which a box may be cut along each axis.
+_QUANTILES = [step / 96 for step in range(1, 96)]
+_MARGIN_DEGREES = 1e-4
 
-# What a cut costs for the square of its halves' imbalance in demand per zone and for the square of their log
-# aspect ratios, and what it gains for the difference between their match rates.
+# A cut whose halves differ by more than this share in demand per zone is taken only for want of another.
+_TOLERATED_IMBALANCE = 0.2
+# What a cut costs for the square of that imbalance and for the square of its halves' log aspect ratios, and what
+# it gains for the difference between their match rates.
 _IMBALANCE_COST = 20.0
 _ELONGATION_COST = 1.0
 _CONTRAST_GAIN = 2.0
 # Levels beyond the fewest possible. They let a cut give most of the zones to a small, busy half.
 _SPARE_LEVELS = 2
 
-_BOX = ("west", "east", "south", "north", "quota")
+_EDGES = ("west", "east", "south", "north")
+_BOX = (*_EDGES, "quota")
 
 
-def design_zones(
-    pickups: DataFrame, current: ShapeIndex, n_zones: int | None = None, lattice: int = LATTICE
-) -> DataFrame:
-    """Propose `n_zones` zones, by default as many as there are now, over the current zones' bounding box.
+def design_zones(pickups: DataFrame, current: ShapeIndex, n_zones: int | None = None) -> DataFrame:
+    """Propose `n_zones` zones, by default as many as there are now, for the box around the pickups they cover.
 
     Cuts keep the pickups per zone even and the zones close to square. Among such cuts they prefer those
     that part well-served from badly served ground, which evens out the rate inside each zone. Fewer
     zones come out only if there are too few places with pickups to tell apart.
 
-    Each row has the zone's `line_text` for a zone file, its counts and rate, its `demand_share`, and
-    its `compactness` (4 pi area / perimeter squared, which is 0.785 for a square).
+    Each row has the zone's `line_text` for a zone file, its counts and rate, its `demand_share` of all
+    pickups, and its `compactness` (4 pi area / perimeter squared, which is 0.785 for a square). Pickups
+    outside the box, such as those with exchanged coordinates, are counted in one more row without a name.
     """
     n_zones = n_zones or max(current.pieces.select(current.key).distinct().count(), 1)
-    area = current.grid
-    step_x, step_y = (max(extent, 1e-6) / lattice for extent in (area.x_high - area.x_low, area.y_high - area.y_low))
-    # Width over height of a lattice cell on the ground.
-    stretch = step_x * max(math.cos(math.radians((area.y_low + area.y_high) / 2)), 0.01) / step_y
-
-    column = F.least(F.floor((F.col("longitude") - area.x_low) / step_x), F.lit(lattice - 1)).alias("x")
-    row = F.least(F.floor((F.col("latitude") - area.y_low) / step_y), F.lit(lattice - 1)).alias("y")
-    whole = dict(zip(_BOX, (F.lit(value).cast("long") for value in (0, lattice, 0, lattice, n_zones))))
-    cells = materialize(attempt_rates(pickups.where(area.cell_of(*POINT).isNotNull()), column, row).withColumns(whole))
+    everywhere, demand = materialize_measured(attempt_rates(pickups, *POINT), pickups="sum(total)")
+    extremes = [extreme(axis) for axis in POINT for extreme in (F.min, F.max)]
+    served = current.locate(everywhere).agg(*extremes).first()
+    area = {
+        edge: F.lit(value).cast("double") + outward * _MARGIN_DEGREES
+        for edge, value, outward in zip(_EDGES, served, (-1, 1, -1, 1))
+    }
+    is_inside = F.expr("(longitude BETWEEN west AND east AND latitude BETWEEN south AND north) IS TRUE")
+    boxed = everywhere.withColumns(area | {"quota": F.lit(n_zones).cast("long")})
+
+    places = boxed.where(is_inside)
     for levels_left in reversed(range(math.ceil(math.log2(n_zones)) + _SPARE_LEVELS)):
-        cells = materialize(_apply_cuts(cells, _best_cuts(cells, stretch, max_quota=2**levels_left)))
-
-    all_pickups = cells.agg(F.sum("total")).first()[0]
-    west, east = (area.x_low + step_x * F.col(edge) for edge in ("west", "east"))
-    south, north = (area.y_low + step_y * F.col(edge) for edge in ("south", "north"))
-    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
-    ring = F.concat_ws(",", *[F.format_string("%.9f %.9f", x, y) for x, y in corners])
-    width, height = (F.col("east") - F.col("west")) * stretch, F.col("north") - F.col("south")
-    zones = number_rows(merge_rates(cells, *_BOX), [], ["south", "west"]).select(
+        finished, cuts = places, _best_cuts(places, max_quota=2**levels_left)
+        places, left = materialize_measured(_apply_cuts(places, cuts), to_cut="count_if(quota > 1)")
+        release(finished)
+        if not left.to_cut:
+            break
+
+    corners = [("west", "south"), ("east", "south"), ("east", "north"), ("west", "north"), ("west", "south")]
+    ring = F.concat_ws(",", *[F.concat_ws(" ", *corner) for corner in corners])
+    width, height = _on_the_ground(F.col("east") - F.col("west")), F.col("north") - F.col("south")
+    zones = number_rows(merge_rates(places, *_BOX), [], ["south", "west"]).select(
         F.format_string("Zone %d", F.col("position") + 1).alias("zone_name"),
         F.format_string("POLYGON((%s))", ring).alias("wkt"),
         "matched",
         "total",
         "rate",
-        (F.col("total") / F.lit(all_pickups)).alias("demand_share"),
         (math.pi * width * height / (width + height) ** 2).alias("compactness"),
     )
-    return zones.withColumn("line_text", F.concat_ws("|", "wkt", "zone_name"))
+    remainder = merge_rates(boxed.where(~is_inside)).where("total > 0")
+    return zones.unionByName(remainder, allowMissingColumns=True).select(
+        *zones.columns[:-1],
+        (F.col("total") / F.lit(demand.pickups)).alias("demand_share"),
+        "compactness",
+        F.concat("wkt", F.lit("|"), "zone_name").alias("line_text"),
+    )
+
+
+def _on_the_ground(degrees_east: Column) -> Column:
+    """A width in a box, in degrees of latitude."""
+    return degrees_east * F.greatest(F.cos(F.radians((F.col("south") + F.col("north")) / 2)), F.lit(0.01))
+
+
+def _strips(places: DataFrame) -> DataFrame:
+    """The counts between each two quantiles of a box that is to be cut, and where they are `first` and `last`."""
+    way = [*_BOX, "is_upright"]
+    along_each_axis = "stack(2, true, longitude, false, latitude) AS (is_upright, v)"
+    both_ways = places.where("quota > 1").selectExpr("*", along_each_axis)
+    quantiles = both_ways.groupBy(*way).agg(F.percentile_approx("v", _QUANTILES).alias("quantiles"))
+    strip = F.size(F.filter("quantiles", lambda quantile: quantile < F.col("v")))
+    counts = [F.sum(name).alias(name) for name in ("matched", "total")]
+    return (
+        join_summary(both_ways, quantiles, way)
+        .groupBy(*way, strip.alias("strip"))
+        .agg(*counts, F.min("v").alias("first"), F.max("v").alias("last"))
+    )
 
 
-def _best_cuts(cells: DataFrame, stretch: float, max_quota: int) -> DataFrame:
+def _best_cuts(places: DataFrame, max_quota: int) -> DataFrame:
     """Per box that is to be cut: whether the cut `is_upright`, where it is `at`, and the `low_quota` below it."""
-    both_ways = cells.where("quota > 1").selectExpr("*", "stack(2, true, x, false, y) AS (is_upright, strip)")
-    strips = merge_rates(both_ways, *_BOX, "is_upright", "strip")
     box = Window.partitionBy(*_BOX, "is_upright")
     up_to = box.orderBy("strip")
-    # Anywhere between two strips with pickups parts them alike, so a cut goes as near to the middle as it can.
-    middle = F.expr("if(is_upright, west + east, south + north) DIV 2")
+    # Anywhere between two strips parts them alike, so a cut goes towards the middle, but stays clear of both.
+    middle = F.expr("if(is_upright, west + east, south + north) / 2")
+    clearance = (F.col("next") - F.col("last")) / 8
     cuts = (
-        strips.select(
+        _strips(places)
+        .select(
             *_BOX,
             "is_upright",
-            "strip",
-            F.lead("strip").over(up_to).alias("next_strip"),
+            "last",
+            F.lead("first").over(up_to).alias("next"),
             *[F.sum(name).over(up_to).alias(f"low_{name}") for name in ("matched", "total")],
             *[F.sum(name).over(box).alias(name) for name in ("matched", "total")],
         )
-        .where(F.col("next_strip").isNotNull())
-        .withColumn("at", F.greatest(F.col("strip") + 1, F.least("next_strip", middle)))
+        .where(F.col("next").isNotNull())
+        .withColumn("at", F.greatest(F.col("last") + clearance, F.least(F.col("next") - clearance, middle)))
         .selectExpr("*", f"least(quota - 1, {max_quota}) AS most")
         .selectExpr("*", "greatest(quota - most, least(most, bigint(rint(quota * low_total / total)))) AS low_quota")
     )
 
-    across = F.expr(f"if(is_upright, (north - south) / {stretch}D, (east - west) * {stretch}D)")
-    lengths = F.expr("at - if(is_upright, west, south)"), F.expr("if(is_upright, east, north) - at")
-    elongation = sum(F.log(length / across) ** 2 for length in lengths)
+    width, height = _on_the_ground(F.col("east") - F.col("west")), F.col("north") - F.col("south")
+    aspect = F.when(F.col("is_upright"), width / height).otherwise(height / width)
+    low_part = F.expr("if(is_upright, (at - west) / (east - west), (at - south) / (north - south))")
+    elongation = F.log(aspect * low_part) ** 2 + F.log(aspect * (1 - low_part)) ** 2
     imbalance = F.expr("abs(low_total / low_quota - (total - low_total) / (quota - low_quota)) * quota / total")
     contrast = F.expr("abs(low_matched / low_total - (matched - low_matched) / (total - low_total))")
     cost = _IMBALANCE_COST * imbalance**2 + _ELONGATION_COST * elongation - _CONTRAST_GAIN * contrast
-    best = F.min(F.struct(cost.alias("cost"), "is_upright", "at", "low_quota"))
+    excess = F.greatest(imbalance, F.lit(_TOLERATED_IMBALANCE)).alias("excess")
+    best = F.min(F.struct(excess, cost.alias("cost"), "is_upright", "at", "low_quota"))
     return cuts.groupBy(*_BOX).agg(best.alias("cut")).select(*_BOX, "cut.*")
 
 
-def _apply_cuts(cells: DataFrame, cuts: DataFrame) -> DataFrame:
+def _apply_cuts(places: DataFrame, cuts: DataFrame) -> DataFrame:
     halves = {
-        "west": "if(is_upright AND x >= at, at, west)",
-        "east": "if(is_upright AND x < at, at, east)",
-        "south": "if(NOT is_upright AND y >= at, at, south)",
-        "north": "if(NOT is_upright AND y < at, at, north)",
-        "quota": "coalesce(if(if(is_upright, x, y) < at, low_quota, quota - low_quota), quota)",
+        "west": "if(is_upright AND longitude > at, at, west)",
+        "east": "if(is_upright AND longitude <= at, at, east)",
+        "south": "if(NOT is_upright AND latitude > at, at, south)",
+        "north": "if(NOT is_upright AND latitude <= at, at, north)",
+        "quota": "coalesce(if(if(is_upright, longitude, latitude) <= at, low_quota, quota - low_quota), quota)",
     }
-    with_cuts = cells.join(cuts, list(_BOX), "left")
-    return with_cuts.withColumns({name: F.expr(sql) for name, sql in halves.items()}).select(*cells.columns)
+    with_cuts = join_summary(places, cuts, _BOX, "left")
+    return with_cuts.withColumns({name: F.expr(sql) for name, sql in halves.items()}).select(*places.columns)

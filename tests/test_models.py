@@ -14,10 +14,9 @@ from ridegauge.operators.attempts import pickups, request_points
 from ridegauge.operators.zones import draft_zones, index_zones
 from ridegauge.plans import models
 from ridegauge.plans.inputs import Inputs
-from ridegauge.plans.zoning import balanced_zone_design
 from tests.brute_force import area_under_curve
 from tests.compare import assert_rows
-from tests.rows import DAY, T0, attempt, frame, table
+from tests.rows import DAY, T0, attempt, box, frame, table, wkt
 
 # Noon before the last night of the sample tables, and of the awkward ones.
 LAST_SAMPLE_NIGHT = T0 + 4 * DAY - 8 * 3600
@@ -103,14 +102,22 @@ def test_few_places_each_become_a_centre_however_close(spark, n_places):
     assert_rows(centres, [(no, *place, 2) for no, place in enumerate(places, 1)])
 
 
-def test_designed_zones_load_as_a_zone_file_and_share_the_demand(spark, sample):
-    design = balanced_zone_design(spark, sample)
-    zones = design.collect()
-    assert len(zones) == 48
-    assert all(0.6 < zone.demand_share * len(zones) < 1.4 and zone.compactness > 0.4 for zone in zones)
-    located = index_zones(draft_zones(design.select("line_text"))).locate(pickups(Inputs(spark, sample).attempts()))
-    counts = Counter(row.zone_name for row in located.collect())
-    assert all(abs(counts[zone.zone_name] - zone.total) <= 1 for zone in zones)
+@pytest.mark.parametrize("distant_pickups", [None, 0, 3])
+def test_designed_zones_load_as_a_zone_file_and_share_all_demand(spark, sample, distant_pickups):
+    inputs = Inputs(spark, sample)
+    current, attempts = inputs.table("zones"), inputs.attempts()
+    if distant_pickups is not None:
+        current = current.union(table(spark, "zones", [("distant", wkt(box(60, 10, 61, 11)))]))
+        far_out = [attempt(f"far {i}", pickup=(60.5, 10.1 + i / 10)) for i in range(distant_pickups)]
+        attempts = attempts.union(table(spark, "attempts", far_out))
+    demand = pickups(attempts)
+    design = design_zones(demand, index_zones(current))
+    zones = [zone for zone in design.collect() if zone.zone_name]
+    assert len(zones) == (48 if distant_pickups is None else 49)
+    assert all(0.6 < zone.demand_share * len(zones) < 1.4 for zone in zones)
+    assert distant_pickups or all(zone.compactness > 0.4 for zone in zones)
+    located = index_zones(draft_zones(design.select("line_text"))).locate(demand, keep_uncovered=True)
+    assert Counter(row.zone_name for row in located.collect()) == {row.zone_name: row.total for row in design.collect()}
 
 
 def test_a_design_parts_well_served_from_badly_served_ground(spark, two_squares):
