@@ -6,6 +6,7 @@ leading mark, and the known keys one spelling. A value that was quoted then no l
 or an object, and no body can imitate the unmarked end that is appended to it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,23 +23,27 @@ BODY_KEYS = {"as_of": "computeAt", "p": "precision", "alpha": "smoothing"}
 
 _INTEGERS = ("as_of", "p")
 _MARK = "~"
+_KNOWN_KEYS = ("point", *POINT_KEYS.values(), *BODY_KEYS.values())
+_REPEATED_KEY = rf'(?s)("{_MARK}(?:{"|".join(_KNOWN_KEYS)})").*?\1'
 _JSON_STRING = r'"((?:[^"\\]++|\\.?+)*+)("?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def decode_calls(calls: DataFrame) -> DataFrame:
+def decode_calls(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn `route` and `body_json` into a probe's `side`, point, `as_of`, `p` and `alpha`, by `call_id`.
 
     `problem` is bad_route, bad_body or no_point for a call that cannot be answered, and its probe
-    columns are then null. Keys match in any case, the last of a repeated key wins, unknown keys are
-    ignored, and absent or null numbers read as 0.
+    columns are then null. Keys match in any case, unknown keys are ignored, and absent or null numbers
+    read as 0. The last of a repeated key wins, but all its values must have the right type. The columns
+    named in `keep` pass through.
     """
     items = F.col("parsed.items")
     body = F.get(items, 0)
     ends_there = (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
     is_object = F.col("parsed.broken").isNull() & body.isNotNull() & ends_there
     point_text = body[f"{_MARK}point"]
-    parsed = calls.select("call_id", "route", once(_parse_strictly(F.col("body_json"))).alias("parsed"))
+    marked = calls.withColumn("marked", once(_marked(F.col("body_json"))))
+    parsed = marked.withColumn("parsed", once(_parse_strictly(F.col("marked"))))
     parsed = parsed.withColumn("point", once(F.from_json(point_text, f"struct<{_raw_fields(*POINT_KEYS.values())}>")))
 
     texts = {name: F.col("point")[_MARK + key] for name, key in POINT_KEYS.items()}
@@ -50,22 +55,48 @@ def decode_calls(calls: DataFrame) -> DataFrame:
     problem = (
         F.when(~F.col("route").isin(*SIDES).eqNullSafe(True), "bad_route")
         .when(~is_object | reduce(or_, is_no_number) | ~point_text.startswith("{"), "bad_body")
+        .when(F.col("marked").rlike(_REPEATED_KEY) & _has_wrong_type(F.col("marked")), "bad_body")
         .when(point_text.isNull(), "no_point")
     )
     is_sound = F.col("problem").isNull()
     return numbers.withColumn("problem", problem).select(
         "call_id",
+        *keep,
         "problem",
         F.when(is_sound, F.col("route")).alias("side"),
         *[F.when(is_sound, F.coalesce(name, F.lit(0))).alias(name) for name in texts],
     )
 
 
-def _parse_strictly(body: Column) -> Column:
-    """A struct of `items`, which are the body and the appended end, and of `broken`, set on a syntax error."""
+def _marked(body: Column) -> Column:
     marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1$2')
-    for key in ("point", *POINT_KEYS.values(), *BODY_KEYS.values()):
+    for key in _KNOWN_KEYS:
         marked = F.regexp_replace(marked, f'"{_MARK}(?!{key}"){_any_spelling(key)}"', f'"{_MARK}{key}"')
+    return marked
+
+
+def _has_wrong_type(marked: Column) -> Column:
+    """Whether any occurrence of a known key has a value of the wrong type, also one that a later one overrides."""
+
+    def values(objects: Column, *keys: str) -> Column:
+        # A map keeps repeated keys. Written out again, it has every value as a string, so none is nested.
+        flat = F.to_json(F.from_json(F.concat(F.lit("["), objects, F.lit("]")), "array<map<string, string>>"))
+        member = rf'[{{,]"{_MARK}(?:{"|".join(keys)})":("(?:[^"\\]++|\\.)*+")'
+        listed = F.array_join(F.regexp_extract_all(flat, F.lit(member)), ",")
+        return F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>")
+
+    def has_other_than(kind: str, texts: Column) -> Column:
+        return F.array_join(texts.try_cast(f"array<{kind}>").cast("array<string>"), "", "NaN").rlike("NaN|Infinity")
+
+    points = values(marked, "point")
+    integers = values(marked, *[BODY_KEYS[name] for name in _INTEGERS])
+    decimals = F.concat(values(marked, BODY_KEYS["alpha"]), values(F.array_join(points, ","), *POINT_KEYS.values()))
+    has_no_object = F.concat_ws("\0", F.lit(""), points).rlike(r"\x00[^{]")
+    return has_no_object | has_other_than("bigint", integers) | has_other_than("double", decimals)
+
+
+def _parse_strictly(marked: Column) -> Column:
+    """A struct of `items`, which are the body and the appended end, and of `broken`, set on a syntax error."""
     wrapped = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": 0}]}'))
     item = f"struct<{_raw_fields('point', *BODY_KEYS.values())}, end: string>"
     return F.from_json(wrapped, f"items array<{item}>, broken string", _STRICT)

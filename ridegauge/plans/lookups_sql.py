@@ -113,27 +113,30 @@ WITH objects AS (
     SELECT call_id, body_json::JSON AS body FROM lookup_calls
     WHERE CASE WHEN json_valid(body_json) THEN json_type(body_json) = 'OBJECT' END),
 outer_members AS (
-    SELECT call_id, lower(m.key) AS name, arg_max_null(m.value, m.id) AS value, arg_max(m.type, m.id) AS kind
+    SELECT call_id, lower(m.key) AS name, m.value, m.type AS kind,
+           m.id = max(m.id) OVER (PARTITION BY call_id, lower(m.key)) AS wins, m.id AS member_no
     FROM objects, json_each(body) m
-    WHERE name IN ('point', 'computeat', 'precision', 'smoothing') GROUP BY ALL),
+    WHERE name IN ('point', 'computeat', 'precision', 'smoothing')),
 point_members AS (
-    SELECT call_id, lower(m.key) AS name, arg_max_null(m.value, m.id) AS value, arg_max(m.type, m.id) AS kind
-    FROM (SELECT call_id, value AS point FROM outer_members WHERE name = 'point' AND kind = 'OBJECT'),
-         json_each(point) m
-    WHERE name IN ('longitude', 'latitude') GROUP BY ALL),
+    SELECT call_id, lower(m.key) AS name, m.value, m.type AS kind,
+           point_wins AND m.id = max(m.id) OVER (PARTITION BY call_id, member_no, lower(m.key)), member_no
+    FROM (SELECT call_id, member_no, wins AS point_wins, value AS point
+          FROM outer_members WHERE name = 'point' AND kind = 'OBJECT'), json_each(point) m
+    WHERE name IN ('longitude', 'latitude')),
 members AS (
     SELECT *,
            CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(value::VARCHAR AS BIGINT) END AS whole,
-           CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(value::VARCHAR AS DOUBLE) END AS number
+           CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(value::VARCHAR AS DOUBLE) END AS number,
+           CASE WHEN wins THEN name END AS winner
     FROM (FROM outer_members UNION ALL FROM point_members) WHERE kind <> 'NULL'),
 bodies AS (
-    SELECT call_id, bool_or(name = 'point') AS has_point,
+    SELECT call_id, bool_or(winner = 'point') AS has_point,
            bool_or(CASE WHEN name = 'point' THEN kind <> 'OBJECT'
                         WHEN name IN ('computeat', 'precision') THEN whole IS NULL
                         ELSE NOT coalesce(isfinite(number), false) END) AS has_wrong_type,
-           max(number) FILTER (name = 'longitude') AS longitude, max(number) FILTER (name = 'latitude') AS latitude,
-           max(whole) FILTER (name = 'computeat') AS as_of, max(whole) FILTER (name = 'precision') AS p,
-           max(number) FILTER (name = 'smoothing') AS alpha
+           max(number) FILTER (winner = 'longitude') AS longitude, max(number) FILTER (winner = 'latitude') AS latitude,
+           max(whole) FILTER (winner = 'computeat') AS as_of, max(whole) FILTER (winner = 'precision') AS p,
+           max(number) FILTER (winner = 'smoothing') AS alpha
     FROM members GROUP BY ALL),
 judged AS (
     SELECT *, CASE WHEN route NOT IN ('request', 'driver') THEN 'bad_route'

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 import random
 
 import pytest
@@ -44,6 +45,10 @@ BODIES = [
     '{"point": {}, "point": null}',
     '{"point": {}, "precision": "x", "precision": 4}',
     '{"point": {"latitude": 1, "latitude": null}, "other": {"precision": "high", "point": 1, "a": [{"a": 1, "a": 2}]}}',
+    *[f'{{"point": {first}, "point": {{}}}}' for first in ("null", "1", '"{}"', "[]", '{"latitude": true}', "{}")],
+    *[f'{{"point": {{}}, "computeAt": {n}, "COMPUTEAT": 1}}' for n in ("null", "1.0", '"1"', "{}", 2**63, 2**63 - 1)],
+    *[f'{{"point": {{"latitude": {n}, "latitude": 1}}}}' for n in ("1e999", "-1e999", "1e308", 10**400, "[1]", "-0")],
+    '{"point": {}, "smoothing": 1, "smoothing": 2, "note": "\\",\\"smoothing\\":\\"x", "latitude": "outside"}',
     '{"point": "{}"}',
     '{"point": {"longitude": "1"}}',
     '{"point": {"note": "a \\"quoted\\" \\\\", "longitude": 1}}',
@@ -70,13 +75,22 @@ def decode_in_python(body: str | None) -> tuple:
             raise ValueError(value)
         return kind(value)
 
+    def checked(pairs: tuple, kinds: dict) -> dict:
+        """The last value of each known key, once all of them have been checked."""
+        if type(pairs) is not tuple:
+            raise ValueError(pairs)
+        known = [(key.lower(), value) for key, value in pairs if key.lower() in kinds]
+        return {key: kinds[key](value) for key, value in [*dict.fromkeys(kinds).items(), *known]}
+
+    def point(pairs: tuple | None) -> dict | None:
+        return None if pairs is None else checked(pairs, {"longitude": decimal, "latitude": decimal})
+
+    decimal, whole = partial(number, kind=float), partial(number, kind=int)
     try:
-        members = json.loads(body, parse_constant=refuse, object_pairs_hook=lambda kv: {k.lower(): v for k, v in kv})
-        point = {} if members.get("point") is None else members["point"]
-        values = [number(point.get(key), float) for key in ("longitude", "latitude")]
-        values += [number(members.get(key), int) for key in ("computeat", "precision")]
-        values.append(number(members.get("smoothing"), float))
-    except (ValueError, TypeError, AttributeError):
+        pairs = json.loads(body, parse_constant=refuse, object_pairs_hook=tuple)
+        members = checked(pairs, {"point": point, "computeat": whole, "precision": whole, "smoothing": decimal})
+        values = [*(members["point"] or {}).values(), *list(members.values())[1:]]
+    except (ValueError, TypeError, OverflowError):
         return "bad_body", *[None] * 6
     return ("no_point", *[None] * 6) if members.get("point") is None else (None, "request", *values)
 
