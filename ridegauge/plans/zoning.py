@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.models.zone_design import design_zones
 from ridegauge.operators import zoning
 from ridegauge.operators.attempts import pickups
+from ridegauge.operators.gaps import gaps
 from ridegauge.operators.zones import draft_zones, zone_polygons
 from ridegauge.plans.inputs import Inputs
 
@@ -32,6 +33,11 @@ def zone_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning.overlaps(zone_polygons(draft_zones(Inputs(spark, data_dir).table("zone_file"))))
 
 
+def zone_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slivers and larger gaps between the zone file's polygons, where attempts would drop out of the rates."""
+    return gaps(zone_polygons(draft_zones(Inputs(spark, data_dir).table("zone_file"))))
+
+
 def balanced_zone_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new zone file of compact zones with similar demand and an even match rate inside each."""
     inputs = Inputs(spark, data_dir)
