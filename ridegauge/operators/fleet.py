@@ -24,7 +24,8 @@ SESSION_GAP = 300
 
 def sightings(attempts: DataFrame) -> DataFrame:
     """One point per `driver_id` and tick: the one with the least longitude, then latitude."""
-    placed = driver_points(attempts).groupBy("driver_id", "computed_at").agg(F.min(F.struct(*POINT)).alias("point"))
+    seen = driver_points(attempts).select("driver_id", "computed_at", *POINT).distinct()
+    placed = seen.groupBy("driver_id", "computed_at").agg(F.min(F.struct(*POINT)).alias("point"))
     return placed.select("driver_id", "computed_at", "point.*")
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import night, utc_hour
 from ridegauge.functions.sphere import pickup_metres
-from ridegauge.operators.attempts import RUN, earliest_place, latest_place, request_points
+from ridegauge.operators.attempts import POINT, RUN, earliest_place, latest_place, request_points
 from ridegauge.operators.rates import attempt_rates, merge_rates
 from ridegauge.operators.spatial import ShapeIndex
 
 
 def request_spans(attempts: DataFrame) -> DataFrame:
     """Per request: `first_at`, `last_at`, `matched_at`, and its point then as `first_place` and `last_place`."""
+    # The least of a struct needs a sort, so a hash aggregate first reduces each tick's attempts to one row.
+    ticks = request_points(attempts).groupBy("request_id", "computed_at", *POINT)
     return (
-        request_points(attempts)
+        ticks.agg(F.max("is_match").alias("is_match"))
         .groupBy("request_id")
         .agg(
             F.min("computed_at").alias("first_at"),
