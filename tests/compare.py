@@ -21,12 +21,14 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns and rows of a statement over the same tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
+    """The result has the columns and rows of a statement over the same tables. No rows at all would prove nothing."""
     with open_tables(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "the statement returns no rows"
+    assert_rows(result, rows)
 
 
 def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

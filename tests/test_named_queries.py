@@ -31,7 +31,7 @@ def outcomes(request, spark, data_root, odd_dir, tmp_path_factory) -> Iterator[d
     def check(tables: str, name: str) -> None:
         result = QUERIES[name](spark, folders[tables])
         if name in STATEMENTS:
-            assert_matches_sql(result, STATEMENTS[name], folders[tables])
+            assert_matches_sql(result, STATEMENTS[name], folders[tables], may_be_empty=tables == "empty")
         else:
             assert result.collect() == []
         assert not re.search("CartesianProduct|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
