@@ -134,9 +134,24 @@ def reconcile(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def unsent_lines(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The valid lines that are in no record, each once, under the first file by key that holds it."""
-    missing = _times_sent(files, records).where("n_records = 0")
-    return missing.groupBy("line_text").agg(F.min("object_key").alias("object_key"))
+    """Those of the `lost_lines` that are attempts."""
+    return valid_lines(lost_lines(files, records)).select("line_text", "object_key", "n_missing")
+
+
+def lost_lines(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The lines, decoded, that stand more often in the files than in the distinct records.
+
+    Rates count repeated lines, so a line has `n_missing` copies to make up. Its `object_key` is the first
+    file that holds it.
+    """
+    written = file_lines(files.select("object_key", "file_text")).groupBy("line_text", "object_key").count()
+    sent = records.selectExpr("payload AS line_text", "NULL AS object_key", "-1L AS count")
+    balance = (
+        written.unionByName(sent)
+        .groupBy("line_text")
+        .agg(F.min("object_key").alias("object_key"), F.sum("count").alias("n_missing"))
+    )
+    return decode_lines(balance.where("n_missing > 0"))
 
 
 def _times_sent(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions.evaluation import once
@@ -12,6 +12,7 @@ from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
 from ridegauge.sources.landing import PREFIX, SUFFIX
+from ridegauge.sources.scratch import materialize_measured
 from ridegauge.sources.topic import RECORD_ID, TOPIC
 
 _PARSERS = {
@@ -30,12 +31,16 @@ def matcher_files(objects: DataFrame, prefix: str = PREFIX) -> DataFrame:
 def first_files(files: DataFrame, limit: int) -> DataFrame:
     """The first `limit` files by key, with their `file_no` from 1. A negative limit keeps all.
 
-    Only the keys are sorted, so the files' text is not moved for it.
+    Only the keys are ranked, and the last one kept bounds the scan of the files' text.
     """
-    keys = number_rows(files.select("object_key"), [], ["object_key"])
-    if limit >= 0:
-        keys = keys.where(F.col("position") < limit)
-    return join_summary(files, keys.selectExpr("object_key", "int(position + 1) AS file_no"), ["object_key"])
+    keys = files.select("object_key")
+    if limit < 0:
+        numbered = number_rows(keys, [], ["object_key"]).selectExpr("object_key", "int(position + 1) AS file_no")
+        return join_summary(files, numbered, ["object_key"])
+    kept = keys.orderBy("object_key").limit(limit)
+    numbered = kept.withColumn("file_no", F.row_number().over(Window.orderBy("object_key")))
+    numbered, measured = materialize_measured(numbered, last_key="max(object_key)")
+    return files.where(F.col("object_key") <= F.lit(measured.last_key)).join(numbered, "object_key")
 
 
 def file_lines(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:

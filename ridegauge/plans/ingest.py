@@ -45,7 +45,7 @@ def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts in the matcher's files that never reached the topic: exactly what has to be sent again."""
+    """The attempts in the matcher's files that the topic lacks, and how often each has to be sent again."""
     return audits.unsent_lines(_files(spark, data_dir), _records(spark, data_dir))
 
 

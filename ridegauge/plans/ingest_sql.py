@@ -47,10 +47,13 @@ SELECT object_key, count(*) AS n_lines, count(*) FILTER (n = 0) AS n_missing, co
 FROM found GROUP BY ALL"""
 
 UNSENT_LINES = f"""
-WITH {FILE_LINES}, {RECORDS}
-SELECT line_text, min(object_key) AS object_key
-FROM ({decoded("lines", "line_text")}) ANTI JOIN records ON payload = line_text
-WHERE reason IS NULL GROUP BY line_text"""
+WITH {FILE_LINES}, {RECORDS},
+written AS (
+    SELECT line_text, min(object_key) AS object_key, count(*) AS n_written
+    FROM ({decoded("lines", "line_text")}) WHERE reason IS NULL GROUP BY line_text),
+sent AS (SELECT payload AS line_text, count(*) AS n_sent FROM records GROUP BY ALL)
+SELECT line_text, object_key, n_written - coalesce(n_sent, 0) AS n_missing
+FROM written LEFT JOIN sent USING (line_text) WHERE n_missing > 0"""
 
 TOPIC_OFFSET_AUDIT = """
 WITH offsets AS (
