@@ -10,28 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions.clock import PERIOD
 from ridegauge.jobs import answers, ingest, store
-from ridegauge.operators import history, lookups
+from ridegauge.jobs import repair as repairs
+from ridegauge.operators import history
 from ridegauge.operators.attempts import SIDES, usable_attempts
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.operators.zones import draft_zones, index_zones
 from ridegauge.plans.catalog import named_queries
 from ridegauge.plans.inputs import Inputs
 from ridegauge.session import build_session
-from ridegauge.sources import landing
-from ridegauge.sources.inputs import read_table
-from ridegauge.sources.landing import FILES_PER_FETCH, PREFIX
+from ridegauge.sources.documents import DocumentStore
+from ridegauge.sources.folders import Folder
+from ridegauge.sources.inputs import read_table, stream_table
+from ridegauge.sources.landing import PREFIX, list_files, open_bucket, read_files
 from ridegauge.sources.rate_store import RateStore
 from ridegauge.sources.topic import TOPIC, open_topic
 from ridegauge.streaming.entities import DriverPositions, DriverSessions, FirstCopies, UnservedAlerts
-from ridegauge.streaming.files import FilePublisher, SquareRates
+from ridegauge.streaming.files import FILES_PER_FETCH, FilePublisher, SquareRates
 from ridegauge.streaming.job import StreamJob
 from ridegauge.streaming.outcomes import LookupOutcomes
+from ridegauge.streaming.replies import LookupReplies
 from ridegauge.streaming.topic_rates import BATCH_SECONDS, BatchRates, RunningRates
 from ridegauge.streaming.zone_rates import FinalPeriodRates, SlidingRates, SmoothedRates
 
 LIVE_VIEWS: dict[str, Callable[[Inputs, str], StreamJob]] = {
-    # Takes all waiting files at once: one left for the next batch could hold attempts of a period that is due.
-    "final-rates": lambda tables, output: FinalPeriodRates(tables.stream("attempts", None), tables.zones(), output),
+    "final-rates": lambda tables, output: FinalPeriodRates(tables.stream("attempts"), tables.zones(), output),
     "sliding-rates": lambda tables, output: SlidingRates(tables.stream("attempts"), tables.zones(), output),
     "smoothed-rates": lambda tables, output: SmoothedRates(tables.stream("rate_history"), output),
     "first-copies": lambda tables, output: FirstCopies(tables.stream("attempts"), output),
@@ -44,14 +46,20 @@ LIVE_VIEWS: dict[str, Callable[[Inputs, str], StreamJob]] = {
 # How each parameter of a command is read and explained.
 _OPTIONS = {
     "alpha": {"type": float, "help": "the smoothing factor"},
+    "anonymous": {"action": "store_true", "help": "read an S3 bucket without credentials"},
+    "archive_table": {"help": "the table that old documents are added to"},
     "as_of": {"type": int, "help": "epoch seconds; later rates are ignored"},
     "attempts": {"help": "a Parquet table of attempts"},
     "batch_seconds": {"type": int, "help": "the length of a batch"},
     "broker": {"help": "kafka://host:port[,host:port], or a folder that stands in for a broker"},
     "calls": {"help": "a Parquet log of lookup calls"},
     "close": {"action": "store_true", "help": "the input has ended: catch up, publish what is still open, and stop"},
+    "complete_until": {"type": int, "help": "epoch seconds; all attempts received before are there: publish and stop"},
+    "cutoff": {"type": int, "help": "epoch seconds; earlier documents are old"},
     "data_dir": {"help": "a folder of input tables, each named <table>.parquet"},
-    "documents": {"help": "a folder with the JSON collections requestRate and driverRate"},
+    "depth": {"type": int, "help": "how many old documents of each side, zone and polygon stay"},
+    "disorder": {"type": int, "help": "attempts arrive in order, within so many seconds: publish as time passes"},
+    "documents": {"help": "a folder with the collections requestRate and driverRate"},
     "fail_on_bad_line": {"action": "store_true", "help": "fail, saying where, instead of quarantining"},
     "file_limit": {"type": int, "help": "read only so many files, the first by name; negative reads all"},
     "files_per_fetch": {"type": int, "help": "the most files in one micro-batch"},
@@ -65,11 +73,16 @@ _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "once": {"action": "store_true", "help": "process what is there and stop"},
     "output": {"help": "where the job keeps its results and its progress"},
+    "output_format": {"help": "a file format of Spark that takes nested columns"},
+    "output_options": {"type": json.loads, "help": "that format's options, as a JSON object"},
     "p": {"type": int, "help": "how many of the newest rates to use; 0 uses all"},
     "per_batch": {"action": "store_true", "help": "append each batch's own rates instead of merging them"},
     "period": {"type": int, "help": "the length of a period in seconds"},
     "prefix": {"help": "what the keys of the wanted files start with"},
-    "rates": {"help": "a table of rate documents or, where zones are given too, a rate store"},
+    "rates": {"help": "a rate store, or rate documents in a table or in collections"},
+    "rates_format": {"help": "the file format of the rate store or of the collections"},
+    "rates_options": {"type": json.loads, "help": "that format's options, as a JSON object"},
+    "region": {"help": "the region of an S3 bucket, if the session's fs.s3a settings do not give it"},
     "side": {"choices": SIDES},
     "topic": {"help": "the topic's name"},
     "view": {"choices": list(LIVE_VIEWS)},
@@ -78,22 +91,31 @@ _OPTIONS = {
 }
 
 
-def publish(spark, folder, broker, topic=TOPIC, prefix=PREFIX, file_limit=-1):
+def publish(spark, folder, broker, topic=TOPIC, prefix=PREFIX, region=None, anonymous=False, file_limit=-1):
     """Publish every line of the matcher's files as one message."""
-    ingest.publish_files(spark, folder, open_topic(spark, broker, topic), prefix, file_limit)
+    bucket = open_bucket(spark, folder, prefix, region, anonymous)
+    ingest.publish_files(spark, bucket, open_topic(spark, broker, topic), file_limit)
 
 
 def follow(
     spark, folder, broker, output, topic=TOPIC, prefix=PREFIX, files_per_fetch=FILES_PER_FETCH, interval=5, once=False
 ):
     """Keep publishing newly landed files, and resume after a stop without sending any twice."""
-    job = FilePublisher(spark, folder, open_topic(spark, broker, topic), output, prefix, files_per_fetch)
-    _run(job, interval, once)
+    bucket = open_bucket(spark, folder, prefix)
+    _run(FilePublisher(spark, bucket, open_topic(spark, broker, topic), output, files_per_fetch), interval, once)
 
 
-def resend(spark, folder, broker, topic=TOPIC, prefix=PREFIX):
-    """Publish the attempts that stand in the matcher's files but never reached the topic."""
-    ingest.resend_missing(spark, folder, open_topic(spark, broker, topic), prefix)
+def resend(spark, folder, broker, topic=TOPIC, prefix=PREFIX, region=None, anonymous=False):
+    """Publish the attempts of the matcher's files that the topic lacks, each as often as it is lacking."""
+    bucket = open_bucket(spark, folder, prefix, region, anonymous)
+    ingest.resend_missing(spark, bucket, open_topic(spark, broker, topic))
+
+
+def repair(spark, folder, broker, zones, output, topic=TOPIC, prefix=PREFIX, region=None, anonymous=False):
+    """Resend what the topic lacks, and bring the stopped aggregation at <output> up to date."""
+    bucket = open_bucket(spark, folder, prefix, region, anonymous)
+    rates = repairs.repair(spark, bucket, open_topic(spark, broker, topic), _index(spark, zones), output)
+    rates.groupBy("side").sum("n_restored").show()
 
 
 def aggregate(
@@ -105,18 +127,32 @@ def aggregate(
     batch_seconds=BATCH_SECONDS,
     per_batch=False,
     fail_on_bad_line=False,
+    rates_format="parquet",
+    rates_options=None,
     once=False,
 ):
     """Turn the topic into rates per side, zone and tick, in the rate store <output>/rates."""
     inputs = open_topic(spark, broker, topic), _index(spark, zones), output, fail_on_bad_line
-    _run(BatchRates(*inputs, batch_seconds) if per_batch else RunningRates(*inputs), batch_seconds, once)
+    rates = RateStore(spark, f"{output}/rates", rates_format, rates_options)
+    _run(BatchRates(*inputs, batch_seconds) if per_batch else RunningRates(*inputs, rates), batch_seconds, once)
 
 
 def square_rates(
     spark, folder, output, period=PERIOD, prefix=PREFIX, files_per_fetch=FILES_PER_FETCH, interval=PERIOD, once=False
 ):
     """Keep the share of requests and drivers matched per square and period, straight from the files."""
-    _run(SquareRates(spark, folder, output, period, prefix=prefix, files_per_fetch=files_per_fetch), interval, once)
+    bucket = open_bucket(spark, folder, prefix)
+    _run(SquareRates(spark, bucket, output, period, files_per_fetch=files_per_fetch), interval, once)
+
+
+def final_rates(spark, data_dir, output, complete_until=None, disorder=None, interval=60, once=False):
+    """Publish each period's rates once and for good, when the input is known to be complete for it."""
+    tables = Inputs(spark, data_dir)
+    job = FinalPeriodRates(tables.stream("attempts"), tables.zones(), output, disorder=disorder)
+    if complete_until is None:
+        _run(job, interval, once)
+    else:
+        job.complete_until(complete_until)
 
 
 def watch(spark, view, data_dir, output, interval=60, once=False, close=False):
@@ -127,35 +163,36 @@ def watch(spark, view, data_dir, output, interval=60, once=False, close=False):
         job.close()
 
 
-def lookup(spark, rates, side, longitude, latitude, as_of, p=3, alpha=0.1, zones=None):
+def reply(spark, calls, broker, zones, output, topic=TOPIC, batch_seconds=BATCH_SECONDS, once=False):
+    """Aggregate the topic, and answer each call of a growing log from the rates stored when it was made."""
+    log, records = stream_table(spark, "lookup_calls", calls), open_topic(spark, broker, topic)
+    _run(LookupReplies(log, records, _index(spark, zones), output, batch_seconds), batch_seconds, once)
+
+
+def lookup(spark, rates, side, longitude, latitude, as_of, p=3, alpha=0.1, rates_format="parquet", rates_options=None):
     """Print the smoothed rate at one place and time."""
-    if zones:
-        schema = "probe_id long, side string, longitude double, latitude double, as_of long, p long, alpha double"
-        probe = spark.createDataFrame([(0, side, longitude, latitude, as_of, p, alpha)], schema)
-        stored = history.as_of(_existing_store(spark, rates).read().where(f"side = '{side}'"), as_of)
-        reply = lookups.against_zone_rates(probe, stored, _index(spark, zones)).scores()
-    else:
-        reply = history.look_up(read_table(spark, "rate_history", rates), side, longitude, latitude, as_of, p, alpha)
-    print(json.dumps(reply.select("n_rates", "result").first().asDict()))
+    source = _open_rates(spark, rates, rates_format, rates_options)
+    look_up = answers.look_up_stored if isinstance(source, RateStore) else history.look_up
+    print(json.dumps(look_up(source, side, longitude, latitude, as_of, p, alpha).first().asDict()))
 
 
-def answer(spark, calls, rates, output, zones=None):
+def answer(spark, calls, rates, output, rates_format="parquet", rates_options=None):
     """Answer a log of lookup calls, as JSON lines in <output>/replies and <output>/refused."""
-    log = read_table(spark, "lookup_calls", calls)
-    if zones:
-        answers.answer_from_store(log, _existing_store(spark, rates), _index(spark, zones), output)
-    else:
-        answers.answer_from_history(log, read_table(spark, "rate_history", rates), output)
+    source = _open_rates(spark, rates, rates_format, rates_options)
+    answer_all = answers.answer_from_store if isinstance(source, RateStore) else answers.answer_from_history
+    answer_all(read_table(spark, "lookup_calls", calls), source, output)
 
 
 def end_to_end(spark, folder, zones, calls, output, prefix=PREFIX):
     """Publish the matcher's files, aggregate them and answer a log of lookup calls, in one go."""
-    answers.answer_from_files(read_table(spark, "lookup_calls", calls), folder, _index(spark, zones), output, prefix)
+    log = read_table(spark, "lookup_calls", calls)
+    answers.answer_from_files(log, open_bucket(spark, folder, prefix), _index(spark, zones), output)
 
 
 def strict_load(spark, folder, output, prefix=PREFIX, fail_on_bad_line=False):
     """Load the files in which every line is an attempt, and quarantine the others whole."""
-    files = landing.read_files(landing.list_files(spark, folder, prefix), folder, chunk_bytes=None)
+    bucket = open_bucket(spark, folder, prefix)
+    files = read_files(list_files(spark, bucket), bucket)
     ingest.load_strictly(files, output, fail_on_bad_line).where("n_bad > 0").show(truncate=False)
 
 
@@ -164,26 +201,36 @@ def load_zones(spark, zone_file, output):
     ingest.load_zone_lines(ingest.read_zone_lines(spark, zone_file), output).groupBy("status").count().show()
 
 
-def backfill(spark, attempts, zones, rates, first_day=None, last_day=None):
+def backfill(spark, attempts, zones, rates, first_day=None, last_day=None, rates_format="parquet", rates_options=None):
     """Recompute a range of days of the rate store, by default all, from archived attempts."""
-    archive = usable_attempts(read_table(spark, "attempts", attempts))
-    store.backfill(archive, _index(spark, zones), RateStore(spark, rates), first_day, last_day)
+    archived = usable_attempts(read_table(spark, "attempts", attempts))
+    target = RateStore(spark, rates, rates_format, rates_options)
+    store.backfill(archived, _index(spark, zones), target, first_day, last_day)
 
 
-def merge(spark, attempts, zones, rates, load_id):
+def merge(spark, attempts, zones, rates, load_id, rates_format="parquet", rates_options=None):
     """Add late attempts to the rate store."""
     late = usable_attempts(read_table(spark, "attempts", attempts))
-    store.merge_attempts(late, _index(spark, zones), RateStore(spark, rates), load_id).groupBy("outcome").count().show()
+    target = RateStore(spark, rates, rates_format, rates_options)
+    store.merge_attempts(late, _index(spark, zones), target, load_id).groupBy("outcome").count().show()
+
+
+def export(spark, rates, output, rates_format="parquet", rates_options=None, output_format="json", output_options=None):
+    """Export a rate store, or move and check rate documents, as one collection per side with GeoJSON polygons."""
+    source = _open_rates(spark, rates, rates_format, rates_options)
+    target = DocumentStore(spark, output, output_format, output_options or {})
+    (store.export_documents if isinstance(source, RateStore) else store.migrate)(source, target)
 
 
-def export(spark, rates, zones, output):
-    """Export the rate store as JSON documents with GeoJSON polygons, in one folder per side."""
-    store.export_documents(_existing_store(spark, rates).read(), _zones(spark, zones), output)
+def import_history(spark, documents, output, rates_format="json", rates_options=None):
+    """Turn exported documents into a table of rate documents."""
+    store.import_documents(DocumentStore(spark, documents, rates_format, rates_options or {}), output)
 
 
-def import_history(spark, documents, output):
-    """Turn exported JSON documents into a table of rate documents."""
-    store.import_documents(spark, documents, output)
+def archive(spark, rates, output, archive_table, cutoff, depth=10):
+    """Move old rate documents to an archive, and publish those that recent lookups may need as <output>."""
+    documents = read_table(spark, "rate_history", rates)
+    store.archive_history(documents, output, archive_table, cutoff, depth).groupBy("tier").count().show()
 
 
 def compact(spark, rates, output):
@@ -204,9 +251,12 @@ COMMANDS = (
     publish,
     follow,
     resend,
+    repair,
     aggregate,
     square_rates,
+    final_rates,
     watch,
+    reply,
     lookup,
     answer,
     end_to_end,
@@ -216,6 +266,7 @@ COMMANDS = (
     merge,
     export,
     import_history,
+    archive,
     compact,
     query,
 )
@@ -244,12 +295,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
 
 
-def _existing_store(spark: SparkSession, location: str) -> RateStore:
-    """A mistyped location would otherwise read as an empty store, and every lookup would answer 0.0."""
-    found = RateStore(spark, location)
-    if not found.table.load_count():
+def _open_rates(spark: SparkSession, location: str, file_format: str, options: dict | None) -> RateStore | DataFrame:
+    """Whichever is there: a rate store, or rate documents in collections or in one table."""
+    if not Folder(spark, location).exists():
         raise FileNotFoundError(f"there is no rate store at {location}")
-    return found
+    if (rates := RateStore(spark, location, file_format, options)).shapes.load_ids():
+        return rates
+    collections = DocumentStore(spark, location, file_format, options or {})
+    return collections.read() if any(map(collections.has, SIDES)) else read_table(spark, "rate_history", location)
 
 
 def _zones(spark: SparkSession, location: str) -> DataFrame:
@@ -266,4 +319,5 @@ def _run(job: StreamJob, interval: int, once: bool) -> None:
     if once:
         job.catch_up()
     else:
-        job.start(interval).awaitTermination()
+        job.start(interval)
+        job.spark.streams.awaitAnyTermination()

@@ -29,6 +29,12 @@ def wkt_rings(wkt: str) -> Column:
     )
 
 
+def rings_wkt(rings: str) -> Column:
+    """Polygon text from which `wkt_rings` reads the same numbers back."""
+    ring = "concat('(', array_join(transform(ring, v -> array_join(slice(v, 1, 2), ' ')), ',', '?'), ')')"
+    return F.expr(f"concat('POLYGON(', array_join(transform({rings}, ring -> {ring}), ',', '?'), ')')")
+
+
 def is_polygon(rings: str) -> Column:
     """Whether there are rings, and each is closed and has at least four finite vertices. Never null."""
     return F.expr(
@@ -41,11 +47,27 @@ def is_polygon(rings: str) -> Column:
 
 def edges_of(rings: str) -> Column:
     """The edges of a valid polygon, those of holes too, as `array<struct<x1, y1, x2, y2>>`."""
-    return F.expr(
-        f"""flatten(transform({rings}, ring ->
-              zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) ->
-                named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1]))))"""
-    )
+    return F.expr(_edges(rings))
+
+
+def covers(rings: str, longitude: float, latitude: float) -> Column:
+    """Whether a polygon is valid and covers one given point, border included. Many points need a `ShapeIndex`.
+
+    Most polygons fail the test of their bounding box. For the others, the edges that reach the point's height
+    are met there, from their lower end as the index does, and those on its right are counted.
+    """
+    x, y = f"double('{longitude!r}')", f"double('{latitude!r}')"
+    sides = [f"get(v, {axis}) {compared} {value}" for axis, value in enumerate((x, y)) for compared in ("<=", ">=")]
+    in_box = " AND ".join(f"exists({rings}, ring -> exists(ring, v -> {side}))" for side in sides)
+    level = f"filter({_edges(rings)}, e -> least(e.y1, e.y2) <= {y} AND {y} <= greatest(e.y1, e.y2))"
+    met = f"""CASE WHEN e.y1 = e.y2 THEN greatest(least(e.x1, e.x2), least(greatest(e.x1, e.x2), {x}))
+                   WHEN e.y1 = {y} THEN e.x1
+                   WHEN e.y2 = {y} THEN e.x2
+                   WHEN e.y1 < e.y2 THEN e.x1 + ({y} - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+                   ELSE e.x2 + ({y} - e.y2) * (e.x1 - e.x2) / (e.y1 - e.y2) END"""
+    is_inside = f"""exists({level}, e -> {met} = {x})
+                    OR size(filter({level}, e -> (e.y1 > {y}) != (e.y2 > {y}) AND {met} > {x})) % 2 = 1"""
+    return F.when(F.expr(in_box) & is_polygon(rings), F.expr(is_inside)).otherwise(False)
 
 
 def bounding_box(rings: str) -> Column:
@@ -72,3 +94,9 @@ def distance_to_edge(x: str, y: str) -> Column:
     dx, dy, px, py = "(x2 - x1)", "(y2 - y1)", f"({x} - x1)", f"({y} - y1)"
     along = f"least(1D, greatest(0D, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
     return F.expr(f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})")
+
+
+def _edges(rings: str) -> str:
+    return f"""flatten(transform({rings}, ring ->
+                 zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) ->
+                   named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1]))))"""

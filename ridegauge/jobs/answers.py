@@ -5,16 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.jobs.ingest import publish_files, quarantine_records
+from ridegauge.functions import geometry
+from ridegauge.functions.clock import DAY
+from ridegauge.jobs.ingest import publish_files
 from ridegauge.jobs.store import backfill
-from ridegauge.operators import lookups
+from ridegauge.operators import history, lookups
 from ridegauge.operators.calls import decode_calls
-from ridegauge.operators.lines import decode_lines, valid_lines
+from ridegauge.operators.lines import decode_lines, invalid_lines, valid_lines
 from ridegauge.operators.spatial import ShapeIndex
-from ridegauge.sources.landing import PREFIX
+from ridegauge.operators.zones import zone_polygons
+from ridegauge.sources.landing import Bucket
 from ridegauge.sources.outputs import write_new
 from ridegauge.sources.rate_store import RateStore
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize, release
 from ridegauge.sources.topic import FolderTopic
 
 # The HTTP status of an answered call, and the status and error text for each problem.
@@ -35,24 +38,55 @@ def answer_from_history(calls: DataFrame, history: DataFrame, location: str) ->
     return _answer(calls, lambda probes: lookups.against_history(probes, history), location)
 
 
-def answer_from_store(calls: DataFrame, store: RateStore, zones: ShapeIndex, location: str) -> DataFrame:
-    """As `answer_from_history`, from a rate store and the zones that it was computed for."""
-    return _answer(calls, lambda probes: lookups.against_zone_rates(probes, store.read(), zones), location)
+def answer_from_store(calls: DataFrame, store: RateStore, location: str) -> DataFrame:
+    """As `answer_from_history`, from a rate store."""
+    return _answer(calls, lambda probes: lookups.against_store(probes, store.read(), store.shapes.read()), location)
 
 
-def answer_from_files(
-    calls: DataFrame, folder: str, zones: ShapeIndex, location: str, prefix: str = PREFIX
-) -> DataFrame:
+def answer_from_files(calls: DataFrame, bucket: Bucket, zones: ShapeIndex, location: str) -> DataFrame:
     """Run the whole system: the matcher's files to a topic, the topic to stored rates, the rates to answers.
 
     Under `location` it leaves `topic`, `invalid_lines` and `rates`, and what `answer_from_history` does.
     """
     spark = calls.sparkSession
     topic, store = FolderTopic(spark, f"{location}/topic"), RateStore(spark, f"{location}/rates")
-    publish_files(spark, folder, topic, prefix, run_id="files")
-    quarantine_records(topic.read(), f"{location}/invalid_lines")
-    backfill(valid_lines(decode_lines(topic.read(), "payload")), zones, store)
-    return answer_from_store(calls, store, zones, location)
+    publish_files(spark, bucket, topic, run_id="files")
+    bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    decoded = materialize(decode_lines(topic.read(), "payload").withColumn("payload", bad_payload))
+    write_new(invalid_lines(decoded), f"{location}/invalid_lines")
+    backfill(valid_lines(decoded), zones, store)
+    release(decoded)
+    return answer_from_store(calls, store, location)
+
+
+def look_up_stored(
+    store: RateStore, side: str, longitude: float, latitude: float, time: int, p: int, alpha: float
+) -> DataFrame:
+    """One lookup in a rate store: a row with `n_rates` and the smoothed `result`.
+
+    The point is resolved to zones first. Their rates are then read for the last day, the last four, the last
+    sixteen and so on, until there are enough, so a lookup does not depend on the length of the history.
+    """
+    x, y = F.lit(longitude), F.lit(latitude)
+    in_box = x.between(F.col("xmin"), F.col("xmax")) & y.between(F.col("ymin"), F.col("ymax"))
+    covering = zone_polygons(store.shapes.read().where(in_box)).where(geometry.covers("rings", longitude, latitude))
+    is_here = F.lit(False)
+    for zoning, name in covering.select("zoning", "zone_name").distinct().collect():
+        is_here |= (F.col("zoning") == zoning) & (F.col("zone_name") == name)
+
+    def rates_of(stored: DataFrame) -> DataFrame:
+        return history.as_of(history.of_side(stored, side), time).where(is_here).withColumnRenamed("zoning", "doc_id")
+
+    days, n_days = [day for day in store.days(side) if day <= time // DAY], 1
+    while p and n_days < len(days):
+        first, last = days[-n_days], days[-1]
+        in_days = F.col("rate_day").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+        recent = store.read(range(first, last + 1)).where(in_days | F.col("rate_day").isNull())
+        rates = rates_of(recent).where(F.col("computed_at") >= first * DAY)
+        if rates.count() >= abs(p):
+            return history.smooth_newest(rates, p, alpha)
+        n_days *= 4
+    return history.smooth_newest(rates_of(store.read(range(-(2**31), time // DAY + 1))), p, alpha)
 
 
 def _answer(calls: DataFrame, look_up: Callable[[DataFrame], lookups.Timeline], location: str) -> DataFrame:

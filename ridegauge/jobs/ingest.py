@@ -1,18 +1,25 @@
 """Batch ingestion of the matcher's files and of zone files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry
-from ridegauge.operators.audits import unsent_lines
-from ridegauge.operators.lines import decode_lines, file_lines, first_files, invalid_lines
+from ridegauge.operators.audits import lost_lines
+from ridegauge.operators.joins import join_summary
+from ridegauge.operators.lines import decode_lines, file_lines, invalid_lines, valid_lines
+from ridegauge.operators.ordering import number_rows
 from ridegauge.operators.zones import check_zone_lines
-from ridegauge.sources import landing
 from ridegauge.sources.inputs import ATTEMPT_FIELDS
+from ridegauge.sources.landing import Bucket, list_files, read_files
 from ridegauge.sources.outputs import write_new
 from ridegauge.sources.scratch import materialize
-from ridegauge.sources.stored import new_load_id
-from ridegauge.sources.topic import Topic
+from ridegauge.sources.stored import StoredTable, new_load_id
+from ridegauge.sources.topic import RECORD_ID, Topic
+
+# What the `run_id` of a resent message starts with.
+RESEND_MARK = "resend."
+
+_COPIES_PER_ROW = 4096
 
 
 class BadLineError(ValueError):
@@ -20,12 +27,7 @@ class BadLineError(ValueError):
 
 
 def publish_files(
-    spark: SparkSession,
-    folder: str,
-    topic: Topic,
-    prefix: str = landing.PREFIX,
-    file_limit: int = -1,
-    run_id: str | None = None,
+    spark: SparkSession, bucket: Bucket, topic: Topic, file_limit: int = -1, run_id: str | None = None
 ) -> None:
     """Publish every line of the matcher's files, valid or not, as one message.
 
@@ -33,21 +35,29 @@ def publish_files(
     or write fails the job. A folder topic then holds none of the run, and takes a `run_id` only once.
     """
     run_id = run_id or new_load_id()
-    files = landing.list_files(spark, folder, prefix)
+    files = list_files(spark, bucket)
     if file_limit >= 0:
-        files = first_files(materialize(files), file_limit)
-    topic.publish(messages_of(file_lines(landing.read_files(files, folder)), run_id), run_id)
+        files = files.orderBy("object_key").limit(file_limit)
+    topic.publish(messages_of(file_lines(read_files(files, bucket)), run_id), run_id)
 
 
-def resend_missing(spark: SparkSession, folder: str, topic: Topic, prefix: str = landing.PREFIX) -> None:
-    """Publish the attempts that stand in the files but not in the topic.
+def resend_missing(spark: SparkSession, bucket: Bucket, topic: Topic, quarantine: StoredTable | None = None) -> None:
+    """Publish each attempt as many more times as it stands in the files beyond its records in the topic.
 
-    Sending whole files again would make their other attempts count twice. The topic must still hold all
-    that was published from these files.
+    Rates then come out as after a clean publish. The topic must still hold all that was published from these
+    files. Lost lines that are no attempts are not sent; they replace the content of `quarantine`.
     """
-    run_id = new_load_id()
-    files = landing.read_files(landing.list_files(spark, folder, prefix), folder)
-    topic.publish(messages_of(unsent_lines(files, topic.read()), run_id), run_id)
+    run_id = RESEND_MARK + new_load_id()
+    records = topic.read().select(*RECORD_ID, "payload")
+    files = read_files(list_files(spark, bucket), bucket)
+    lost = materialize(lost_lines(files, records.distinct() if topic.redelivers else records))
+    if quarantine:
+        quarantine.replace(invalid_lines(lost), run_id)
+    # A line that is missing very often is multiplied by many tasks.
+    shares = valid_lines(lost).selectExpr("*", f"explode(sequence(n_missing, 1, -{_COPIES_PER_ROW})) AS to_go")
+    shares = shares.repartition(spark.sparkContext.defaultParallelism, "line_text", "to_go")
+    copies = shares.selectExpr("*", f"explode(sequence(1, least(to_go, {_COPIES_PER_ROW})))")
+    topic.publish(messages_of(copies, run_id), run_id)
 
 
 def messages_of(lines: DataFrame, run_id: str) -> DataFrame:
@@ -65,9 +75,13 @@ def load_strictly(files: DataFrame, location: str, fail_on_bad_line: bool = Fals
 
     The attempts of files without a bad line go to `attempts` under `location`, and the other files go
     whole to `refused`. With `fail_on_bad_line`, a bad line raises `BadLineError` before anything is written.
+    A file may come as several rows of whole lines, ordered by a column `start`.
     """
-    files = files.select("object_key", "file_text")
+    is_in_chunks = "start" in files.columns
+    files = files.select("object_key", *["start"] * is_in_chunks, "file_text")
     decoded = materialize(decode_lines(file_lines(files, keep_empty_files=True)).drop("line_text"))
+    if is_in_chunks:
+        decoded = _numbered_through_chunks(decoded)
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
     verdicts = materialize(
         decoded.groupBy("object_key").agg(
@@ -116,4 +130,15 @@ def load_zone_lines(lines: DataFrame, location: str) -> DataFrame:
 
 def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_no` and `line_text` of a zone file."""
-    return file_lines(spark.read.text(path, wholetext=True).toDF("file_text"))
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    lines = materialize(spark.read.text(path, lineSep="\n").select("value", *place))
+    return number_rows(lines, [], lines.columns[1:]).select(
+        (F.col("position") + 1).alias("line_no"), F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    )
+
+
+def _numbered_through_chunks(lines: DataFrame) -> DataFrame:
+    chunks = lines.groupBy("object_key", "start").agg(F.count("line_no").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("object_key").orderBy("start")) - F.col("n")
+    shifted = join_summary(lines, chunks.select("object_key", "start", before.alias("before")), ["object_key", "start"])
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("before"))

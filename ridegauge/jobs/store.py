@@ -1,26 +1,27 @@
 """Jobs that fill, correct, export and tidy stored rates."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import DAY
 from ridegauge.operators import history
 from ridegauge.operators.attempts import side_points
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.rates import TICK, tick_rates
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.operators.zones import zone_polygons
-from ridegauge.sources.inputs import GEOJSON_TYPE
+from ridegauge.sources.documents import DocumentStore
+from ridegauge.sources.inputs import SCHEMAS
 from ridegauge.sources.outputs import write_new
 from ridegauge.sources.rate_store import RateStore
 from ridegauge.sources.scratch import materialize
 from ridegauge.sources.stored import StoredTable, new_load_id
 
-# The collections of exported documents, by side, and the keys of a document.
-COLLECTIONS = {"request": "requestRate", "driver": "driverRate"}
-DOCUMENT_SCHEMA = f"polygonName string, computeAt bigint, rate double, polygon {GEOJSON_TYPE}"
+
+class MigrationError(RuntimeError):
+    """A store does not hold what was to be moved to it."""
 
 
 def backfill(
@@ -34,11 +35,13 @@ def backfill(
 
     The range is applied to `computed_at` itself, so it reaches the scan and skips the other days' files.
     """
+    first, last = (day and (day - date(1970, 1, 1)).days for day in (first_day, last_day))
     if first_day:
-        attempts = attempts.where(F.col("computed_at") >= _midnight(first_day))
+        attempts = attempts.where(F.col("computed_at") >= first * DAY)
     if last_day:
-        attempts = attempts.where(F.col("computed_at") < _midnight(last_day) + DAY)
-    store.replace_days(tick_rates(zones.locate(side_points(attempts))), first_day, last_day, new_load_id())
+        attempts = attempts.where(F.col("computed_at") < (last + 1) * DAY)
+    rates = tick_rates(zones.locate(side_points(attempts)))
+    store.replace_days(rates, store.register(zones), first, last, new_load_id())
 
 
 def merge_attempts(attempts: DataFrame, zones: ShapeIndex, store: RateStore, load_id: str) -> DataFrame:
@@ -46,47 +49,68 @@ def merge_attempts(attempts: DataFrame, zones: ShapeIndex, store: RateStore, loa
 
     Returns every stored rate with its `previous_rate` and the `outcome`: inserted, updated or kept.
     """
-    before = store.read().select(*TICK, F.col("rate").alias("previous_rate"), F.col("total").alias("previous_total"))
-    store.add(tick_rates(zones.locate(side_points(attempts))), load_id)
+    before = store.read().selectExpr(*TICK, "zoning", "rate AS previous_rate", "total AS previous_total")
+    store.add(tick_rates(zones.locate(side_points(attempts))), store.register(zones), load_id)
     outcome = (
         F.when(F.col("previous_total").isNull(), "inserted")
         .when(F.col("previous_total") == F.col("total"), "kept")
         .otherwise("updated")
     )
-    after = store.read().join(before, list(TICK), "left")
+    after = store.read().join(before, [*TICK, "zoning"], "left")
     return after.select(*TICK, "matched", "total", "rate", "previous_rate", outcome.alias("outcome"))
 
 
-def export_documents(rates: DataFrame, zones: DataFrame, location: str) -> None:
-    """Write each rate as a JSON line with its zone's GeoJSON polygon, in one folder per side.
+def export_documents(store: RateStore, target: DocumentStore) -> None:
+    """Write each stored rate as a document with the GeoJSON polygon that it was computed with.
 
-    The polygon is rendered once per zone and attached after the aggregation, so it is never shuffled
-    with attempts. A zone with several polygons carries the one whose text sorts first.
+    Polygons are attached only now, so they are never shuffled with attempts. A zone with several polygons
+    carries the one whose text sorts first.
     """
+    zone = ["zoning", "zone_name"]
     polygon = F.struct(F.lit("Polygon").alias("type"), F.min_by("rings", "wkt").alias("coordinates"))
-    shapes = materialize(zone_polygons(zones).groupBy("zone_name").agg(F.to_json(polygon).alias("polygon")))
-    fields = "to_json(struct(zone_name AS polygonName, computed_at AS computeAt, rate))"
-    document = F.concat(F.expr(f"trim(TRAILING '}}' FROM {fields})"), F.lit(',"polygon":'), "polygon", F.lit("}"))
-    with_shapes = materialize(rates).join(shapes, "zone_name")
-    for side, collection in COLLECTIONS.items():
-        with_shapes.where(F.col("side") == side).select(document).write.text(f"{location}/{collection}")
+    shapes = zone_polygons(store.shapes.read()).groupBy(*zone).agg(polygon.alias("polygon"))
+    documents = join_summary(store.read(), shapes, zone)
+    for side in target.collections:
+        target.write(documents, side)
+
 
+def import_documents(source: DocumentStore, location: str) -> DataFrame:
+    """Turn exported documents into a rate history table that lookups can use, giving each a new `doc_id`."""
+    return write_new(source.read().withColumn("doc_id", F.monotonically_increasing_id()), location)
 
-def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Exported documents as `side`, `zone_name`, `computed_at`, `rate` and `polygon`."""
-    sides = [
-        spark.read.json(f"{location}/{collection}", DOCUMENT_SCHEMA, mode="FAILFAST", lineSep="\n").selectExpr(
-            f"'{side}' AS side", "polygonName AS zone_name", "computeAt AS computed_at", "rate", "polygon"
-        )
-        for side, collection in COLLECTIONS.items()
-    ]
-    return reduce(DataFrame.union, sides)
 
+def migrate(documents: DataFrame, target: DocumentStore) -> DataFrame:
+    """Copy a rate history, from a table or another store, into `target`, and return it as read back from there.
+
+    A collection that is already there is left alone, so a stopped move can simply be run again. Either way the
+    whole target is then compared with the source, and any difference raises `MigrationError`.
+    """
+    for side in target.collections:
+        if not target.has(side):
+            target.write(documents, side)
+    expected, found = _checksum(documents), _checksum(target.read())
+    if found != expected:
+        raise MigrationError(f"{target.location} holds {found}, and its source {expected}")
+    return target.read()
 
-def import_documents(spark: SparkSession, source: str, location: str) -> DataFrame:
-    """Turn the two collections of JSON documents into a rate history table that lookups can use."""
-    documents = read_documents(spark, source).withColumn("doc_id", F.monotonically_increasing_id())
-    return write_new(documents.select(*history.DOCUMENT, "polygon"), location)
+
+def archive_history(documents: DataFrame, live: str, archive: str, cutoff: int, depth: int) -> DataFrame:
+    """Move the documents from before `cutoff` to the table `archive`, and publish the rest as the table `live`.
+
+    The `depth` newest old documents of each side, zone and polygon stay, so lookups from `cutoff` on that go no
+    deeper keep their answers. `documents` may be the live table itself. The archive is written first and takes no
+    document twice, so a stop loses nothing and a second run finishes the job. Returns both tables, by `tier`.
+    """
+    spark, is_old = documents.sparkSession, F.col("computed_at") < cutoff
+    tiers = {"live": live, "archive": archive}
+    tiers = {tier: StoredTable(spark, location, SCHEMAS["rate_history"]) for tier, location in tiers.items()}
+    old = documents.where(is_old)
+    newest_old = history.newest_per(history.fingerprinted(old), [*history.SERIES, "shape_id"], depth)
+    staying = materialize(newest_old.select("doc_id"))
+    not_to_move = staying.union(tiers["archive"].read().select("doc_id"))
+    tiers["archive"].append(old.join(not_to_move, "doc_id", "left_anti"), new_load_id())
+    tiers["live"].replace(documents.where(~is_old).unionByName(old.join(staying, "doc_id", "left_semi")), new_load_id())
+    return DataFrame.union(*[table.read().withColumn("tier", F.lit(tier)) for tier, table in tiers.items()])
 
 
 def compact_history(documents: DataFrame, location: str) -> DataFrame:
@@ -100,5 +124,7 @@ def compact_history(documents: DataFrame, location: str) -> DataFrame:
     return table.read()
 
 
-def _midnight(day: date) -> int:
-    return (day - date(1970, 1, 1)).days * DAY
+def _checksum(documents: DataFrame) -> Row:
+    """A count and a sum of hashes, which depend on every value and on no order, and need no shuffle of documents."""
+    digest = F.xxhash64(F.to_json(F.struct(*history.DOCUMENT, "polygon")))
+    return documents.agg(F.count("*").alias("documents"), F.sum(digest.cast("decimal(38)")).alias("checksum")).first()

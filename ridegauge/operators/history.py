@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ridegauge.functions import geometry, smoothing
 from ridegauge.functions.grids import CELL
 from ridegauge.operators.attempts import SIDES
+from ridegauge.operators.joins import join_summary
 from ridegauge.operators.ordering import number_rows, over_nearby_rows
-from ridegauge.operators.spatial import ShapeIndex, index_shapes
 from ridegauge.operators.trapezoids import holds, trapezoids
 from ridegauge.sources.scratch import materialize
 
@@ -23,6 +23,7 @@ DOCUMENT = ("doc_id", *SERIES, "computed_at", "rate")
 _RINGS = "polygon.coordinates"
 # Up to this limit, Spark cuts a ranking short before its shuffle.
 _TOP_K_ROWS = 1000
+_IDS_IN_SCAN = 5000
 
 
 def newest_first() -> list[Column]:
@@ -35,32 +36,53 @@ def as_of(history: DataFrame, time: int) -> DataFrame:
     return history.where(F.col("computed_at") <= time)
 
 
-def distinct_shapes(history: DataFrame) -> DataFrame:
-    """`shape_id` and `rings` of each polygon that documents carry."""
-    return history.select(geometry.shape_id(_RINGS), F.col(_RINGS).alias("rings")).dropDuplicates(["shape_id"])
+def distinct_shapes(history: DataFrame, carriers: DataFrame) -> DataFrame:
+    """`shape_id` and `rings` of the polygons that `carriers` names by `shape_id` and `doc_id`.
+
+    One document of each is fetched, so polygons are neither sorted nor shuffled. Few ids even reach the scan.
+    """
+    chosen = carriers.groupBy("shape_id").agg(F.min("doc_id").alias("doc_id"))
+    ids = [row.doc_id for row in chosen.take(_IDS_IN_SCAN + 1)]
+    if len(ids) <= _IDS_IN_SCAN:
+        fetched = history.where(F.col("doc_id").isin(ids))
+    else:
+        fetched = join_summary(history, chosen, ["doc_id"], "left_semi")
+    return fetched.select(geometry.shape_id(_RINGS), F.col(_RINGS).alias("rings"))
 
 
-def index_history_shapes(history: DataFrame) -> ShapeIndex:
-    """Index the valid polygons that documents carry, by `shape_id`."""
-    return index_shapes(_valid_shapes(history), "shape_id")
+def valid_shapes(history: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Those of the `distinct_shapes` that can cover a point."""
+    return distinct_shapes(history, carriers).where(geometry.is_polygon("rings"))
+
+
+def fingerprinted(history: DataFrame) -> DataFrame:
+    """The documents with a `shape_id` in place of their polygon."""
+    return history.select(*DOCUMENT, geometry.shape_id(_RINGS))
 
 
 def at_point(history: DataFrame, longitude: float, latitude: float) -> DataFrame:
     """The documents whose own polygon covers a point."""
-    pieces = trapezoids(_valid_shapes(history), "shape_id").withColumns({"x": F.lit(longitude), "y": F.lit(latitude)})
-    covering = materialize(pieces.where(holds("x", "y")).select("shape_id"))
-    return history.select(*DOCUMENT, geometry.shape_id(_RINGS)).join(covering, "shape_id", "left_semi").drop("shape_id")
+    return history.where(geometry.covers(_RINGS, longitude, latitude)).select(*DOCUMENT)
 
 
 def look_up(
     history: DataFrame, side: str, longitude: float, latitude: float, time: int, p: int, alpha: float
 ) -> DataFrame:
     """One lookup: a row with `n_rates` and the smoothed `result` of the `|p|` newest rates, or all if `p` is 0."""
+    return smooth_newest(at_point(as_of(of_side(history, side), time), longitude, latitude), p, alpha)
+
+
+def of_side(rates: DataFrame, side: str) -> DataFrame:
+    """One side's rates. A mistyped side is an error, where it would otherwise look like a place without history."""
     if side not in SIDES:
         raise ValueError(f"side must be one of {SIDES}, got {side!r}")
-    documents = at_point(as_of(history.where(F.col("side") == side), time), longitude, latitude)
+    return rates.where(F.col("side") == side)
+
+
+def smooth_newest(documents: DataFrame, p: int, alpha: float) -> DataFrame:
+    """`n_rates` and the smoothed `result` of the `|p|` newest of some documents, or of all if `p` is 0."""
     if 0 < abs(p) <= _TOP_K_ROWS:
-        ranked = newest_per(documents, ["side"], abs(p))
+        ranked = newest_per(documents.orderBy(*newest_first()).limit(abs(p)), ["side"], abs(p))
     else:
         ranked = number_rows(documents, [], newest_first(), name="recency")
         ranked = ranked.where(F.col("recency") < smoothing.depth(F.lit(p)))
@@ -90,15 +112,14 @@ def smoothed_map(history: DataFrame, p: int, alpha: float, zoom: int = 9) -> Dat
 
     Only each polygon's `p` newest documents can matter, so the history is cut down to those first.
     """
-    candidates = newest_per(history.withColumn("shape_id", geometry.shape_id(_RINGS)), ["side", "shape_id"], p)
-    candidates = materialize(candidates)
-    squares = trapezoids(_valid_shapes(candidates), "shape_id")
+    candidates = materialize(newest_per(fingerprinted(history), ["side", "shape_id"], p))
+    squares = trapezoids(valid_shapes(history, candidates), "shape_id")
     for cell, axis in zip(CELL, "xy"):
         squares = squares.selectExpr(
             "*", f"explode(sequence(floor({axis}_low * {2**zoom}), floor({axis}_high * {2**zoom}))) AS {cell}"
         )
     covered = squares.where(holds(*[f"(({cell} + 0.5D) / {2**zoom})" for cell in CELL])).select("shape_id", *CELL)
-    offered = candidates.drop("polygon").join(materialize(covered), "shape_id")
+    offered = candidates.join(materialize(covered), "shape_id")
     return smooth(newest_per(offered, ["side", *CELL], p), ["side", *CELL], alpha)
 
 
@@ -137,7 +158,7 @@ def shape_versions(history: DataFrame) -> DataFrame:
     )
     return (
         openings.join(closings, ["zone_name", "version_no"])
-        .join(distinct_shapes(history), "shape_id")
+        .join(distinct_shapes(history, numbered), "shape_id")
         .select(
             "zone_name",
             "version_no",
@@ -149,7 +170,3 @@ def shape_versions(history: DataFrame) -> DataFrame:
             "rings",
         )
     )
-
-
-def _valid_shapes(history: DataFrame) -> DataFrame:
-    return distinct_shapes(history).where(geometry.is_polygon("rings"))

@@ -11,23 +11,27 @@ and no probe ever has to fit in one task, and history that no probe reaches is n
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ridegauge.functions import geometry, smoothing
+from ridegauge.functions import smoothing
 from ridegauge.functions.clock import DAY, HOUR, PERIOD, period_start
 from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import SIDES
-from ridegauge.operators.history import index_history_shapes, without_copies
-from ridegauge.operators.joins import join_summary
+from ridegauge.operators.history import fingerprinted, valid_shapes
 from ridegauge.operators.ordering import block_of, number_rows
 from ridegauge.operators.rates import entity_rates
-from ridegauge.operators.spatial import ShapeIndex
-from ridegauge.sources.scratch import materialize
+from ridegauge.operators.spatial import ShapeIndex, index_shapes
+from ridegauge.operators.zones import zone_polygons
+from ridegauge.sources.scratch import materialize, materialize_measured, release
 
 _QUESTION = ("probe_id", "side", "as_of", "p", "alpha")
+_AREA_HOUR = ("side", "area", "hour")
+_DOCUMENT_TIES = ("zone_name", "doc_id")
 _BLOCK_ROWS = 32
 _AGE_BANDS = {"fresh": PERIOD, "hour": HOUR, "day": DAY}
 
@@ -41,22 +45,26 @@ class Timeline:
 
     def used_rates(self) -> DataFrame:
         """One row per probe and rate that it uses, with the rate's `recency` from 0 and its `weight`."""
-        return self._fetch(F.col("n_rates"), "inner").withColumn("weight", smoothing.weight(F.col("alpha"), "recency"))
+        return self.fetch(F.col("n_rates"), "inner").withColumn("weight", smoothing.weight(F.col("alpha"), "recency"))
 
     def newest_rates(self) -> DataFrame:
         """One row per probe, with its newest rate or with nulls."""
-        return self._fetch(F.least("n_rates", F.lit(1)), "left")
+        return self.fetch(F.least("n_rates", F.lit(1)), "left")
 
-    def scores(self) -> DataFrame:
+    def scores(self, **aggregates: Column) -> DataFrame:
         """`n_rates` and the smoothed `result` per probe and side; 0.0 without history.
 
-        Rates so old that their weight is exactly 0.0 are counted but not fetched.
+        Rates so old that their weight is exactly 0.0 are counted but not fetched, unless there are
+        further `aggregates` to take over the rates used.
         """
-        weighed = self._fetch(F.least("n_rates", smoothing.nonzero_weights(F.col("alpha"))), "left")
-        result = F.sum(smoothing.weight(F.col("alpha"), "recency") * F.col("rate"))
-        return weighed.groupBy("probe_id", "side", "n_rates").agg(F.coalesce(result, F.lit(0.0)).alias("result"))
-
-    def _fetch(self, n_wanted: Column, how: str) -> DataFrame:
+        with_weight = F.least("n_rates", smoothing.nonzero_weights(F.col("alpha")))
+        fetched = self.fetch(F.col("n_rates") if aggregates else with_weight, "left")
+        result = F.coalesce(F.sum(smoothing.weight(F.col("alpha"), "recency") * F.col("rate")), F.lit(0.0))
+        columns = [column.alias(name) for name, column in ({"result": result} | aggregates).items()]
+        return fetched.groupBy("probe_id", "side", "n_rates").agg(*columns)
+
+    def fetch(self, n_wanted: Column, how: str) -> DataFrame:
+        """Join each probe to so many rates from its first on, with their `position` and `recency`."""
         first, last, position = F.col("first"), F.col("last"), F.col("position")
         blocks = F.when(last >= first, F.sequence(block_of(first, _BLOCK_ROWS), block_of(last, _BLOCK_ROWS)))
         wanted = self.probes.withColumn("last", first + n_wanted - 1).withColumn("block", F.explode_outer(blocks))
@@ -76,29 +84,74 @@ def flat_probes(probes: DataFrame) -> DataFrame:
 
 def against_history(probes: DataFrame, history: DataFrame) -> Timeline:
     """Look up stored documents, each by the polygon it was stored with. Ties go by zone, then document."""
-    ties = ["zone_name", "doc_id"]
-    by_area = history.select("side", _shape_as_area(), "computed_at", *ties, "rate")
-    return build_timeline(_with_areas(probes, index_history_shapes(history)), by_area, ties)
+    documents, census, shapes = _take_stock(probes, history)
+    return build_timeline(_with_areas(probes, shapes), documents, _DOCUMENT_TIES, census)
+
 
+def against_store(probes: DataFrame, rates: DataFrame, shapes: DataFrame) -> Timeline:
+    """Look up the rates of a rate store, each by the shape of its `zoning`. Ties go by zone, then zoning."""
+    ties = ["zone_name", "zoning"]
+    area = F.xxhash64(*ties).alias("area")
+    index = index_shapes(zone_polygons(shapes).select(area, "rings"), "area")
+    return build_timeline(_with_areas(probes, index), rates.select("side", area, "computed_at", *ties, "rate"), ties)
 
-def against_zone_rates(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -> Timeline:
-    """Look up rates per side, zone and tick by the zones' present shapes. Ties go by zone."""
-    by_area = rates.select("side", F.col("zone_name").alias("area"), "computed_at", "zone_name", "rate")
-    return build_timeline(_with_areas(probes, zones), by_area, ["zone_name"])
 
+def scores_as_seen(probes: DataFrame, rates: DataFrame, zones: ShapeIndex) -> DataFrame:
+    """`n_rates` and `result` per `probe_id` and `asked_at`, from just the rates whose `stored_at` is not after that.
 
-def build_timeline(probes: DataFrame, rates: DataFrame, ties: Sequence[str]) -> Timeline:
-    """Line up probes, each with its sorted `areas`, with rates that have a `side`, `area` and `computed_at`."""
+    Ties go by zone, then by `stored_at`. A probe fetches a few rates more than it needs, and skips those that it
+    could not have seen. If too few are left, it tries again with many more.
+    """
+    first_asked = probes.agg(F.min("asked_at")).first()[0]
+    may_be_unseen, lead = rates.agg(
+        F.count_if(F.col("stored_at") > F.lit(first_asked)),
+        F.max(F.col("computed_at").cast("decimal(20)") - F.col("stored_at")).try_cast("long"),
+    ).first()
+    # No rate that a probe saw is newer than its own time plus the greatest lead of a tick over its storing.
+    as_of = F.least("as_of", F.try_add("asked_at", F.lit(lead).cast("long")))
+    depth = F.least(smoothing.depth(F.col("p")), F.lit(2**62))
+    generous = _with_areas(probes.withColumns({"as_of": as_of, "p": depth + may_be_unseen}), zones)
+    by_area = rates.select("side", F.col("zone_name").alias("area"), "computed_at", "zone_name", "stored_at", "rate")
+    timeline = build_timeline(generous, by_area, ["zone_name", "stored_at"])
+
+    waiting = timeline.probes.join(probes.select("probe_id", "asked_at", depth.alias("depth")), "probe_id")
+    is_seen = F.col("stored_at") <= F.col("asked_at")
+    recency = F.count_if(is_seen).over(Window.partitionBy("probe_id").orderBy("position")) - 1
+    used_rate = F.when(is_seen & (F.col("recency") < F.col("depth")), F.col("rate"))
+    result = F.coalesce(F.sum(smoothing.weight(F.col("alpha"), "recency") * used_rate), F.lit(0.0))
+    settled = []
+    for attempt in count():
+        reach = F.least("n_rates", F.col("depth") + _BLOCK_ROWS * 8**attempt)
+        fetched = replace(timeline, probes=waiting).fetch(reach, "left").withColumn("recency", recency)
+        scored = fetched.groupBy(*waiting.columns).agg(F.count(used_rate).alias("n_used"), result.alias("result"))
+        is_short = (F.col("n_used") < F.col("depth")) & (reach < F.col("n_rates"))
+        scored, measured = materialize_measured(scored.withColumn("is_short", is_short), short="count_if(is_short)")
+        settled.append(scored.where("NOT is_short").selectExpr("probe_id", "asked_at", "n_used AS n_rates", "result"))
+        if not measured.short:
+            return reduce(DataFrame.union, settled)
+        waiting = scored.where("is_short").select(*waiting.columns)
+
+
+def build_timeline(
+    probes: DataFrame, rates: DataFrame, ties: Sequence[str], census: DataFrame | None = None
+) -> Timeline:
+    """Line up probes, each with its sorted `areas`, with rates that have a `side`, `area` and `computed_at`.
+
+    The rates are first only counted, unless their `census` is given. Those that a probe can reach are then read.
+    """
     probes = materialize(probes.select(*_QUESTION, "areas", F.xxhash64("side", "areas").alias("series")))
-    rates = materialize(rates.withColumn("hour", _hour("computed_at")))
-    where = ["side", "area", "hour"]
-    in_series = join_summary(rates, _hours_in_reach(probes, rates), where).drop(*where)
+    reach = _hours_in_reach(probes, _by_hour(rates).count() if census is None else census)
+    reach, hours = materialize_measured(reach, first="min(hour)", last="max(hour)")
+    start, end = max((hours.first or 0) * HOUR, -(2**63)), min((hours.last or 0) * HOUR + HOUR, 2**63)
+    in_span = rates.where(F.col("computed_at").between(start, end - 1)).withColumn("hour", _hour("computed_at"))
+    in_series = materialize(in_span.join(reach, list(_AREA_HOUR)).drop(*_AREA_HOUR))
     # Each probe sorts just before the rates of its own time, since only rates have a null `probe_id`.
     questions = probes.drop("areas").withColumnRenamed("as_of", "computed_at")
     is_rate = F.col("probe_id").isNull()
     order = [F.desc("computed_at"), F.asc_nulls_last("probe_id"), *ties]
     together = in_series.unionByName(questions, allowMissingColumns=True)
     numbered = number_rows(together, ["series"], order, weight=is_rate, total="length")
+    release(probes, reach, in_series)
     placed = (
         numbered.where(~is_rate)
         .withColumnsRenamed({"computed_at": "as_of", "position": "first"})
@@ -116,7 +169,7 @@ def both_sides_by_square(probes: DataFrame, points: DataFrame, zoom: int = MAP_Z
     areas = F.when(on_the_map(), F.array(F.struct(*square_cell(zoom))))
     asked = probes.withColumn("side", F.explode(F.lit(list(SIDES)))).withColumn("areas", areas)
     results = [F.max(F.when(F.col("side") == side, F.col("result"))).alias(f"{side}_result") for side in SIDES]
-    return build_timeline(asked, rates, []).scores().groupBy("probe_id").agg(*results)
+    return build_timeline(asked, materialize(rates), []).scores().groupBy("probe_id").agg(*results)
 
 
 def staleness(probes: DataFrame, history: DataFrame) -> DataFrame:
@@ -124,9 +177,9 @@ def staleness(probes: DataFrame, history: DataFrame) -> DataFrame:
 
     The newest rate of several polygons is the newest of their newest, so their series need not be merged.
     """
-    located = index_history_shapes(history).locate(probes, "area", keep_uncovered=True)
-    ticks = history.select("side", _shape_as_area(), "computed_at").distinct()
-    timeline = build_timeline(located.withColumn("areas", F.array("area")), ticks, [])
+    documents, census, shapes = _take_stock(probes, history)
+    located = shapes.locate(probes, "area", keep_uncovered=True).withColumns({"areas": F.array("area"), "p": F.lit(1)})
+    timeline = build_timeline(located, documents.select("side", "area", "computed_at", "doc_id"), ["doc_id"], census)
     age = F.try_subtract("as_of", "computed_at")
     band = F.when(F.col("computed_at").isNull(), "no_history")
     for name, limit in _AGE_BANDS.items():
@@ -146,20 +199,39 @@ def replay_distortion(probes: DataFrame, history: DataFrame) -> DataFrame:
 
     A copy takes up one of a probe's `p` places, so a replay of the topic shifts answers without changing any rate.
     """
-    as_stored = against_history(probes, history).scores().select("probe_id", "result")
-    compacted = against_history(probes, materialize(without_copies(history))).scores()
+    documents, census, shapes = _take_stock(probes, history)
+    placed = materialize(_with_areas(probes, shapes))
+    copies = documents.groupBy("side", "area", "zone_name", "computed_at", "rate")
+    originals = copies.agg(F.min("doc_id").alias("doc_id"))
+    as_stored = build_timeline(placed, documents, _DOCUMENT_TIES, census).scores().select("probe_id", "result")
+    compacted = build_timeline(placed, originals, _DOCUMENT_TIES).scores()
     both = as_stored.join(compacted.selectExpr("probe_id", "result AS compacted_result"), "probe_id")
     return both.withColumn("distortion", F.col("result") - F.col("compacted_result"))
 
 
-def _hours_in_reach(probes: DataFrame, rates: DataFrame) -> DataFrame:
+def _take_stock(probes: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame, ShapeIndex]:
+    """The documents of the probes' sides and times, with their polygon as an `area`; their census; their polygons."""
+    asked_sides = F.collect_set(F.when(F.col("side").isin(*SIDES), F.col("side")))
+    sides, latest = probes.agg(asked_sides, F.max("as_of")).first()
+    history = history.where(F.col("side").isin(sides) & (F.col("computed_at") <= F.lit(latest)))
+    documents = fingerprinted(history).withColumnRenamed("shape_id", "area")
+    census = materialize(_by_hour(documents).agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id")))
+    shapes = valid_shapes(history, census.withColumnRenamed("area", "shape_id"))
+    return documents, census.drop("doc_id"), index_shapes(shapes, "shape_id")
+
+
+def _by_hour(rates: DataFrame) -> GroupedData:
+    return rates.withColumn("hour", _hour("computed_at")).groupBy(*_AREA_HOUR)
+
+
+def _hours_in_reach(probes: DataFrame, census: DataFrame) -> DataFrame:
     """The `side`, `area` and `hour` of all rates that a probe of a `series` may need, found from counts alone.
 
     Going back in time, a probe reaches through its own hour and at most its depth in rates beyond that.
     """
     series = ["series", "side", "areas"]
     members = probes.select(*series).distinct().withColumn("area", F.explode("areas"))
-    supply = rates.groupBy("side", "area", "hour").count().join(members, ["side", "area"])
+    supply = census.join(members, ["side", "area"])
     demand = probes.select(*series, _hour("as_of").alias("hour"), smoothing.depth(F.col("p")).alias("depth"))
     going_back = Window.partitionBy("series").orderBy(F.desc("hour"))
     return (
@@ -177,10 +249,6 @@ def _hour(time: str) -> Column:
     return F.floor(F.col(time) / HOUR)
 
 
-def _shape_as_area() -> Column:
-    return geometry.shape_id("polygon.coordinates").alias("area")
-
-
 def _with_areas(probes: DataFrame, areas: ShapeIndex) -> DataFrame:
     located = areas.locate(probes, "area", keep_uncovered=True)
     return located.groupBy(*_QUESTION).agg(F.sort_array(F.collect_list("area")).alias("areas"))

@@ -51,9 +51,9 @@ def merge_rates(rates: DataFrame, *keys: Column | str) -> DataFrame:
     return with_rate(rates.groupBy(*keys).agg(F.sum("matched").alias("matched"), F.sum("total").alias("total")))
 
 
-def adding_up(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The rule for merging more counts into a stored table of rates."""
-    return lambda stored, more: merge_rates(stored.unionByName(more), *keys)
+def adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule for combining the loads of a stored table of rates."""
+    return lambda loads: merge_rates(loads, *keys)
 
 
 def tick_rates(located: DataFrame) -> DataFrame:

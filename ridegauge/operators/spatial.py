@@ -55,9 +55,11 @@ class Grid:
 
 @dataclass(frozen=True)
 class ShapeIndex:
-    """Stored trapezoids and the grid that suits them. Build it with `index_shapes`."""
+    """Polygons, their stored trapezoids with a `fingerprint` of them, and a grid. Build it with `index_shapes`."""
 
+    polygons: DataFrame
     pieces: DataFrame
+    fingerprint: int
     key: str
     grid: Grid
     size_bound: float
@@ -102,16 +104,17 @@ def index_shapes(polygons: DataFrame, key: str, broadcast_limit: int = BROADCAST
         y_low="min(y_low)",
         y_high="max(y_high)",
         key_bytes=f"max(octet_length(string({key})))",
+        fingerprint=f"bit_xor(xxhash64({key}, {', '.join(FIELDS)}))",
     )
     if totals.pieces == 0:
-        return ShapeIndex(pieces, key, Grid(0.0, 0.0, 0.0, 0.0, 1, 1), 0, broadcast_limit)
+        return ShapeIndex(polygons, pieces, 0, key, Grid(0.0, 0.0, 0.0, 0.0, 1, 1), 0, broadcast_limit)
     # A coarser grid costs each point a few more comparisons, which is far less than shuffling it would.
     for entries_per_piece in _ENTRIES_PER_PIECE:
         grid = _choose_grid(totals, max(_MIN_ENTRIES, entries_per_piece * totals.pieces))
         size_bound = _entry_bound(totals, grid) * (_ENTRY_BYTES + totals.key_bytes)
         if size_bound <= broadcast_limit:
             break
-    return ShapeIndex(pieces, key, grid, size_bound, broadcast_limit)
+    return ShapeIndex(polygons, pieces, totals.fingerprint, key, grid, size_bound, broadcast_limit)
 
 
 def _choose_grid(totals: Row, budget: int) -> Grid:

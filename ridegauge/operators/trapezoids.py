@@ -38,7 +38,7 @@ def trapezoids(polygons: DataFrame, key: str) -> DataFrame:
     cut = F.arrow_udf(_cut_shapes, f"array<struct<{row_type}>>")
     return (
         polygons.groupBy(key)
-        .agg(F.collect_set("rings").alias("polygons"))
+        .agg(F.sort_array(F.collect_set("rings")).alias("polygons"))
         .select(key, F.inline(cut("polygons")))
         .selectExpr(
             "*",

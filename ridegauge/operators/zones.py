@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry
 from ridegauge.functions.evaluation import once
-from ridegauge.operators.joins import BROADCAST_LIMIT
+from ridegauge.operators.joins import BROADCAST_LIMIT, join_summary
 from ridegauge.operators.spatial import ShapeIndex, index_shapes
 
 _MAX_TASKS = 64
@@ -22,6 +22,14 @@ def draft_zones(lines: DataFrame) -> DataFrame:
     return split_zone_lines(lines).where(F.col("zone_name").isNotNull())
 
 
+def earliest_zones(history: DataFrame) -> DataFrame:
+    """Each zone of a rate history as it was first drawn, in the form of the zones table."""
+    ticks = history.groupBy("zone_name").agg(F.min("computed_at").alias("computed_at"))
+    at_first = join_summary(history, ticks, ["zone_name", "computed_at"])
+    rings = at_first.groupBy("zone_name").agg(F.min_by("polygon.coordinates", "doc_id").alias("rings"))
+    return rings.select("zone_name", geometry.rings_wkt("rings").alias("wkt"))
+
+
 def zone_polygons(zones: DataFrame) -> DataFrame:
     """The rows whose `wkt` is a valid polygon, with its `rings` added."""
     return _with_rings(zones).where(geometry.is_polygon("rings"))

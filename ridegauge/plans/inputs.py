@@ -21,7 +21,7 @@ class Inputs:
         """An input table as it is."""
         return read_table(self.spark, name, table_location(self.data_dir, name))
 
-    def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, name, table_location(self.data_dir, name), batch_bytes)
 

@@ -1,5 +1,7 @@
 """Lookups of smoothed rates: one at a time and in bulk."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.jobs.answers import answer_from_history
@@ -16,6 +18,16 @@ P = 3
 ALPHA = 0.1
 
 
+class Lookup(NamedTuple):
+    """Where and when a single lookup asks, how many rates it takes, and how it weighs them."""
+
+    longitude: float = LONGITUDE
+    latitude: float = LATITUDE
+    as_of: int = AS_OF
+    p: int = P
+    alpha: float = ALPHA
+
+
 def rates_as_of(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """The stored rates as they stood at a given time."""
     return history.as_of(_history(spark, data_dir), as_of).select(*history.DOCUMENT)
@@ -34,14 +46,14 @@ def latest_rates(spark: SparkSession, data_dir: str, as_of: int = AS_OF, p: int
     return newest.select(*history.SERIES, "recency", "doc_id", "computed_at", "rate")
 
 
-def smoothed_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_request_rate(spark: SparkSession, data_dir: str, lookup: Lookup = Lookup()) -> DataFrame:
     """One lookup: the smoothed request rate at a place and time."""
-    return history.look_up(_history(spark, data_dir), "request", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
+    return history.look_up(_history(spark, data_dir), "request", *lookup)
 
 
-def smoothed_driver_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_driver_rate(spark: SparkSession, data_dir: str, lookup: Lookup = Lookup()) -> DataFrame:
     """One lookup: the smoothed driver rate at a place and time."""
-    return history.look_up(_history(spark, data_dir), "driver", LONGITUDE, LATITUDE, AS_OF, P, ALPHA)
+    return history.look_up(_history(spark, data_dir), "driver", *lookup)
 
 
 def smoothed_heatmap(

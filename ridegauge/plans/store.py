@@ -1,18 +1,21 @@
 """Upkeep of stored rates. These queries write to a scratch folder and report on what they wrote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import received_later_than
 from ridegauge.jobs import store as jobs
 from ridegauge.operators.history import shape_versions
-from ridegauge.operators.rates import tick_rates
 from ridegauge.plans.inputs import Inputs
+from ridegauge.sources.documents import DocumentStore
 from ridegauge.sources.outputs import write_new
 from ridegauge.sources.rate_store import RateStore
 from ridegauge.sources.scratch import scratch_folder
 
 PUNCTUAL_SECONDS = 60
+ARCHIVE_CUTOFF = 1745024400
 
 
 def backfill_rate_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +49,26 @@ def merge_late_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every zone and tick rate as a JSON document with its polygon, and read the documents back."""
-    inputs, location = Inputs(spark, data_dir), scratch_folder(spark, "documents")
-    jobs.export_documents(tick_rates(inputs.located()), inputs.table("zones"), location)
-    return jobs.read_documents(spark, location).selectExpr(
-        "side", "zone_name", "computed_at", "rate", "polygon.type AS polygon_type", "polygon.coordinates"
-    )
+    inputs, store = Inputs(spark, data_dir), RateStore(spark, scratch_folder(spark, "rates"))
+    target = DocumentStore(spark, scratch_folder(spark, "documents"))
+    jobs.backfill(inputs.attempts(), inputs.zones(), store)
+    jobs.export_documents(store, target)
+    return _with_flat_polygon(target.read()).drop("doc_id")
+
+
+def migrate_rate_store(spark: SparkSession, data_dir: str, formats: Sequence[str] = ("json", "orc")) -> DataFrame:
+    """Move the rate history from store to store, checking each against the one before, and read the last back."""
+    documents = Inputs(spark, data_dir).table("rate_history")
+    for file_format in formats:
+        documents = jobs.migrate(documents, DocumentStore(spark, scratch_folder(spark, file_format), file_format))
+    return _with_flat_polygon(documents)
+
+
+def archive_old_rates(spark: SparkSession, data_dir: str, cutoff: int = ARCHIVE_CUTOFF, depth: int = 10) -> DataFrame:
+    """Archive the old documents that no recent lookup of ordinary depth can need, and say where each one is."""
+    live, archive = scratch_folder(spark, "live"), scratch_folder(spark, "archive")
+    documents = Inputs(spark, data_dir).table("rate_history")
+    return jobs.archive_history(documents, live, archive, cutoff, depth).drop("polygon")
 
 
 def compact_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +81,7 @@ def zone_shape_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the polygon that every stored rate repeats into a table of each zone's successive shapes."""
     versions = shape_versions(Inputs(spark, data_dir).table("rate_history"))
     return write_new(versions, f"{scratch_folder(spark, 'shapes')}/versions").drop("rings")
+
+
+def _with_flat_polygon(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("* EXCEPT (polygon)", "polygon.type AS polygon_type", "polygon.coordinates")

@@ -20,6 +20,16 @@ SELECT side, zone_name, computed_at, rate, 'Polygon' AS polygon_type, coordinate
 FROM ({ZONE_TICK_RATES})
 JOIN (SELECT zone_name, arg_min(rings, wkt) AS coordinates FROM {ZONE_POLYGONS} GROUP BY ALL) USING (zone_name)"""
 
+MIGRATE_RATE_STORE = """
+SELECT doc_id, side, zone_name, computed_at, rate, polygon.type AS polygon_type, polygon.coordinates
+FROM rate_history"""
+
+ARCHIVE_OLD_RATES = """
+SELECT doc_id, side, zone_name, computed_at, rate,
+       if(is_old AND row_number() OVER alike > 10, 'archive', 'live') AS tier
+FROM (SELECT *, computed_at < 1745024400 AS is_old FROM rate_history)
+WINDOW alike AS (PARTITION BY is_old, side, zone_name, polygon.coordinates ORDER BY computed_at DESC, doc_id)"""
+
 COMPACT_RATE_HISTORY = """
 SELECT min(doc_id) AS doc_id, side, zone_name, computed_at, rate, count(*) AS n_copies
 FROM rate_history GROUP BY side, zone_name, computed_at, rate, polygon"""

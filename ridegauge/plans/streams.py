@@ -8,6 +8,7 @@ from ridegauge.sources.scratch import scratch_folder
 from ridegauge.sources.topic import FolderTopic
 from ridegauge.streaming.entities import DriverPositions, DriverSessions, UnservedAlerts
 from ridegauge.streaming.outcomes import LookupOutcomes
+from ridegauge.streaming.replies import LookupReplies
 from ridegauge.streaming.topic_rates import BatchRates
 from ridegauge.streaming.zone_rates import SlidingRates
 
@@ -45,3 +46,10 @@ def stream_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = LookupOutcomes(inputs.stream("probes"), inputs.stream("attempts"), scratch_folder(spark, "outcomes"))
     return job.catch_up()
+
+
+def stream_lookup_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to each lookup call, from the rates that the topic's batches had stored when it was made."""
+    inputs, topic = Inputs(spark, data_dir), FolderTopic(spark, table_location(data_dir, "topic_records"))
+    job = LookupReplies(inputs.stream("lookup_calls"), topic, inputs.zones(), scratch_folder(spark, "replies"))
+    return job.catch_up()

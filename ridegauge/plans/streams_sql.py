@@ -13,9 +13,10 @@ from ridegauge.plans.common_sql import (
     decoded,
     floor_to,
     located,
+    newest,
     points_of,
 )
-from ridegauge.plans.lookups_sql import PROBES
+from ridegauge.plans.lookups_sql import CALLS, PROBES, SCORES
 
 AGGREGATE_TOPIC_BATCHES = f"""
 WITH {RECORDS},
@@ -72,3 +73,14 @@ followed AS (
     WHERE computed_at > as_of AND computed_at - 300 <= as_of GROUP BY ALL)
 SELECT probe_id, coalesce(matched, 0) AS matched, coalesce(total, 0) AS total, rate
 FROM asked LEFT JOIN followed USING (probe_id)"""
+
+STREAM_LOOKUP_REPLIES = f"""
+WITH {CALLS},
+candidates AS (
+    SELECT * FROM ({located("asked")})
+    JOIN (SELECT call_id AS probe_id, called_at FROM lookup_calls) USING (probe_id)
+    JOIN ({AGGREGATE_TOPIC_BATCHES}) USING (side, zone_name)
+    WHERE (batch_start + 60) * 1000000 <= epoch_us(called_at)),
+used AS ({newest("candidates", "zone_name, batch_start")}),
+{SCORES}
+SELECT probe_id AS call_id, n_rates, result FROM scores"""

@@ -18,14 +18,22 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.location}/{name}")
 
-    def find(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern, sorted."""
-        return [self._relative(status) for status in self._glob(pattern)]
+    def exists(self) -> bool:
+        """Whether there is anything at the location."""
+        return self._files.exists(self._path)
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last of the paths that `find` would give, if there is any."""
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._path)
+
+    def find(self, pattern: str, skip: int = 0) -> list[str]:
+        """The relative paths that match a glob pattern, sorted, without the first `skip` of them."""
         found = self._glob(pattern)
-        return self._relative(found[len(found) - 1]) if found else None
+        return [self._relative(found[index]) for index in range(skip, len(found))]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of the files that match a glob pattern, by their relative paths."""
+        return {self._relative(status): status.getLen() for status in self._glob(pattern)}
 
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
@@ -45,7 +53,7 @@ class Folder:
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""
-        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
+        if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.location} to {target.location}")
 
     def _glob(self, pattern: str):
@@ -60,7 +68,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

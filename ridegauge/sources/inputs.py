@@ -52,16 +52,14 @@ def table_location(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read a Parquet file, a folder of them or a `StoredTable`, with the schema of the input table `name`."""
     stored = StoredTable(spark, location, SCHEMAS[name])
-    return stored.read() if stored.load_count() else spark.read.schema(SCHEMAS[name]).parquet(location)
+    return stored.read() if stored.load_ids() else spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
-def stream_table(spark: SparkSession, name: str, location: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, name: str, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a Parquet file or folder, subfolders included, with the schema of the input table `name`.
 
-    A backlog is worked off in micro-batches of about `batch_bytes`, or with None in a single one.
+    A backlog is worked off in micro-batches of about `batch_bytes`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # The stream source takes a single file only if it is named by a pattern, here `{name}`.
     return reader.parquet(re.sub(r"([^/]+\.parquet)$", r"{\1}", location))

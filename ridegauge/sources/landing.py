@@ -1,4 +1,4 @@
-"""The folder or bucket in which the matcher's files land, as a batch source and as a stream.
+"""The folder or bucket in which the matcher's files land.
 
 Spark's own file sources cannot be used for it: they skip empty files and names that start with `_` or
 `.`, and the text source also breaks lines at a lone CR. So tasks list and read the files through
@@ -6,20 +6,18 @@ Spark's own file sources cannot be used for it: they skip empty files and names
 does the rest.
 """
 
-import json
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from ridegauge.sources.folders import Folder
 from ridegauge.sources.scratch import materialize_measured
 from ridegauge.tasks import ship_with_tasks
 
@@ -29,12 +27,18 @@ ship_with_tasks(__name__)
 PREFIX = "data"
 SUFFIX = ".csv"
 
-FILES_PER_FETCH = 10_000
 CHUNK_BYTES = 16 << 20
-
-_ENTRIES = "object_key string, size bigint"
-_CHUNKS = "object_key string, content binary"
-_FOLDERS_TO_SHARE = 256
+ENTRIES = "object_key string, size bigint"
+
+# The settings of Hadoop's S3 connector, by their names in `pyarrow.fs`.
+_S3_SETTINGS = {
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+_CHUNKS = "object_key string, start bigint, content binary"
 _BATCH_BYTES = 4 << 20
 _MIN_TASK_BYTES = 4 << 20
 _MAX_TASK_BYTES = 256 << 20
@@ -44,197 +48,113 @@ _OPEN_COST_BYTES = 16 << 10
 _Chunk = tuple[str, int, int]
 
 
-def list_files(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
-    """`object_key` and `size` of the matcher's files at any depth. A missing folder fails the job.
+@dataclass(frozen=True)
+class Bucket:
+    """A folder whose files are addressed by key, that is by their path inside it. Build it with `open_bucket`."""
+
+    location: str
+    prefix: str
+    s3_settings: Mapping[str, str | bool] = field(repr=False)
+
+    @cached_property
+    def opened(self) -> tuple[fs.FileSystem, str]:
+        """The `pyarrow.fs` file system, and the folder's path in it."""
+        scheme, _, path = self.location.partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), re.sub(r"^/+", "/", path)
+        if scheme in ("s3", "s3a", "s3n"):
+            return fs.S3FileSystem(**self.s3_settings), path.strip("/")
+        files, path = fs.FileSystem.from_uri(self.location)
+        return files, path.rstrip("/")
+
+    def entries(self, below: str, recursive: bool) -> tuple[list[tuple[str, int]], list[str]]:
+        """The wanted files under a key, with their sizes, and the subfolders that are left to look into."""
+        (store, root), files, folders = self.opened, [], []
+        for entry in store.get_file_info(fs.FileSelector(f"{root}/{below}".rstrip("/"), recursive=recursive)):
+            key = entry.path[len(root) + 1 :]
+            if entry.type != fs.FileType.Directory:
+                if key.startswith(self.prefix) and key.endswith(SUFFIX):
+                    files.append((key, entry.size))
+            elif not recursive and (key.startswith(self.prefix) or self.prefix.startswith(f"{key}/")):
+                folders.append(key)
+        return files, folders
 
-    One task walks the top of the tree until it has enough subfolders to share out among the others.
+    def read(self, chunks: Iterable[_Chunk]) -> Iterator[pa.RecordBatch]:
+        """The bytes of chunks, gathered into batches of a few megabytes."""
+        (store, root), rows, held = self.opened, [], 0
+        for key, start, end in chunks:
+            with store.open_input_file(f"{root}/{key}") as file:
+                first, beyond = _line_start(file, start), _line_start(file, end)
+                rows.append({"object_key": key, "start": start, "content": file.read_at(beyond - first, first)})
+            held += beyond - first
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def open_bucket(
+    spark: SparkSession, folder: str, prefix: str = PREFIX, region: str | None = None, anonymous: bool = False
+) -> Bucket:
+    """The bucket that Spark itself would take `folder` for: a path without a scheme is on the default file system.
+
+    S3 is reached with the session's `fs.s3a.*` settings, unless `region` or `anonymous` say otherwise.
     """
+    location, hadoop = Folder(spark, folder).location, spark._jsparkSession.sessionState().newHadoopConf()
+    name = location.partition("://")[2].partition("/")[0]
 
-    def walk_top(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, waiting = _Bucket(folder, prefix), deque([""])
-        while 0 < len(waiting) < _FOLDERS_TO_SHARE:
-            files, folders = bucket.entries(waiting.popleft())
-            waiting.extend(folders)
-            yield _entry_batch(files)
-        yield _entry_batch([(key, None) for key in waiting])
+    def setting(key: str) -> str:
+        return hadoop.get(f"fs.s3a.bucket.{name}.{key}") or hadoop.get(f"fs.s3a.{key}") or ""
+
+    settings = {argument: setting(key) for argument, key in _S3_SETTINGS.items()}
+    if anonymous or "AnonymousAWSCredentialsProvider" in setting("aws.credentials.provider"):
+        settings = {argument: settings[argument] for argument in ("region", "endpoint_override")} | {"anonymous": True}
+    settings["region"] = region or settings["region"]
+    return Bucket(location, prefix, {argument: value for argument, value in settings.items() if value})
 
-    def walk_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = _Bucket(folder, prefix)
-        for batch in batches:
-            yield batch.drop_null()
-            for key in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
-                yield _entry_batch(bucket.entries(key, recursive=True)[0])
 
-    top = spark.range(0, 1, numPartitions=1).mapInArrow(walk_top, _ENTRIES)
-    return top.repartition(spark.sparkContext.defaultParallelism, "object_key").mapInArrow(walk_rest, _ENTRIES)
+def list_files(spark: SparkSession, bucket: Bucket) -> DataFrame:
+    """`object_key` and `size` of the matcher's files at any depth. A missing folder fails the job.
 
+    At the first two forks of the tree the subfolders are shared out among tasks, which then list all below them.
+    """
 
-def read_files(files: DataFrame, folder: str, chunk_bytes: int | None = CHUNK_BYTES) -> DataFrame:
+    def descend(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch.drop_null().columns, batch.column_names)
+            for key in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
+                waiting = deque([key])
+                while len(waiting) == 1:
+                    files, folders = bucket.entries(waiting.popleft(), recursive)
+                    waiting.extend(folders)
+                    yield _entry_batch(files)
+                yield _entry_batch([(folder, None) for folder in waiting])
+
+    # A row without a size is a folder that is still to be listed.
+    entries = spark.range(0, 1, numPartitions=1).selectExpr("'' AS object_key", "bigint(NULL) AS size")
+    for _ in range(2):
+        entries = entries.mapInArrow(partial(descend, recursive=False), ENTRIES)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    return entries.mapInArrow(partial(descend, recursive=True), ENTRIES)
+
+
+def read_files(files: DataFrame, bucket: Bucket, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """`object_key` and `file_text` of listed files.
 
-    A large file is shared among tasks, and comes as several rows of whole lines. With `chunk_bytes`
-    None every file is one row, for jobs that number its lines.
+    A large file is shared among tasks. It comes as several rows of whole lines, in the order of their `start`.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
-        return _Bucket(folder).read(chunks)
+        return bucket.read(chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
 
-    size = F.greatest("size", F.lit(1))
-    step = F.lit(chunk_bytes) if chunk_bytes else size
-    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
-    chunks = starts.select("object_key", "start", F.least("size", F.col("start") + step).alias("end"))
+    last_byte = F.greatest("size", F.lit(1)) - 1
+    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(chunk_bytes))))
+    chunks = starts.select("object_key", "start", F.least("size", F.col("start") + chunk_bytes).alias("end"))
     chunks, totals = materialize_measured(chunks, n_chunks="count(*)", n_bytes="coalesce(sum(end - start), 0)")
     tasks = _task_count(totals.n_chunks, totals.n_bytes, files.sparkSession.sparkContext.defaultParallelism)
-    return _as_text(chunks.repartition(tasks, "object_key", "start").mapInArrow(read, _CHUNKS))
-
-
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    ledger: str,
-    prefix: str = PREFIX,
-    files_per_fetch: int = FILES_PER_FETCH,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """A stream of the rows that `read_files` gives, with each file in exactly one micro-batch.
-
-    The folder `ledger` records which files each fetch took, and belongs with the query's checkpoint.
-    Files are known by key, so one that turns up with an old modification time is still read.
-    """
-    if files_per_fetch < 1:
-        raise ValueError(f"files_per_fetch must be positive, got {files_per_fetch}")
-    try:
-        spark.dataSource.register(_LandingSource)
-    except AnalysisException as error:
-        # Another thread or session of this application has just registered it.
-        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
-            raise
-    reader = spark.readStream.format(_LandingSource.name()).options(
-        folder=folder,
-        ledger=ledger,
-        prefix=prefix,
-        files_per_fetch=files_per_fetch,
-        chunk_bytes=chunk_bytes,
-        cores=spark.sparkContext.defaultParallelism,
-    )
-    return _as_text(reader.load())
-
-
-def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The `pyarrow.fs` file system and path of a location given as Spark would take it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), str(Path(re.sub(r"^file:(//)?", "", location)).absolute())
-    files, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-    return files, path.rstrip("/")
-
-
-class _Bucket:
-    """A folder whose files are addressed by key, that is by their path inside it."""
-
-    def __init__(self, location: str, prefix: str = ""):
-        self._files, self._root = open_folder(location)
-        self._prefix = prefix
-
-    def entries(self, below: str, recursive: bool = False) -> tuple[list[tuple[str, int]], list[str]]:
-        """The wanted files under a key, with their sizes, and the subfolders that may hold more."""
-        files, folders = [], []
-        selector = fs.FileSelector(f"{self._root}/{below}".rstrip("/"), recursive=recursive)
-        for entry in self._files.get_file_info(selector):
-            key = entry.path[len(self._root) + 1 :]
-            if entry.type == fs.FileType.Directory:
-                if key.startswith(self._prefix) or self._prefix.startswith(f"{key}/"):
-                    folders.append(key)
-            elif key.startswith(self._prefix) and key.endswith(SUFFIX):
-                files.append((key, entry.size))
-        return files, folders
-
-    def read(self, chunks: Iterable[_Chunk]) -> Iterator[pa.RecordBatch]:
-        """The bytes of chunks, gathered into batches of a few megabytes."""
-        keys, contents, held = [], [], 0
-        for key, start, end in chunks:
-            with self._files.open_input_file(f"{self._root}/{key}") as file:
-                first, beyond = _line_start(file, start), _line_start(file, end)
-                contents.append(file.read_at(beyond - first, first))
-            keys.append(key)
-            held += beyond - first
-            if held >= _BATCH_BYTES:
-                yield pa.record_batch({"object_key": keys, "content": contents})
-                keys, contents, held = [], [], 0
-        if keys:
-            yield pa.record_batch({"object_key": keys, "content": contents})
-
-
-@dataclass
-class _Share(InputPartition):
-    chunks: list[_Chunk]
-
-
-class _LandingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "ridegauge_landing"
-
-    def schema(self) -> str:
-        return _CHUNKS
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LandingReader(dict(self.options))
-
-
-class _LandingReader(DataSourceStreamReader):
-    """The offset is a number of fetches. Each is in the ledger before Spark hears of it, so it can be replayed."""
-
-    def __init__(self, options: dict[str, str]):
-        self._options = options
-        self._fetches = 0
-        self._taken: set[str] = set()
-        self._waiting: list[tuple[str, int]] = []
-
-    def initialOffset(self) -> dict:
-        return {"fetches": 0}
-
-    def latestOffset(self) -> dict:
-        store, ledger = open_folder(self._options["ledger"])
-        while store.get_file_info(f"{ledger}/{self._fetches}.json").is_file:
-            self._note(self._recorded(self._fetches))
-        if not self._waiting:
-            self._waiting = sorted(entry for entry in self._list() if entry[0] not in self._taken)
-        limit = int(self._options["files_per_fetch"])
-        fetch, self._waiting = self._waiting[:limit], self._waiting[limit:]
-        if fetch:
-            store.create_dir(ledger)
-            with store.open_output_stream(f"{ledger}/{self._fetches}.draft") as draft:
-                draft.write(json.dumps(fetch).encode())
-            store.move(f"{ledger}/{self._fetches}.draft", f"{ledger}/{self._fetches}.json")
-            self._note(fetch)
-        return {"fetches": self._fetches}
-
-    def partitions(self, start: dict, end: dict) -> list[_Share]:
-        step = int(self._options["chunk_bytes"])
-        files = [entry for fetch in range(start["fetches"], end["fetches"]) for entry in self._recorded(fetch)]
-        chunks = [(key, at, min(at + step, size)) for key, size in files for at in range(0, size, step)]
-        tasks = _task_count(len(chunks), sum(size for _, size in files), int(self._options["cores"]))
-        return [_Share(chunks[task::tasks]) for task in range(tasks)]
-
-    def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
-        return _Bucket(self._options["folder"]).read(partition.chunks)
-
-    def _list(self) -> Iterator[tuple[str, int]]:
-        bucket = _Bucket(self._options["folder"], self._options["prefix"])
-        files, folders = bucket.entries("")
-        yield from files
-        for folder in folders:
-            yield from bucket.entries(folder, recursive=True)[0]
-
-    def _recorded(self, fetch: int) -> list[tuple[str, int]]:
-        store, ledger = open_folder(self._options["ledger"])
-        with store.open_input_stream(f"{ledger}/{fetch}.json") as record:
-            return json.loads(record.read())
-
-    def _note(self, fetch: list[tuple[str, int]]) -> None:
-        self._taken.update(key for key, _ in fetch)
-        self._fetches += 1
+    contents = chunks.repartition(tasks, "object_key", "start").mapInArrow(read, _CHUNKS)
+    return contents.select("object_key", "start", F.col("content").cast("string").alias("file_text"))
 
 
 def _task_count(n_chunks: int, n_bytes: int, cores: int) -> int:
@@ -258,7 +178,3 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
 def _entry_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
     keys, sizes = [key for key, _ in entries], [size for _, size in entries]
     return pa.record_batch({"object_key": pa.array(keys, pa.string()), "size": pa.array(sizes, pa.int64())})
-
-
-def _as_text(chunks: DataFrame) -> DataFrame:
-    return chunks.select("object_key", F.col("content").cast("string").alias("file_text"))

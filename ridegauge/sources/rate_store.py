@@ -1,39 +1,76 @@
-"""The store of rates per side, zone and tick."""
+"""The store of rates per side, zone and tick, and of the shapes that they were computed with."""
 
-from datetime import date
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegauge.functions import geometry
 from ridegauge.functions.clock import utc_day
 from ridegauge.operators.rates import TICK, adding_up
+from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.stored import StoredTable
 
 RATE_SCHEMA = "matched bigint, total bigint, rate double"
 TICK_RATE_SCHEMA = f"side string, zone_name string, computed_at bigint, {RATE_SCHEMA}"
 
+_SHAPE_SCHEMA = "zoning int, zone_name string, wkt string, xmin double, xmax double, ymin double, ymax double"
+
 
 class RateStore:
-    """One rate per side, zone and tick, partitioned by `side` and UTC `rate_day`."""
+    """One rate per side, zone, tick and `zoning`, partitioned by `side` and UTC `rate_day`.
+
+    A zoning is one version of the zones, numbered from 1. Its polygons are in the table `shapes`, so a rate
+    keeps its shape when the zones are redrawn. Any of Spark's file formats will do.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+    ):
+        files = {"file_format": file_format, "options": options or {}}
+        self.table = StoredTable(
+            spark,
+            location,
+            f"{TICK_RATE_SCHEMA}, zoning int, rate_day date",
+            partition_by={"side": F.col("side"), "rate_day": utc_day("computed_at")},
+            combine=adding_up(*TICK, "zoning", "rate_day"),
+            sort_by=["zone_name"],
+            **files,
+        )
+        self.shapes = StoredTable(spark, f"{location}/shapes", _SHAPE_SCHEMA, **files)
 
-    def __init__(self, spark: SparkSession, location: str):
-        partitions = {"side": F.col("side"), "rate_day": utc_day("computed_at")}
-        self.table = StoredTable(spark, location, f"{TICK_RATE_SCHEMA}, rate_day date", partitions)
+    def register(self, zones: ShapeIndex, label: str = "zones") -> int:
+        """The number of a zoning, whose polygons are stored if it is new. Another `label` makes it a new one."""
+        load_id = f"{label}.{zones.fingerprint}"
+        if not self.shapes.has_load(load_id):
+            boxed = zones.polygons.select("zone_name", "wkt", F.inline(F.array(geometry.bounding_box("rings"))))
+            self.shapes.append(boxed.withColumn("zoning", F.lit(len(self.shapes.load_ids()) + 1)), load_id)
+        return self.shapes.load_ids().index(load_id) + 1
 
-    def read(self) -> DataFrame:
-        """The rates as they are now. Filters on `side` and `rate_day` skip whole folders."""
-        return self.table.read()
+    def read(self, days: range | None = None) -> DataFrame:
+        """The rates as they are now. With `days`, counted from 1970, the folders of other days are not even listed."""
+        return self.table.read(lambda partition: days is None or (day := _day(partition)) is None or day in days)
 
-    def add(self, rates: DataFrame, load_id: str) -> None:
-        """Add counts to those already stored, rewriting only the sides and days they touch."""
-        self.table.merge(rates, adding_up(*TICK), load_id)
+    def days(self, side: str) -> list[int]:
+        """The days on which a side has rates, counted from 1970, oldest first."""
+        return sorted(_day(part) for part in self.table.partitions() if part["side"] == side and part["rate_day"])
 
-    def replace_days(self, rates: DataFrame, first_day: date | None, last_day: date | None, load_id: str) -> None:
+    def add(self, rates: DataFrame, zoning: int, load_id: str) -> None:
+        """Add counts to those already stored."""
+        self.table.append(rates.withColumn("zoning", F.lit(zoning)), load_id)
+
+    def replace_days(self, rates: DataFrame, zoning: int, first: int | None, last: int | None, load_id: str) -> None:
         """Swap the stored rates of a range of days, ends included and open where None, for `rates`."""
 
-        def in_range(partition: dict[str, str]) -> bool:
-            # Dates sort as text, once the plus sign of a year beyond 9999 sorts after the digits.
-            day = partition["rate_day"].replace("+", "~")
-            return (first_day is None or day >= str(first_day)) and (last_day is None or day <= str(last_day))
+        def in_range(partition: dict[str, str | None]) -> bool:
+            if (day := _day(partition)) is None:
+                return last is None
+            return (first is None or day >= first) and (last is None or day <= last)
+
+        self.table.replace(rates.withColumn("zoning", F.lit(zoning)), load_id, in_range)
+
 
-        self.table.replace(rates, load_id, in_range)
+def _day(partition: dict[str, str | None]) -> int | None:
+    """None for times beyond all dates. Unlike Python's own dates, NumPy's go past the year 9999."""
+    return partition["rate_day"] and int(np.datetime64(partition["rate_day"], "D").astype(int))

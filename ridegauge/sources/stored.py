@@ -1,14 +1,15 @@
 """Result tables that stay right when a job is stopped, retried or replayed.
 
-Plain Parquet has no upsert, and overwriting a folder loses data if the job dies half way. Here every
-write is a named *load*. Spark writes it to a new folder, together with a note of which folders now make
-up each partition, and one rename publishes both. A load that is already there is skipped, and nothing
-is ever overwritten or deleted. A table has one writer at a time.
+Appending to a folder twice doubles rows, and overwriting it loses them if the job dies half way. Here every
+write is a named *load*. Spark writes it to a new folder, with a note of the partitions that it adds to or
+replaces, and one rename publishes both. A load that is already there is skipped, and nothing is ever
+overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,18 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridegauge.operators.joins import join_summary
 from ridegauge.sources.folders import Folder
 from ridegauge.sources.scratch import materialize
 
-MAX_LOADS = 200
+MAX_LOADS = 64
 
-_CONTENTS = "_contents.json"
+_NOTE = "_load.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NUMBER_WIDTH = 9
+# So often, a note also sums up all notes before it, and a new reader can start there.
+_SUMMARY_EVERY = 64
 
-# The loads that make up each partition, by the partition's path, such as "side=driver/rate_day=2025-05-06".
-_Contents = dict[str, list[str]]
+PartitionTest = Callable[[dict[str, str | None]], bool]
 
 
 def new_load_id() -> str:
@@ -35,154 +35,164 @@ def new_load_id() -> str:
     return uuid4().hex
 
 
+@dataclass(eq=False)
 class StoredTable:
-    """A Parquet table at `location`. `partition_by` maps its partition columns to their expressions.
+    """A table at `location`. `partition_by` maps its partition columns to their expressions.
 
-    A partition that has been appended to `max_loads` times is rewritten as one load, so that a long-lived
-    stream does not leave ever more small files to read.
+    Updates are appended too: `combine` folds the rows of several loads into one per key when they are read, so
+    a write costs what it holds. Each load must be combined in itself. A partition with `max_loads` loads is
+    rewritten as one if it has doubled since the last time, which adds at most twice the appended bytes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str | StructType,
-        partition_by: Mapping[str, Column] | None = None,
-        max_loads: float = MAX_LOADS,
-    ):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = dict(partition_by or {})
-        self._max_loads = max_loads
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned DataFrame."""
-        return self._scan(self._contents())
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """Just the partitions that `rows` would fall into. Evaluates `rows`."""
-        return self._scan(self._contents(), self._partitions_of(rows))
+    spark: SparkSession
+    location: str
+    schema: str | StructType
+    partition_by: Mapping[str, Column] = field(default_factory=dict)
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    max_loads: float = MAX_LOADS
+    sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        self._folder = Folder(self.spark, self.location)
+        self._loads: dict[str, str] = {}
+        # The bytes of each load that makes up a partition, by its path, such as "side=driver/rate_day=2025-05-06".
+        self._contents: dict[str, dict[str, int]] = {}
+
+    def read(self, where: PartitionTest = lambda _: True) -> DataFrame:
+        """The table as it is now, or the partitions that `where` picks by their values. Later loads don't change it."""
+        self._refresh()
+        return self._scan({path: loads for path, loads in self._contents.items() if where(_values(path))})
+
+    def read_near(self, rows: DataFrame, time: str) -> DataFrame:
+        """The stored rows in the span of `time` that `rows` have in the same partition. Evaluates `rows`."""
+        self._refresh()
+        if not self._contents:
+            return self._scan({})
+        values = [value.cast("string") for value in self.partition_by.values()]
+        spans = {row[:-2]: row[-2:] for row in rows.groupBy(*values).agg(F.min(time), F.max(time)).collect()}
+        in_span = [f"({time} >= {low} AND {time} <= {high})" for low, high in spans.values() if low is not None]
+        near = {path: loads for path, loads in self._contents.items() if tuple(_values(path).values()) in spans}
+        return self._scan(near).where(" OR ".join([f"{time} IS NULL", *in_span]))
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""
-        load = self._find_load(load_id)
-        if load is None:
+        if not self.has_load(load_id):
             raise LookupError(f"{self._folder.location} has no load {load_id}")
-        return self._scan({partition: [load] for partition in self._partitions_in(self._folder / load)})
+        return self._scan(dict.fromkeys(self._note(self._loads[load_id])["adds"], [self._loads[load_id]]))
+
+    def stream(self, **options: int) -> DataFrame:
+        """The rows of all loads, also of those to come. Rewrites come as loads too, unless `max_loads` is infinite."""
+        self._folder.create()
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        return reader.load(self._folder.location, recursiveFileLookup=True, **self.options, **options)
+
+    def partitions(self) -> list[dict[str, str | None]]:
+        """The values of each partition."""
+        self._refresh()
+        return list(map(_values, self._contents))
+
+    def load_ids(self) -> list[str]:
+        """The published loads, oldest first."""
+        self._refresh()
+        return list(self._loads)
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load has been published."""
-        return self._find_load(load_id) is not None
-
-    def load_count(self) -> int:
-        """How many loads have been published."""
-        latest = self._folder.find_last("load=*")
-        return int(latest.removeprefix("load=")[:_NUMBER_WIDTH]) if latest else 0
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"a load id holds only letters, digits, '_', '.' and '-', got {load_id!r}")
+        return load_id in self._loads or load_id in self.load_ids()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add rows."""
-        if not self.has_load(load_id):
-            self._publish(rows, load_id, self._consolidated())
+        if self.has_load(load_id):
+            return
+        self._publish(rows, load_id)
+        scattered = {
+            path: loads
+            for path, loads in self._contents.items()
+            if len(loads) >= self.max_loads and sum(loads.values()) >= 2 * next(iter(loads.values()))
+        }
+        if scattered:
+            self._publish(self._scan(scattered), new_load_id(), replaces=scattered)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], time: str, load_id: str) -> DataFrame:
         """Add the rows whose keys are not in the table yet, and return them; the same ones on a replay.
 
         `rows` must be unique in `keys`. The keys must determine the column `time`, and that the partition.
-        Only stored rows that share a time with a new one are shuffled for the comparison.
         """
         if not self.has_load(load_id):
-            if self._contents():
+            if self._contents:
                 rows = materialize(rows)
-                seen = join_summary(self.read_near(rows), rows.select(time).distinct(), [time], "left_semi")
-                rows = rows.join(seen.select(*keys), list(keys), "left_anti")
+                rows = rows.join(self.read_near(rows, time).select(*keys), list(keys), "left_anti")
             self.append(rows, load_id)
         return self.read_load(load_id)
 
-    def replace(self, rows: DataFrame, load_id: str, where: Callable[[dict[str, str]], bool] = lambda _: True) -> None:
+    def replace(self, rows: DataFrame, load_id: str, where: PartitionTest = lambda _: True) -> None:
         """Swap the partitions that `where` picks by their values, by default all, for `rows`."""
         if not self.has_load(load_id):
-            kept = {path: loads for path, loads in self._contents().items() if not where(_values(path))}
-            self._publish(rows, load_id, kept)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str) -> None:
-        """Upsert: rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""
-        if self.has_load(load_id):
-            return
-        contents = self._contents()
-        touched = set(contents)
-        if contents and self._partition_by:
-            changes = materialize(changes)
-            touched = self._partitions_of(changes)
-        merged = combine(self._scan(contents, touched), changes.withColumns(self._partition_by))
-        untouched = {path: loads for path, loads in contents.items() if unquote(path) not in touched}
-        self._publish(merged, load_id, untouched)
+            self._publish(rows, load_id, replaces=[path for path in self._contents if where(_values(path))])
 
     def superseded(self) -> list[str]:
-        """The folders whose Parquet files the table no longer uses, for a retention job to clear."""
-        contents = self._contents()
+        """The folders whose data files the table no longer uses, for a retention job to clear."""
+        self._refresh()
         return [
-            self._path(load, partition)
-            for load in self._folder.find("load=*")
-            for partition in self._partitions_in(self._folder / load)
-            if load not in contents.get(partition, [])
+            self._path(load, path)
+            for load in self._loads.values()
+            for path in self._note(load)["adds"]
+            if load not in self._contents.get(path, ())
         ]
 
-    def _consolidated(self) -> _Contents:
-        contents = self._contents()
-        scattered = {path: loads for path, loads in contents.items() if len(loads) >= self._max_loads}
-        if not scattered:
-            return contents
-        others = {path: loads for path, loads in contents.items() if path not in scattered}
-        self._publish(self._scan(scattered), new_load_id(), others)
-        return self._contents()
-
-    def _publish(self, rows: DataFrame, load_id: str, contents: _Contents) -> None:
-        load = f"load={self.load_count() + 1:0{_NUMBER_WIDTH}}-{load_id}"
-        staged = self._folder / f"_staging/{uuid4().hex}"
-        rows = rows.withColumns(self._partition_by).select(*self._schema.names)
-        if self._partition_by:
+    def _publish(self, rows: DataFrame, load_id: str, replaces: Iterable[str] = ()) -> None:
+        rows = rows.withColumns(dict(self.partition_by)).select(*self.schema.names)
+        if self.partition_by:
             # Gathers each partition into few files, and still splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(staged.location)
-        added = {partition: [*contents.get(partition, []), load] for partition in self._partitions_in(staged)}
-        staged.write_text(_CONTENTS, json.dumps(contents | added))
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        staged, number = self._folder / f"_staging/{uuid4().hex}", len(self._loads) + 1
+        rows.write.save(staged.location, self.file_format, partitionBy=list(self.partition_by), **self.options)
+
+        note = {"replaces": list(replaces), "adds": {}}
+        for file, size in staged.sizes("".join(f"{name}=*/" for name in self.partition_by) + "part-*").items():
+            path = file.rpartition("/")[0]
+            note["adds"][path] = note["adds"].get(path, 0) + size
+        staged.write_text(_NOTE, json.dumps(note | ({} if number % _SUMMARY_EVERY else {"before": self._contents})))
+        load = f"load={number:09}-{load_id}"
         staged.rename(self._folder / load)
-
-    def _scan(self, contents: _Contents, only: Iterable[str] | None = None) -> DataFrame:
-        paths = [
-            self._path(load, partition)
-            for partition, loads in contents.items()
-            if only is None or unquote(partition) in only
-            for load in loads
-        ]
+        self._loads[load_id] = load
+        self._take_in(load, note)
+
+    def _refresh(self) -> None:
+        unknown = self._folder.find("load=*", skip=len(self._loads))
+        self._loads |= {load.partition("-")[2]: load for load in unknown}
+        for load in unknown[-_SUMMARY_EVERY:]:
+            self._take_in(load, self._note(load))
+
+    def _take_in(self, load: str, note: dict) -> None:
+        self._contents = note.get("before", self._contents)
+        for path in note["replaces"]:
+            self._contents.pop(path, None)
+        for path, size in note["adds"].items():
+            self._contents.setdefault(path, {})[load] = size
+
+    def _note(self, load: str) -> dict:
+        return json.loads((self._folder / load).read_text(_NOTE))
+
+    def _scan(self, contents: Mapping[str, Collection[str]]) -> DataFrame:
+        paths = [self._path(load, path) for path, loads in contents.items() for load in loads]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.location)
-        return reader.parquet(*paths).select(*self._schema.names)
-
-    def _contents(self) -> _Contents:
-        latest = self._folder.find_last("load=*")
-        return json.loads((self._folder / latest).read_text(_CONTENTS)) if latest else {}
-
-    def _find_load(self, load_id: str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id holds only letters, digits, '_', '.' and '-', got {load_id!r}")
-        return self._folder.find_last(f"load={'?' * _NUMBER_WIDTH}-{load_id}")
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.options(basePath=self._folder.location, **self.options)
+        rows = reader.load(paths, self.file_format, self.schema)
+        if self.combine and len(paths) > len(contents):
+            rows = self.combine(rows.select(*self.schema.names))
+        return rows.select(*self.schema.names)
 
     def _path(self, load: str, partition: str) -> str:
         return f"{self._folder.location}/{load}/{partition}".rstrip("/")
 
-    def _partitions_in(self, load: Folder) -> list[str]:
-        return load.find("/".join(f"{name}=*" for name in self._partition_by)) if self._partition_by else [""]
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        parts = [
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
-            for name, value in self._partition_by.items()
-        ]
-        return {row[0] for row in rows.select(F.concat_ws("/", *parts)).distinct().collect()}
-
 
-def _values(partition: str) -> dict[str, str]:
-    return {name: unquote(value) for name, value in (part.split("=") for part in partition.split("/") if part)}
+def _values(partition: str) -> dict[str, str | None]:
+    parts = (part.split("=") for part in partition.split("/") if part)
+    return {name: None if value == _NULL_PARTITION else unquote(value) for name, value in parts}

@@ -9,7 +9,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.sources.inputs import SCHEMAS, stream_table
+from ridegauge.sources.folders import Folder
+from ridegauge.sources.inputs import BATCH_BYTES, SCHEMAS, stream_table
 from ridegauge.sources.stored import StoredTable
 
 TOPIC = "matching-data"
@@ -17,6 +18,8 @@ RECORD_ID = ("partition_id", "record_offset")
 
 _HEADERS = ("object_key", "run_id")
 _BROKER_SCHEME = "kafka://"
+# A broker's partition numbers stay below this, so published records never share an id with recorded ones.
+_FIRST_PARTITION = 2**32
 _PARTITIONS_PER_LOAD = 1_000_000
 _RECORDS_PER_BATCH = 500_000_000
 
@@ -27,15 +30,15 @@ class FolderTopic:
     # A folder can also be filled by a consumer that wrote some records down twice.
     redelivers = True
 
-    def __init__(self, spark: SparkSession, location: str, name: str = TOPIC):
-        self._spark, self._location, self._name = spark, location, name
+    def __init__(self, spark: SparkSession, location: str, name: str = TOPIC, batch_bytes: int = BATCH_BYTES):
+        self._spark, self._location, self._name, self._batch_bytes = spark, location, name, batch_bytes
         headers = ", ".join(f"{header} string" for header in _HEADERS)
         # Streams follow the files themselves, so they must never be rewritten.
         self._records = StoredTable(spark, location, f"{SCHEMAS['topic_records']}, {headers}", max_loads=math.inf)
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         """Append messages. Each task fills a new partition from offset 0, so nothing is shuffled."""
-        first_partition = F.lit(self._records.load_count() * _PARTITIONS_PER_LOAD).cast("long")
+        first_partition = F.lit(_FIRST_PARTITION + len(self._records.load_ids()) * _PARTITIONS_PER_LOAD)
         records = messages.withColumns(
             {
                 "topic_name": F.lit(self._name),
@@ -47,12 +50,16 @@ class FolderTopic:
         self._records.append(records, f"{self._name}.{load_id}")
 
     def read(self) -> DataFrame:
-        """The records published so far."""
-        return self._records.read().where(F.col("topic_name") == self._name)
+        """The records so far, whether they were published here or written down by a consumer."""
+        if not Folder(self._spark, self._location).exists():
+            return self._records.read()
+        records = self._spark.read.schema(self._records.schema).parquet(self._location, recursiveFileLookup=True)
+        return records.where(F.col("topic_name") == self._name)
 
     def stream(self) -> DataFrame:
         """All records from the earliest on, and those still to come."""
-        return stream_table(self._spark, "topic_records", self._location).where(F.col("topic_name") == self._name)
+        records = stream_table(self._spark, "topic_records", self._location, self._batch_bytes)
+        return records.where(F.col("topic_name") == self._name)
 
 
 class KafkaTopic:

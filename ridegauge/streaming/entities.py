@@ -1,18 +1,16 @@
 """Jobs that follow single attempts, requests and drivers. Late rows always count."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import DAY, HOUR, floor_to
+from ridegauge.functions.clock import DAY, HOUR, night
 from ridegauge.operators.attempts import driver_points, latest_place, usable_attempts
 from ridegauge.operators.fleet import SESSION_GAP, join_spells
 from ridegauge.operators.requests import first_match
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, ATTEMPT_SCHEMA
 from ridegauge.streaming.entity_rates import as_facts
-from ridegauge.streaming.job import StreamJob
+from ridegauge.streaming.job import StreamJob, latest_per, slot_of, upsert
 
 _FACT_SCHEMA = "driver_id string, computed_at bigint, is_match boolean"
 _SPELL_SCHEMA = "driver_id string, start_at bigint, end_at bigint, n_ticks bigint, n_matched_ticks bigint"
@@ -39,46 +37,50 @@ class FirstCopies(StreamJob):
 class UnservedAlerts(StreamJob):
     """Keep an alert for each request that was still being tried, unmatched, `patience` seconds after its start.
 
-    An alert is open until a match follows. A late row can move it or withdraw it. The state of a request
-    is the set of ticks at which it was tried, which grows with its duration and not with its rows.
+    An alert is open until a match follows. A late row can move it or withdraw it. Spark keeps the ticks of a
+    request per night, which bounds the state of an id that is used over and over. Each batch writes the rows
+    that changed, with a null `alert_at` where there is no alert any more, and a request's nights are put
+    together when the result is read.
     """
 
     output_mode = "update"
+    has_state = True
 
     def __init__(self, attempts: DataFrame, location: str, patience: int = 60):
-        ticks = F.collect_set("computed_at").alias("ticks")
-        super().__init__(usable_attempts(attempts).groupBy("request_id").agg(ticks, first_match()), location)
-        self._patience = patience
-        schema = "request_id string, first_at bigint, alert_at bigint, matched_at bigint, status string"
-        self._alerts = self.timed_table("alerts", schema, "first_at", DAY)
+        # Ticks are whole seconds, so the alert is at one of the first `patience` + 1, however the start moves back.
+        first_ticks = F.slice(F.sort_array(F.collect_set("computed_at")), 1, patience + 1).alias("ticks")
+        nights = usable_attempts(attempts).groupBy("request_id", night())
+        super().__init__(nights.agg(first_ticks, first_match()), location)
+        self._is_overdue = f"try_subtract(tick, first_at) >= {patience} AND (matched_at IS NULL OR tick < matched_at)"
+        self._alerts = self.table(
+            "alerts",
+            "request_id string, ticks array<bigint>, first_at bigint, alert_at bigint, matched_at bigint, "
+            "version bigint, night date",
+            combine=latest_per("request_id", "night"),
+        )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        overdue = f"try_subtract(tick, first_at) >= {self._patience} AND (matched_at IS NULL OR tick < matched_at)"
-        judged = batch.selectExpr("*", "array_min(ticks) AS first_at").selectExpr(
-            "*",
-            f"array_min(filter(ticks, tick -> {overdue})) AS alert_at",
-            "if(matched_at IS NULL, 'open', 'closed') AS status",
-        )
-        # An earlier alert lies in the day of one of the request's ticks. Each such day gets a row that
-        # withdraws it, and the row of the first day also carries the present alert.
-        days = F.array_distinct(F.transform("ticks", lambda tick: floor_to(tick, DAY)))
-        changes = judged.withColumn("day", F.explode(days)).selectExpr(
-            "request_id",
-            "greatest(first_at, day) AS first_at",
-            "if(day <= first_at, alert_at, NULL) AS alert_at",
-            "matched_at",
-            "status",
-        )
-        self._alerts.merge(changes, _upsert("request_id", keep="alert_at IS NOT NULL"), load_id)
+        alert_at = F.expr(f"array_min(filter(ticks, tick -> {self._is_overdue}))")
+        upsert(self._alerts, batch.withColumn("first_at", F.get("ticks", 0)).withColumn("alert_at", alert_at), load_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("slot")
+        request = Window.partitionBy("request_id")
+        return (
+            self._alerts.read()
+            .withColumns({name: F.min(name).over(request) for name in ("first_at", "matched_at")})
+            .withColumn("tick", F.explode("ticks"))
+            .where(self._is_overdue)
+            .groupBy("request_id", "first_at")
+            .agg(F.min("tick").alias("alert_at"), F.min("matched_at").alias("matched_at"))
+            .withColumn("status", F.expr("if(matched_at IS NULL, 'open', 'closed')"))
+        )
 
 
 class DriverPositions(StreamJob):
     """Keep one row per `driver_id` with its last known place, zone and state. State is one small row per id."""
 
     output_mode = "update"
+    has_state = True
 
     def __init__(self, attempts: DataFrame, zones: ShapeIndex, location: str):
         last_tick = F.max(F.struct(F.col("computed_at").alias("last_at"), F.col("is_match").alias("is_matched")))
@@ -88,30 +90,32 @@ class DriverPositions(StreamJob):
         self._zones = zones
         self._positions = self.table(
             "positions",
-            "driver_id string, last_at bigint, longitude double, latitude double, is_matched boolean, zone_name string",
+            "driver_id string, last_at bigint, longitude double, latitude double, is_matched boolean, "
+            "zone_name string, version bigint",
+            combine=latest_per("driver_id"),
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         located = self._zones.locate(batch, keep_uncovered=True)
         changes = located.groupBy(*batch.columns).agg(F.min("zone_name").alias("zone_name"))
-        self._positions.merge(changes, _upsert("driver_id"), load_id)
+        upsert(self._positions, changes, load_id)
 
     def result(self) -> DataFrame:
-        return self._positions.read()
+        return self._positions.read().drop("version")
 
 
 class DriverSessions(StreamJob):
     """Cut each `driver_id`'s ticks into sessions wherever it is away for more than `gap` seconds.
 
-    New ticks are joined to the stored spells of their own day, where a late one can bridge two. Spells
-    that meet at midnight are joined when the result is read.
+    Each batch appends the spells of its new ticks. Spells that lie close are joined when they are read, so a
+    late tick can bridge two sessions.
     """
 
     def __init__(self, attempts: DataFrame, location: str, gap: int = SESSION_GAP):
         super().__init__(usable_attempts(attempts).select("driver_id", "computed_at", "is_match"), location)
         self._gap = gap
         self._facts = self.timed_table("facts", _FACT_SCHEMA, "computed_at", HOUR)
-        self._spells = self.timed_table("spells", _SPELL_SCHEMA, "start_at", DAY)
+        self._spells = self.timed_table("spells", _SPELL_SCHEMA, "start_at", DAY, combine=self._join_within_days)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         facts = as_facts(batch.groupBy("driver_id", "computed_at").agg(F.max("is_match").alias("is_match")))
@@ -122,19 +126,10 @@ class DriverSessions(StreamJob):
             "bigint(NOT is_match) AS n_ticks",
             "bigint(is_match) AS n_matched_ticks",
         )
-        self._spells.merge(moments, self._join_within_days, load_id)
+        self._spells.append(self._join_within_days(moments.withColumn("slot", slot_of("start_at", DAY))), load_id)
 
     def result(self) -> DataFrame:
         return join_spells(self._spells.read(), ["driver_id"], self._gap)
 
-    def _join_within_days(self, stored: DataFrame, more: DataFrame) -> DataFrame:
-        return join_spells(stored.unionByName(more), ["driver_id", "slot"], self._gap)
-
-
-def _upsert(key: str, keep: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge rule: changes replace the stored rows with their key, and are themselves stored if `keep` holds."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, key, "left_anti").unionByName(changes.where(keep))
-
-    return combine
+    def _join_within_days(self, spells: DataFrame) -> DataFrame:
+        return join_spells(spells, ["driver_id", "slot"], self._gap)

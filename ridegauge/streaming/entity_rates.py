@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridegauge.functions.clock import DAY, HOUR
+from ridegauge.functions.clock import HOUR
 from ridegauge.operators.rates import adding_up, presence, with_rate
 from ridegauge.sources.rate_store import RATE_SCHEMA
 from ridegauge.streaming.job import StreamJob
@@ -25,7 +25,8 @@ class EntityRates:
     def __init__(self, job: StreamJob, key_schema: str, time: str):
         self._keys, self._time = StructType.fromDDL(key_schema).names, time
         self._facts = job.timed_table("facts", f"{key_schema}, entity_id string, is_match boolean", time, HOUR)
-        self._rates = job.timed_table("rates", f"{key_schema}, {RATE_SCHEMA}", time, DAY)
+        summed = adding_up(*self._keys, "slot")
+        self._rates = job.timed_table("rates", f"{key_schema}, {RATE_SCHEMA}", time, HOUR, combine=summed)
 
     def add(self, points: DataFrame, load_id: str) -> None:
         """Count points, which have the keys, `entity_id` and `is_match`."""
@@ -35,7 +36,7 @@ class EntityRates:
             .groupBy(*self._keys)
             .agg(F.count_if("is_match").alias("matched"), F.count_if(~F.col("is_match")).alias("total"))
         )
-        self._rates.merge(with_rate(gains), adding_up(*self._keys), load_id)
+        self._rates.append(with_rate(gains), load_id)
 
     def read(self) -> DataFrame:
         """The rates as they are now."""

@@ -1,4 +1,12 @@
-"""Jobs that follow the folder in which the matcher's files land."""
+"""Jobs that follow the bucket in which the matcher's files land.
+
+At every trigger, tasks list the bucket, and the keys that are not in a ledger table yet are appended to it.
+Spark's own file stream follows that table, and each micro-batch reads the files that it names. Files are known
+by key, so one that turns up with an old modification time is still read, and no process holds all keys.
+"""
+
+import math
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,59 +15,98 @@ from ridegauge.functions.grids import MAP_ZOOM, square_cell
 from ridegauge.jobs.ingest import messages_of
 from ridegauge.operators.attempts import side_points
 from ridegauge.operators.lines import decode_lines, file_lines, invalid_lines, valid_lines
-from ridegauge.sources.landing import FILES_PER_FETCH, PREFIX, stream_files
+from ridegauge.sources.landing import ENTRIES, Bucket, list_files, read_files
+from ridegauge.sources.scratch import materialize_counted, scratch_scope
 from ridegauge.sources.stored import new_load_id
 from ridegauge.sources.topic import Topic
 from ridegauge.streaming.entity_rates import EntityRates
 from ridegauge.streaming.job import StreamJob, cached
 
+FILES_PER_FETCH = 10_000
+
+
+class _Ledger(StreamJob):
+    """Notes each landed file once. Its stream is only a clock, and each file of its table is one fetch."""
+
+    def __init__(self, spark: SparkSession, bucket: Bucket, location: str, files_per_fetch: int):
+        if files_per_fetch < 1:
+            raise ValueError(f"files_per_fetch must be positive, got {files_per_fetch}")
+        super().__init__(spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), location)
+        self._bucket = bucket
+        self.files = self.table("files", ENTRIES, max_loads=math.inf, options={"maxRecordsPerFile": files_per_fetch})
+
+    def apply(self, batch: DataFrame | None, load_id: str) -> None:
+        unknown = list_files(self.spark, self._bucket).join(self.files.read(), "object_key", "left_anti")
+        unknown, count = materialize_counted(unknown)
+        if count:
+            self.files.append(unknown.orderBy("object_key"), load_id)
+
+    def result(self) -> DataFrame:
+        return self.files.read()
+
+    def _process_available(self) -> None:
+        with scratch_scope():
+            self.apply(None, new_load_id())
 
-class FilePublisher(StreamJob):
+
+class _FileJob(StreamJob):
+    """Hands the lines of each landed file to `take` once, at most `files_per_fetch` files at a time."""
+
+    def __init__(self, spark: SparkSession, bucket: Bucket, location: str, files_per_fetch: int):
+        ledger = _Ledger(spark, bucket, f"{location}/ledger", files_per_fetch)
+        super().__init__(ledger.files.stream(maxFilesPerTrigger=1), location, feeder=ledger)
+        self._bucket = bucket
+
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        self.take(file_lines(read_files(batch, self._bucket)).select("object_key", "line_text"), load_id)
+
+    @abstractmethod
+    def take(self, lines: DataFrame, load_id: str) -> None:
+        """Process the lines of one fetch."""
+
+
+class FilePublisher(_FileJob):
     """Publish the lines of each newly landed file, and of no file twice. Messages carry the `run_id`."""
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        bucket: Bucket,
         topic: Topic,
         location: str,
-        prefix: str = PREFIX,
         files_per_fetch: int = FILES_PER_FETCH,
         run_id: str | None = None,
     ):
-        files = stream_files(spark, folder, f"{location}/ledger", prefix, files_per_fetch)
-        super().__init__(messages_of(file_lines(files), run_id or new_load_id()), location)
-        self._topic = topic
+        super().__init__(spark, bucket, location, files_per_fetch)
+        self._topic, self._run_id = topic, run_id or new_load_id()
 
-    def apply(self, batch: DataFrame, load_id: str) -> None:
-        self._topic.publish(batch, load_id)
+    def take(self, lines: DataFrame, load_id: str) -> None:
+        self._topic.publish(messages_of(lines, self._run_id), load_id)
 
     def result(self) -> DataFrame:
         return self._topic.read()
 
 
-class SquareRates(StreamJob):
+class SquareRates(_FileJob):
     """Keep the share of requests and of drivers matched per square and period, straight from the files."""
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        bucket: Bucket,
         location: str,
         period: int = PERIOD,
         zoom: int = MAP_ZOOM,
-        prefix: str = PREFIX,
         files_per_fetch: int = FILES_PER_FETCH,
     ):
-        lines = file_lines(stream_files(spark, folder, f"{location}/ledger", prefix, files_per_fetch)).drop("line_no")
-        super().__init__(decode_lines(lines), location)
+        super().__init__(spark, bucket, location, files_per_fetch)
         self._period, self._zoom = period, zoom
         keys = "side string, cell_x bigint, cell_y bigint, period_start bigint"
         self._rates = EntityRates(self, keys, "period_start")
         self.quarantine = self.table("quarantine", "object_key string, line_text string, reason string")
 
-    def apply(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as decoded:
+    def take(self, lines: DataFrame, load_id: str) -> None:
+        with cached(decode_lines(lines)) as decoded:
             self.quarantine.append(invalid_lines(decoded), load_id)
             points = side_points(valid_lines(decoded))
             self._rates.add(points.select("*", *square_cell(self._zoom), period_start(self._period)), load_id)

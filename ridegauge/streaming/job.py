@@ -2,10 +2,11 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegauge.functions.clock import floor_to
@@ -20,23 +21,28 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The years 2000 to 2100. Other times are mistakes; they share one slot and so cannot make endless partitions.
+_PLAUSIBLE_TIMES = (946_684_800, 4_102_444_799)
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches update stored tables, each exactly once.
+    """A stream whose micro-batches are appended to stored tables, each exactly once.
 
     The checkpoint and the tables lie together under `location`, so a job built on the same location
     resumes where the last one stopped. Spark replays a batch that was cut short. Its load id is then
     the same, and the tables that already have that load skip it.
+
+    A job whose stream follows another job's table names that job as its `feeder`, and runs it too.
     """
 
     output_mode = "append"
+    has_state = False
 
-    def __init__(self, stream: DataFrame, location: str):
+    def __init__(self, stream: DataFrame, location: str, feeder: "StreamJob | None" = None):
         self.spark = stream.sparkSession
-        self.location = location
-        self._stream = stream
-        self._checkpoint = Folder(self.spark, f"{location}/checkpoint")
+        self.location = Folder(self.spark, location).location
+        self._stream, self._feeder = stream, feeder
+        self._checkpoint = Folder(self.spark, f"{self.location}/checkpoint")
 
     @abstractmethod
     def apply(self, batch: DataFrame, load_id: str) -> None:
@@ -46,48 +52,53 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
-    def start(self, interval: int = 0) -> StreamingQuery:
+    def start(self, interval: int = 1) -> list[StreamingQuery]:
         """Run in the background, and look for new input every `interval` seconds."""
-        writer = (
-            self._stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint.location)
-            .trigger(processingTime=f"{interval} seconds")
-            .foreachBatch(self._run_batch)
-        )
-        with _defaults(self.spark, _STATE_ON_DISK):
-            return writer.start()
+        if self._feeder:
+            return [*self._feeder.start(interval), self._start(processingTime="1 second")]
+        return [self._start(processingTime=f"{interval} seconds")]
 
     def catch_up(self) -> DataFrame:
-        """Process all the input there is, stop, and return the result."""
-        query = self.start()
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        """Process the input that is there now, stop even if more keeps coming, and return the result."""
+        self._process_available()
         return self.result()
 
     def close(self) -> DataFrame:
         """Say that the input has ended, so that nothing is held back for it any more, and return the result."""
         return self.result()
 
-    def table(self, name: str, schema: str) -> StoredTable:
-        """One of the job's tables, without partitions."""
-        return StoredTable(self.spark, f"{self.location}/{name}", schema)
+    def table(self, name: str, schema: str, **settings) -> StoredTable:
+        """One of the job's tables."""
+        return StoredTable(self.spark, f"{self.location}/{name}", schema, **settings)
 
-    def timed_table(self, name: str, schema: str, time: str, span: int) -> StoredTable:
+    def timed_table(self, name: str, schema: str, time: str, span: int, **settings) -> StoredTable:
         """One of the job's tables, partitioned into a `slot` per `span` seconds of the column `time`.
 
-        A batch reads and rewrites only the slots that it touches. So the job can take rows however late
-        they are, and the past costs nothing while no such row comes.
+        A batch reads at most the slots that it touches. So the job can take rows however late they are,
+        and the past costs nothing while no such row comes.
         """
-        partition_by = {"slot": floor_to(time, span)}
-        return StoredTable(self.spark, f"{self.location}/{name}", f"{schema}, slot bigint", partition_by)
+        partition_by = {"slot": slot_of(time, span)}
+        return self.table(name, f"{schema}, slot bigint", partition_by=partition_by, sort_by=[time], **settings)
+
+    def _process_available(self) -> None:
+        if self._feeder:
+            self._feeder._process_available()
+        query = self._start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self._stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with _state_on_disk(self.spark):
+            return writer.foreachBatch(self._run_batch).start(checkpointLocation=self._checkpoint.location)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batches are numbered from 0 in every checkpoint, so the load id includes the checkpoint's own id.
         load_id = f"{json.loads(self._checkpoint.read_text('metadata'))['id']}.{batch_id}"
         with scratch_scope():
-            if self.output_mode == "update":
+            if self.has_state:
                 # Spark commits state as a batch is computed, so that must happen exactly once, on a replay too.
                 # It is read back in the job's own session, where adaptive execution is not switched off.
                 changes = f"{scratch_folder(self.spark)}/changes"
@@ -96,16 +107,29 @@ class StreamJob(ABC):
             self.apply(batch, load_id)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def slot_of(time: str, span: int) -> Column:
+    """The start of the `span` seconds that hold a time; null for an implausible time."""
+    return F.when(F.col(time).between(*_PLAUSIBLE_TIMES), floor_to(time, span))
+
+
+def slots_from(time: float, span: int) -> Callable[[dict[str, str | None]], bool]:
+    """Picks the partitions of a timed table that may hold a time or later ones."""
+    return lambda partition: partition["slot"] is None or int(partition["slot"]) + span > time
+
+
+def upsert(table: StoredTable, rows: DataFrame, load_id: str) -> None:
+    """Write rows with a `version` above all before them, to a table that combines by `latest_per`."""
+    table.append(rows.withColumn("version", F.lit(len(table.load_ids())).cast("long")), load_id)
+
+
+def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule for combining loads in which the row with the greatest `version` stands for its key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        others = F.struct(*[name for name in rows.columns if name not in keys])
+        return rows.groupBy(*keys).agg(F.max_by(others, "version").alias("latest")).select(*keys, "latest.*")
+
+    return combine
 
 
 @contextmanager
@@ -115,3 +139,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,80 +1,80 @@
 """The join of the stream of lookups with the stream of attempts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import DAY, HOUR, PERIOD, floor_to
+from ridegauge.functions.clock import DAY, PERIOD, floor_to
 from ridegauge.functions.grids import CELL, MAP_ZOOM, on_the_map, square_cell
 from ridegauge.operators.attempts import side_points, usable_attempts
 from ridegauge.operators.lookups import flat_probes
-from ridegauge.operators.rates import attempt_rates, merge_rates
-from ridegauge.sources.scratch import materialize
-from ridegauge.sources.stored import StoredTable
+from ridegauge.operators.rates import adding_up, attempt_rates, merge_rates
+from ridegauge.sources.inputs import BATCH_BYTES
+from ridegauge.sources.rate_store import RATE_SCHEMA
 from ridegauge.streaming.job import StreamJob
 
 _PLACE = ("side", *CELL)
-_PLACE_SCHEMA = "side string, cell_x bigint, cell_y bigint"
-_COUNTS_SCHEMA = "matched bigint, total bigint"
 
-# Callers send any time they like, so probes are filed by day in a ring and cannot make endless partitions.
-_RING_DAYS = 32
+
+class _TickCounts(StreamJob):
+    """Appends each batch's counts per side, square and tick."""
+
+    def __init__(self, attempts: DataFrame, location: str, zoom: int):
+        points = side_points(usable_attempts(attempts))
+        super().__init__(points.select("side", *square_cell(zoom), "computed_at", "is_match"), location)
+        schema = "side string, cell_x bigint, cell_y bigint, computed_at bigint, matched bigint, total bigint"
+        self.counts = self.table("counts", schema, max_loads=math.inf)
+
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        self.counts.append(attempt_rates(batch, *_PLACE, "computed_at"), load_id)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
 
 class LookupOutcomes(StreamJob):
     """Record for each probe the share of attempts matched in its square in the `horizon` seconds after it.
 
-    Spark's stream-to-stream join would keep every attempt in its state, and needs a watermark that
-    drops late rows. Here attempts are counted per square and tick first, and both sides are stored.
-    Each batch joins its new probes to all counts, and the earlier probes to its new counts.
+    Attempts are counted per square and tick first. Spark's stream-to-stream join then pairs probes with those
+    counts, so its state holds no attempts. It has no watermark, because late rows count. A square's probes
+    are spread over `lanes` keys, each with a copy of its counts, so that a much-asked place is shared among tasks.
     """
 
+    has_state = True
+
     def __init__(
-        self, probes: DataFrame, attempts: DataFrame, location: str, horizon: int = PERIOD, zoom: int = MAP_ZOOM
+        self,
+        probes: DataFrame,
+        attempts: DataFrame,
+        location: str,
+        horizon: int = PERIOD,
+        zoom: int = MAP_ZOOM,
+        lanes: int = 4,
     ):
-        # A probe whose point is in no square loses its side, and so meets no attempt.
-        side = F.when(on_the_map(), F.col("side")).alias("side")
-        asked = flat_probes(probes).select("probe_id", side, *square_cell(zoom), "as_of")
-        seen = side_points(usable_attempts(attempts)).select("side", *square_cell(zoom), "computed_at", "is_match")
-        super().__init__(asked.unionByName(seen, allowMissingColumns=True), location)
-        self._horizon = horizon
-        self._probes = StoredTable(
-            self.spark,
-            f"{location}/probes",
-            f"probe_id bigint, {_PLACE_SCHEMA}, as_of bigint, load_id string, slot bigint",
-            {"slot": F.pmod(F.floor(F.col("as_of") / DAY), F.lit(_RING_DAYS))},
+        ticks = _TickCounts(attempts, f"{location}/ticks", zoom)
+        offered = ticks.counts.stream(maxBytesPerTrigger=BATCH_BYTES).withColumns(
+            {"stretch": floor_to("computed_at", horizon), "lane": F.explode(F.lit(list(range(lanes))))}
+        )
+        # A probe's horizon touches two aligned stretches of its own length, so this is an equi-join.
+        asked, own = flat_probes(probes), floor_to("as_of", horizon)
+        waiting = asked.where(on_the_map()).select(
+            "probe_id",
+            "as_of",
+            "side",
+            *square_cell(zoom),
+            F.explode(F.array(own, F.try_add(own, F.lit(horizon)))).alias("stretch"),
+            F.pmod(F.hash("probe_id"), F.lit(lanes)).alias("lane"),
         )
-        tick_schema = f"{_PLACE_SCHEMA}, computed_at bigint, {_COUNTS_SCHEMA}"
-        self._ticks = self.timed_table("ticks", tick_schema, "computed_at", HOUR)
-        self._gains = self.table("gains", f"probe_id bigint, {_COUNTS_SCHEMA}")
+        gains = waiting.join(offered, [*_PLACE, "stretch", "lane"])
+        gains = gains.where((F.col("computed_at") - F.col("as_of")).between(1, horizon))
+        nothing_yet = asked.selectExpr("probe_id", "as_of", "0L AS matched", "0L AS total")
+        super().__init__(nothing_yet.union(gains.select(*nothing_yet.columns)), location, feeder=ticks)
+        schema, summed = f"probe_id bigint, as_of bigint, {RATE_SCHEMA}", adding_up("probe_id", "as_of", "slot")
+        self._outcomes = self.timed_table("outcomes", schema, "as_of", DAY, combine=summed)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        is_probe = F.col("probe_id").isNotNull()
-        counted = materialize(attempt_rates(batch, "probe_id", "as_of", *_PLACE, "computed_at"))
-        self._probes.append(counted.where(is_probe).withColumn("load_id", F.lit(load_id)), load_id)
-        self._ticks.append(counted.where(~is_probe), load_id)
-        probes, ticks = self._probes.read_load(load_id), self._ticks.read_load(load_id)
-
-        # One moment in every hour of the horizon is enough to name the partitions that it reaches.
-        step = F.explode(F.lit([*range(0, self._horizon, HOUR), self._horizon])).alias("step")
-        ahead = probes.select("as_of", step).selectExpr("try_add(as_of, step) AS computed_at")
-        behind = ticks.select("computed_at", step).selectExpr("try_subtract(computed_at, step) AS as_of")
-        following, waiting = self._ticks.read_near(ahead), self._probes.read_near(behind)
-        gains = (
-            probes.selectExpr("probe_id", "0L AS matched", "0L AS total")
-            .union(self._pair(probes, following))
-            .union(self._pair(waiting.where(F.col("load_id") != load_id), ticks))
-        )
-        self._gains.append(merge_rates(gains, "probe_id"), load_id)
+        self._outcomes.append(merge_rates(batch, "probe_id", "as_of"), load_id)
 
     def result(self) -> DataFrame:
-        return merge_rates(self._gains.read(), "probe_id")
-
-    def _pair(self, probes: DataFrame, ticks: DataFrame) -> DataFrame:
-        """A probe's horizon touches two aligned stretches of its own length, so this is an equi-join."""
-        own = floor_to("as_of", self._horizon)
-        asked = probes.withColumn("stretch", F.explode(F.array(own, F.try_add(own, F.lit(self._horizon)))))
-        return (
-            asked.join(ticks.withColumn("stretch", floor_to("computed_at", self._horizon)), [*_PLACE, "stretch"])
-            .where((F.col("computed_at") - F.col("as_of")).between(1, self._horizon))
-            .select("probe_id", "matched", "total")
-        )
+        return self._outcomes.read().drop("as_of", "slot")

@@ -5,20 +5,21 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import HOUR, floor_to
+from ridegauge.functions.clock import DAY, HOUR, floor_to
 from ridegauge.jobs.ingest import BadLineError
 from ridegauge.operators.attempts import side_points
+from ridegauge.operators.joins import sized_side
 from ridegauge.operators.lines import decode_lines, invalid_lines, valid_lines
-from ridegauge.operators.rates import TICK, attempt_rates, merge_rates, tick_rates
+from ridegauge.operators.rates import TICK, adding_up, attempt_rates, merge_rates, tick_rates
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.rate_store import TICK_RATE_SCHEMA, RateStore
-from ridegauge.sources.stored import StoredTable
 from ridegauge.sources.topic import RECORD_ID, Topic
-from ridegauge.streaming.job import StreamJob, cached
+from ridegauge.streaming.job import StreamJob, cached, slot_of
 
 BATCH_SECONDS = 60
 
-_RECORD_SCHEMA = "partition_id bigint, record_offset bigint, appended bigint, payload string"
+_RECORD_SCHEMA = "partition_id bigint, record_offset bigint, appended bigint"
+_RECORD_ID_BYTES = 64
 
 
 class _TopicRates(StreamJob):
@@ -31,18 +32,33 @@ class _TopicRates(StreamJob):
         records = topic.stream().select(*RECORD_ID, F.unix_seconds("appended_at").alias("appended"), "payload")
         super().__init__(records, location)
         self._zones, self._fail_on_bad_line = zones, fail_on_bad_line
-        self._consumed = self.timed_table("consumed", _RECORD_SCHEMA, "appended", HOUR) if topic.redelivers else None
-        self.quarantine = self.table("quarantine", f"{_RECORD_SCHEMA}, reason string")
+        schema = f"{_RECORD_SCHEMA}, deliveries bigint, is_known boolean"
+        self._consumed = self.timed_table("consumed", schema, "appended", HOUR) if topic.redelivers else None
+        self.quarantine = self.table("quarantine", f"{_RECORD_SCHEMA}, payload string, reason string")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         if self._consumed:
-            batch = self._consumed.append_unseen(batch.distinct(), RECORD_ID, "appended", load_id)
+            batch = self._first_deliveries(batch, load_id)
         with cached(decode_lines(batch, "payload")) as decoded:
             if self._fail_on_bad_line and (bad := invalid_lines(decoded).first()):
                 raise BadLineError(f"partition {bad.partition_id}, offset {bad.record_offset}: {bad.reason}")
             self.quarantine.append(invalid_lines(decoded), load_id)
             self._store(self._zones.locate(side_points(valid_lines(decoded))), load_id)
 
+    def _first_deliveries(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """Only ids are compared and remembered. While few records come again, no other payload is shuffled."""
+        record = [*RECORD_ID, "appended"]
+        if not self._consumed.has_load(load_id):
+            earlier = self._consumed.read_near(batch, "appended").select(*record, F.lit(True).alias("is_known"))
+            both = batch.select(*record, F.lit(False).alias("is_known")).union(earlier).groupBy(*record)
+            tally = both.agg(F.count_if(~F.col("is_known")).alias("deliveries"), F.max("is_known").alias("is_known"))
+            self._consumed.append(tally.where("deliveries > 0"), load_id)
+        again = self._consumed.read_load(load_id).where("is_known OR deliveries > 1")
+        size_bound = again.count() * _RECORD_ID_BYTES
+        only_once = batch.join(sized_side(again, size_bound), list(RECORD_ID), "left_anti")
+        doubled = batch.join(sized_side(again.where("NOT is_known"), size_bound), list(RECORD_ID), "left_semi")
+        return only_once.union(doubled.distinct()) if size_bound else batch
+
     @abstractmethod
     def _store(self, located: DataFrame, load_id: str) -> None:
         """Count one batch's located points."""
@@ -65,27 +81,45 @@ class BatchRates(_TopicRates):
     ):
         super().__init__(topic, zones, location, fail_on_bad_line)
         self._batch_seconds = batch_seconds
-        schema = f"batch_start bigint, {TICK_RATE_SCHEMA}"
-        self._rates = StoredTable(self.spark, f"{location}/rates", schema, {"side": F.col("side")})
+        # A batch can straddle two micro-batches, so its parts are added up.
+        self.rates = self.table(
+            "rates",
+            f"batch_start bigint, {TICK_RATE_SCHEMA}, slot bigint",
+            partition_by={"side": F.col("side"), "slot": slot_of("batch_start", DAY)},
+            combine=adding_up("batch_start", *TICK, "slot"),
+        )
 
     def _store(self, located: DataFrame, load_id: str) -> None:
         batch_start = floor_to("appended", self._batch_seconds).alias("batch_start")
-        self._rates.append(attempt_rates(located, batch_start, *TICK), load_id)
+        self.rates.append(attempt_rates(located, batch_start, *TICK), load_id)
 
     def result(self) -> DataFrame:
-        """A batch can straddle two micro-batches, so its parts are added up."""
-        return merge_rates(self._rates.read(), "batch_start", *TICK)
+        return self.rates.read().drop("slot")
 
 
 class RunningRates(_TopicRates):
-    """Keep one rate per side, zone and tick in a rate store, by adding each batch's counts to it."""
+    """Keep one rate per side, zone and tick in a rate store, by default `<location>/rates`, by adding counts to it.
+
+    If the job resumes with other zones, or under another `zones_label`, it stores its rates under a new zoning,
+    and the earlier ones keep their shapes.
+    """
 
-    def __init__(self, topic: Topic, zones: ShapeIndex, location: str, fail_on_bad_line: bool = False):
+    def __init__(
+        self,
+        topic: Topic,
+        zones: ShapeIndex,
+        location: str,
+        fail_on_bad_line: bool = False,
+        store: RateStore | None = None,
+        zones_label: str = "zones",
+    ):
         super().__init__(topic, zones, location, fail_on_bad_line)
-        self.store = RateStore(self.spark, f"{location}/rates")
+        self.store = store or RateStore(self.spark, f"{self.location}/rates")
+        self.zoning = self.store.register(zones, zones_label)
 
     def _store(self, located: DataFrame, load_id: str) -> None:
-        self.store.add(tick_rates(located), load_id)
+        self.store.add(tick_rates(located), self.zoning, load_id)
 
     def result(self) -> DataFrame:
-        return self.store.read().drop("rate_day")
+        """The rates by zone name, whatever their zoning."""
+        return merge_rates(self.store.read(), *TICK)

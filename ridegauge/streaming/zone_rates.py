@@ -1,31 +1,37 @@
 """Jobs that keep views of each zone's rates: final per period, over a sliding window, and smoothed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.functions import smoothing
-from ridegauge.functions.clock import PERIOD, period_start, received_later_than, seconds_rounded_up
+from ridegauge.functions.clock import DAY, HOUR, PERIOD, period_start, received_later_than, seconds_rounded_up
 from ridegauge.operators import history
 from ridegauge.operators.attempts import side_points, usable_attempts
 from ridegauge.operators.rates import adding_up, attempt_rates, presence
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.inputs import SCHEMAS
 from ridegauge.sources.rate_store import RATE_SCHEMA
-from ridegauge.sources.stored import new_load_id
 from ridegauge.streaming.entity_rates import EntityRates
-from ridegauge.streaming.job import StreamJob, cached
+from ridegauge.streaming.job import StreamJob, cached, slots_from
 
 _PERIOD_KEYS = ("side", "zone_name", "period_start")
+_BELOW = "below."
+
+
+class OutOfOrderError(RuntimeError):
+    """A timely attempt was delivered after its period had been declared complete."""
 
 
 class FinalPeriodRates(StreamJob):
     """Publish each period's attempt rates per side and zone once, and never change them.
 
     An attempt counts if it was received at most `lateness` seconds after its period's end. That is a
-    property of the row, so unlike a watermark it does not depend on batching, and what it leaves out is
-    kept in `set_aside`. A period is published once an attempt has come that was received after that
-    deadline, plus `disorder` seconds for a source that does not deliver in the order of `received_at`.
-    A timely attempt that still turns up after that is set aside too, with a reason of its own.
+    property of the row, so it depends neither on batching nor on order, and what it leaves out is kept in
+    `set_aside`. No row can show that others are not still to come, so a period is published only when
+    `complete_until` or `close` says so.
+
+    For a source that delivers in the order of `received_at`, give or take `disorder` seconds, the job can say so
+    itself. Whoever said it, a timely attempt for a published period stops the job with `OutOfOrderError`.
     """
 
     def __init__(
@@ -35,41 +41,58 @@ class FinalPeriodRates(StreamJob):
         location: str,
         period: int = PERIOD,
         lateness: int = 600,
-        disorder: int = 0,
+        disorder: int | None = None,
     ):
         super().__init__(usable_attempts(attempts).select("*", period_start(period)), location)
         self._zones, self._deadline, self._disorder = zones, period + lateness, disorder
         schema = f"side string, zone_name string, period_start bigint, {RATE_SCHEMA}"
-        self._open = self.table("open", schema)
-        self._published = self.table("rates", schema)
-        self.set_aside = self.table("set_aside", f"{SCHEMAS['attempts']}, reason string")
+        summed = adding_up(*_PERIOD_KEYS, "slot")
+        self._counts = self.timed_table("counts", schema, "period_start", HOUR, combine=summed)
+        self._published = self.timed_table("rates", schema, "period_start", DAY)
+        self.set_aside = self.table("set_aside", SCHEMAS["attempts"])
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        is_open = self._is_unpublished()
-        too_late = received_later_than(F.col("period_start"), self._deadline)
-        reason = F.when(too_late, "too_late").when(~is_open, "after_publication")
-        add_up = adding_up(*_PERIOD_KEYS)
-        with cached(batch.withColumn("reason", reason)) as judged:
-            self.set_aside.append(judged.where("reason IS NOT NULL"), load_id)
-            counts = attempt_rates(self._zones.locate(side_points(judged.where("reason IS NULL"))), *_PERIOD_KEYS)
-            self._open.merge(counts, lambda stored, more: add_up(stored.where(is_open), more), load_id)
-            now = judged.agg(F.max(seconds_rounded_up("received_at"))).first()[0]
-        if now is not None:
-            is_due = F.col("period_start") < now - self._deadline - self._disorder
-            self._published.append(self._open.read().where(is_open & is_due), load_id)
+        is_timely = ~received_later_than(F.col("period_start"), self._deadline)
+        with cached(batch.withColumn("is_timely", is_timely.eqNullSafe(True))) as judged:
+            timely_period = F.when(F.col("is_timely"), F.col("period_start"))
+            earliest, now = judged.agg(F.min(timely_period), F.max(seconds_rounded_up("received_at"))).first()
+            if earliest is not None and earliest < self._published_below() and not self._counts.has_load(load_id):
+                raise OutOfOrderError(f"a timely attempt came for the period from {earliest}, which is published")
+            self.set_aside.append(judged.where("NOT is_timely"), load_id)
+            located = self._zones.locate(side_points(judged.where("is_timely")))
+            self._counts.append(attempt_rates(located, *_PERIOD_KEYS), load_id)
+        if self._disorder is not None and now is not None:
+            self._publish_below(now - self._disorder - self._deadline)
+
+    def complete_until(self, received: int) -> DataFrame:
+        """Say that all attempts received before a time are in the input: catch up, and publish what that finishes."""
+        self._process_available()
+        self._publish_below(received - self._deadline)
+        return self.result()
 
     def close(self) -> DataFrame:
-        """Publish the periods that are still open."""
-        self._published.append(self._open.read().where(self._is_unpublished()), new_load_id())
+        """Catch up, and publish the periods that are still open."""
+        self._process_available()
+        last = self._unpublished().agg(F.max("period_start")).first()[0]
+        if last is not None:
+            self._publish_below(last + 1)
         return self.result()
 
     def result(self) -> DataFrame:
-        return self._published.read()
+        return self._published.read().drop("slot")
+
+    def _publish_below(self, limit: int) -> None:
+        if limit > self._published_below():
+            self._published.append(self._unpublished().where(F.col("period_start") < limit), f"{_BELOW}{limit}")
+
+    def _published_below(self) -> int:
+        """Each publication is named by its limit, so the rates and the progress are one write."""
+        limits = [int(name.removeprefix(_BELOW)) for name in self._published.load_ids() if name.startswith(_BELOW)]
+        return max(limits, default=-(2**63))
 
-    def _is_unpublished(self) -> Column:
-        """Periods are published in order, so the published table itself says how far that has got."""
-        latest = self._published.read().agg(F.max("period_start")).first()[0]
-        return F.lit(True) if latest is None else F.col("period_start") > latest
+    def _unpublished(self) -> DataFrame:
+        start = self._published_below()
+        return self._counts.read(slots_from(start, HOUR)).where(F.col("period_start") >= start)
 
 
 class SlidingRates(StreamJob):
@@ -102,23 +125,23 @@ class SmoothedRates(StreamJob):
             "rates",
             "side string, zone_name string, n_seen bigint, n_rates bigint, newest_at bigint, result double, "
             "newest array<struct<age: bigint, doc_id: bigint, computed_at: bigint, rate: double>>",
+            combine=self._combine,
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         document = F.struct(F.bitwise_not("computed_at").alias("age"), "doc_id", "computed_at", "rate")
         newest = history.newest_per(batch, history.SERIES, self._p).withColumn("newest", F.array(document))
         seen = batch.groupBy(*history.SERIES).agg(F.count("*").alias("n_seen"))
-        self._current.merge(newest.unionByName(seen, allowMissingColumns=True), self._combine, load_id)
+        self._current.append(self._combine(newest.unionByName(seen, allowMissingColumns=True)), load_id)
 
     def result(self) -> DataFrame:
         return self._current.read().drop("newest")
 
-    def _combine(self, stored: DataFrame, more: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         newest = F.slice(F.sort_array(F.flatten(F.collect_list("newest"))), 1, self._p)
         terms = F.transform("newest.rate", lambda rate, recency: smoothing.weight(self._alpha, recency) * rate)
         return (
-            stored.unionByName(more, allowMissingColumns=True)
-            .groupBy(*history.SERIES)
+            parts.groupBy(*history.SERIES)
             .agg(F.sum("n_seen").alias("n_seen"), newest.alias("newest"))
             .withColumns(
                 {

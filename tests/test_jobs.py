@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 
 from ridegauge import cli
 from ridegauge.jobs import ingest, store
+from ridegauge.sources.documents import DocumentStore
 from ridegauge.sources.inputs import read_table
+from ridegauge.sources.landing import list_files, open_bucket, read_files
 from ridegauge.sources.rate_store import RateStore
+from ridegauge.sources.stored import StoredTable
 from ridegauge.sources.topic import FolderTopic
 from tests.compare import assert_rows
-from tests.rows import DAY, T0, TWO_SQUARES, attempt, box, deliver, geojson, instant, line_of, table, write_files
+from tests.rows import DAY, T0, TWO_SQUARES, attempt, box, deliver, geojson, instant, line_of, table, wkt, write_files
 
 HIT, MISS = line_of(attempt(match=True)), line_of(attempt())
 FILES = {
@@ -47,10 +50,10 @@ def json_lines(folder: Path) -> list[dict]:
 def test_files_become_messages_then_rates_then_answers(site, capsys):
     run("publish @/bucket @/topic", site)
     run("aggregate @/topic @/zones.psv @/live --once", site)
-    run(f"lookup @/live/rates request 0.5 0.5 {T0} --alpha 0.5 --zones @/zones.psv", site)
+    run(f"lookup @/live/rates request 0.5 0.5 {T0} --alpha 0.5", site)
     assert json.loads(capsys.readouterr().out) == {"n_rates": 1, "result": 0.125}
 
-    run("export @/live/rates @/zones.psv @/documents", site)
+    run("export @/live/rates @/documents", site)
     document = {"polygonName": "west", "computeAt": T0, "rate": 0.25, "polygon": geojson(box(0, 0, 1, 1))}
     assert json_lines(site / "documents/requestRate") == json_lines(site / "documents/driverRate") == [document]
 
@@ -63,7 +66,55 @@ def test_only_lost_attempts_are_sent_again(spark, site):
     run("publish @/bucket @/topic --file-limit 1", site)
     for _ in range(2):
         run("resend @/bucket @/topic", site)
-    assert_rows(FolderTopic(spark, f"{site}/topic").read().select("payload"), [(MISS,), ("broken",), (MISS,), (HIT,)])
+    payloads = FolderTopic(spark, f"{site}/topic").read().select("payload")
+    assert_rows(payloads, [(MISS,), ("broken",), (MISS,), (HIT,), (MISS,)])
+
+
+def test_repaired_rates_equal_those_of_a_clean_publish(spark, site):
+    write_files(site / "bucket", {"data/z.csv": f"{HIT}\n" * 5000 + "lost and broken"})
+    for name, limit in [("clean", -1), ("lossy", 1)]:
+        run(f"publish @/bucket @/{name}-topic --file-limit {limit}", site)
+        run(f"aggregate @/{name}-topic @/zones.psv @/{name} --once", site)
+    for _ in range(2):
+        run("repair @/bucket @/lossy-topic @/zones.psv @/lossy", site)
+    clean, repaired = (RateStore(spark, f"{site}/{name}/rates").read().collect() for name in ("clean", "lossy"))
+    assert sorted(repaired) == sorted(clean) and (clean[0].matched, clean[0].total) == (5001, 5004)
+    assert_rows(StoredTable(spark, f"{site}/lossy/unsent_invalid", "line_text string").read(), [("lost and broken",)])
+
+
+@pytest.mark.parametrize("settings", ["--rates-format orc", '--rates-format csv --rates-options {"sep":";"}'])
+def test_a_rate_keeps_its_shape_when_its_zone_is_redrawn(site, capsys, settings):
+    for number, (ring, line) in enumerate([(box(0, 0, 1, 1), HIT), (box(0.4, 0.4, 3, 3), MISS)]):
+        write_files(site, {"zones.psv": f"{wkt(ring)}|west", f"night{number}/data.csv": line})
+        run(f"publish @/night{number} @/topic", site)
+        run(f"aggregate @/topic @/zones.psv @/live --once {settings}", site)
+    for place, n_rates, result in [(0.1, 1, 0.5), (0.5, 2, 0.5), (2.0, 1, 0.0), (4.0, 0, 0.0)]:
+        run(f"lookup @/live/rates request {place} {place} {T0} --alpha 0.5 {settings}", site)
+        assert json.loads(capsys.readouterr().out) == {"n_rates": n_rates, "result": result}
+    run(f"export @/live/rates @/documents {settings}", site)
+    shapes = {document["rate"]: document["polygon"] for document in json_lines(site / "documents/requestRate")}
+    assert shapes == {1.0: geojson(box(0, 0, 1, 1)), 0.0: geojson(box(0.4, 0.4, 3, 3))}
+
+
+def test_a_stopped_move_is_finished_and_a_wrong_destination_is_noticed(spark, site, capsys):
+    rows = [(i, side, " Zoné", T0, 1 / 3, geojson(box(0, 0, 1, 1))) for i, side in enumerate(["request", "driver"] * 2)]
+    documents, target = table(spark, "rate_history", rows), DocumentStore(spark, f"{site}/moved", "orc")
+    target.write(documents, "driver")
+    for _ in range(2):
+        assert sorted(store.migrate(documents, target).collect()) == sorted(documents.collect())
+    run(f"lookup @/moved driver 0.5 0.5 {T0} --alpha 1 --rates-format orc", site)
+    assert json.loads(capsys.readouterr().out) == {"n_rates": 2, "result": 1 / 3}
+    with pytest.raises(store.MigrationError):
+        store.migrate(documents.replace(" Zoné", "Zoné"), target)
+
+
+def test_a_later_cutoff_adds_to_the_archive_and_the_same_one_moves_nothing(spark, site):
+    shapes = [box(0, 0, 2, 2), *[box(0, 0, 1, 1)] * 5]
+    deliver(site, "rate_history", [(i, "request", "west", i, 0.5, geojson(ring)) for i, ring in enumerate(shapes)])
+    for source, cutoff, archived in [("rate_history.parquet", 3, [1]), ("live", 3, [1]), ("live", 5, [1, 2, 3])]:
+        run(f"archive @/{source} @/live @/archive {cutoff} --depth 1", site)
+        for tier, ids in [("live", {*range(6)} - {*archived}), ("archive", archived)]:
+            assert_rows(read_table(spark, "rate_history", f"{site}/{tier}").select("doc_id"), [(i,) for i in ids])
 
 
 def test_a_strict_aggregation_stops_at_a_bad_message(spark, site):
@@ -96,7 +147,7 @@ def test_a_folder_that_cannot_be_listed_fails_the_job(spark, site):
 
 def test_a_lookup_in_a_store_that_is_not_there_fails(site):
     with pytest.raises(FileNotFoundError, match="no rate store"):
-        run(f"lookup @/nowhere request 0.5 0.5 {T0} --zones @/zones.psv", site)
+        run(f"lookup @/nowhere request 0.5 0.5 {T0}", site)
 
 
 def test_a_strict_load_takes_nothing_from_a_file_with_a_bad_line(spark, site):
@@ -108,6 +159,13 @@ def test_a_strict_load_takes_nothing_from_a_file_with_a_bad_line(spark, site):
     assert_rows(spark.read.parquet(f"{site}/out/refused").select("file_text"), [(FILES["data/_b.csv"],)])
 
 
+def test_lines_are_numbered_through_the_chunks_of_a_large_file(spark, site):
+    write_files(site / "large", {"data.csv": f"{HIT}\n" * 20 + f"broken\n{HIT}"})
+    bucket = open_bucket(spark, f"{site}/large")
+    report = ingest.load_strictly(read_files(list_files(spark, bucket), bucket, chunk_bytes=100), f"{site}/out")
+    assert_rows(report, [("data.csv", 22, 1, 21, 0)])
+
+
 def test_a_backfill_replaces_its_own_days_and_no_others(spark, site):
     deliver(site / "old", "attempts", [attempt(at=T0 + day * DAY) for day in range(4)])
     deliver(site / "new", "attempts", [attempt(match=True, at=T0 + day * DAY) for day in (0, 1, 3)])

@@ -126,3 +126,14 @@ def test_windows_see_across_blocks_and_stretches(spark, many_tasks, lopsided):
 
     stepped = with_previous(rows, ["key"], ["t"], floor_to("t", 20)).select("key", "previous.t", "t")
     assert_rows(stepped, [(key, *step) for key, ts in times.items() for step in pairwise([None, *ts])])
+
+
+def test_a_call_skips_any_number_of_rates_that_were_stored_after_it(spark, two_squares):
+    rates = [("request", "west", T0 - age, T0 + (999 if 1 <= age <= 400 else 0), age / 1000) for age in range(500)]
+    probes = [(i, "request", *INSIDE, T0, 3, 1.0 - i / 2, T0 + delay) for i, delay in enumerate([999, 0, -1])]
+    answers = lookups.scores_as_seen(
+        frame(spark, "probe_id side longitude latitude as_of p alpha asked_at", probes),
+        frame(spark, "side zone_name computed_at stored_at rate", rates),
+        two_squares,
+    )
+    assert_rows(answers.drop("asked_at"), [(0, 3, 0.0), (1, 3, 0.401 / 4 + 0.402 / 8), (2, 0, 0.0)])

@@ -1,15 +1,20 @@
 """The properties of plans that the library's behaviour at scale rests on."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 
+from ridegauge.jobs.answers import look_up_stored
 from ridegauge.jobs.store import backfill
 from ridegauge.operators.joins import join_summary
 from ridegauge.plans import fleet, heatmaps, ingest, lookups, rates
 from ridegauge.plans.inputs import Inputs
+from ridegauge.sources import scratch
 from ridegauge.sources.rate_store import RateStore
+from tests.compare import assert_rows
+from tests.rows import DAY, T0, attempt, table
 
 
 def final_plan(result: DataFrame) -> str:
@@ -18,6 +23,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_in_full(result: DataFrame) -> str:
+    """The plan with all filters of its scans spelled out."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
@@ -74,3 +84,58 @@ def test_one_side_and_day_of_the_store_is_read_alone(spark, odd_dir, tmp_path):
     backfill(inputs.attempts(), inputs.zones(), store)
     plan = final_plan(store.read().where("side = 'request' AND rate_day = '2025-05-05'"))
     assert re.search(r"PartitionFilters: \[[^\]]*side[^\]]*rate_day", plan) and "DataFilters: []" in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list:
+    """The plans of the scratch tables that a test writes."""
+    plans, write_new = [], scratch.write_new
+
+    def note_and_write(rows: DataFrame, location: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return write_new(rows, location)
+
+    monkeypatch.setattr(scratch, "write_new", note_and_write)
+    return plans
+
+
+def sorted_types(plan) -> Iterator[str]:
+    """The row types that a plan sorts."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    if plan.nodeName() in ("Sort", "SortAggregate"):
+        yield plan.schema().catalogString()
+    for child in range(plan.children().size()):
+        yield from sorted_types(plan.children().apply(child))
+
+
+@pytest.mark.parametrize("query", [lookups.smoothed_probes, lookups.replay_distortion, lookups.smoothed_heatmap])
+def test_bulk_lookups_sort_no_polygon(spark, odd_dir, written_plans, query):
+    written_plans.append(query(spark, odd_dir)._jdf.queryExecution().executedPlan())
+    types = [row_type for plan in written_plans for row_type in sorted_types(plan)]
+    assert types and not any("array<array<double>>" in row_type for row_type in types)
+
+
+@pytest.mark.parametrize("query", [lookups.rates_at_point, lookups.smoothed_request_rate])
+def test_one_lookup_is_one_scan_without_python_or_a_copy(spark, odd_dir, written_plans, query):
+    plan = final_plan(query(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Python" not in plan and written_plans == []
+
+
+def test_one_lookup_in_the_store_reads_its_zone_and_its_last_days_only(spark, tmp_path, two_squares, written_plans):
+    store = RateStore(spark, str(tmp_path))
+    daily = table(spark, "attempts", [attempt(match=True, at=T0 + day * DAY) for day in range(30)])
+    backfill(daily, two_squares, store)
+    reply = look_up_stored(store, "request", 0.5, 0.5, T0 + 20 * DAY, 3, 0.5)
+    assert_rows(reply, [(3, 0.875)])
+    plan = plan_in_full(reply)
+    assert re.search(r"PartitionFilters: .*rate_day#\d+ >= 2025-05-22", plan) and "EqualTo(zone_name,west)" in plan
+    assert "TakeOrdered" in plan and "Python" not in plan and written_plans == []
+    assert len(reply.inputFiles()) == 8
+    assert_rows(look_up_stored(store, "request", 0.5, 0.5, 2**63 - 1, 0, 1.0), [(30, 1.0)])
+
+
+def test_the_file_limit_reaches_the_scan_of_the_texts(spark, odd_dir, written_plans):
+    lines = ingest.scan_first_files(spark, odd_dir, file_limit=3)
+    plan = plan_in_full(lines)
+    assert "LessThanOrEqual(object_key" in plan and len(written_plans) == 1

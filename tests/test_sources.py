@@ -11,39 +11,41 @@ from pyspark.sql import functions as F
 
 from ridegauge.operators.lines import file_lines
 from ridegauge.sources import landing
-from ridegauge.sources.scratch import materialize, scratch_folder, scratch_scope
+from ridegauge.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from ridegauge.sources.stored import StoredTable
 from ridegauge.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from ridegauge.streaming.files import SquareRates
 from tests.compare import assert_rows
 from tests.rows import frame, write_files
 
 
+def add_up(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("key", "tens").agg(F.sum("n").alias("n"))
+
+
 @pytest.fixture
 def counts(spark, tmp_path) -> StoredTable:
     """A table with rows in the partitions 0, 1 and null."""
     partition_by = {"tens": F.expr("key DIV 10")}
-    stored = StoredTable(spark, f"{tmp_path}/a table", "key bigint, n bigint, tens bigint", partition_by)
+    stored = StoredTable(spark, f"{tmp_path}/a table", "key bigint, n bigint, tens bigint", partition_by, add_up)
     assert stored.read().collect() == []
     stored.append(frame(spark, "key n", [(1, 1), (11, 1), (None, 1)]), "first")
     return stored
 
 
-def add_up(stored: DataFrame, more: DataFrame) -> DataFrame:
-    return stored.unionByName(more).groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, counts):
+def test_an_update_is_appended_once_and_combined_when_read(spark, counts):
     before = counts.read()
     for _ in range(2):
-        counts.merge(frame(spark, "key n", [(1, 5), (2, 5), (None, 5), (25, 5)]), add_up, "second")
+        counts.append(frame(spark, "key n", [(1, 5), (2, 5), (None, 5), (25, 5)]), "second")
     assert_rows(counts.read(), [(1, 6, 0), (2, 5, 0), (11, 1, 1), (25, 5, 2), (None, 6, None)])
     assert_rows(before.drop("tens"), [(1, 1), (11, 1), (None, 1)])
-    assert [path.rpartition("first/")[2][:6] for path in counts.superseded()] == ["tens=0", "tens=_"]
+    assert counts.read_load("second").count() == 4 and counts.superseded() == []
 
 
-def test_a_merge_can_empty_a_partition(spark, counts):
-    counts.merge(frame(spark, "key", [(11,)]), lambda stored, gone: stored.join(gone, "key", "left_anti"), "second")
+def test_a_replacement_can_empty_a_partition(spark, counts):
+    counts.replace(counts.read().limit(0), "second", lambda partition: partition["tens"] == "1")
     assert_rows(counts.read().select("key"), [(1,), (None,)])
+    assert [path.rpartition("first/")[2] for path in counts.superseded()] == ["tens=1"]
 
 
 def test_a_failed_load_changes_nothing_and_can_be_retried(spark, counts):
@@ -64,9 +66,10 @@ def test_a_replay_gets_the_same_unseen_rows_back(spark, counts):
 
 def test_many_small_loads_are_gathered_and_still_remembered(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id bigint", max_loads=3)
-    for i in [*range(7), 0, 1]:
+    for i in [*range(50), 0, 1]:
         stored.append(spark.range(i, i + 1, numPartitions=1), str(i))
-    assert_rows(stored.read(), [(i,) for i in range(7)])
+    stored = StoredTable(spark, str(tmp_path), "id bigint")
+    assert_rows(stored.read(), [(i,) for i in range(50)])
     assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 3
     assert_rows(stored.read_load("1"), [(1,)])
 
@@ -86,6 +89,14 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert lasting.exists() and not stored.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, scratch = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (given, scratch)]
+    release(given, scratch)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -96,16 +107,41 @@ def test_the_listing_includes_hidden_and_empty_files_at_any_depth(spark, tmp_pat
     wanted = {"data.csv": "x", "data/_a.csv": "", "data-2/.b/c [1].csv": "é"}
     wanted |= {f"data/many/{i}/deep/file.csv": "y" for i in range(300)}
     write_files(tmp_path, wanted | {"data/a.CSV": "", "data/a.csv.tmp": "", "old/data/a.csv": ""})
-    files = landing.list_files(spark, str(tmp_path))
-    assert_rows(landing.read_files(files, str(tmp_path), chunk_bytes=None), wanted.items())
-    assert landing.list_files(spark, f"file://{tmp_path}", "data/many/29").count() == 11
+    bucket = landing.open_bucket(spark, str(tmp_path))
+    assert_rows(landing.read_files(landing.list_files(spark, bucket), bucket).drop("start"), wanted.items())
+    assert landing.list_files(spark, landing.open_bucket(spark, f"file://{tmp_path}", "data/many/29")).count() == 11
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./shared", f"file://{tmp_path}")
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        bucket = landing.open_bucket(spark, "/shared/bucket")
+        job = SquareRates(spark, bucket, "/shared/job")
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+    assert (bucket.location, job.location) == ("viewfs://cluster/shared/bucket", "viewfs://cluster/shared/job")
+    assert (tmp_path / "job/ledger").is_dir()
+
+
+def test_a_bucket_takes_its_settings_from_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint.region", "eu-west-1")
+    assert landing.open_bucket(session, str(tmp_path)).s3_settings == {"region": "eu-west-1"}
+    session.conf.set("fs.s3a.aws.credentials.provider", "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider")
+    settings = landing.open_bucket(session, str(tmp_path), region="eu-west-3").s3_settings
+    assert settings == {"region": "eu-west-3", "anonymous": True}
+    files, root = landing.Bucket("s3a://rides/raw", "data", settings).opened
+    assert (files.region, root) == ("eu-west-3", "rides/raw")
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7])
 def test_a_file_read_in_chunks_gives_each_line_once(spark, tmp_path, chunk_bytes):
     lines = ["", "a", "", "", "é北" * 9, "b\rc", "sixsix", "", "last"]
     write_files(tmp_path, {"data/lf.csv": "\n".join(lines), "data/crlf.csv": "\r\n".join([*lines, ""])})
-    files = landing.read_files(landing.list_files(spark, str(tmp_path)), str(tmp_path), chunk_bytes)
+    bucket = landing.open_bucket(spark, str(tmp_path))
+    files = landing.read_files(landing.list_files(spark, bucket), bucket, chunk_bytes)
     assert_rows(file_lines(files).select("line_text"), [(line,) for line in lines * 2])
 
 

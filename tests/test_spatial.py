@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridegauge.functions import geometry
 from ridegauge.operators import zoning
 from ridegauge.operators.attempts import side_points
 from ridegauge.operators.rates import TICK, entity_rates, tick_rates
@@ -15,9 +16,11 @@ from ridegauge.operators.trapezoids import cut_shape
 from ridegauge.operators.zones import draft_zones, index_zones, zone_polygons
 from ridegauge.plans.inputs import Inputs
 from ridegauge.plans.zoning import zone_overlap_audit
+from ridegauge.sources.topic import FolderTopic
+from ridegauge.streaming.topic_rates import BatchRates
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.rows import T0, attempt, box, frame, table, wkt
+from tests.rows import T0, attempt, box, deliver, frame, instant, line_of, table, wkt
 
 # Four zones; then the vertex they share, a point inside one, two outer vertices, and a point in none.
 QUARTERS = [
@@ -34,6 +37,21 @@ IN_NW = (48.915516, 2.241223)
 NE_CORNER = (49.094375, 2.670597)
 NW_CORNER = (48.961241, 2.113474)
 ABROAD = (45.506651, -73.5643)
+SEVEN_ATTEMPTS = [
+    attempt("r1", "d1", True, pickup=IN_NW),
+    attempt("r2", "d2", False, pickup=IN_NW),
+    attempt("r3", "d3", True, pickup=NE_CORNER),
+    attempt("r4", "d4", False, pickup=NE_CORNER),
+    attempt("r3", "d3", True, pickup=NE_CORNER, car=NW_CORNER),
+    attempt("r4", "d4", True, pickup=NE_CORNER, car=NW_CORNER),
+    attempt("r4", "d4", False, pickup=ABROAD),
+]
+THEIR_RATES = [
+    ("driver", "NE", T0, 1, 2, 0.5),
+    ("driver", "NW", T0, 3, 4, 0.75),
+    ("request", "NE", T0, 3, 4, 0.75),
+    ("request", "NW", T0, 1, 2, 0.5),
+]
 
 _vertices = st.lists(st.integers(0, 6).map(float), min_size=2, max_size=2)
 _rings = st.lists(_vertices, min_size=3, max_size=7).map(lambda ring: [*ring, ring[0]])
@@ -69,25 +87,28 @@ def test_a_jagged_ring_needs_about_as_many_trapezoids_as_it_has_vertices():
 
 
 def test_rates_count_points_on_vertices_and_drop_those_in_no_zone(spark):
-    rows = [
-        attempt("r1", "d1", True, pickup=IN_NW),
-        attempt("r2", "d2", False, pickup=IN_NW),
-        attempt("r3", "d3", True, pickup=NE_CORNER),
-        attempt("r4", "d4", False, pickup=NE_CORNER),
-        attempt("r3", "d3", True, pickup=NE_CORNER, car=NW_CORNER),
-        attempt("r4", "d4", True, pickup=NE_CORNER, car=NW_CORNER),
-        attempt("r4", "d4", False, pickup=ABROAD),
-    ]
-    located = index_zones(table(spark, "zones", QUARTERS)).locate(side_points(table(spark, "attempts", rows)))
-    assert sorted(tick_rates(located).collect()) == [
-        ("driver", "NE", T0, 1, 2, 0.5),
-        ("driver", "NW", T0, 3, 4, 0.75),
-        ("request", "NE", T0, 3, 4, 0.75),
-        ("request", "NW", T0, 1, 2, 0.5),
-    ]
+    located = index_zones(table(spark, "zones", QUARTERS)).locate(side_points(table(spark, "attempts", SEVEN_ATTEMPTS)))
+    assert sorted(tick_rates(located).collect()) == THEIR_RATES
     assert [row.rate for row in sorted(entity_rates(located, *TICK).collect())] == [0.5, 0.75, 1.0, 0.5]
 
 
+def test_the_same_attempts_give_the_same_rates_as_lines_on_the_topic(spark, tmp_path):
+    records = [("matching-data", 0, offset, instant(T0), line_of(row)) for offset, row in enumerate(SEVEN_ATTEMPTS)]
+    deliver(tmp_path, "topic_records", records)
+    topic, zones = FolderTopic(spark, f"{tmp_path}/topic_records.parquet"), index_zones(table(spark, "zones", QUARTERS))
+    assert sorted(BatchRates(topic, zones, f"{tmp_path}/out").catch_up().drop("batch_start").collect()) == THEIR_RATES
+
+
+@pytest.mark.parametrize("point", [(3.0, 3.0), (2.5, 3.0), (1.5, 4.5), (0.0, 6.0), (math.nan, 3.0)])
+def test_one_point_is_tested_against_many_polygons_without_an_index(spark, point):
+    rng = random.Random(11)
+    rings = [[[float(rng.randrange(7)) for _ in "xy"] for _ in range(rng.randint(3, 6))] for _ in range(600)]
+    polygons = [[[*ring, ring[0]] for ring in rings[i : i + 1 + i % 2]] for i in range(600)]
+    covering = frame(spark, "id rings", enumerate(polygons)).where(geometry.covers("rings", *point))
+    expected = [(i,) for i, own in enumerate(polygons) if math.isfinite(point[0]) and brute_force.covers(own, *point)]
+    assert_rows(covering.select("id"), expected)
+
+
 def test_a_shared_vertex_is_in_every_zone_and_a_non_finite_point_in_none(spark):
     points = [(1, *CENTRE), (2, *IN_NW[::-1]), (3, math.nan, 2.3), (4, 48.9, math.inf), (5, None, None)]
     zones = index_zones(table(spark, "zones", QUARTERS))

@@ -1,12 +1,14 @@
 """Streaming jobs give the same result however their input is cut up, and wherever they are interrupted."""
 
 import random
-from collections import Counter
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,21 +17,23 @@ from ridegauge.plans import streams_sql
 from ridegauge.plans.inputs import Inputs
 from ridegauge.sources.folders import Folder
 from ridegauge.sources.inputs import table_location
+from ridegauge.sources.landing import open_bucket
 from ridegauge.sources.topic import FolderTopic
 from ridegauge.streaming import results_sql
 from ridegauge.streaming.entities import DriverSessions, FirstCopies, UnservedAlerts
 from ridegauge.streaming.files import FilePublisher, SquareRates
 from ridegauge.streaming.job import StreamJob
+from ridegauge.streaming.replies import LookupReplies
 from ridegauge.streaming.topic_rates import BatchRates, RunningRates
 from ridegauge.streaming.zone_rates import FinalPeriodRates
 from tests import odd_city
 from tests.compare import assert_matches_sql, assert_rows, side_by_side
-from tests.rows import DAY, T0, attempt, deliver, write_files
+from tests.rows import DAY, T0, attempt, deliver, instant, line_of, write_files
 
 MIDNIGHT = T0 + 4 * 3600
 
 
-def from_topic(job: type) -> Callable[[Inputs, str], StreamJob]:
+def from_topic(job: Callable[..., StreamJob]) -> Callable[[Inputs, str], StreamJob]:
     def build(tables: Inputs, output: str) -> StreamJob:
         return job(FolderTopic(tables.spark, table_location(tables.data_dir, "topic_records")), tables.zones(), output)
 
@@ -37,10 +41,19 @@ def from_topic(job: type) -> Callable[[Inputs, str], StreamJob]:
 
 
 def square_rates(tables: Inputs, output: str) -> StreamJob:
-    return SquareRates(tables.spark, f"{tables.data_dir}/bucket", output)
+    return SquareRates(tables.spark, open_bucket(tables.spark, f"{tables.data_dir}/bucket"), output)
 
 
-JOBS = LIVE_VIEWS | {"batches": from_topic(BatchRates), "running": from_topic(RunningRates), "squares": square_rates}
+def replies(tables: Inputs, output: str) -> StreamJob:
+    return from_topic(partial(LookupReplies, tables.stream("lookup_calls")))(tables, output)
+
+
+JOBS = LIVE_VIEWS | {
+    "batches": from_topic(BatchRates),
+    "running": from_topic(RunningRates),
+    "squares": square_rates,
+    "replies": replies,
+}
 RESULTS = {
     "final-rates": results_sql.FINAL_PERIOD_RATES,
     "sliding-rates": streams_sql.STREAM_SLIDING_RATES,
@@ -53,6 +66,7 @@ RESULTS = {
     "batches": streams_sql.AGGREGATE_TOPIC_BATCHES,
     "running": results_sql.RUNNING_RATES,
     "squares": results_sql.SQUARE_RATES,
+    "replies": streams_sql.STREAM_LOOKUP_REPLIES,
 }
 
 
@@ -77,7 +91,7 @@ def restart_until_done(build: Callable[[], StreamJob]) -> int:
         try:
             build().catch_up()
             return deaths
-        except StreamingQueryException as error:
+        except (StreamingQueryException, OSError) as error:
             assert "the job dies here" in str(error) and deaths < 20
 
 
@@ -85,10 +99,8 @@ def restart_until_done(build: Callable[[], StreamJob]) -> int:
 def outcomes(request, spark, fragile, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     tables, root = odd_city.build_tables(seed=2), tmp_path_factory.mktemp("streams")
 
-    def halves(job: str, name: str) -> tuple[list, list]:
+    def halves(name: str) -> tuple[list, list]:
         rows = random.Random(name).sample(tables[name], len(tables[name]))
-        if (job, name) == ("final-rates", "attempts"):
-            rows.sort(key=lambda row: row[-1])
         return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
     def check(job: str) -> None:
@@ -96,9 +108,9 @@ def outcomes(request, spark, fragile, tmp_path_factory) -> Iterator[dict[tuple,
         inputs, output = Inputs(spark, str(folder)), f"{folder}/out"
         deliver(folder, "zones", tables["zones"])
         for half in (0, 1):
-            for name in ("attempts", "probes", "rate_history", "topic_records", "landing_files"):
-                deliver(folder, name, halves(job, name)[half])
-            write_files(folder / "bucket", {key: text for key, _, text in halves(job, "landing_files")[half]})
+            for name in ("attempts", "probes", "rate_history", "topic_records", "landing_files", "lookup_calls"):
+                deliver(folder, name, halves(name)[half])
+            write_files(folder / "bucket", {key: text for key, _, text in halves("landing_files")[half]})
             assert (restart_until_done(lambda: JOBS[job](inputs, output)) > 0) == (output in fragile)
             fragile.add(output)
         fragile.remove(output)
@@ -112,11 +124,12 @@ def test_disorder_restarts_and_crashes_change_nothing(outcomes, case):
     outcomes[case].result()
 
 
-def test_each_file_is_published_once_a_few_at_a_time(spark, tmp_path, fragile):
+def test_each_file_is_published_once_a_few_at_a_time(spark, tmp_path, fragile, monkeypatch):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
 
     def publisher(run_id: str) -> FilePublisher:
-        return FilePublisher(spark, f"{tmp_path}/bucket", topic, f"{tmp_path}/out", files_per_fetch=2, run_id=run_id)
+        bucket = open_bucket(spark, f"{tmp_path}/bucket")
+        return FilePublisher(spark, bucket, topic, f"{tmp_path}/out", files_per_fetch=2, run_id=run_id)
 
     write_files(tmp_path / "bucket", {"data/m.csv": "a\nb\n", "data/_n.csv": "c", "data/o.csv": "d", "data/p.csv": ""})
     publisher("first").catch_up()
@@ -124,16 +137,58 @@ def test_each_file_is_published_once_a_few_at_a_time(spark, tmp_path, fragile):
 
     write_files(tmp_path / "bucket", {"data/a copy.csv": "a\nb\n"})
     fragile.add(str(tmp_path))
-    assert restart_until_done(lambda: publisher("second")) == 1
+    monkeypatch.chdir(tmp_path / "bucket")
+    assert restart_until_done(lambda: publisher("second")) == 2
     sent = [*[(line, "first") for line in "abcd"], *[(line, "second") for line in "ab"]]
     assert_rows(publisher("third").catch_up().select("payload", "run_id"), sent)
 
 
+def test_catching_up_ends_although_files_keep_landing(spark, tmp_path):
+    class BusyTopic(FolderTopic):
+        def publish(self, messages, load_id):
+            write_files(tmp_path / "bucket", {f"data/{load_id}.csv": "next"})
+            super().publish(messages, load_id)
+
+    write_files(tmp_path / "bucket", {"data/a.csv": "first"})
+    topic = BusyTopic(spark, f"{tmp_path}/topic")
+    job = FilePublisher(spark, open_bucket(spark, f"{tmp_path}/bucket"), topic, f"{tmp_path}/out")
+    assert [job.catch_up().count() for _ in range(2)] == [1, 2]
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    write_files(tmp_path / "bucket", {"data/a.csv": "first"})
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    queries = FilePublisher(spark, open_bucket(spark, f"{tmp_path}/bucket"), topic, f"{tmp_path}/out").start()
+    try:
+        deadline = time.monotonic() + 120
+        while (published := topic.read().count()) < 2 and time.monotonic() < deadline:
+            if published and not (tmp_path / "bucket/data/b.csv").exists():
+                (tmp_path / "bucket/data/b.csv").hardlink_to(tmp_path / "bucket/data/a.csv")
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(topic.read().select("object_key"), [("data/a.csv",), ("data/b.csv",)])
+
+
+def test_fifty_batches_write_and_keep_no_more_at_the_end_than_at_the_start(spark, tmp_path, two_squares):
+    for batch in range(50):
+        ticks = range(20 * batch, 20 * batch + 20)
+        records = [("matching-data", 0, tick, instant(T0 + tick), line_of(attempt(at=T0 + tick))) for tick in ticks]
+        deliver(tmp_path, "topic_records", records)
+    topic = FolderTopic(spark, f"{tmp_path}/topic_records.parquet", batch_bytes=1)
+    assert RunningRates(topic, two_squares, f"{tmp_path}/out").catch_up().count() == 2000
+    for name, rows in [("rates", 40), ("consumed", 20)]:
+        loads = [list(load.rglob("*.parquet")) for load in tmp_path.glob(f"out/{name}/load=*")]
+        assert len(loads) == 50 and all(len(files) <= 2 for files in loads)
+        assert {sum(pq.read_metadata(file).num_rows for file in files) for files in loads} == {rows}
+
+
 def test_no_line_stops_the_stream_and_bad_ones_are_quarantined(spark, tmp_path):
     # Made up for the test: valid lines at the limits of their types, and a corrupt one.
     lines = [f"m,r,1e308,-1e308,d,0,0,true,{time}" for time in (2**63 - 1, -(2**63), T0)]
     write_files(tmp_path / "bucket", {"data/a.csv": "\n".join([*lines, "m,r,1,2"])})
-    job = SquareRates(spark, f"{tmp_path}/bucket", f"{tmp_path}/out")
+    job = SquareRates(spark, open_bucket(spark, f"{tmp_path}/bucket"), f"{tmp_path}/out")
     assert ("driver", 0, 0, T0, 1, 1, 1.0) in job.catch_up().collect()
     assert_rows(job.quarantine.read(), [("data/a.csv", "m,r,1,2", "field_count")])
 
@@ -146,7 +201,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     assert len(list(tmp_path.glob("out/attempts/load=*"))) == 3
 
 
-def feed(spark, folder: Path, job: type, rows: list[tuple], *arguments) -> StreamJob:
+def feed(spark, folder: Path, job: Callable[..., StreamJob], rows: list[tuple], *arguments) -> StreamJob:
     """Deliver attempts, and let a new job object on the same location catch up with them."""
     deliver(folder, "attempts", rows)
     running = job(Inputs(spark, str(folder)).stream("attempts"), *arguments, f"{folder}/out")
@@ -170,15 +225,29 @@ def test_a_late_tick_joins_two_sessions_across_midnight(spark, tmp_path):
     assert joined.result().collect() == [("d", MIDNIGHT - 310, MIDNIGHT + 290, 3, 1)]
 
 
-def test_a_period_is_published_after_its_deadline_and_then_never_changes(spark, tmp_path, two_squares):
-    def published(job: FinalPeriodRates) -> list:
-        return sorted(job.result().where("side = 'request'").select("period_start", "total").collect())
+def published(job: FinalPeriodRates) -> list:
+    return sorted(job.result().where("side = 'request'").select("period_start", "total").collect())
 
-    assert published(feed(spark, tmp_path, FinalPeriodRates, [attempt(), attempt(delay=900)], two_squares)) == []
-    rows = [attempt(delay=900), attempt(delay=900.001), attempt(at=T0 + 600)]
-    assert published(feed(spark, tmp_path, FinalPeriodRates, rows, two_squares)) == [(T0, 3)]
-    job = feed(spark, tmp_path, FinalPeriodRates, [attempt()], two_squares)
+
+def test_a_period_waits_for_the_word_that_it_is_complete(spark, tmp_path, two_squares):
+    for row in [attempt(at=T0 + DAY), attempt(delay=900), attempt(delay=900.001), attempt(), attempt(at=T0 + 300)]:
+        deliver(tmp_path, "attempts", [row])
+    one_by_one = Inputs(spark, str(tmp_path)).stream("attempts", batch_bytes=1)
+    job = FinalPeriodRates(one_by_one, two_squares, f"{tmp_path}/out")
+    assert job.complete_until(T0 + 900).isEmpty()
+    job.complete_until(T0 + 901)
+    assert published(job) == [(T0, 2)]
     for _ in range(2):
         job.close()
-    assert published(job) == [(T0, 3), (T0 + 600, 1)]
-    assert Counter(row.reason for row in job.set_aside.read().collect()) == {"too_late": 1, "after_publication": 1}
+    assert published(job) == [(T0, 2), (T0 + 300, 1), (T0 + DAY, 1)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/rates/**/*.parquet")) == 6
+    assert job.set_aside.read().count() == 1
+
+
+def test_a_source_in_order_finishes_periods_itself_and_fails_if_it_breaks_the_order(spark, tmp_path, two_squares):
+    in_order = partial(FinalPeriodRates, disorder=0)
+    assert published(feed(spark, tmp_path, in_order, [attempt(), attempt(delay=900)], two_squares)) == []
+    rows = [attempt(delay=900), attempt(delay=900.001), attempt(at=T0 + 600)]
+    assert published(feed(spark, tmp_path, in_order, rows, two_squares)) == [(T0, 3)]
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        feed(spark, tmp_path, in_order, [attempt()], two_squares)
