@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ridegauge.llm.bin_completion import pack_lengths
 from ridegauge.llm.rows import unpack_row, whole_row
-from ridegauge.llm.texts import text_runs
+from ridegauge.llm.texts import text_slices
 from ridegauge.llm.tokens import ID_BYTES, pack_ids, text_encoder
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.scratch import materialize_measured
 
+_BYTES_AT_ONCE = 8 << 20
 _PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 _PLACE = pa.struct({"item": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
@@ -31,16 +32,15 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for batch in batches:
-            encode, done = encode or text_encoder(vocabulary), 0
-            for run in text_runs(batch["text"]):
+            encode = encode or text_encoder(vocabulary)
+            for run in text_slices(batch["text"], _BYTES_AT_ONCE):
                 owners, pieces = [], []
-                for owner, text in enumerate(run, done):
-                    ids = encode(text) + end
+                for owner, ids in enumerate(encode(batch["text"][run]), run.start):
+                    ids = ids.as_py() + end
                     for piece, start in enumerate(range(0, len(ids), piece_bytes)):
                         own = ids[start : start + piece_bytes]
                         owners.append(owner)
                         pieces.append((piece, start // ID_BYTES, len(own) // ID_BYTES, own))
-                done += len(run)
                 cut_run = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
                 yield cut_run.add_column(0, "doc_id", batch["doc_id"].take(owners))
 

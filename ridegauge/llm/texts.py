@@ -1,7 +1,7 @@
 """Hand texts to NumPy in runs of bounded size, and split them into hashed words."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,17 @@ RUN_BYTES = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_runs(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole texts as UTF-8, null ones as empty, in consecutive runs of about `RUN_BYTES`."""
+def text_slices(texts: pa.Array, run_bytes: int) -> Iterator[slice]:
+    """Cut an array of texts into consecutive runs of about `run_bytes`. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // RUN_BYTES)) + 1
-    for start, stop in pairwise([0, *cuts, len(texts)]):
-        yield [text or b"" for text in texts[start:stop].cast(pa.binary()).to_pylist()]
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // run_bytes)) + 1
+    return starmap(slice, pairwise([0, *cuts, len(texts)]))
+
+
+def text_runs(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Whole texts as UTF-8, null ones as empty, in runs of about `RUN_BYTES`."""
+    for run in text_slices(texts, RUN_BYTES):
+        yield [text or b"" for text in texts[run].cast(pa.binary()).to_pylist()]
 
 
 def of_text(compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:

@@ -5,12 +5,15 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 
 # How a vocabulary must treat text before BPE for each word to be encoded on its own: compose, lower the case,
 # drop white space, and keep letters, digits and other signs apart.
@@ -28,7 +31,7 @@ _WORDWISE_SPLITS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?\"]*)")
+_LATIN_WORD = '^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!#$%&)*,.:;?"]*)$'
 _SPECIAL_TOKEN = re.compile(r"<\S*")
 
 
@@ -37,15 +40,13 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def text_encoder(vocabulary: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without special tokens around them, as little-endian 32-bit numbers."""
+def text_encoder(vocabulary: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their ids, without special tokens around them, as little-endian 32-bit numbers."""
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_wordwise(tokenizer):
-        return lambda text: _encode(tokenizer, text)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    encode = _WordEncoder(tokenizer) if _is_wordwise(tokenizer) else partial(_each_once, partial(_encode, tokenizer))
+    return lambda texts: encode(texts.cast(pa.string()).fill_null(""))
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -53,27 +54,33 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The ids of the words met so far. Most of a corpus consists of those, and costs one lookup per word."""
+class _WordEncoder:
+    """Encodes each distinct word of a batch once, and puts the texts together from those ids."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__({b"": b""})
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._spellings = [spell(chr(point))[0][0] for point in range(256)]
-
-    def __missing__(self, word: bytes) -> bytes:
-        # Latin letters need no composing, so such a word can skip the normaliser, which takes most of the time.
-        match = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not match:
-            ids = _encode(self._tokenizer, word)
-        elif (stem := match[1].lower()) == match[0]:
-            ids = pack_ids([token.id for token in self._merge(stem.translate(self._spellings))])
-        else:
-            ids = self[stem.encode()] + self[match[2].encode()]
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        merge, spell = tokenizer.model.tokenize, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        spellings = [spell.pre_tokenize_str(chr(point))[0][0] for point in range(256)]
+
+        # Small Latin letters need no normalising, which takes most of the tokenizer's time.
+        def encode_stem(stem: bytes) -> bytes:
+            return pack_ids([token.id for token in merge(stem.decode().translate(spellings))])
+
+        self._encode_stem = lru_cache(_REMEMBERED_WORDS)(encode_stem)
+        self._encode_rest = partial(_encode, tokenizer)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        stems, signs = pc.extract_regex(words.dictionary, _LATIN_WORD).flatten()
+        stem_ids = _each_once(self._encode_stem, pc.utf8_lower(stems).fill_null(""))
+        rest_ids = _each_once(self._encode_rest, pc.coalesce(signs, words.dictionary))
+        word_ids = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
+
+
+def _each_once(encode: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    distinct = texts.cast(pa.binary()).dictionary_encode()
+    return pa.array(map(encode, distinct.dictionary.to_numpy(False)), pa.binary()).take(distinct.indices)
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
