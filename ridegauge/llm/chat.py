@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ridegauge.llm.reply_trees import best_branches
 from ridegauge.sources.scratch import materialize
 
-_BRANCH = ("conv_id", "branch", "branch_score")
+_BRANCH = ("conv_id", "branch")
+_STEP = (*_BRANCH, "branch_score", "position")
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         for control in self.controls:
-            if len(control) < 2 or "\\" in control or any(control.endswith(control[:n]) for n in range(1, len(control))):
+            can_overlap = any(control.endswith(control[:length]) for length in range(1, len(control)))
+            if len(control) < 2 or "\\" in control or can_overlap:
                 raise ValueError(f"{control!r} is too short, holds a backslash or can overlap itself")
 
     @property
@@ -72,8 +74,9 @@ def format_trees(messages: DataFrame, keep: int | None = 1, template: ChatTempla
     a message, the one that sorts first is used. A tree may be of any size, but a branch becomes one row.
     """
     branches = best_branches(messages.select("conv_id", "message_id", "parent_id", "score"), keep)
-    key = F.struct("conv_id", "message_id").alias("key")
-    return _format(branches.select(*_BRANCH, "position", key), messages.select(key, *_role_and_text()), template)
+    fetched = branches.select(*_STEP, _message()).join(messages.select(_message(), _said()).hint("merge"), "message")
+    steps = fetched.repartition(*_BRANCH).groupBy(*_STEP).agg(F.min("said").alias("said"))
+    return _format(steps, template)
 
 
 def format_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -82,15 +85,17 @@ def format_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     Every row is a turn, also a repeated one. Null turn numbers come last, and equal ones go by role and then by
     a hash of the text. The result is that of `format_trees`.
     """
-    turns = turns.select("conv_id", "turn", *_role_and_text())
-    turns = turns.withColumn("key", F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("digest")))
+    turns = turns.select("conv_id", "turn", _said())
+    turns = turns.withColumn("key", F.struct("turn", "said.role", F.xxhash64("said.text").alias("digest"))).drop("turn")
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("key.turn"), "key")
     thread = materialize(turns.select("conv_id", "key", F.row_number().over(in_order).alias("message_id")))
     links = thread.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    steps = best_branches(links).select(*_STEP, _message()).join(thread.select(_message(), "key"), "message")
 
-    message = F.struct("conv_id", "message_id").alias("message")
-    steps = best_branches(links).select(*_BRANCH, "position", message).join(thread.select(message, "key"), "message")
-    return _format(steps.drop("message"), turns.select("key", "role", "text"), template)
+    # A log has one branch, so the one shuffle that brings its texts to their steps also gathers that branch.
+    together = steps.drop("message").unionByName(turns, allowMissingColumns=True).repartition("conv_id")
+    with_texts = together.withColumn("said", F.min("said").over(Window.partitionBy("conv_id", "key")))
+    return _format(with_texts.where(F.col("branch").isNotNull()), template)
 
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -112,23 +117,27 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = Chat
     )
 
 
-def _role_and_text() -> list[Column]:
-    return [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+def _message() -> Column:
+    """A message's two ids as one join key, in which a null equals a null."""
+    return F.struct("conv_id", "message_id").alias("message")
 
 
-def _format(steps: DataFrame, contents: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Fetch the role and text of each step by its `key`, and join the turns of each branch."""
-    # Shuffling by branch once serves the two aggregates and the window alike.
-    fetched = steps.join(contents.hint("merge"), "key").drop("key").repartition(*_BRANCH)
-    said = fetched.groupBy(*_BRANCH, "position").agg(F.min(F.struct("role", "text")).alias("said"))
+def _said() -> Column:
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    return F.struct(*fields).alias("said")
+
+
+def _format(steps: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Write what was `said` at each step as a turn, and join the turns of each branch."""
     role, text = template.escape(F.col("said.role")), template.escape(F.col("said.text"))
     header = F.concat(F.lit(template.role_start), role, F.lit(f"{template.role_end}\n"))
-    turns = said.withColumn("body", text).withColumn("turn", F.concat(header, "body", F.lit(template.turn_end)))
+    turns = steps.withColumn("body", text).withColumn("turn", F.concat(header, "body", F.lit(template.turn_end)))
 
     so_far = Window.partitionBy(*_BRANCH).orderBy("position")
     turns = turns.withColumn("end", (F.sum(F.length("turn")).over(so_far) - len(template.turn_end)).cast("int"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return turns.groupBy(*_BRANCH).agg(
+        F.max("branch_score").alias("branch_score"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("said.role") == template.learned_role, span))).alias("loss_spans"),
     )
