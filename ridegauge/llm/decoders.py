@@ -6,6 +6,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
@@ -26,7 +27,8 @@ _NUMBERED_CHARACTER = (
 _FULL_WIDTH_ASCII = rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
 # Characters that show nothing: the zero bytes of UTF-16 text, the soft hyphen, and zero-width spaces and joiners.
 _INVISIBLE = "\x00\xad\u200b\u200c\u200d\u2060\ufeff"
-_UNICODE_DISGUISE = re.compile(b"|".join([_NUMBERED_CHARACTER, _FULL_WIDTH_ASCII, *map(str.encode, _INVISIBLE)]))
+_INVISIBLE_RUNS = [b"%s(?:%s)*+" % (character, character) for character in map(str.encode, _INVISIBLE)]
+_UNICODE_DISGUISE = re.compile(b"|".join([_NUMBERED_CHARACTER, _FULL_WIDTH_ASCII, *_INVISIBLE_RUNS]))
 
 # 22 symbols hold 16 bytes, the shortest secret. Both alphabets are taken, and lines may be wrapped.
 _BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{22,}(?:\r?\n[A-Za-z0-9+/_-]+)*+")
@@ -73,30 +75,34 @@ def _unescaped_lines(data: bytes, codec: str, escape: re.Pattern, plain: Callabl
     while first := escape.search(data, stop):
         done = data.rfind(b"\n", 0, first.start()) + 1
         stop = data.find(b"\n", first.end()) % (len(data) + 1)
-        line, replaced = bytearray(), [(0, 0, done, done)]
+        line, edges, source_edges = bytearray(), array("q", [0]), array("q", [done])
         for match in escape.finditer(data, done, stop):
             replacement = plain(match[0])
             line += data[done : match.start()] + replacement
-            replaced.append((len(line) - len(replacement), len(line), *match.span()))
+            edges.extend([len(line) - len(replacement), len(line)])
+            source_edges.extend(match.span())
             done = match.end()
-        yield Decoded(codec, bytes(line + data[done:stop]), partial(_escaped_span, replaced))
+        yield Decoded(codec, bytes(line + data[done:stop]), partial(_escaped_span, edges, source_edges))
 
 
-def _escaped_span(replaced: list[tuple[int, int, int, int]], span: Span) -> Span:
+def _escaped_span(edges: array, source_edges: array, span: Span) -> Span:
+    """Between the edges lie copied and replaced stretches in turn. A byte of a replacement maps to its whole escape."""
+
     def source_of(place: int) -> Span:
-        _, end, source_start, source_end = replaced[bisect_right(replaced, place, key=lambda edit: edit[0]) - 1]
-        return (source_start, source_end) if place < end else (source_end + place - end, source_end + place - end + 1)
+        stretch = bisect_right(edges, place) - 1
+        copied_from = source_edges[stretch] + place - edges[stretch]
+        return tuple(source_edges[stretch : stretch + 2]) if stretch % 2 else (copied_from, copied_from + 1)
 
     return source_of(span[0])[0], source_of(span[1] - 1)[1]
 
 
 def _plain_character(disguise: bytes) -> bytes:
     character = disguise.decode()
-    if len(character) > 1:
+    if character[0] in "\\%&":
         is_decimal = character.startswith("&#") and character[2].isdigit()
         point = int(character[2:].strip("xX{};"), 10 if is_decimal else 16)
         character = chr(point) if point <= 0x10FFFF else "?"
-    return b"" if character in _INVISIBLE else unicodedata.normalize("NFKC", character).encode(errors="replace")
+    return b"" if character[0] in _INVISIBLE else unicodedata.normalize("NFKC", character).encode(errors="replace")
 
 
 def _base64_runs(data: bytes) -> Iterator[Decoded]:

@@ -20,7 +20,9 @@ _LEAST_ASSIGNED = 12
 _SHAPES = {"access": re.compile(rb"AKIA[A-Z0-9]{14,}"), "hex": re.compile(rb"[0-9a-f]{16,}")}
 
 # A text may cost this many bytes of decoding, plus a multiple of its size. Only bombs come near it.
-_FIXED_ALLOWANCE, _ALLOWANCE_PER_BYTE, _COST_OF_A_LAYER = 16 << 20, 128, 256
+_FIXED_ALLOWANCE, _ALLOWANCE_PER_BYTE = 16 << 20, 128
+# What a layer costs beside its bytes, and for each layer above it that its spans are mapped through.
+_COST_OF_A_LAYER, _COST_OF_DEPTH = 256, 16
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())})
 )
@@ -86,7 +88,7 @@ def scan(text: bytes) -> list[Finding]:
                 continue
             longer = (*chain, layer)
             stretch = _original_span((0, len(layer.data)), longer)
-            allowance.left -= len(layer.data) + _COST_OF_A_LAYER * len(longer)
+            allowance.left -= len(layer.data) + _COST_OF_A_LAYER + _COST_OF_DEPTH * len(chain)
             if (layer.data, stretch) in seen:
                 continue
             if allowance.left < 0:
