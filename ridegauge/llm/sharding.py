@@ -9,6 +9,7 @@ from ridegauge.llm.feistel import permuted, unpermuted, whole_quotient
 from ridegauge.llm.rows import SMALL_SIDE, unpack_row, whole_row
 from ridegauge.operators.joins import sized_side
 from ridegauge.operators.ordering import number_rows
+from ridegauge.sources.scratch import materialize
 
 _NUMBERED_ID_BYTES = 64
 
@@ -62,7 +63,8 @@ def write_shards(assigned: DataFrame, location: str) -> None:
 
 
 def _tell_apart(sharing: DataFrame) -> DataFrame:
-    # Equal rows can trade numbers unnoticed, so an arbitrary last key may spread them over tasks.
-    sharing = sharing.withColumn("copy", F.monotonically_increasing_id())
-    ranked = number_rows(sharing, ["row_number"], [F.xxhash64("row"), "copy"])
+    # Equal rows can trade numbers unnoticed, so an arbitrary last key may spread them over tasks. It is stored
+    # first, or a retried task could number them otherwise.
+    sharing = materialize(sharing.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = number_rows(sharing, ["row_number"], [F.xxhash64(F.col("row").cast("string")), "copy"])
     return ranked.withColumn("row_number", F.col("row_number") + F.col("position")).drop("copy", "position")
