@@ -5,7 +5,7 @@ with x / (1 + |x|), at a fifth of the cost of tanh. Both directions advance toge
 (gate, direction, window, unit), the gates being update, reset and candidate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,15 +41,16 @@ class BiGru(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Class probabilities by (class, position, window) for symbols by (window, position); zero at padding."""
-        states = np.stack([step.after for step in self._steps(_both_ways(windows))], axis=1)
-        return self._read_out(states) * (windows.T != PAD)
+        probabilities = self._read_out(self._steps(_both_ways(windows)), windows.T.shape)
+        probabilities *= np.ascontiguousarray(windows.T != PAD, probabilities.dtype)
+        return probabilities
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> "BiGru":
         """By backpropagation through time: the gradient of the cross-entropy, averaged over all bytes."""
         symbols, is_byte = _both_ways(windows), windows.T != PAD
         steps = list(self._steps(symbols))
         states = np.stack([step.after for step in steps], axis=1)
-        errors = self._read_out(states)
+        errors = self._read_out(steps, is_byte.shape)
         errors[labels, :, np.arange(len(labels))] -= 1
         errors *= is_byte / is_byte.sum()
 
@@ -79,7 +80,7 @@ class BiGru(NamedTuple):
     def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
         state = np.zeros((*symbols.shape[1:], self.recurrent.shape[-1]), self.recurrent.dtype)
         for current in symbols:
-            sums, recalled = self.embedding.take(current, axis=1), state @ self.recurrent
+            sums, recalled = self.embedding.take(current, axis=1, mode="clip"), state @ self.recurrent
             gates, candidate = sums[:2], sums[2]
             gates += recalled[:2]
             _squash(gates)
@@ -87,20 +88,26 @@ class BiGru(NamedTuple):
             gates *= 0.5
             candidate += gates[1] * recalled[2]
             _squash(candidate)
-            before, state = state, state + gates[0] * (candidate - state)
+            before, state = state, candidate - state
+            state *= gates[0]
+            state += before
             yield _Step(before, gates, recalled[2], candidate, state)
 
-    def _read_out(self, states: np.ndarray) -> np.ndarray:
-        _, length, count, units = states.shape
-        forward, backward = (self.output @ states.reshape(2, -1, units).swapaxes(1, 2)).reshape(2, -1, length, count)
-        logits = forward + backward[:, ::-1] + self.bias
-        odds = np.exp(logits - logits.max(axis=0))
-        return odds / odds.sum(axis=0)
+    def _read_out(self, steps: Iterable[_Step], shape: tuple[int, int]) -> np.ndarray:
+        """The softmax at each position. A step's states are used at once, so that none need be kept."""
+        scores = np.tile(self.bias[:, 0], (shape[0], 1, shape[1]))
+        for step, ahead, behind in zip(steps, scores, scores[::-1]):
+            ahead += self.output[0] @ step.after[0].T
+            behind += self.output[1] @ step.after[1].T
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores.swapaxes(0, 1)
 
 
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """Rows of the embedding by (time, direction, window)."""
-    return np.stack([windows.T, windows.T[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")
+    return np.stack([windows.T, windows.T[::-1] + _SYMBOLS], axis=1).astype(np.int32, order="C")
 
 
 def _squash(values: np.ndarray) -> None:

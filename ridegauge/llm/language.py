@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _TRAINING_WINDOW, _TRAINING_BATCH = 48, 128
-_READING_WINDOW, _READING_BATCH = 256, 256
+_READING_WINDOW, _READING_BATCH = 256, 900
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}))
 
 
