@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, cos, log, log2, pi
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,10 @@ import pyarrow as pa
 from ridegauge.llm.duplicates import differing_bits, tile_sides
 from ridegauge.llm.vectors import unit_rows
 
+NO_CLIQUE = -1
+
 _LEAST_KEY_BITS, _LEAST_SKETCH_BITS = 6, 256
+_LEAST_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class HyperplaneHash:
     seed: int
 
     @classmethod
-    def designed_for(cls, threshold: float, dimensions: int, buckets: float, miss: float, seed: int) -> "HyperplaneHash":
+    def designed_for(cls, threshold: float, dimensions: int, buckets: float, miss: float, seed: int) -> Self:
         """Tables of at least `buckets` buckets that pass over a pair at the threshold with probability `miss`."""
         separation = acos(threshold) / pi
         key_bits = max(_LEAST_KEY_BITS, ceil(log2(max(buckets, 1))))
@@ -40,12 +44,34 @@ class HyperplaneHash:
         most_differing = int(np.searchsorted(np.cumsum(binomial), 1 - miss / 2))
         return cls(threshold, dimensions, tables, key_bits, sketch_bits, most_differing, seed)
 
-    def hash(self, vectors: pa.Array) -> pa.Array:
-        """The `sketch` of each vector and its `keys`, one per table."""
-        sketches = np.packbits(unit_rows(vectors, self.dimensions) @ self._planes > 0, axis=1)
+    def crowd_centres(self, sample: pa.ChunkedArray) -> np.ndarray:
+        """The mean directions of the groups of near copies that are large enough to show in a sample."""
+        units = unit_rows(sample, self.dimensions)
+        is_close, centres = units @ units.T >= self.threshold, []
+        while (sizes := is_close.sum(axis=1)).max(initial=0) >= _LEAST_CROWD:
+            crowd = is_close[sizes.argmax()].copy()
+            centres.append(units[crowd].sum(axis=0))
+            is_close[:, crowd] = False
+        centres = np.reshape(centres, (-1, self.dimensions))
+        return centres / np.linalg.norm(centres, axis=1, keepdims=True)
+
+    def hash(self, vectors: pa.Array, centres: np.ndarray) -> pa.Array:
+        """The `sketch` of each vector, its `keys`, one per table, and its `clique`.
+
+        A clique is the vectors within half the threshold's angle of one of the `centres`. By the triangle
+        inequality, any two of them reach the threshold.
+        """
+        units = unit_rows(vectors, self.dimensions)
+        sketches = np.packbits(units @ self._planes > 0, axis=1)
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.tables
-        keys = pa.ListArray.from_arrays(offsets, self._keys(sketches).ravel())
-        return pa.record_batch({"sketch": pa.array(map(bytes, sketches), pa.binary()), "keys": keys}).to_struct_array()
+        is_near = units @ centres.T > cos(acos(self.threshold) / 2) + 1e-9
+        cliques = np.where(is_near, np.arange(len(centres)), len(centres)).min(axis=1, initial=len(centres))
+        columns = {
+            "sketch": pa.array(map(bytes, sketches), pa.binary()),
+            "keys": pa.ListArray.from_arrays(offsets, self._keys(sketches).ravel()),
+            "clique": np.where(cliques < len(centres), cliques, NO_CLIQUE),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     def screen_tile(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that are in a candidate pair, by their sketches alone."""
@@ -69,9 +95,14 @@ class HyperplaneHash:
         return pa.table({"node": nodes, "other": nodes[roots], "reaches": reaches.astype(np.int64)}).filter(reaches > 0)
 
     def _candidate_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """A pair belongs to the first table in which its keys agree, so that it is counted once."""
+        """A pair belongs to the first table in which its keys agree, so that it is counted once.
+
+        Pairs within a clique are counted with their clique instead.
+        """
         sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
         words, (left, right, is_pair) = sketches.view(np.uint64), tile_sides(tile)
+        cliques = tile["clique"].to_numpy()
+        is_pair &= (cliques[left, None] != cliques[right]) | (cliques[right] == NO_CLIQUE)
         ones, others = np.nonzero(is_pair & (differing_bits(words[left], words[right]) <= self.most_differing))
         ones, others = left[ones], right[others]
         for keys in self._keys(sketches).T[: tile["table"][0].as_py()]:

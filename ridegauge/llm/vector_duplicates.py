@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegauge.llm.duplicates import content_digest, merge_copies, tile_of, with_component_id
-from ridegauge.llm.hyperplanes import HyperplaneHash
+from ridegauge.llm.hyperplanes import NO_CLIQUE, HyperplaneHash
+from ridegauge.llm.rows import bounded_sample
 from ridegauge.llm.vectors import has_direction
 from ridegauge.operators.joins import join_summary
 from ridegauge.sources.scratch import materialize, materialize_measured, release
@@ -15,7 +16,12 @@ _TILE = ("table", "key", "low", "high")
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, miss: float = 1e-5, seed: int = 0, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    miss: float = 1e-5,
+    seed: int = 0,
+    block_rows: int = BLOCK_ROWS,
+    sample_size: int = 2048,
 ) -> DataFrame:
     """One row for each given: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -26,6 +32,9 @@ def near_duplicate_vectors(
 
     A vector without a direction has no links, and a short one is filled up with zeros. Rows are grouped by their
     vectors alone, so repeated rows link with each other; a null id is the least only where a group has no other.
+
+    A sample of at most `sample_size` vectors shows where large groups of near copies lie. The links within their
+    cores are then counted in linear work. The sample can change the cost, but makes or loses no link.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -37,13 +46,23 @@ def near_duplicate_vectors(
     )
     # Buckets are half a block on average, so that chance alone splits none.
     buckets = 2 * measured.distinct / block_rows
-    links = _links(nodes, HyperplaneHash.designed_for(threshold, measured.dimensions, buckets, miss, seed), block_rows)
+    hashing = HyperplaneHash.designed_for(threshold, measured.dimensions, buckets, miss, seed)
+    sample = bounded_sample(nodes.select("embedding"), measured.distinct, sample_size, seed)
+    centres = hashing.crowd_centres(sample.toArrow()["embedding"])
+
+    @F.arrow_udf("sketch binary, keys array<bigint>, clique bigint")
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        return hashing.hash(vectors, centres)
+
+    hashed = nodes.select("node", "copies", hash_vectors("embedding").alias("hash")).select("node", "copies", "hash.*")
+    hashed = materialize(hashed)
+    links = materialize(_links_by_tile(nodes, hashed, hashing, block_rows).union(_links_in_cliques(hashed)))
 
     reached = links.groupBy("node").agg(F.sum("reaches").alias("reaches"))
     labelled = with_component_id(nodes.drop("embedding"), links, "vec_id").join(reached, "node", "left")
     n_links = F.zeroifnull("reaches") + F.col("copies") - 1
     groups = materialize(labelled.select("digest", n_links.alias("n_links"), "component_id").where("n_links > 0"))
-    release(nodes, links)
+    release(nodes, hashed, links)
 
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(groups, "digest", "left").select(
@@ -54,31 +73,51 @@ def near_duplicate_vectors(
     )
 
 
-def _links(nodes: DataFrame, hashing: HyperplaneHash, block_rows: int) -> DataFrame:
+def _links_in_cliques(hashed: DataFrame) -> DataFrame:
+    """Each member reaches all the others, and one link to the first of them connects it."""
+    members = hashed.where(F.col("clique") != NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    return join_summary(members, cliques, ["clique"]).selectExpr("node", "other", "rows - copies AS reaches")
+
+
+def _links_by_tile(nodes: DataFrame, hashed: DataFrame, hashing: HyperplaneHash, block_rows: int) -> DataFrame:
     """Per tile, a count and one link for each linked node, however many pairs there are.
 
-    Only sketches go to every table; vectors follow for the rows that have a candidate. A crowded bucket is cut
-    into blocks, and each pair of its blocks is a tile for one task.
+    Only sketches go to every table; vectors follow for the rows that have a candidate.
     """
+    members = hashed.select("node", "sketch", "clique", F.posexplode("keys").alias("table", "key"))
+    tiled = _in_tiles(members, block_rows).select(*_TILE, "block", "node", "sketch", "clique")
+    screened = materialize(tiled.groupBy(*_TILE).applyInArrow(lambda tile: hashing.screen_tile(tile), tiled.schema))
+    tiles = screened.join(nodes.select("node", "embedding", "copies"), "node").groupBy(*_TILE)
+    return tiles.applyInArrow(lambda tile: hashing.link_tile(tile), "node bigint, other bigint, reaches bigint")
 
-    @F.arrow_udf("sketch binary, keys array<bigint>")
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        return hashing.hash(vectors)
 
-    hashed = materialize(nodes.select("node", hash_vectors("embedding").alias("hash")))
-    members = hashed.select("node", "hash.sketch", F.posexplode("hash.keys").alias("table", "key"))
-    crowded = members.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiled = (
+def _in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Cut crowded buckets into blocks, and copy each row to every pair of blocks, or tile, that it is needed in.
+
+    A bucket's largest clique takes the last blocks, which need not meet each other.
+    """
+    in_clique = F.when(F.col("clique") != NO_CLIQUE, F.col("count"))
+    main_rows = F.zeroifnull(F.max(in_clique))
+    crowded = (
+        members.groupBy("table", "key", "clique")
+        .count()
+        .groupBy("table", "key")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.max_by("clique", in_clique).alias("main_clique"),
+            F.ceil(main_rows / block_rows).alias("main_blocks"),
+            F.ceil((F.sum("count") - main_rows) / block_rows).alias("stray_blocks"),
+        )
+        .where(F.col("rows") > block_rows)
+    )
+    is_main, main_blocks = F.col("clique") == F.col("main_clique"), F.zeroifnull("main_blocks")
+    stray_blocks, lot = F.greatest("stray_blocks", F.lit(1)), F.xxhash64("node")
+    block = F.when(is_main, stray_blocks + F.pmod(lot, main_blocks)).otherwise(F.pmod(lot, stray_blocks))
+    blocks_to_meet = stray_blocks + F.when(is_main, 0).otherwise(main_blocks)
+    return (
         join_summary(members, crowded, ["table", "key"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", block)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .withColumns(tile_of(F.col("other_block")))
-        .select(*_TILE, "block", "node", "sketch")
     )
-    screened = materialize(tiled.groupBy(*_TILE).applyInArrow(lambda tile: hashing.screen_tile(tile), tiled.schema))
-    tiles = screened.join(nodes.select("node", "embedding", "copies"), "node").groupBy(*_TILE)
-    links = tiles.applyInArrow(lambda tile: hashing.link_tile(tile), "node bigint, other bigint, reaches bigint")
-    links = materialize(links)
-    release(hashed, screened)
-    return links
