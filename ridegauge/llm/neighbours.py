@@ -76,7 +76,9 @@ class NeighbourIndex:
         def routes_of(vectors: pa.Array) -> pa.Array:
             return searcher.routes(vectors, calibration.visits, cell_rows)
 
-        routed = materialize(queries.withColumn("routes", routes_of("embedding")))
+        # A query is few bytes but a long walk, so tasks are sized by the number of queries.
+        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, measured.queries // cell_rows)
+        routed = materialize(queries.repartition(tasks, "query").withColumn("routes", routes_of("embedding")))
         probes = routed.select("query", "query_id", "embedding", F.inline("routes"))
         # A cell that many queries visit is copied into several lanes, each with a bounded share of them.
         lanes = materialize(probes.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("lanes")))
