@@ -71,7 +71,8 @@ def format_trees(messages: DataFrame, keep: int | None = 1, template: ChatTempla
     `messages` has `role`, `text` and the columns of `best_branches`, which says how odd trees are read. The
     result has `conv_id`, `branch`, `branch_score`, `formatted`, and `loss_spans`: for each text of the learned
     role its `start` and exclusive `end` in code points. A null role or text is empty; of several versions of
-    a message, the one that sorts first is used. A tree may be of any size, but a branch becomes one row.
+    a message, the one that sorts first is used. Texts of any length are written whole, other columns are
+    ignored, and an empty table has no conversations. A tree may be of any size, but a branch becomes one row.
     """
     branches = best_branches(messages.select("conv_id", "message_id", "parent_id", "score"), keep)
     fetched = branches.select(*_STEP, _message()).join(messages.select(_message(), _said()).hint("merge"), "message")

@@ -37,7 +37,8 @@ class LanguageModel:
         """Add `lang_pred`, its probability `score`, and all languages' probabilities as the map `lang_shares`.
 
         A document's probabilities are the means over all its bytes. Only `text` is read. A text that is null or
-        has no letter gives `und` with score 0, and a tie goes to the language that sorts first.
+        has no letter gives `und` with score 0, and a tie goes to the language that sorts first. Repeated rows get
+        the same answer, other columns pass through unless a result replaces them, and an empty table stays empty.
         """
         result = of_text(self._pooled, "lang_pred string, score double, lang_shares map<string, double>")
         return with_fields(documents, result, ["lang_pred", "score", "lang_shares"])

@@ -55,7 +55,8 @@ def mix_sources(
     one document, and its documents' draws differ by one at most.
 
     A null `source` is a source. Every document counts as at least one token, also a null or empty one. Rows
-    with equal `doc_id` and `text` all count, and are drawn together. An empty table gives empty ones.
+    with equal `doc_id` and `text` all count, and are drawn together. A long document is drawn whole or not at all.
+    Other columns pass through, unless a result replaces them, and an empty table gives empty ones.
     """
     if not 0 <= evenness <= 1:
         raise ValueError("evenness must lie between 0 and 1")

@@ -55,7 +55,8 @@ class NeighbourIndex:
         """The `k` nearest rows found for each `query_id` and `embedding`, as `rank` from 1, `vec_id` and `score`.
 
         The score is the exact cosine, and ties go to the smaller id. A row with the query's id is no candidate.
-        Queries without an id or a direction get no answer, and repeated ones get one.
+        Queries without an id or a direction get no answer, and repeated ones get one. With fewer than `k`
+        candidates all are returned, so an empty index gives no rows. Other columns are ignored.
 
         At most `calibration_queries` queries are first answered by brute force over all rows. The number of leaf
         visits is widened until it finds the share `recall` of their neighbours; `visits` and `measured_recall`

@@ -25,7 +25,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
 
     The result has `doc_id`, `piece` from 0, the `start` of the piece among its document's ids, its `length`, and
     its `ids` as little-endian unsigned 32-bit numbers. A null or empty text is its end token alone. Every row is
-    cut, also a repeated one or one without an id.
+    cut, also a repeated one or one without an id. Other columns are ignored, and an empty table has no pieces.
     """
     end, piece_bytes = pack_ids([end_id]), capacity * ID_BYTES
 
@@ -56,7 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 32_768, step
     `steps` steps at most; the limit can cost sequences, never pieces. Only lengths go to those tasks.
 
     Pieces of equal length are placed in the order of `doc_id` and `piece`. A length that is null or outside 1 to
-    `capacity` is an error.
+    `capacity` is an error. Other columns pass through, unless a result replaces them.
     """
     items, measured = materialize_measured(
         pieces.select(whole_row(), F.monotonically_increasing_id().alias("item")),

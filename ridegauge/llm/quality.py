@@ -40,7 +40,8 @@ class QualityModel:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add `quality`, the probability that the whole text is good, and `keep`: whether it reaches `threshold`.
 
-        A text that is null or has no word has quality 0. Equal texts score the same.
+        A text that is null or has no word has quality 0. Equal texts score the same, however long. Other columns
+        pass through, unless a result replaces them, and an empty table stays empty.
         """
         scored = documents.withColumn("quality", of_text(self._probabilities, "double"))
         return scored.withColumn("keep", F.col("quality") >= threshold)

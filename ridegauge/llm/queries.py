@@ -86,14 +86,14 @@ def document_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 4096 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in sequences of 4096 tokens, with a checksum in place of its ids."""
+    return pack_pieces(token_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of some documents under the production vocabulary, with the checksum `ids_crc32`."""
     pieces = cut_pieces(documents, read_vocabulary(VOCABULARY_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:

@@ -48,7 +48,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
       128 times its size. A decompression bomb is thus reported, not let through.
 
     A secret that stands in plain has no layers; a hidden one has the span of the characters that encode it.
-    Findings may overlap. A null or empty text has none.
+    Findings may overlap. A null or empty text has none, a long one is read whole, and repeated rows get the same.
+    Other columns pass through, unless one is called `secrets`, and an empty table stays empty.
     """
     found = of_text(
         lambda texts: pa.array([_in_code_points(text, scan(text)) for text in texts], _FINDINGS),

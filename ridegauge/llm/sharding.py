@@ -39,8 +39,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_column: str =
     """Add `row_number`, from 0 in the order of an integer id, and the `shard` and gapless `slot` it permutes to.
 
     The result depends on the rows and the seed, not on their order or partitioning. Every row gets a slot of its
-    own: null ids come first, and rows that share an id follow each other by a hash of their content. Only ids
-    are sorted; the rows themselves are shuffled once at most.
+    own: null ids come first, and rows that share an id follow each other by a hash of their content. Other
+    columns pass through whatever they hold, unless a result replaces them, and an empty table stays empty.
+    Only ids are sorted; rows with an id of their own are shuffled once at most.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

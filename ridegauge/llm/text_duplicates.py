@@ -36,7 +36,8 @@ def near_duplicates(
 
     `component_id` is the least id that a document reaches over links, and `kept` says that it is its own. A text
     that is null or has no word has no shingles and no links. Rows are grouped by their texts alone, so repeated
-    rows get the same answer; a null id is the least only where a group has no other.
+    rows get the same answer; a null id is the least only where a group has no other. Long texts are compared
+    whole, a similarity equal to the threshold links, other columns are ignored, and an empty table has no rows.
     """
     signed, groups, _ = _find_groups(documents, minhash, block_bytes)
     labelled = signed.join(groups.select("digest", "component_id"), "digest", "left")
@@ -127,7 +128,8 @@ def _links_between_families(
     # Texts with one anchor lie side by side, so most buckets stay within a block.
     order = ["anchor", F.col("family") == F.col("anchor"), "node"]
     placed = number_rows(unsettled, [], order, weight=F.col("size") + _TEXT_OVERHEAD)
-    placed = placed.select("node", "family", block_of(F.col("position"), block_bytes).alias("block"), F.inline("places"))
+    block = block_of(F.col("position"), block_bytes).alias("block")
+    placed = placed.select("node", "family", block, F.inline("places"))
     blocks = materialize(placed.select("bucket", F.col("block").alias("other_block"), "is_stray").distinct())
 
     # Every open pair has a text from outside its bucket's main family, so that family need not meet itself.

@@ -32,6 +32,7 @@ def near_duplicate_vectors(
 
     A vector without a direction has no links, and a short one is filled up with zeros. Rows are grouped by their
     vectors alone, so repeated rows link with each other; a null id is the least only where a group has no other.
+    Other columns are ignored, and an empty table has no rows.
 
     A sample of at most `sample_size` vectors shows where large groups of near copies lie. The links within their
     cores are then counted in linear work. The sample can change the cost, but makes or loses no link.
