@@ -1,15 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, extra ones included. All read texts of any length whole, and
+turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.llm.mixing import mix_sources
+from ridegauge.llm.packing import pack_pieces
 from ridegauge.llm.quality import train_quality_model
-from ridegauge.llm.queries import packing_manifest, read_corpus_table
+from ridegauge.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_pieces
 from ridegauge.llm.rows import unpack_row, whole_row
 from ridegauge.llm.secret_scan import redact_secrets
 from ridegauge.llm.text_duplicates import drop_near_duplicates
@@ -17,29 +19,41 @@ from ridegauge.sources.scratch import materialize, release
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a quality classifier from the documents themselves, and drop those that it rejects."""
+    """Learn a quality classifier from the documents themselves, and drop those that it rejects.
+
+    Texts that are null or have no word go. Repeated rows stay or go together.
+    """
     return train_quality_model(docs).filter(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The least id wins. Repeated rows are a group, and texts that are null or have no word are in none.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and encoded secrets by a marker, and move `n_chars` by what that changes."""
+    """Replace plain and encoded secrets by a marker, and move `n_chars` by what that changes. Nulls stay null."""
     surplus = docs.withColumn("n_chars", F.col("n_chars") - F.zeroifnull(F.length("text")))
     return redact_secrets(surplus).withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document is returned once for each time it is drawn."""
+    """Thin out large sources and repeat small ones. A document is returned once for each time it is drawn.
+
+    A null source is a source, and a null text counts as an empty one.
+    """
     return unpack_row(mix_sources(docs.select(whole_row(), "doc_id", "text", "source")).drawn)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its sequence and offset."""
-    return packing_manifest(docs)
+    """Give the token ids of each piece a sequence and an offset.
+
+    Every repeat of a document is packed, and a null or empty text is its end token alone.
+    """
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
