@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.functions.clock import HOUR, PERIOD, floor_to, night
+from ridegauge.functions.clock import HOUR, floor_to, night
 from ridegauge.functions.grids import CELL, MAP_ZOOM, square_cell
 from ridegauge.functions.sphere import metres_between
 from ridegauge.operators.attempts import POINT, driver_points
-from ridegauge.operators.ordering import with_previous
+from ridegauge.operators.ordering import number_rows, over_nearby_rows, with_previous
 from ridegauge.operators.random_walk import stationary_shares
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.scratch import materialize
@@ -70,7 +70,13 @@ def steady_state(attempts: DataFrame, zoom: int = MAP_ZOOM, max_seconds: int = M
 def position_jumps(attempts: DataFrame, slack_metres: float = 100.0, metres_per_second: float = 50.0) -> DataFrame:
     """The ids whose consecutive sightings lie further apart than a car can drive, with their worst jump."""
     seen = driver_points(attempts).select("driver_id", "computed_at", *POINT).distinct()
-    steps = with_previous(seen, ["driver_id"], ["computed_at", *POINT], floor_to("computed_at", PERIOD))
+    place = ["computed_at", *POINT]
+    steps = over_nearby_rows(
+        number_rows(seen, ["driver_id"], place),
+        ["driver_id"],
+        lambda window: {"previous": F.lag(F.struct(*place)).over(window)},
+        before=1,
+    )
     metres = metres_between("previous.longitude", "previous.latitude", *POINT)
     reach = slack_metres + metres_per_second * F.try_subtract("computed_at", "previous.computed_at")
     return (

@@ -53,8 +53,9 @@ def test_the_zone_join_does_not_shuffle(spark, odd_dir):
         fleet.driver_zone_flows,
     ],
 )
-def test_attempts_are_scanned_once(spark, odd_dir, query):
-    assert final_plan(query(spark, odd_dir)).count("FileScan parquet [matching_id") == 1
+def test_attempts_are_scanned_once(spark, odd_dir, written_plans, query):
+    plans = [final_plan(query(spark, odd_dir)), *[plan.toString() for plan in written_plans]]
+    assert "".join(plans).count("FileScan parquet [matching_id") == 1
 
 
 @pytest.mark.parametrize("query", [ingest.decode_attempts, lookups.decode_lookup_calls])
