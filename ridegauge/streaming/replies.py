@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.functions import smoothing
 from ridegauge.functions.clock import DAY
 from ridegauge.operators.calls import decode_calls
 from ridegauge.operators.lookups import scores_as_seen
@@ -48,9 +49,24 @@ class LookupReplies(StreamJob):
             due = due.where(~is_affected).union(self._calls.read(slots_from(changed_at, DAY)).where(is_affected))
         probes, count = materialize_counted(due.withColumnsRenamed({"call_id": "probe_id", "called": "asked_at"}))
         if count:
-            rates = self._batches.result().withColumn("stored_at", F.col("batch_start") + self._batch_seconds)
-            scores = scores_as_seen(probes, rates, self._zones)
-            upsert(self._replies, scores.withColumnsRenamed({"probe_id": "call_id", "asked_at": "called"}), load_id)
+            replies = self._answer(probes).withColumnsRenamed({"probe_id": "call_id", "asked_at": "called"})
+            upsert(self._replies, replies, load_id)
 
     def result(self) -> DataFrame:
         return self._replies.read().select("call_id", "n_rates", "result")
+
+    def _answer(self, probes: DataFrame) -> DataFrame:
+        """Answer from the ticks of the last day. Older ones are read only for calls that find too few there."""
+
+        def scores(asking: DataFrame, rates: DataFrame) -> DataFrame:
+            stored_at = F.col("batch_start") + self._batch_seconds
+            return scores_as_seen(asking, rates.withColumn("stored_at", stored_at), self._zones)
+
+        table, since = self._batches.rates, probes.agg(F.min("asked_at")).first()[0] - DAY
+        if all(map(slots_from(since, DAY), table.partitions())):
+            return scores(probes, table.read())
+        recent = scores(probes, table.read(slots_from(since, DAY)).where(F.col("computed_at") >= since))
+        is_short = F.col("n_rates") < smoothing.depth(F.col("p"))
+        short = probes.join(recent.select("probe_id", "n_rates"), "probe_id").where(is_short)
+        short, count = materialize_counted(self._zones.locate(short).select(*probes.columns).distinct())
+        return recent.join(short, "probe_id", "left_anti").union(scores(short, table.read())) if count else recent

@@ -85,7 +85,7 @@ class BatchRates(_TopicRates):
         self.rates = self.table(
             "rates",
             f"batch_start bigint, {TICK_RATE_SCHEMA}, slot bigint",
-            partition_by={"side": F.col("side"), "slot": slot_of("batch_start", DAY)},
+            partition_by={"side": F.col("side"), "slot": slot_of("computed_at", DAY)},
             combine=adding_up("batch_start", *TICK, "slot"),
         )
 

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is cut up, and wherever they are interrupted."""
 
+import json
 import random
 import time
 from collections.abc import Callable, Iterator
@@ -28,7 +29,7 @@ from ridegauge.streaming.topic_rates import BatchRates, RunningRates
 from ridegauge.streaming.zone_rates import FinalPeriodRates
 from tests import odd_city
 from tests.compare import assert_matches_sql, assert_rows, side_by_side
-from tests.rows import DAY, T0, attempt, deliver, instant, line_of, write_files
+from tests.rows import DAY, T0, TWO_SQUARES, attempt, deliver, instant, line_of, write_files
 
 MIDNIGHT = T0 + 4 * 3600
 
@@ -225,6 +226,25 @@ def test_a_late_tick_joins_two_sessions_across_midnight(spark, tmp_path):
     assert joined.result().collect() == [("d", MIDNIGHT - 310, MIDNIGHT + 290, 3, 1)]
 
 
+def test_a_reply_is_revised_by_batches_from_before_the_call_and_reaches_back_for_days(spark, tmp_path):
+    def record(offset: int, age: int, appended: int, match: bool) -> tuple:
+        return "matching-data", 0, offset, instant(T0 + appended), line_of(attempt(match=match, at=T0 - age))
+
+    def call(p: int) -> tuple:
+        body = {"point": {"longitude": 0.5, "latitude": 0.5}, "computeAt": T0, "precision": p, "smoothing": 0.5}
+        return p, instant(T0), "request", json.dumps(body)
+
+    def replies_after(*records: tuple):
+        deliver(tmp_path, "topic_records", records)
+        return replies(Inputs(spark, str(tmp_path)), f"{tmp_path}/out").catch_up()
+
+    deliver(tmp_path, "zones", TWO_SQUARES)
+    deliver(tmp_path, "lookup_calls", [call(1), call(3)])
+    assert_rows(replies_after(record(0, 9 * DAY, -9 * DAY, True)), [(1, 1, 0.5), (3, 1, 0.5)])
+    # The second of these records is in the batch that begins as the calls are made, so they cannot see it.
+    assert_rows(replies_after(record(1, 20, -1, False), record(2, 10, 0, True)), [(1, 1, 0.0), (3, 2, 0.25)])
+
+
 def published(job: FinalPeriodRates) -> list:
     return sorted(job.result().where("side = 'request'").select("period_start", "total").collect())
 
