@@ -18,7 +18,7 @@ from ridegauge.operators.zones import draft_zones, index_zones
 from ridegauge.plans.catalog import named_queries
 from ridegauge.plans.inputs import Inputs
 from ridegauge.session import build_session
-from ridegauge.sources.documents import DocumentStore
+from ridegauge.sources.documents import COLLECTIONS, DocumentStore
 from ridegauge.sources.folders import Folder
 from ridegauge.sources.inputs import read_table, stream_table
 from ridegauge.sources.landing import PREFIX, list_files, open_bucket, read_files
@@ -73,6 +73,7 @@ _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "once": {"action": "store_true", "help": "process what is there and stop"},
     "output": {"help": "where the job keeps its results and its progress"},
+    "output_collections": {"type": json.loads, "help": "the name of each side's collection, as a JSON object"},
     "output_format": {"help": "a file format of Spark that takes nested columns"},
     "output_options": {"type": json.loads, "help": "that format's options, as a JSON object"},
     "p": {"type": int, "help": "how many of the newest rates to use; 0 uses all"},
@@ -80,6 +81,7 @@ _OPTIONS = {
     "period": {"type": int, "help": "the length of a period in seconds"},
     "prefix": {"help": "what the keys of the wanted files start with"},
     "rates": {"help": "a rate store, or rate documents in a table or in collections"},
+    "rates_collections": {"type": json.loads, "help": "the name of each side's collection, as a JSON object"},
     "rates_format": {"help": "the file format of the rate store or of the collections"},
     "rates_options": {"type": json.loads, "help": "that format's options, as a JSON object"},
     "region": {"help": "the region of an S3 bucket, if the session's fs.s3a settings do not give it"},
@@ -216,10 +218,27 @@ def merge(spark, attempts, zones, rates, load_id, rates_format="parquet", rates_
 
 
 def export(spark, rates, output, rates_format="parquet", rates_options=None, output_format="json", output_options=None):
-    """Export a rate store, or move and check rate documents, as one collection per side with GeoJSON polygons."""
+    """Export a rate store as documents with GeoJSON polygons, in one collection per side."""
     source = _open_rates(spark, rates, rates_format, rates_options)
-    target = DocumentStore(spark, output, output_format, output_options or {})
-    (store.export_documents if isinstance(source, RateStore) else store.migrate)(source, target)
+    if not isinstance(source, RateStore):
+        raise ValueError(f"{rates} holds documents already; migrate moves those")
+    store.export_documents(source, DocumentStore(spark, output, output_format, output_options or {}))
+
+
+def migrate(
+    spark,
+    rates,
+    output,
+    rates_format="parquet",
+    rates_options=None,
+    rates_collections=COLLECTIONS,
+    output_format="json",
+    output_options=None,
+    output_collections=COLLECTIONS,
+):
+    """Copy rate documents to collections in another place or format, and check that nothing was lost or changed."""
+    source = _open_documents(DocumentStore(spark, rates, rates_format, rates_options or {}, rates_collections))
+    store.migrate(source, DocumentStore(spark, output, output_format, output_options or {}, output_collections))
 
 
 def import_history(spark, documents, output, rates_format="json", rates_options=None):
@@ -265,6 +284,7 @@ COMMANDS = (
     backfill,
     merge,
     export,
+    migrate,
     import_history,
     archive,
     compact,
@@ -301,8 +321,11 @@ def _open_rates(spark: SparkSession, location: str, file_format: str, options: d
         raise FileNotFoundError(f"there is no rate store at {location}")
     if (rates := RateStore(spark, location, file_format, options)).shapes.load_ids():
         return rates
-    collections = DocumentStore(spark, location, file_format, options or {})
-    return collections.read() if any(map(collections.has, SIDES)) else read_table(spark, "rate_history", location)
+    return _open_documents(DocumentStore(spark, location, file_format, options or {}))
+
+
+def _open_documents(source: DocumentStore) -> DataFrame:
+    return source.read() if any(map(source.has, SIDES)) else read_table(source.spark, "rate_history", source.location)
 
 
 def _zones(spark: SparkSession, location: str) -> DataFrame:

@@ -104,6 +104,8 @@ def test_a_stopped_move_is_finished_and_a_wrong_destination_is_noticed(spark, si
         assert sorted(store.migrate(documents, target).collect()) == sorted(documents.collect())
     run(f"lookup @/moved driver 0.5 0.5 {T0} --alpha 1 --rates-format orc", site)
     assert json.loads(capsys.readouterr().out) == {"n_rates": 2, "result": 1 / 3}
+    run('migrate @/moved @/again --rates-format orc --output-collections {"request":"a","driver":"b"}', site)
+    assert sorted(document["docId"] for document in json_lines(site / "again/b")) == [1, 3]
     with pytest.raises(store.MigrationError):
         store.migrate(documents.replace(" Zoné", "Zoné"), target)
 
