@@ -2,7 +2,7 @@
 
 The area is halved again and again, and each half gets its share of the zones still to be made. A box may be cut
 at quantiles of its own demand, so the resolution follows the demand wherever it crowds. All boxes of a level are
-cut together, so a design of n zones takes about log2(n) rounds over the places with pickups.
+cut together, so a design of n zones takes about log2(n) passes over the places with pickups.
 """
 
 import math

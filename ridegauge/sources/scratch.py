@@ -72,6 +72,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    # On one machine the temporary folder is shared, and each scratch folder in it is removed at the end.
     return f"file:{tempfile.gettempdir()}"

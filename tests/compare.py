@@ -4,20 +4,17 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from ridegauge.sources.inputs import SCHEMAS, table_location
-
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables of a folder as views."""
+    """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect(config={"temp_directory": ""})
-    for name in SCHEMAS:
-        path = table_location(data_dir, name)
-        if os.path.exists(path):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path}{'/*.parquet' if os.path.isdir(path) else ''}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
