@@ -11,7 +11,7 @@ from ridegauge.operators.joins import sized_side
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.scratch import materialize
 
-_NUMBERED_ID_BYTES = 64
+_NUMBERED_ID_BYTES = 128
 
 
 @dataclass(frozen=True)
