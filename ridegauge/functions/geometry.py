@@ -56,7 +56,7 @@ def covers(rings: str, longitude: float, latitude: float) -> Column:
     Most polygons fail the test of their bounding box. For the others, the edges that reach the point's height
     are met there, from their lower end as the index does, and those on its right are counted.
     """
-    x, y = f"double('{longitude!r}')", f"double('{latitude!r}')"
+    x, y = f"double('{longitude}')", f"double('{latitude}')"
     sides = [f"get(v, {axis}) {compared} {value}" for axis, value in enumerate((x, y)) for compared in ("<=", ">=")]
     in_box = " AND ".join(f"exists({rings}, ring -> exists(ring, v -> {side}))" for side in sides)
     level = f"filter({_edges(rings)}, e -> least(e.y1, e.y2) <= {y} AND {y} <= greatest(e.y1, e.y2))"
