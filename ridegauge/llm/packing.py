@@ -15,7 +15,7 @@ from ridegauge.llm.tokens import ID_BYTES, pack_ids, text_encoder
 from ridegauge.operators.ordering import number_rows
 from ridegauge.sources.scratch import materialize_measured
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 _PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 _PLACE = pa.struct({"item": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 

@@ -5,15 +5,18 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from ridegauge.llm.texts import text_slices
+
 ID_BYTES = 4
 _REMEMBERED_WORDS = 400_000
+_BYTES_AS_OBJECTS = 64 << 10
 
 # How a vocabulary must treat text before BPE for each word to be encoded on its own: compose, lower the case,
 # drop white space, and keep letters, digits and other signs apart.
@@ -58,29 +61,47 @@ class _WordEncoder:
     """Encodes each distinct word of a batch once, and puts the texts together from those ids."""
 
     def __init__(self, tokenizer: Tokenizer):
-        merge, spell = tokenizer.model.tokenize, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        spellings = [spell.pre_tokenize_str(chr(point))[0][0] for point in range(256)]
-
-        # Small Latin letters need no normalising, which takes most of the tokenizer's time.
-        def encode_stem(stem: bytes) -> bytes:
-            return pack_ids([token.id for token in merge(stem.decode().translate(spellings))])
-
-        self._encode_stem = lru_cache(_REMEMBERED_WORDS)(encode_stem)
-        self._encode_rest = partial(_encode, tokenizer)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spellings = [spell(chr(point))[0][0] for point in range(256)]
+        self._merge, self._encode_rest = tokenizer.model.tokenize, partial(_encode, tokenizer)
+        self._known_stems = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
+        offsets, words = _coded_words(texts)
         stems, signs = pc.extract_regex(words.dictionary, _LATIN_WORD).flatten()
-        stem_ids = _each_once(self._encode_stem, pc.utf8_lower(stems).fill_null(""))
+        stem_ids = self._stem_ids(pc.utf8_lower(stems).fill_null("").cast(pa.binary()))
         rest_ids = _each_once(self._encode_rest, pc.coalesce(signs, words.dictionary))
         word_ids = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, word_ids), b"")
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        """Stems of earlier batches are remembered in two arrays, at a fraction of the memory that a dict takes."""
+        known = len(self._known_stems)
+        coded = pa.concat_arrays([self._known_stems, stems]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, _each(self._encode_stem, coded.dictionary[known:])])
+        self._known_stems, self._known_ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        pa.default_memory_pool().release_unused()
+        return ids.take(coded.indices[known:])
+
+    def _encode_stem(self, stem: bytes) -> bytes:
+        """Small Latin letters need no normalising, which takes most of the tokenizer's time."""
+        return pack_ids([token.id for token in self._merge(stem.decode().translate(self._spellings))])
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.Array, pa.DictionaryArray]:
+    """Where each text's words begin, and all words as codes of the distinct ones."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.offsets, split.flatten().dictionary_encode()
 
 
 def _each_once(encode: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
     distinct = texts.cast(pa.binary()).dictionary_encode()
-    return pa.array(map(encode, distinct.dictionary.to_numpy(False)), pa.binary()).take(distinct.indices)
+    return _each(encode, distinct.dictionary).take(distinct.indices)
+
+
+def _each(encode: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    runs = (texts[run].to_numpy(False) for run in text_slices(texts, _BYTES_AS_OBJECTS))
+    return pa.concat_arrays([pa.array(map(encode, run), pa.binary()) for run in runs])
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
