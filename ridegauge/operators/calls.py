@@ -24,7 +24,6 @@ BODY_KEYS = {"as_of": "computeAt", "p": "precision", "alpha": "smoothing"}
 _INTEGERS = ("as_of", "p")
 _MARK = "~"
 _KNOWN_KEYS = ("point", *POINT_KEYS.values(), *BODY_KEYS.values())
-_REPEATED_KEY = rf'(?s)("{_MARK}(?:{"|".join(_KNOWN_KEYS)})").*?\1'
 _JSON_STRING = r'"((?:[^"\\]++|\\.?+)*+)("?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -43,6 +42,8 @@ def decode_calls(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     is_object = F.col("parsed.broken").isNull() & body.isNotNull() & ends_there
     point_text = body[f"{_MARK}point"]
     marked = calls.withColumn("marked", once(_marked(F.col("body_json"))))
+    is_mistyped = F.when(_repeats_a_key(F.col("marked")), _has_wrong_type(F.col("marked")))
+    marked = marked.withColumn("is_mistyped", once(is_mistyped))
     parsed = marked.withColumn("parsed", once(_parse_strictly(F.col("marked"))))
     parsed = parsed.withColumn("point", once(F.from_json(point_text, f"struct<{_raw_fields(*POINT_KEYS.values())}>")))
 
@@ -55,7 +56,7 @@ def decode_calls(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     problem = (
         F.when(~F.col("route").isin(*SIDES).eqNullSafe(True), "bad_route")
         .when(~is_object | reduce(or_, is_no_number) | ~point_text.startswith("{"), "bad_body")
-        .when(F.col("marked").rlike(_REPEATED_KEY) & _has_wrong_type(F.col("marked")), "bad_body")
+        .when(F.col("is_mistyped"), "bad_body")
         .when(point_text.isNull(), "no_point")
     )
     is_sound = F.col("problem").isNull()
@@ -75,6 +76,11 @@ def _marked(body: Column) -> Column:
     return marked
 
 
+def _repeats_a_key(marked: Column) -> Column:
+    """Whether a known key stands twice anywhere, in which case the text up to its second place is not the whole."""
+    return reduce(or_, [F.substring_index(marked, f'"{_MARK}{key}"', 2) != marked for key in _KNOWN_KEYS])
+
+
 def _has_wrong_type(marked: Column) -> Column:
     """Whether any occurrence of a known key has a value of the wrong type, also one that a later one overrides."""
 
