@@ -13,6 +13,8 @@ GOOD, ABSTAIN, JUNK = 1, 0, -1
 # Kinds of characters, as bits. Letters without case count as lower case.
 LOWER, UPPER, DIGIT, PUNCTUATION, EXCLAMATION, SYMBOL = (1 << bit for bit in range(6))
 _KIND_OF_CATEGORY = {"L": LOWER, "M": LOWER, "N": DIGIT, "P": PUNCTUATION, "Z": PUNCTUATION}
+# Far enough into a book nearly every word has been used before, so a repeat counts only within this many words.
+_RECENT_WORDS = 100
 
 
 class Words:
@@ -24,9 +26,11 @@ class Words:
         self.kinds, self.lengths = _kinds_and_lengths(texts)
 
         own = combined_hash([self.owners, self.hashes])
-        self.stutters = own == np.append(np.uint64(0), own[:-1])
-        self.uses_before = _uses_before(own)
-        self.ends_repeated_phrase = _uses_before(combined_hash([np.roll(own, 2), np.roll(own, 1), own])) > 0
+        self.uses_before, gaps = _earlier_uses(own)
+        self.stutters = gaps == 1
+        self.repeats_recent = (gaps > 0) & (gaps <= _RECENT_WORDS)
+        phrases_before, _ = _earlier_uses(combined_hash([np.roll(own, 2), np.roll(own, 1), own]))
+        self.ends_repeated_phrase = phrases_before > 0
         self.places = np.arange(len(own)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
 
     def have(self, kinds: int) -> np.ndarray:
@@ -78,7 +82,7 @@ PROSE_LABELLERS = (
     Labeller("function_words", lambda words: words.share(words.ordinary() & (words.lengths <= 3)), 0.15, 0.05, 20),
     Labeller("stutters", lambda words: words.share(words.stutters), 0.1, 0.35),
     Labeller("top_word", Words.top_word_share, 0.15, 0.3),
-    Labeller("repeated_words", lambda words: words.share(words.uses_before > 0), 0.65, 0.8),
+    Labeller("repeated_words", lambda words: words.share(words.repeats_recent), 0.65, 0.8),
     Labeller("repeated_phrases", lambda words: words.share(words.ends_repeated_phrase), 0.3, 0.65),
 )
 
@@ -107,11 +111,12 @@ def _kinds_and_lengths(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.bitwise_or.reduceat(kinds, starts), ends - starts
 
 
-def _uses_before(values: np.ndarray) -> np.ndarray:
-    """How often each value has occurred earlier in the array."""
+def _earlier_uses(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each value has occurred earlier in the array, and how many places back it last did; 0 if never."""
     order = np.argsort(values, kind="stable")
     ranks = np.arange(len(values))
     is_first = np.diff(values[order], prepend=np.uint64(0)) != 0
-    uses = np.empty_like(ranks)
+    uses, gaps = np.empty_like(ranks), np.empty_like(ranks)
     uses[order] = ranks - np.maximum.accumulate(ranks * is_first)
-    return uses
+    gaps[order] = np.diff(order, prepend=0) * ~is_first
+    return uses, gaps

@@ -105,7 +105,7 @@ def _features(words: Words) -> np.ndarray:
         [words.hashes],
         [words.kinds, np.frexp(words.lengths)[1]],
         [words.kinds, kinds_before],
-        [words.stutters, words.uses_before > 0, words.ends_repeated_phrase],
+        [words.stutters, words.repeats_recent, words.ends_repeated_phrase],
     )
     hashes = [combined_hash([np.full(len(words.hashes), tag), *parts]) for tag, parts in enumerate(families, 2)]
     return (np.stack(hashes) % FEATURES).astype(np.int64)

@@ -58,6 +58,13 @@ def test_word_traits_stay_within_their_text():
     assert words.ordinary().tolist() == [True, True, True, False, True, False, False]
 
 
+def test_length_alone_does_not_make_prose_look_repetitive():
+    words = Words([prose("essay", 2000).encode(), prose("book", 50_000).encode()])
+    essay, book = words.share(words.repeats_recent)
+    assert book == pytest.approx(essay, abs=0.04)
+    assert JUNK not in cast_votes(PROSE_LABELLERS, words)
+
+
 def test_unseen_prose_stays_and_unseen_junk_goes(spark, model):
     good = [*[prose(f"unseen {i}", 1 + 5 * i) for i in range(30)], prose("long", 50_000)]
     bad = [*map(junk, range(500, 530)), prose("opening", 200) + " " + SPOILERS[0](prose("rest", 20_000).split())]
