@@ -20,6 +20,21 @@ import zstandard
 Span = tuple[int, int]
 
 _URL_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
+# Web forms write a space as a plus. That matters only beside the sign of an assignment; elsewhere it may be base64.
+_FORM_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}|\+")
+_SPACED_FORM_SIGN = re.compile(rb"%3[ADad](?:\+|(?<=\+...))")
+# The characters that JSON, string literals and XML escape by name.
+_NAMED_CHARACTERS = {
+    rb"\\": b"\\",
+    rb"\"": b'"',
+    rb"\'": b"'",
+    rb"\/": b"/",
+    rb"\n": b"\n",
+    rb"\r": b"\r",
+    b"&amp;": b"&",
+    b"&quot;": b'"',
+    b"&apos;": b"'",
+}
 _NUMBERED_CHARACTER = (
     rb"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}"
     rb"|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};"
@@ -28,7 +43,9 @@ _FULL_WIDTH_ASCII = rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
 # Characters that show nothing: the zero bytes of UTF-16 text, the soft hyphen, and zero-width spaces and joiners.
 _INVISIBLE = "\x00\xad\u200b\u200c\u200d\u2060\ufeff"
 _INVISIBLE_RUNS = [b"%s(?:%s)*+" % (character, character) for character in map(str.encode, _INVISIBLE)]
-_UNICODE_DISGUISE = re.compile(b"|".join([_NUMBERED_CHARACTER, _FULL_WIDTH_ASCII, *_INVISIBLE_RUNS]))
+_UNICODE_DISGUISE = re.compile(
+    b"|".join([*map(re.escape, _NAMED_CHARACTERS), _NUMBERED_CHARACTER, _FULL_WIDTH_ASCII, *_INVISIBLE_RUNS])
+)
 
 # 22 symbols hold 16 bytes, the shortest secret. Both alphabets are taken, and lines may be wrapped.
 _BASE64_RUN = re.compile(rb"[A-Za-z0-9+/_-]{22,}(?:\r?\n[A-Za-z0-9+/_-]+)*+")
@@ -63,7 +80,9 @@ class Allowance:
 
 def decode_once(data: bytes, allowance: Allowance) -> Iterator[Decoded]:
     """Everything that one decoder can make of some part of `data`."""
-    yield from _unescaped_lines(data, "url", _URL_ESCAPE, lambda escape: bytes.fromhex(escape[1:].decode()))
+    yield from _unescaped_lines(data, "url", _URL_ESCAPE, _plain_byte)
+    if _SPACED_FORM_SIGN.search(data):
+        yield from _unescaped_lines(data, "form", _FORM_ESCAPE, _plain_byte)
     yield from _unescaped_lines(data, "unicode", _UNICODE_DISGUISE, _plain_character)
     yield from _base64_runs(data)
     yield from _compressed_streams(data, allowance)
@@ -96,7 +115,13 @@ def _escaped_span(edges: array, source_edges: array, span: Span) -> Span:
     return source_of(span[0])[0], source_of(span[1] - 1)[1]
 
 
+def _plain_byte(escape: bytes) -> bytes:
+    return b" " if escape == b"+" else bytes.fromhex(escape[1:].decode())
+
+
 def _plain_character(disguise: bytes) -> bytes:
+    if disguise in _NAMED_CHARACTERS:
+        return _NAMED_CHARACTERS[disguise]
     character = disguise.decode()
     if character[0] in "\\%&":
         is_decimal = character.startswith("&#") and character[2].isdigit()
