@@ -1,5 +1,7 @@
 """The long-run distribution of a random walk with restarts (Brin and Page's PageRank, 1998)."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ridegauge.operators.joins import join_summary
 from ridegauge.sources.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_PASS = 6
+_TOTALS = {"nodes": "count(*)", "visits": "sum(visits)", "restarts": "sum(restart * visits)"}
 
 
 def stationary_shares(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -16,25 +19,38 @@ def stationary_shares(flows: DataFrame, damping: float = 0.85, tolerance: float
     leads on, it restarts at any node. So a node's share is proportional to its expected visits between
     two restarts, `1 + damping * (what flows in)`, and a step is one join and one sum.
 
-    Visits only grow, so what a pass adds to their total is its residual, measured while the pass is written.
-    The walk stops when the residuals still to come cannot move the shares by more than `tolerance` in all.
+    In the long run there is one restart for each node. Scaling the visits to that before each pass removes the
+    error that would fade most slowly, that of their total. The walk stops when the residual of a pass's last step,
+    measured while it is written, shows that the shares cannot move by more than `tolerance` in all.
     """
     outflow = flows.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    steps = join_summary(flows, outflow, ["origin"]).select(F.col("origin").alias("node"), "destination", chance)
-    nodes = flows.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
+    moves = join_summary(flows, outflow, ["origin"]).select(F.col("origin").alias("node"), "destination", chance)
+    ends = flows.select(F.posexplode(F.array("origin", "destination")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.when(F.min("end") == 0, 1 - damping).otherwise(1.0).alias("restart"))
+    visits, totals = materialize_measured(nodes.withColumn("visits", F.lit(1.0)), **_TOTALS)
     # A step to itself, never taken, keeps a node in the walk even if nothing flows into it.
-    steps = materialize(steps.union(nodes.select("node", "node", F.lit(0.0))))
+    stays = visits.selectExpr("node", "node AS destination", "0D AS chance", "restart")
+    steps = materialize(stays.unionByName(moves, allowMissingColumns=True))
 
-    visits, measured = materialize_measured(nodes.withColumn("visits", F.lit(1.0)), total="double(count(*))")
-    shrinkage, residual = damping**_STEPS_PER_PASS, measured.total
-    while 2 * residual * shrinkage / (1 - shrinkage) > tolerance * measured.total:
-        finished, total_before = visits, measured.total
+    error = inf if totals.nodes else 0.0
+    while error > tolerance:
+        finished = visits
+        visits = visits.withColumn("visits", F.col("visits") * (totals.nodes / totals.restarts))
         for _ in range(_STEPS_PER_PASS):
-            arrivals = visits.join(steps, "node").groupBy(F.col("destination").alias("node"))
-            visits = arrivals.agg(F.expr("1 + sum(chance * visits) AS visits"))
-        visits, measured = materialize_measured(visits, total="sum(visits)")
-        residual = measured.total - total_before
+            visits = _step(visits, steps)
+        visits, totals = materialize_measured(visits, residual="sum(abs(visits - previous))", **_TOTALS)
+        error = 2 * damping / (1 - damping) * totals.residual / totals.visits
         release(finished)
     release(steps)
-    return visits.select("node", F.try_divide("visits", F.lit(measured.total)).alias("share"))
+    return visits.select("node", F.try_divide("visits", F.lit(totals.visits)).alias("share"))
+
+
+def _step(visits: DataFrame, steps: DataFrame) -> DataFrame:
+    """Only a node's step to itself has a `restart`, and so that step also hands on its `previous` visits."""
+    arrivals = visits.select("node", "visits").join(steps, "node").groupBy(F.col("destination").alias("node"))
+    return arrivals.agg(
+        F.max_by("visits", "restart").alias("previous"),
+        F.max("restart").alias("restart"),
+        F.expr("1 + sum(chance * visits) AS visits"),
+    )
