@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -26,10 +26,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table, unlike `checkpoint()`, gives later steps column pruning and the true size.
     """
-    folder = _new_folder(rows.sparkSession, "step")
-    stored = write_new(rows, f"{folder.location}/rows")
-    _folders[stored] = folder
-    return stored
+    return _store(rows, _new_folder(rows.sparkSession, "step"))
+
+
+def materialize_built(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """As `materialize` for the rows that `build` returns. The scratch tables that it made on the way are removed."""
+    folder = _new_folder(spark, "step")
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
@@ -60,6 +64,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    stored = write_new(rows, f"{folder.location}/rows")
+    _folders[stored] = folder
+    return stored
+
+
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_root(spark), f"ridegauge-{label}")
     if scope := _scope.get():
