@@ -5,6 +5,8 @@ but the last return the columns that they were given, extra ones included. All r
 turn an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ridegauge.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_piec
 from ridegauge.llm.rows import unpack_row, whole_row
 from ridegauge.llm.secret_scan import redact_secrets
 from ridegauge.llm.text_duplicates import drop_near_duplicates
-from ridegauge.sources.scratch import materialize, release
+from ridegauge.sources.scratch import materialize_built, release
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written as Parquet and read by the next."""
+    """Apply the stages to the table `documents`. Each result is written as Parquet and read by the next.
+
+    A finished stage leaves nothing but its result in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_built(spark, partial(stage, spark, docs, sf_dir))
         release(given)
     return docs

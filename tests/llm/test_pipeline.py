@@ -2,6 +2,7 @@
 
 import base64
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,9 @@ def test_later_stages_take_the_odd_rows_that_earlier_ones_would_drop(spark, name
     assert Counter(row.doc_id for row in dict(STAGES)[name](spark, docs, "").collect()) == Counter(ids)
 
 
-def test_an_empty_corpus_runs_through(spark, corpus, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("ridegauge-*"))
     assert run(spark, str(tmp_path)).collect() == []
+    assert len(set(shared.glob("ridegauge-*")) - before) == 1
