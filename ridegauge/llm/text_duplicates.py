@@ -21,7 +21,7 @@ from ridegauge.llm.rows import SMALL_SIDE, unpack_row, whole_row
 from ridegauge.llm.texts import of_text
 from ridegauge.operators.joins import join_summary, sized_side
 from ridegauge.operators.ordering import block_of, number_rows
-from ridegauge.sources.scratch import materialize, materialize_counted, release
+from ridegauge.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 BLOCK_BYTES = 2 << 20
 # What a text counts for in a block beside its bytes, which bounds the number of short texts there.
@@ -46,13 +46,30 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = CirculantMinHash()) -> DataFrame:
-    """Keep exactly one row of each group of `near_duplicates`, one with the least id, with all its columns."""
-    _, groups, count = _find_groups(documents, minhash, BLOCK_BYTES)
+    """Keep exactly one row of each group of `near_duplicates`, one with the least id, with all its columns.
+
+    The winners are settled on digests, so that one join decides on all documents. Only a winner that is itself
+    repeated, in id and text alike, is fetched apart to choose one of its rows.
+    """
+    signed, groups, count = _find_groups(documents, minhash, BLOCK_BYTES)
+    verdicts, measured = materialize_measured(_verdicts(signed, groups, count), tied="count_if(winners > 1)")
+    release(signed, groups)
+
     keyed = documents.select(whole_row(), "doc_id", content_digest(F.col("text")))
-    alone = keyed.join(sized_side(groups.select("digest"), count * _KEY_BYTES, SMALL_SIDE), "digest", "left_anti")
+    by_text = sized_side(verdicts.withColumnRenamed("doc_id", "least_id"), count * _KEY_BYTES, SMALL_SIDE)
+    judged = keyed.join(by_text, "digest", "left")
+    kept = judged.where("winners IS NULL OR (winners = 1 AND doc_id <=> least_id)").select("row")
+    if measured.tied:
+        tied = _rows_of(keyed, verdicts.where("winners > 1"), measured.tied)
+        kept = kept.union(tied.dropDuplicates(["key"]).select("row"))
+    return unpack_row(kept)
+
+
+def _verdicts(signed: DataFrame, groups: DataFrame, count: int) -> DataFrame:
+    """For each grouped text its `digest`, its least `doc_id`, and how many of its rows are its group's `winners`."""
     firsts = groups.where("doc_id <=> component_id").groupBy("component", "doc_id").agg(F.min("digest").alias("digest"))
-    chosen = _rows_of(keyed, firsts, count).dropDuplicates(["component"])
-    return unpack_row(alone.select("row").union(chosen.select("row")))
+    winners = _rows_of(signed, firsts, count).groupBy("key.digest").count()
+    return groups.join(winners, "digest", "left").select("digest", "doc_id", F.zeroifnull("count").alias("winners"))
 
 
 def _find_groups(documents: DataFrame, minhash: CirculantMinHash, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:

@@ -87,6 +87,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[4:8]])
 
 
+def test_without_repeated_winners_the_documents_are_joined_once(spark):
+    rows = [(1, prose(1)), (1, edited(prose(1), 1, 1)), *[(2, prose(1))] * 2, (None, prose(1)), (3, prose(2))]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
