@@ -5,7 +5,8 @@ compared. Candidate pairs are never listed:
 
 1. Each candidate is compared with one anchor, the most typical text of its buckets. Those that match form the
    anchor's family. This settles a group of near copies of any size in linear work.
-2. Buckets that still hold several families are worked off exactly. Their texts are cut into blocks of bounded
+2. Texts that crowd a bucket only through a passage that they share leave it for those who share their rare shingles.
+3. Buckets that still hold several families are worked off exactly. Their texts are cut into blocks of bounded
    size, and two blocks meet in one task if a bucket calls for it.
 """
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.llm.crowded_buckets import CROWD_SIZE, thin_crowded_buckets
 from ridegauge.llm.duplicates import content_digest, merge_copies, tile_of, with_component_id
 from ridegauge.llm.minhash import CirculantMinHash
 from ridegauge.llm.rows import SMALL_SIDE, unpack_row, whole_row
@@ -30,7 +32,10 @@ _KEY_BYTES = 96
 
 
 def near_duplicates(
-    documents: DataFrame, minhash: CirculantMinHash = CirculantMinHash(), block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    minhash: CirculantMinHash = CirculantMinHash(),
+    block_bytes: int = BLOCK_BYTES,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """One row for each given: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
@@ -38,8 +43,10 @@ def near_duplicates(
     that is null or has no word has no shingles and no links. Rows are grouped by their texts alone, so repeated
     rows get the same answer; a null id is the least only where a group has no other. Long texts are compared
     whole, a similarity equal to the threshold links, other columns are ignored, and an empty table has no rows.
+
+    `block_bytes` and `crowd_size` decide how the candidates are shared out among tasks, and lose no link.
     """
-    signed, groups, _ = _find_groups(documents, minhash, block_bytes)
+    signed, groups, _ = _find_groups(documents, minhash, block_bytes, crowd_size)
     labelled = signed.join(groups.select("digest", "component_id"), "digest", "left")
     labelled = labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -51,7 +58,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: CirculantMinHash = Circu
     The winners are settled on digests, so that one join decides on all documents. Only a winner that is itself
     repeated, in id and text alike, is fetched apart to choose one of its rows.
     """
-    signed, groups, count = _find_groups(documents, minhash, BLOCK_BYTES)
+    signed, groups, count = _find_groups(documents, minhash, BLOCK_BYTES, CROWD_SIZE)
     verdicts, measured = materialize_measured(_verdicts(signed, groups, count), tied="count_if(winners > 1)")
     release(signed, groups)
 
@@ -72,7 +79,9 @@ def _verdicts(signed: DataFrame, groups: DataFrame, count: int) -> DataFrame:
     return groups.join(winners, "digest", "left").select("digest", "doc_id", F.zeroifnull("count").alias("winners"))
 
 
-def _find_groups(documents: DataFrame, minhash: CirculantMinHash, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+def _find_groups(
+    documents: DataFrame, minhash: CirculantMinHash, block_bytes: int, crowd_size: int
+) -> tuple[DataFrame, DataFrame, int]:
     """All rows with their `digest`; the distinct texts that have a copy or a candidate, labelled; their number."""
     minhash = replace(minhash)  # A fresh copy has drawn no permutations that would travel with every task.
     sketch = of_text(minhash.sketch, "n_shingles bigint, buckets array<bigint>").alias("sketch")
@@ -84,8 +93,10 @@ def _find_groups(documents: DataFrame, minhash: CirculantMinHash, block_bytes: i
     texts = _rows_of(keyed, candidates.select("doc_id", "digest", "node"), count)
     texts = materialize(texts.select("node", F.col("text").cast("string").cast("binary").alias("text")).distinct())
     families = materialize(_families(candidates, texts, minhash))
+    members = _members(families, "company", "family", "anchor", "size")
+    members = thin_crowded_buckets(members, texts, minhash, crowd_size)
     links = families.select("node", F.col("family").alias("other"))
-    links = links.union(_links_between_families(families, texts, minhash, block_bytes))
+    links = links.union(_links_between_families(members, texts, minhash, block_bytes))
 
     grouped = nodes.where("copies > 1").select("node", "doc_id", "digest")
     grouped = grouped.union(candidates.select("node", "doc_id", "digest")).distinct()
@@ -133,9 +144,8 @@ def _families(candidates: DataFrame, texts: DataFrame, minhash: CirculantMinHash
 
 
 def _links_between_families(
-    families: DataFrame, texts: DataFrame, minhash: CirculantMinHash, block_bytes: int
+    members: DataFrame, texts: DataFrame, minhash: CirculantMinHash, block_bytes: int
 ) -> DataFrame:
-    members = _members(families, "company", "family", "anchor", "size")
     main = F.max_by("family", "company").alias("main_family")
     mixed = members.groupBy("bucket").agg(main, (F.min("family") < F.max("family")).alias("is_mixed")).where("is_mixed")
     place = F.struct("bucket", (F.col("family") != F.col("main_family")).alias("is_stray"))
@@ -143,7 +153,7 @@ def _links_between_families(
     unsettled = unsettled.agg(F.collect_list(place).alias("places"))
 
     # Texts with one anchor lie side by side, so most buckets stay within a block.
-    order = ["anchor", F.col("family") == F.col("anchor"), "node"]
+    order = ["anchor", F.col("family") == F.col("anchor"), F.array_min("places.bucket"), "node"]
     placed = number_rows(unsettled, [], order, weight=F.col("size") + _TEXT_OVERHEAD)
     block = block_of(F.col("position"), block_bytes).alias("block")
     placed = placed.select("node", "family", block, F.inline("places"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ridegauge.llm import queries_sql
+from ridegauge.llm.crowded_buckets import CROWD_SIZE, thin_crowded_buckets
 from ridegauge.llm.minhash import UNIVERSE, CirculantMinHash
 from ridegauge.llm.queries import document_duplicates
 from ridegauge.llm.text_duplicates import drop_near_duplicates, near_duplicates
@@ -40,18 +41,42 @@ def test_coordinates_agree_as_often_as_the_sets_are_similar():
     assert agree.reshape(-1, minhash.band_rows).all(axis=1).mean() == pytest.approx(0.8**minhash.band_rows, abs=0.02)
 
 
-@pytest.mark.parametrize(("threshold", "block_bytes"), [("0.8", 20_000), ("0.85", 2 << 20)])
-def test_groups_are_those_of_all_pairs(spark, threshold, block_bytes):
+@pytest.mark.parametrize(
+    ("threshold", "block_bytes", "crowd_size"),
+    [("0.8", 20_000, CROWD_SIZE), ("0.85", 2 << 20, CROWD_SIZE), ("0.8", 8000, 3)],
+)
+def test_groups_are_those_of_all_pairs(spark, threshold, block_bytes, crowd_size):
     crowd = [edited(prose("crowd", 150), i, i % 7) for i in range(70)]
     offshoots = [edited(text, f"again {i}", 1) for i, text in enumerate(crowd[::3])]
     chain = [" ".join(prose("chain", 400).split()[start : start + 100]) for start in range(0, 280, 7)]
     with_boilerplate = [f"{prose('licence', 60)} {prose(i, 5 + i)}" for i in range(30)]
     texts = [*crowd, *offshoots, *chain, *with_boilerplate]
     texts = texts[1::2] + texts[::2]
-    found = near_duplicates(documents(spark, enumerate(texts)), CirculantMinHash(float(threshold)), block_bytes)
+    minhash = CirculantMinHash(float(threshold))
+    found = near_duplicates(documents(spark, enumerate(texts)), minhash, block_bytes, crowd_size)
     assert_rows(found, all_pairs(texts, threshold))
 
 
+def test_a_bucket_crowded_by_a_passage_falls_apart_and_keeps_every_similar_pair(spark):
+    def after_passage(name: object, own_words: int) -> str:
+        return " ".join([*(f"passage{i}" for i in range(84)), *(f"{name}-{i}" for i in range(own_words))])
+
+    # With 20 words of its own, a text is exactly at the threshold from the bare passage.
+    mostly_passage = [after_passage(f"short{own_words}", own_words) for own_words in (0, 1, 5, 10, 20, 21)]
+    lengthened = [after_passage("short10", own_words) for own_words in (32, 33)]
+    unlike = [after_passage(i, 60) for i in range(100)]
+    texts = [*mostly_passage, *lengthened, *unlike, *(edited(text, 0, 1) for text in unlike[:20])]
+    nodes, minhash = documents(spark, enumerate(texts)).toDF("node", "text"), CirculantMinHash()
+    members = nodes.selectExpr("node", "0L AS bucket", "node AS family", "-1L AS anchor")
+
+    thinned = thin_crowded_buckets(members, nodes, minhash, crowd_size=8)
+    buckets = thinned.groupBy("bucket").agg({"node": "collect_list"}).collect()
+    meeting = {pair for _, own in buckets for pair in combinations(sorted(own), 2)}
+    sets = [minhash.shingles(text.encode()) for text in texts]
+    similar = {(i, j) for i, j in combinations(range(len(texts)), 2) if minhash.are_similar(sets[i], sets[j])}
+    assert {(0, 4), (3, 6)} < similar <= meeting and len(meeting) < 2 * len(similar)
+
+
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     def counting(name: str, shingles: int) -> str:
         return " ".join(f"{name}{i}" for i in range(shingles + 4))
