@@ -1,10 +1,23 @@
-"""The root-to-leaf paths of reply trees, and the best of them."""
+"""The root-to-leaf paths of reply trees, and the best of them.
+
+A *stretch* is the way from a message upwards, held as one row: its `length`, the `total` of its `scored` messages,
+and the `next_id` above it, which is null once it has reached a root. Joining stretches to those that start where
+they end doubles them, so the passes grow with the logarithm of the depth. A leaf's finished stretch is its path.
+Paths are ranked in that form, and only the chosen ones are spelled out message by message, since all paths
+together can be as long as the leaves times the depth.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegauge.operators.joins import join_summary
-from ridegauge.sources.scratch import materialize, materialize_measured, release
+from ridegauge.sources.scratch import materialize_measured
+
+# Decimal sums do not depend on their order, so equal paths tie in every run.
+_SCORE_TYPE, _TOTAL_TYPE = "decimal(28, 12)", "decimal(37, 12)"
+_BRANCH = ("conv_id", "branch", "branch_score")
 
 
 def best_branches(links: DataFrame, keep: int | None = 1) -> DataFrame:
@@ -17,48 +30,70 @@ def best_branches(links: DataFrame, keep: int | None = 1) -> DataFrame:
     A message whose parent is null or missing is a root. Messages in or below a cycle are on no path. Rows with
     the same two ids are one message, with their least parent and greatest score; a null id is an id.
     """
-    messages = materialize(
-        links.groupBy(F.struct("conv_id", "message_id").alias("node"))
-        .agg(F.min("parent_id").alias("parent_id"), F.max(F.nanvl("score", F.lit(None))).alias("score"))
-    )
-    steps = _paths(messages)
-    scored = steps.groupBy("leaf").agg(
-        # Decimal sums do not depend on their order, so equal paths tie in every run.
-        F.avg(F.col("score").try_cast("decimal(28, 12)")).cast("double").alias("branch_score"),
-        F.count("*").alias("length"),
+    levels = _climb(_first_stretches(links))
+    mean = F.try_divide("total", "scored").cast("double")
+    paths = _finished(levels).where("is_leaf").select("conv_id", "message_id", "length", mean.alias("branch_score"))
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
+    ranked = paths.withColumn("branch", F.row_number().over(best_first))
+    return _spell_out(ranked if keep is None else ranked.where(F.col("branch") <= keep), levels)
+
+
+def _first_stretches(links: DataFrame) -> DataFrame:
+    """Each message as a stretch of its own. A missing parent gets an empty one, so that every `next_id` is found."""
+    messages = links.groupBy("conv_id", "message_id").agg(
+        F.min("parent_id").alias("parent_id"),
+        F.max(F.nanvl("score", F.lit(None))).try_cast(_SCORE_TYPE).alias("score"),
     )
-    best_first = Window.partitionBy("leaf.conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf")
-    ranked = scored.withColumn("branch", F.row_number().over(best_first))
-    chosen = ranked if keep is None else ranked.where(F.col("branch") <= keep)
-    position = (F.col("length") - 1 - F.col("distance")).alias("position")
-    return join_summary(steps, chosen, ["leaf"]).select(
-        "leaf.conv_id", "branch", "branch_score", position, "node.message_id"
+    # A message mentions itself and its parent; one that only itself mentions is a leaf.
+    mentions = messages.withColumn("is_own", F.explode(F.lit([True, False]))).where("is_own OR parent_id IS NOT NULL")
+    own_parent, own_score = (F.when(F.col("is_own"), F.col(name)) for name in ("parent_id", "score"))
+    return mentions.groupBy("conv_id", F.expr("if(is_own, message_id, parent_id)").alias("message_id")).agg(
+        F.every("is_own").alias("is_leaf"),
+        F.max(own_parent).alias("next_id"),
+        F.count_if("is_own").alias("length"),
+        F.count(own_score).alias("scored"),
+        F.zeroifnull(F.max(own_score)).cast(_TOTAL_TYPE).alias("total"),
     )
 
 
-def _paths(messages: DataFrame) -> DataFrame:
-    """For each `leaf`, every `node` from itself up to its root, with its `score` and its `distance` from the leaf.
+def _climb(stretches: DataFrame) -> list[DataFrame]:
+    """Level k has the stretches of up to 2 ** k messages, for the messages that no earlier level has finished."""
+    levels, open_before = [], None
+    while True:
+        level, counted = materialize_measured(stretches, open="count(next_id)")
+        levels.append(level)
+        # In a tree every pass finishes some stretches. Those that never end lead into a cycle.
+        if counted.open in (0, open_before):
+            return levels
+        unfinished, open_before = level.where("next_id IS NOT NULL"), counted.open
+        longest = unfinished.union(_finished(levels)).drop("is_leaf")
+        stretches = _with_stretch(unfinished, "next_id", longest, "inner").selectExpr(
+            "conv_id",
+            "message_id",
+            "is_leaf",
+            "stretch.next_id",
+            "length + stretch.length AS length",
+            "scored + stretch.scored AS scored",
+            f"cast(total + stretch.total AS {_TOTAL_TYPE}) AS total",
+        )
+
+
+def _spell_out(paths: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Every message of each path. Going down the levels, each step adds the one that lies 2 ** k above it."""
+    steps = paths.select(*_BRANCH, (F.col("length") - 1).alias("position"), "message_id")
+    for k in reversed(range(len(levels) - 1)):
+        jumps = levels[k].where("next_id IS NOT NULL").select("conv_id", "message_id", "next_id")
+        above = F.struct((F.col("position") - 2**k).alias("position"), F.col("stretch.next_id").alias("message_id"))
+        both = F.inline(F.array(F.struct("position", "message_id"), above))
+        steps = _with_stretch(steps, "message_id", jumps, "left").select(*_BRANCH, both).where("position >= 0")
+    return steps
+
+
+def _finished(levels: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).where("next_id IS NULL")
 
-    One table holds the steps found so far and, as jumps, each message's ancestor 2 ** k levels up. Joining the
-    table to its own jumps doubles the reach of both, so the passes grow with the logarithm of the depth.
-    """
-    parent = F.struct("node.conv_id", F.col("parent_id").alias("message_id"))
-    replies = messages.where("parent_id IS NOT NULL").select(F.col("node").alias("origin"), parent.alias("node"))
-    leaves = messages.join(replies.select("node").distinct(), "node", "left_anti")
-    reach = leaves.selectExpr("node AS origin", "node", "score", "0L AS distance", "false AS is_jump").union(
-        replies.join(messages, "node").selectExpr("origin", "node", "score", "1L", "true")
-    )
 
-    reach, counted = materialize_measured(reach, jumps="count_if(is_jump)")
-    jumps_before = None
-    # In a tree every pass ends some jumps. Those that never end lead into a cycle.
-    while counted.jumps not in (0, jumps_before):
-        finished, jumps_before = reach, counted.jumps
-        jumps = reach.where("is_jump").selectExpr("origin AS via", "node", "score", "distance AS leap")
-        further = reach.selectExpr("origin", "node AS via", "distance", "is_jump").join(jumps, "via")
-        further = further.selectExpr("origin", "node", "score", "distance + leap", "is_jump")
-        reach, counted = materialize_measured(reach.where("NOT is_jump").union(further), jumps="count_if(is_jump)")
-        release(finished)
-
-    rooted = reach.where("NOT is_jump").join(reach.where("is_jump").select("origin"), "origin", "left_anti")
-    return rooted.select(F.col("origin").alias("leaf"), "node", "score", "distance")
+def _with_stretch(rows: DataFrame, start: str, stretches: DataFrame, how: str) -> DataFrame:
+    """Add the `stretch` that begins, in the same conversation, at the message named by the column `start`."""
+    begins_there = F.expr(f"conv_id <=> stretch.conv_id AND {start} <=> stretch.message_id")
+    return rows.join(stretches.select(F.struct("*").alias("stretch")), begins_there, how)

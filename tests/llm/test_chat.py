@@ -38,6 +38,21 @@ def test_all_paths_are_found_and_ranked_as_by_walking_up_from_each_leaf(spark):
     assert_rows(best_branches(frame(spark, "conv_id message_id parent_id score", links), keep=None), expected)
 
 
+def test_a_deep_tree_with_a_leaf_at_every_level_is_ranked_without_listing_all_paths(spark):
+    # Even messages form a chain and each has an odd reply, so all paths together would have 200 million steps.
+    depth, best = 20_000, 30_001
+    parent = "nullif(id - 2 + id % 2, -2) AS parent_id"
+    links = spark.range(2 * depth).selectExpr("1 AS conv_id", "id AS message_id", parent, f"double(id = {best}) score")
+    path = [*range(0, best, 2), best]
+    assert_rows(best_branches(links), [(1, 1, 1 / len(path), *step) for step in enumerate(path)])
+
+
+def test_a_message_with_two_parents_hangs_below_the_least_and_leaves_the_other_a_leaf(spark):
+    links = [("c", "a", "gone", 1.0), ("c", "b", "gone", 0.0), ("c", "z", "b", 0.0), ("c", "z", "a", 3.0)]
+    branches = best_branches(frame(spark, "conv_id message_id parent_id score", links), keep=None)
+    assert_rows(branches, [("c", 1, 2.0, 0, "a"), ("c", 1, 2.0, 1, "z"), ("c", 2, 0.0, 0, "b")])
+
+
 def test_the_best_branches_are_formatted_with_a_mask_on_the_assistant(spark):
     tree = [
         (1, 1, None, None, "user", "Hé?"),
