@@ -12,6 +12,7 @@ from ridegauge.sources.scratch import materialize
 
 _BRANCH = ("conv_id", "branch")
 _STEP = (*_BRANCH, "branch_score", "position")
+_FIXED_WIDTH, _POINT_BYTES = "UTF-32", 4
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,18 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), read)
 
     def read_learned(self, formatted: Column, loss_spans: Column) -> Column:
-        """The texts under the loss mask, as they were given."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(F.substring(formatted, span.start + 1, span.end - span.start))
-        )
+        """The texts under the loss mask, as they were given.
+
+        They are cut from a copy of fixed width, since in UTF-8 each span would be sought from the very start.
+        """
+
+        def read(points: Column, span: Column) -> Column:
+            # The line break before the span is decoded with it, or a leading U+FEFF would pass for a byte order mark.
+            cut = F.substring(points, (span.start - 1) * _POINT_BYTES + 1, (span.end - span.start + 1) * _POINT_BYTES)
+            return self.unescape(F.substr(F.decode(cut, _FIXED_WIDTH), F.lit(2)))
+
+        encoded_once = F.array(F.encode(formatted, _FIXED_WIDTH))
+        return F.transform(encoded_once, lambda points: F.transform(loss_spans, lambda span: read(points, span)))[0]
 
 
 def format_trees(messages: DataFrame, keep: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:

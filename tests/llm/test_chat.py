@@ -79,7 +79,7 @@ def test_odd_trees_have_defined_paths(spark):
 
 def test_no_text_or_role_can_pose_as_a_marker(spark):
     rng = random.Random(4)
-    parts = [*TEMPLATE.controls, "\\", "\n", "\r", "<", "|", ">", "/s", "$0", "é", "😀", " ", "assistant"]
+    parts = [*TEMPLATE.controls, "\\", "\n", "\r", "<", "|", ">", "/s", "$0", "é", "😀", "\ufeff", " ", "assistant"]
 
     def jumble() -> str:
         return "".join(rng.choices(parts, k=rng.randrange(7)))
@@ -104,6 +104,19 @@ def test_every_row_of_an_odd_log_is_a_turn(spark):
     assert conversation_digests(formatted).collect() == [expected]
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back(spark):
+    header, text, turns = "<|assistant|>\n", "é😀 and so on", 200_000
+    turn = f"{header}{text}</s>"
+    start = f"i * {len(turn)} + {len(header)}"
+    conversation = spark.range(1).selectExpr(
+        "id AS conv_id",
+        f"repeat('{turn}', id + {turns}) AS formatted",
+        f"transform(sequence(0, {turns - 1}), i -> struct({start} AS start, {start} + {len(text)} AS end)) loss_spans",
+    )
+    digests = conversation_digests(conversation).select("n_turns", "loss_chars", "loss_sha256")
+    assert digests.collect() == [(turns, turns * len(text), sha256(text.encode() * turns).hexdigest())]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_logs(frame(spark, LOG, [(1, 1, "user", "a")]).limit(0)).collect() == []
 
