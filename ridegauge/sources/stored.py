@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridegauge.operators.ranges import in_ranges
 from ridegauge.sources.folders import Folder
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize_counted
 
 MAX_LOADS = 64
 
@@ -107,27 +108,24 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add rows."""
-        if self.has_load(load_id):
-            return
-        self._publish(rows, load_id)
-        scattered = {
-            path: loads
-            for path, loads in self._contents.items()
-            if len(loads) >= self.max_loads and sum(loads.values()) >= 2 * next(iter(loads.values()))
-        }
-        if scattered:
-            self._publish(self._scan(scattered), new_load_id(), replaces=scattered)
+        if not self.has_load(load_id):
+            self._publish(rows, load_id)
+            self._rewrite_scattered()
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], time: str, load_id: str) -> DataFrame:
+    def append_unseen(
+        self, rows: DataFrame, keys: Sequence[str], time: str, load_id: str, has_copies: bool = False
+    ) -> DataFrame:
         """Add the rows whose keys are not in the table yet, and return them; the same ones on a replay.
 
-        `rows` must be unique in `keys`. The keys must determine the column `time`, and that the partition.
+        `rows` must be unique in `keys`, unless `has_copies` is set; then one row per key is added. The keys must
+        determine the column `time`, and that the partition. As in a join, a key with a null matches no stored row.
         """
         if not self.has_load(load_id):
-            if self._contents:
-                rows = materialize(rows)
-                rows = rows.join(self.read_near(rows, time).select(*keys), list(keys), "left_anti")
-            self.append(rows, load_id)
+            if self._contents or has_copies:
+                self._publish(self._unseen(rows, keys, time), load_id, is_gathered=True)
+                self._rewrite_scattered()
+            else:
+                self.append(rows, load_id)
         return self.read_load(load_id)
 
     def replace(self, rows: DataFrame, load_id: str, where: PartitionTest = lambda _: True) -> None:
@@ -145,11 +143,40 @@ class StoredTable:
             if load not in self._contents.get(path, ())
         ]
 
-    def _publish(self, rows: DataFrame, load_id: str, replaces: Iterable[str] = ()) -> None:
+    def _unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+        """One row per key that the table lacks, in ranges of `time`.
+
+        The one shuffle brings a row to its copies, new or stored, and also gathers the partitions for writing.
+        """
+        rows, n_rows = materialize_counted(rows)
+        keys, has_key = list(dict.fromkeys([time, *keys])), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        stored = self.read_near(rows, time).where(has_key).select(*keys, F.lit(True).alias("_is_stored"))
+        both = rows.withColumn("_is_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+        others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+        return (
+            in_ranges(both, keys, n_rows + stored.count())
+            .groupBy(*keys)
+            .agg(F.max("_is_stored").alias("_is_stored"), *others)
+            .where("NOT _is_stored")
+            .select(*rows.columns)
+        )
+
+    def _rewrite_scattered(self) -> None:
+        scattered = {
+            path: loads
+            for path, loads in self._contents.items()
+            if len(loads) >= self.max_loads and sum(loads.values()) >= 2 * next(iter(loads.values()))
+        }
+        if scattered:
+            self._publish(self._scan(scattered), new_load_id(), replaces=scattered)
+
+    def _publish(self, rows: DataFrame, load_id: str, replaces: Iterable[str] = (), is_gathered: bool = False) -> None:
         rows = rows.withColumns(dict(self.partition_by)).select(*self.schema.names)
         if self.partition_by:
-            # Gathers each partition into few files, and still splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+            if not is_gathered:
+                # Gathers each partition into few files, and still splits a hot one over many tasks.
+                rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         staged, number = self._folder / f"_staging/{uuid4().hex}", len(self._loads) + 1
         rows.write.save(staged.location, self.file_format, partitionBy=list(self.partition_by), **self.options)
 

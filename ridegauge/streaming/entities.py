@@ -28,7 +28,7 @@ class FirstCopies(StreamJob):
         self._clean = self.timed_table("attempts", ATTEMPT_SCHEMA, "computed_at", HOUR)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        self._clean.append_unseen(batch.distinct(), batch.columns, "computed_at", load_id)
+        self._clean.append_unseen(batch, batch.columns, "computed_at", load_id, has_copies=True)
 
     def result(self) -> DataFrame:
         return self._clean.read().drop("slot")

@@ -64,6 +64,12 @@ def test_a_replay_gets_the_same_unseen_rows_back(spark, counts):
     assert counts.read().count() == 4
 
 
+def test_unseen_copies_are_added_once_and_a_null_key_matches_no_stored_row(spark, counts):
+    rows = frame(spark, "key n", [(1, 9), (2, 9), (25, 9), (None, 9)] * 2)
+    unseen = counts.append_unseen(rows, ["key"], "key", "second", has_copies=True)
+    assert_rows(unseen, [(2, 9, 0), (25, 9, 2), (None, 9, None)])
+
+
 def test_many_small_loads_are_gathered_and_still_remembered(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id bigint", max_loads=3)
     for i in [*range(50), 0, 1]:
