@@ -10,6 +10,7 @@ from ridegauge.operators.attempts import RUN, SIDES
 from ridegauge.operators.joins import join_summary
 from ridegauge.operators.lines import decode_lines, file_lines, valid_lines
 from ridegauge.operators.ordering import with_previous
+from ridegauge.operators.ranges import in_ranges
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
 
 ALLOWANCES = (0, 60, 300, 600, 1800, 7200)
@@ -26,13 +27,15 @@ _FAULTS = {
 def quality_profile(raw_attempts: DataFrame) -> DataFrame:
     """Per day of arrival, the rows with each kind of fault, and those that repeat an earlier row.
 
-    A day's repeats are its rows less the sets of copies that began on it, so no set is ever sorted.
+    A day's repeats are its rows less the sets of copies that began on it, so no set is ever sorted. Nearly every
+    row is a set of its own, so the sets are formed in ranges of bounded size. Counts `raw_attempts` to size those.
     """
     day = utc_day(F.unix_seconds("received_at")).alias("received_day")
     faults = raw_attempts.groupBy(day).agg(
         F.count("*").alias("n_rows"), *[F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()]
     )
-    originals = raw_attempts.groupBy(*ATTEMPT_FIELDS).agg(F.min("received_at").alias("received_at"))
+    ranges = in_ranges(raw_attempts, ["computed_at", *ATTEMPT_FIELDS], raw_attempts.count())
+    originals = ranges.groupBy(*ATTEMPT_FIELDS).agg(F.min("received_at").alias("received_at"))
     repeats = F.col("n_rows") - F.coalesce("count", F.lit(0))
     days = faults.join(originals.groupBy(day).count(), "received_day", "left")
     return days.select(*faults.columns, repeats.alias("n_repeats"))

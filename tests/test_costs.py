@@ -1,19 +1,22 @@
 """What jobs over whole attempts shuffle, write and hold in memory, and that cutting them up changes no result."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegauge.operators import ranges
+from ridegauge.operators.audits import quality_profile
 from ridegauge.plans.inputs import Inputs
 from ridegauge.sources.inputs import stream_table
 from ridegauge.streaming.entities import FirstCopies
 from tests.compare import assert_rows
-from tests.rows import DAY, T0, attempt, deliver
+from tests.rows import DAY, T0, attempt, deliver, table
 
 N_ATTEMPTS = 160_000
 
@@ -90,3 +93,22 @@ def test_first_copies_are_exact_across_ranges_and_a_restart(spark, tmp_path, tin
         deliver(tmp_path, "attempts", part)
         clean = FirstCopies(Inputs(spark, str(tmp_path)).stream("attempts"), f"{tmp_path}/out").catch_up()
     assert_rows(clean, [row[:9] for row in rows])
+
+
+def test_the_quality_profile_needs_no_more_memory_when_a_task_scans_more(spark, costs, busy_nights):
+    def memory(times: int) -> int:
+        shifted = busy_nights.withColumn("shift", F.explode(F.lit(list(range(times)))))
+        with costs() as spent:
+            days = quality_profile(shifted.withColumn("computed_at", F.expr("computed_at + shift"))).collect()
+        assert sum(day.n_rows - day.n_repeats for day in days) == times * N_ATTEMPTS
+        return spent["memory"]
+
+    assert 0 < memory(8) < 1.2 * memory(1)
+
+
+def test_repeats_are_exact_across_ranges(spark, tiny_ranges):
+    cars = [(0.0, 0.0), (math.nan, 1.0), (None, 1.0), *[(i / 10, 1.0) for i in range(-5, 5)]]
+    rows = [attempt(None, car=car, delay=delay) for delay in (DAY, 1, 2) for car in cars]
+    rows.append(attempt(None, car=(-0.0, -0.0), delay=DAY))
+    days = quality_profile(table(spark, "attempts", rows)).withColumn("received_day", F.day("received_day"))
+    assert_rows(days, [(5, 26, 26, 2, 0, 2, 13), (6, 14, 14, 1, 0, 2, 14)])
