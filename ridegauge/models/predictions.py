@@ -1,5 +1,7 @@
 """Predictions for the latest night: of a pair's match, of a request's failure and of a zone's next rate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,23 +10,25 @@ from ridegauge.functions.sphere import pickup_metres
 from ridegauge.models.holdout import in_steps, latest_night, predict_night, time_of_day
 from ridegauge.operators.attempts import RUN, SIDES
 from ridegauge.operators.joins import join_summary
+from ridegauge.operators.ranges import in_ranges
 from ridegauge.operators.rates import entity_rates, merge_rates
 from ridegauge.operators.requests import first_match
-from ridegauge.sources.scratch import materialize
+from ridegauge.sources.scratch import materialize, materialize_measured
+
+# A run with more attempts than this is spread over several tasks.
+CROWDED_RUN = 1 << 18
 
 # Greater distances count as this one, so that a bad position fix weighs no more than a far car.
 _FAR_KM = 8.0
+_PAIR = (*RUN, "request_id", "driver_id")
 
 
 def match_probability(attempts: DataFrame) -> DataFrame:
     """The `probability` that each tried pair of the latest night is matched, from distance and competition."""
-    pairs = _tried_pairs(attempts)
-    latest = latest_night(pairs)
+    latest = latest_night(attempts.select(night()))
     # Ids are several times the size of the rest, and only the scored night needs them after this.
-    ids = F.when(F.col("night") == latest, F.struct(*RUN, "request_id", "driver_id")).alias("ids")
-    examples = pairs.select("night", ids, "is_match", "km", "request_key", "driver_key")
-    for side in SIDES:
-        examples = join_summary(examples, _options(pairs, side), [f"{side}_key"]).drop(f"{side}_key")
+    ids = F.when(F.col("night") == latest, F.struct(*_PAIR)).alias("ids")
+    examples = _tried_pairs(attempts, SIDES).select("*", ids).drop(*_PAIR)
 
     km = F.col("km")
     rival_drivers, rival_requests = km - F.col("request_km"), km - F.col("driver_km")
@@ -44,11 +48,10 @@ def match_probability(attempts: DataFrame) -> DataFrame:
 
 def request_failure(attempts: DataFrame) -> DataFrame:
     """The `risk` that each request of the latest night goes unserved, from the field at its first tick."""
-    pairs = _tried_pairs(attempts)
+    pairs = materialize(_tried_pairs(attempts, ["driver"]))
     requests = pairs.groupBy("request_id").agg(F.min("computed_at").alias("computed_at"), first_match())
-    first_pairs = join_summary(pairs, requests, ["request_id", "computed_at"])
     openings = materialize(
-        join_summary(first_pairs, _options(pairs, "driver"), ["driver_key"])
+        join_summary(pairs, requests, ["request_id", "computed_at"])
         .groupBy("request_id", F.col("computed_at").alias("first_at"), "night", "matched_at")
         .agg(
             F.min("km").alias("km"),
@@ -102,17 +105,53 @@ def rate_forecast(located_requests: DataFrame, period: int = PERIOD) -> DataFram
     return scored.select("zone_name", "period_start", "rate", "previous_rate", "forecast")
 
 
-def _tried_pairs(attempts: DataFrame) -> DataFrame:
-    """Each run's distinct pairs with their distance, and a short key for each of their two members in that run."""
-    km = F.least(F.min(pickup_metres()) / 1000, F.lit(_FAR_KM)).alias("km")
-    pairs = attempts.groupBy(*RUN, "request_id", "driver_id").agg(F.max("is_match").alias("is_match"), km)
-    keys = [F.xxhash64(*RUN, f"{side}_id").alias(f"{side}_key") for side in SIDES]
-    return materialize(pairs.select("*", night(), *keys))
+def _tried_pairs(attempts: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Each run's distinct pairs with their distance, and the options that their members on `sides` had in that run.
+
+    All of this is settled within a run, so one shuffle of whole runs does it. Crowded runs, which would hold up
+    their task, get the same columns by joins.
+    """
+    run_key = F.xxhash64(*RUN).alias("run_key")
+    runs, sizes = materialize_measured(
+        attempts.groupBy(run_key).agg(F.count("*").alias("n")),
+        n_ordinary_rows=f"coalesce(sum(if(n > {CROWDED_RUN}, 0, n)), 0)",
+        n_crowded_runs=f"count_if(n > {CROWDED_RUN})",
+    )
+    tries = attempts.select(*_PAIR, "is_match", pickup_metres().alias("metres"))
+    if not sizes.n_crowded_runs:
+        return _pairs_run_by_run(tries, sides, sizes.n_ordinary_rows)
+    crowded_runs = F.broadcast(runs.where(F.col("n") > CROWDED_RUN))
+    ordinary, crowded = (
+        tries.select("*", run_key).join(crowded_runs, "run_key", how).drop("run_key") for how in ("anti", "semi")
+    )
+    return _pairs_run_by_run(ordinary, sides, sizes.n_ordinary_rows).unionByName(_pairs_by_joins(crowded, sides))
+
+
+def _pairs_run_by_run(tries: DataFrame, sides: Sequence[str], n_rows: int) -> DataFrame:
+    pairs = _distinct_pairs(in_ranges(tries, ["computed_at", "matching_id"], n_rows))
+    for side in sides:
+        member = Window.partitionBy(*RUN, f"{side}_id")
+        pairs = pairs.withColumns({name: value.over(member) for name, value in _options(side).items()})
+    return pairs
+
+
+def _pairs_by_joins(tries: DataFrame, sides: Sequence[str]) -> DataFrame:
+    keys = {f"{side}_key": F.xxhash64(*RUN, f"{side}_id") for side in sides}
+    joined = pairs = materialize(_distinct_pairs(tries).withColumns(keys))
+    for side, key in zip(sides, keys):
+        options = pairs.groupBy(key).agg(*[value.alias(name) for name, value in _options(side).items()])
+        joined = join_summary(joined, options, [key]).drop(key)
+    return joined
+
+
+def _distinct_pairs(tries: DataFrame) -> DataFrame:
+    km = F.least(F.min("metres") / 1000, F.lit(_FAR_KM)).alias("km")
+    return tries.groupBy(*_PAIR).agg(F.max("is_match").alias("is_match"), km).select("*", night())
 
 
-def _options(pairs: DataFrame, side: str) -> DataFrame:
-    """For each member of a run on one side, with how many it was tried and how far the nearest was."""
-    return pairs.groupBy(f"{side}_key").agg(F.count("*").alias(f"{side}_options"), F.min("km").alias(f"{side}_km"))
+def _options(side: str) -> dict[str, Column]:
+    """Aggregates over the pairs of a run's member: with how many it was tried, and how far the nearest was."""
+    return {f"{side}_options": F.count("*"), f"{side}_km": F.min("km")}
 
 
 def _pooled(window: WindowSpec, prior: Column, prior_requests: int = 10) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.models import predictions
 from ridegauge.operators import ranges
 from ridegauge.operators.audits import quality_profile
 from ridegauge.plans.inputs import Inputs
@@ -112,3 +113,26 @@ def test_repeats_are_exact_across_ranges(spark, tiny_ranges):
     rows.append(attempt(None, car=(-0.0, -0.0), delay=DAY))
     days = quality_profile(table(spark, "attempts", rows)).withColumn("received_day", F.day("received_day"))
     assert_rows(days, [(5, 26, 26, 2, 0, 2, 13), (6, 14, 14, 1, 0, 2, 14)])
+
+
+def test_match_probability_moves_the_ids_of_earlier_nights_once(spark, costs, busy_nights):
+    with costs() as spent:
+        assert predictions.match_probability(busy_nights).count() == N_ATTEMPTS // 5
+    assert 0 < spent["moved"] / N_ATTEMPTS < 90
+
+
+@pytest.mark.parametrize("predict", [predictions.match_probability, predictions.request_failure])
+def test_crowded_runs_are_scored_as_ordinary_ones(spark, monkeypatch, predict):
+    rows = [
+        attempt(f"r{at}-{i}", f"d{j}", i == j < 3, T0 + at * DAY // 2, (i / 90, at / 400), (j / 70, 0.0), f"m{size}")
+        for at in range(6)
+        for size in (2, 5)
+        for i in range(size)
+        for j in range(size)
+    ]
+    attempts = table(spark, "attempts", rows + rows[::3])
+    expected = predict(attempts).collect()
+    assert len({row[-1] for row in expected}) > 1
+    monkeypatch.setattr(predictions, "CROWDED_RUN", 20)
+    monkeypatch.setattr(ranges, "MAX_RANGE_ROWS", 5)
+    assert_rows(predict(attempts), expected)
