@@ -48,19 +48,22 @@ def match_probability(attempts: DataFrame) -> DataFrame:
 
 def request_failure(attempts: DataFrame) -> DataFrame:
     """The `risk` that each request of the latest night goes unserved, from the field at its first tick."""
-    pairs = materialize(_tried_pairs(attempts, ["driver"]))
-    requests = pairs.groupBy("request_id").agg(F.min("computed_at").alias("computed_at"), first_match())
-    openings = materialize(
-        join_summary(pairs, requests, ["request_id", "computed_at"])
-        .groupBy("request_id", F.col("computed_at").alias("first_at"), "night", "matched_at")
-        .agg(
-            F.min("km").alias("km"),
-            F.count("*").alias("drivers"),
-            F.sum(F.exp(-F.col("km"))).alias("nearby_supply"),
-            F.max("driver_options").alias("requests"),
-            F.max(F.col("km") == F.col("driver_km")).alias("is_nearest_to_someone"),
-        )
+    field = {
+        "km": F.min("km"),
+        "drivers": F.count("*"),
+        "nearby_supply": F.sum(F.exp(-F.col("km"))),
+        "requests": F.max("driver_options"),
+        "is_nearest_to_someone": F.max(F.col("km") == F.col("driver_km")),
+    }
+    # Every tick is summed up where its pairs are formed. Picking the first tick beforehand would move them all again.
+    ticks = (
+        _tried_pairs(attempts, ["driver"])
+        .groupBy("request_id", "computed_at")
+        .agg(F.max("is_match").alias("is_match"), *[value.alias(name) for name, value in field.items()])
     )
+    at_first_tick = [F.min_by(name, "computed_at").alias(name) for name in field]
+    requests = ticks.groupBy("request_id").agg(F.min("computed_at").alias("first_at"), first_match(), *at_first_tick)
+    openings = materialize(requests.select("*", night("first_at")))
     features = {
         "distance": in_steps(F.col("km"), 0.25),
         "log_distance": in_steps(F.log1p(4 * F.col("km")), 0.25),

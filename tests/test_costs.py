@@ -136,3 +136,9 @@ def test_crowded_runs_are_scored_as_ordinary_ones(spark, monkeypatch, predict):
     monkeypatch.setattr(predictions, "CROWDED_RUN", 20)
     monkeypatch.setattr(ranges, "MAX_RANGE_ROWS", 5)
     assert_rows(predict(attempts), expected)
+
+
+def test_request_failure_neither_stores_the_pairs_nor_shuffles_them_again(spark, costs, busy_nights):
+    with costs() as spent:
+        assert predictions.request_failure(busy_nights).count() == N_ATTEMPTS // 20
+    assert 0 < spent["moved"] / N_ATTEMPTS < 110
