stream_lookup_outcomes: write each tick count to join state once

Symptom: Recording the outcomes of 100,000 probes over 3.0 million attempts took 4,848 CPU seconds per input GB.
Evidence: The stream-to-stream join used 200 of 210 JVM CPU seconds on 5.77 million rows, because every tick count was copied into four lanes and each copy costs several RocksDB reads and writes.
Fix: Share a busy square among tasks by quarter-horizon stretches instead of copies, and drop the state store's row-counting read before each write. The join key changes, so an existing outcomes job needs a new output folder, and its progress no longer reports total state rows.
Effect: at 1 GB of input CPU 1586 -> 752 s, shuffle 1.30 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4703 -> 2320 s, shuffle 7.06 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.32 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1270 -> 796 s, shuffle 1.30 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     has_state = False
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, stream: DataFrame, location: str, feeder: "StreamJob | None" = None):
         self.spark = stream.sparkSession
@@ -91,7 +92,7 @@ class StreamJob(ABC):
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self._stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _state_on_disk(self.spark, self.state_settings):
             return writer.foreachBatch(self._run_batch).start(checkpointLocation=self._checkpoint.location)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -142,10 +143,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _state_on_disk(spark: SparkSession, job_settings: Mapping[str, str]) -> Iterator[None]:
+    settings = {**_STATE_ON_DISK, **job_settings}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

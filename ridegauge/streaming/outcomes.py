@@ -37,11 +37,14 @@ class LookupOutcomes(StreamJob):
     """Record for each probe the share of attempts matched in its square in the `horizon` seconds after it.
 
     Attempts are counted per square and tick first. Spark's stream-to-stream join then pairs probes with those
-    counts, so its state holds no attempts. It has no watermark, because late rows count. A square's probes
-    are spread over `lanes` keys, each with a copy of its counts, so that a much-asked place is shared among tasks.
+    counts, so its state holds no attempts. It has no watermark, because late rows count. Writing that state is
+    most of the cost, so each count enters it once. A horizon's ticks are split into `lanes` stretches of time,
+    each a key of its own, so that the pairing at a much-asked place is shared among tasks.
     """
 
     has_state = True
+    # To report its number of rows, the state store would look up every key before it writes it.
+    state_settings = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
     def __init__(
         self,
@@ -53,20 +56,16 @@ class LookupOutcomes(StreamJob):
         lanes: int = 4,
     ):
         ticks = _TickCounts(attempts, f"{location}/ticks", zoom)
-        offered = ticks.counts.stream(maxBytesPerTrigger=BATCH_BYTES).withColumns(
-            {"stretch": floor_to("computed_at", horizon), "lane": F.explode(F.lit(list(range(lanes))))}
-        )
-        # A probe's horizon touches two aligned stretches of its own length, so this is an equi-join.
-        asked, own = flat_probes(probes), floor_to("as_of", horizon)
+        length = math.ceil(horizon / lanes)
+        counts = ticks.counts.stream(maxBytesPerTrigger=BATCH_BYTES)
+        offered = counts.withColumn("stretch", floor_to("computed_at", length))
+        # A probe waits in every aligned stretch that its horizon touches, so this is an equi-join.
+        asked, own = flat_probes(probes), floor_to("as_of", length)
+        touched = [F.try_add(own, F.lit(ahead)) for ahead in range(0, horizon + length, length)]
         waiting = asked.where(on_the_map()).select(
-            "probe_id",
-            "as_of",
-            "side",
-            *square_cell(zoom),
-            F.explode(F.array(own, F.try_add(own, F.lit(horizon)))).alias("stretch"),
-            F.pmod(F.hash("probe_id"), F.lit(lanes)).alias("lane"),
+            "probe_id", "as_of", "side", *square_cell(zoom), F.explode(F.array(*touched)).alias("stretch")
         )
-        gains = waiting.join(offered, [*_PLACE, "stretch", "lane"])
+        gains = waiting.join(offered, [*_PLACE, "stretch"])
         gains = gains.where((F.col("computed_at") - F.col("as_of")).between(1, horizon))
         nothing_yet = asked.selectExpr("probe_id", "as_of", "0L AS matched", "0L AS total")
         super().__init__(nothing_yet.union(gains.select(*nothing_yet.columns)), location, feeder=ticks)

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is cut up, and wherever they are interrupted."""
 
 import json
+import math
 import random
 import time
 from collections.abc import Callable, Iterator
@@ -24,6 +25,7 @@ from ridegauge.streaming import results_sql
 from ridegauge.streaming.entities import DriverSessions, FirstCopies, UnservedAlerts
 from ridegauge.streaming.files import FilePublisher, SquareRates
 from ridegauge.streaming.job import StreamJob
+from ridegauge.streaming.outcomes import LookupOutcomes
 from ridegauge.streaming.replies import LookupReplies
 from ridegauge.streaming.topic_rates import BatchRates, RunningRates
 from ridegauge.streaming.zone_rates import FinalPeriodRates
@@ -245,6 +247,51 @@ def test_a_reply_is_revised_by_batches_from_before_the_call_and_reaches_back_for
     assert_rows(replies_after(record(1, 20, -1, False), record(2, 10, 0, True)), [(1, 1, 0.0), (3, 2, 0.25)])
 
 
+def probe(probe_id: int, as_of: int | None = T0, point: tuple | None = (0.5, 0.5), side="request") -> tuple:
+    return probe_id, side, point and dict(zip(("longitude", "latitude"), point)), as_of, 1, 0.5
+
+
+def lookup_outcomes(spark, folder: Path, **settings) -> LookupOutcomes:
+    inputs = Inputs(spark, str(folder))
+    return LookupOutcomes(inputs.stream("probes"), inputs.stream("attempts"), f"{folder}/out", **settings)
+
+
+def test_each_tick_count_enters_the_state_of_the_outcomes_join_once(spark, tmp_path):
+    deliver(tmp_path, "attempts", [attempt(at=T0 + second) for second in range(500)])
+    deliver(tmp_path, "probes", [probe(1)])
+    queries = lookup_outcomes(spark, tmp_path).start()
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    states = [state for batch in queries[-1].recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsUpdated for state in states) == 2 * 500 + 5
+
+
+@pytest.mark.parametrize("horizon", [300, 7])
+def test_an_outcome_covers_its_horizon_wherever_in_a_stretch_it_starts(spark, tmp_path, horizon):
+    ticks, starts = range(-100, 400), range(-160, 160)
+    deliver(tmp_path, "attempts", [attempt(match=tick % 3 == 0, at=tick) for tick in ticks])
+    deliver(tmp_path, "probes", [probe(start, start) for start in starts])
+    followed = {start: [tick % 3 == 0 for tick in ticks if start < tick <= start + horizon] for start in starts}
+    result = lookup_outcomes(spark, tmp_path, horizon=horizon).catch_up()
+    assert_rows(result.drop("rate"), [(start, sum(matches), len(matches)) for start, matches in followed.items()])
+
+
+def test_outcomes_of_odd_and_repeated_probes(spark, tmp_path):
+    last = 2**63 - 1
+    at_the_end = (*attempt()[:8], last, instant(T0))
+    rows = [attempt(match=True, at=T0 + 1), attempt(None, at=T0 + 1), attempt(at=300, pickup=(0.0, 0.0)), at_the_end]
+    nulls = [probe(2, point=None), probe(3, side=None), probe(4, None, (None, None))]
+    for probes in ([probe(1), probe(1), *nulls], [probe(5, 0, (math.nan, 0.0)), probe(6, last - 1), probe(7, -last)]):
+        deliver(tmp_path, "attempts", rows)
+        deliver(tmp_path, "probes", probes)
+        result = lookup_outcomes(spark, tmp_path).catch_up()
+    assert_rows(result, [(1, 4, 4, 1.0), (4, 0, 2, 0.0), (6, 0, 2, 0.0), *[(i, 0, 0, None) for i in (3, 5, 7)]])
+
+
 def published(job: FinalPeriodRates) -> list:
     return sorted(job.result().where("side = 'request'").select("period_start", "total").collect())
 
