@@ -1,6 +1,6 @@
 """Batch ingestion of the matcher's files and of zone files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions import geometry
@@ -41,14 +41,22 @@ def publish_files(
     topic.publish(messages_of(file_lines(read_files(files, bucket)), run_id), run_id)
 
 
-def resend_missing(spark: SparkSession, bucket: Bucket, topic: Topic, quarantine: StoredTable | None = None) -> None:
+def resend_missing(
+    spark: SparkSession, bucket: Bucket, topic: Topic, quarantine: StoredTable | None = None
+) -> DataFrame:
     """Publish each attempt as many more times as it stands in the files beyond its records in the topic.
 
     Rates then come out as after a clean publish. The topic must still hold all that was published from these
     files. Lost lines that are no attempts are not sent; they replace the content of `quarantine`.
+
+    Returns the attempts that this call and earlier ones have resent. Each row stands for `n_resent` messages.
     """
-    run_id = RESEND_MARK + new_load_id()
-    records = topic.read().select(*RECORD_ID, "payload")
+    run_id, found = RESEND_MARK + new_load_id(), Observation()
+    was_resent = F.col("run_id").startswith(RESEND_MARK) & (F.col("run_id") != run_id)
+    before = topic.read()
+    # Spark drops an empty input from the plan, and then has no observation of it to give.
+    was_empty = before.isEmpty()
+    records = before.observe(found, F.count_if(was_resent).alias("n_resent")).select(*RECORD_ID, "payload")
     files = read_files(list_files(spark, bucket), bucket)
     lost = materialize(lost_lines(files, records.distinct() if topic.redelivers else records))
     if quarantine:
@@ -59,6 +67,12 @@ def resend_missing(spark: SparkSession, bucket: Bucket, topic: Topic, quarantine
     copies = shares.selectExpr("*", f"explode(sequence(1, least(to_go, {_COPIES_PER_ROW})))")
     topic.publish(messages_of(copies, run_id), run_id)
 
+    resent = valid_lines(lost).selectExpr(*ATTEMPT_FIELDS, "n_missing AS n_resent")
+    if was_empty or found.get["n_resent"] == 0:
+        return resent
+    earlier = valid_lines(decode_lines(before.where(was_resent), "payload"))
+    return resent.union(earlier.selectExpr(*ATTEMPT_FIELDS, "1L AS n_resent"))
+
 
 def messages_of(lines: DataFrame, run_id: str) -> DataFrame:
     """One message per line, with its text unchanged."""

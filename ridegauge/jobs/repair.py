@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.jobs.ingest import RESEND_MARK, resend_missing
+from ridegauge.jobs.ingest import resend_missing
 from ridegauge.operators.attempts import side_points
-from ridegauge.operators.lines import decode_lines, valid_lines
 from ridegauge.operators.rates import TICK
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.landing import Bucket
@@ -26,10 +25,9 @@ def repair(
     Lost lines that are no attempts go to the table `<location>/unsent_invalid`. Each step compares with what is
     there, so a repair that is stopped or repeated sends and counts no line too often.
     """
-    resend_missing(spark, bucket, topic, StoredTable(spark, f"{location}/unsent_invalid", _REFUSED_LINE))
+    resent = resend_missing(spark, bucket, topic, StoredTable(spark, f"{location}/unsent_invalid", _REFUSED_LINE))
     rates = RunningRates(topic, zones, location, store=store).catch_up()
-    resent = valid_lines(decode_lines(topic.read().where(F.col("run_id").startswith(RESEND_MARK)), "payload"))
-    restored = zones.locate(side_points(resent)).groupBy(*TICK).agg(F.count("*").alias("n_restored"))
+    restored = zones.locate(side_points(resent)).groupBy(*TICK).agg(F.sum("n_resent").alias("n_restored"))
     return rates.join(restored, list(TICK), "left").select(
         *TICK, "matched", "total", F.zeroifnull("n_restored").alias("n_restored"), "rate"
     )

@@ -13,6 +13,7 @@ from ridegauge.operators.lines import decode_lines, invalid_lines, valid_lines
 from ridegauge.operators.rates import TICK, adding_up, attempt_rates, merge_rates, tick_rates
 from ridegauge.operators.spatial import ShapeIndex
 from ridegauge.sources.rate_store import TICK_RATE_SCHEMA, RateStore
+from ridegauge.sources.scratch import materialize_counted
 from ridegauge.sources.topic import RECORD_ID, Topic
 from ridegauge.streaming.job import StreamJob, cached, slot_of
 
@@ -38,8 +39,16 @@ class _TopicRates(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         if self._consumed:
-            batch = self._first_deliveries(batch, load_id)
-        with cached(decode_lines(batch, "payload")) as decoded:
+            # Spark prunes no column of a micro-batch, so each look at the ids would fetch all payloads again.
+            with cached(batch) as records:
+                self._count(self._first_deliveries(records, load_id), load_id)
+        else:
+            self._count(batch, load_id)
+
+    def _count(self, records: DataFrame, load_id: str) -> None:
+        """Decodes each record once. After that, only the quarantine needs a payload, and nothing needs the run."""
+        bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+        with cached(decode_lines(records, "payload").withColumn("payload", bad_payload).drop("matching_id")) as decoded:
             if self._fail_on_bad_line and (bad := invalid_lines(decoded).first()):
                 raise BadLineError(f"partition {bad.partition_id}, offset {bad.record_offset}: {bad.reason}")
             self.quarantine.append(invalid_lines(decoded), load_id)
@@ -53,8 +62,8 @@ class _TopicRates(StreamJob):
             both = batch.select(*record, F.lit(False).alias("is_known")).union(earlier).groupBy(*record)
             tally = both.agg(F.count_if(~F.col("is_known")).alias("deliveries"), F.max("is_known").alias("is_known"))
             self._consumed.append(tally.where("deliveries > 0"), load_id)
-        again = self._consumed.read_load(load_id).where("is_known OR deliveries > 1")
-        size_bound = again.count() * _RECORD_ID_BYTES
+        again, n_again = materialize_counted(self._consumed.read_load(load_id).where("is_known OR deliveries > 1"))
+        size_bound = n_again * _RECORD_ID_BYTES
         only_once = batch.join(sized_side(again, size_bound), list(RECORD_ID), "left_anti")
         doubled = batch.join(sized_side(again.where("NOT is_known"), size_bound), list(RECORD_ID), "left_semi")
         return only_once.union(doubled.distinct()) if size_bound else batch

@@ -1,4 +1,4 @@
-"""What jobs over whole attempts shuffle, write and hold in memory, and that cutting them up changes no result."""
+"""What jobs over whole attempts read, shuffle, write and hold in memory, and that cutting them up changes no result."""
 
 import json
 import math
@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.jobs.repair import repair
 from ridegauge.models import predictions
 from ridegauge.operators import ranges
 from ridegauge.operators.audits import quality_profile
 from ridegauge.plans.inputs import Inputs
 from ridegauge.sources.inputs import stream_table
+from ridegauge.sources.landing import open_bucket
+from ridegauge.sources.topic import FolderTopic
 from ridegauge.streaming.entities import FirstCopies
 from tests.compare import assert_rows
-from tests.rows import DAY, T0, attempt, deliver, table
+from tests.rows import DAY, T0, attempt, deliver, instant, line_of, table, write_files
 
 N_ATTEMPTS = 160_000
 
@@ -49,7 +52,10 @@ def tiny_ranges(monkeypatch) -> None:
 
 @pytest.fixture
 def costs(spark, tmp_path_factory) -> Callable[[], AbstractContextManager[Counter]]:
-    """From a block's event log: the bytes `moved` through shuffles, spills and files, and a task's most `memory`."""
+    """From a block's event log: the bytes `moved` through shuffles, spills and files, and a task's most `memory`.
+
+    Also the `rows_read` by all scans.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
@@ -72,6 +78,7 @@ def costs(spark, tmp_path_factory) -> Callable[[], AbstractContextManager[Counte
         for task in filter(None, (event.get("Task Metrics") for event in events)):
             shuffled = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             spent["moved"] += shuffled + task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
+            spent["rows_read"] += task["Input Metrics"]["Records Read"]
             spent["memory"] = max(spent["memory"], task["Peak Execution Memory"])
 
     return measure
@@ -142,3 +149,17 @@ def test_request_failure_neither_stores_the_pairs_nor_shuffles_them_again(spark,
     with costs() as spent:
         assert predictions.request_failure(busy_nights).count() == N_ATTEMPTS // 20
     assert 0 < spent["moved"] / N_ATTEMPTS < 110
+
+
+def test_a_repair_scans_the_topic_once_to_compare_it_and_once_to_count_it(spark, costs, two_squares, tmp_path):
+    n_lines = 20_000
+    lines = [line_of(attempt(f"r{i}")) for i in range(n_lines)]
+    write_files(tmp_path / "bucket", {"data/a.csv": "\n".join(lines)})
+    records = [("matching-data", 0, i, instant(T0), line) for i, line in enumerate(lines) if i % 100]
+    deliver(tmp_path, "topic_records", records + records[:10])
+    bucket, topic = open_bucket(spark, f"{tmp_path}/bucket"), FolderTopic(spark, f"{tmp_path}/topic_records.parquet")
+    with costs() as spent:
+        rates = repair(spark, bucket, topic, two_squares, f"{tmp_path}/out").collect()
+    assert [(rate.total, rate.n_restored) for rate in rates] == [(n_lines, n_lines // 100)] * 2
+    # The third scan is that of the consumed ids.
+    assert 0 < spent["rows_read"] / n_lines < 3.5

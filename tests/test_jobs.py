@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from ridegauge import cli
 from ridegauge.jobs import ingest, store
+from ridegauge.jobs.repair import repair
 from ridegauge.sources.documents import DocumentStore
 from ridegauge.sources.inputs import read_table
 from ridegauge.sources.landing import list_files, open_bucket, read_files
@@ -82,6 +83,30 @@ def test_repaired_rates_equal_those_of_a_clean_publish(spark, site):
     assert_rows(StoredTable(spark, f"{site}/lossy/unsent_invalid", "line_text string").read(), [("lost and broken",)])
 
 
+def repaired_counts(spark, site: Path, zones) -> list:
+    """Repair the site's recorded topic, and return the counts of the request side."""
+    bucket, topic = open_bucket(spark, f"{site}/bucket"), FolderTopic(spark, f"{site}/topic_records.parquet")
+    rates = repair(spark, bucket, topic, zones, f"{site}/out")
+    return rates.where("side = 'request'").select("matched", "total", "n_restored").collect()
+
+
+def test_an_empty_topic_is_restored_and_later_repairs_add_to_the_count(spark, site, two_squares):
+    deliver(site, "topic_records", [])
+    assert repaired_counts(spark, site, two_squares) == [(1, 4, 4)]
+    write_files(site / "bucket", {"data/z.csv": f"{HIT}\n" * 3})
+    deliver(site, "topic_records", [("matching-data", 0, 0, instant(T0), HIT)])
+    for _ in range(2):
+        assert repaired_counts(spark, site, two_squares) == [(4, 7, 6)]
+
+
+def test_a_repair_among_null_payloads_and_repeated_record_ids(spark, site, two_squares):
+    payloads = [(0, MISS), (0, MISS), (1, None), (1, None), (2, HIT), (2, "cut"), (3, "")]
+    deliver(site, "topic_records", [("matching-data", 0, offset, instant(T0), text) for offset, text in payloads])
+    assert repaired_counts(spark, site, two_squares) == [(1, 4, 2)]
+    quarantine = StoredTable(spark, f"{site}/out/quarantine", "record_offset bigint, payload string, reason string")
+    assert_rows(quarantine.read(), [(1, None, "no_payload"), (2, "cut", "field_count"), (3, "", "field_count")])
+
+
 @pytest.mark.parametrize("settings", ["--rates-format orc", '--rates-format csv --rates-options {"sep":";"}'])
 def test_a_rate_keeps_its_shape_when_its_zone_is_redrawn(site, capsys, settings):
     for number, (ring, line) in enumerate([(box(0, 0, 1, 1), HIT), (box(0.4, 0.4, 3, 3), MISS)]):
