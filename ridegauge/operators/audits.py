matching_run_audit: audit each run after one shuffle

Symptom: Auditing 3.0 million attempts, 41 MB of input, wrote and read 592 MB of shuffle.
Evidence: The long ids went through three shuffles, by pair (184 MB), by member (340 MB) and by run (67 MB). The first scattered each run, so summing up before the next ones saved little.
Fix: Shuffle whole runs once, into a number of tasks that grows with the rows, and count with windows there. A first pass sizes the runs, and those of over 65,536 attempts keep the earlier route, so that none holds up a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 310 s, shuffle 8.39 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.77 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 738 -> 143 MB; at 6 GB of input CPU 2445 -> 1180 s, shuffle 53.21 -> 5.92 GB, spill 5.32 -> 4.00 GB, read 2.38 -> 4.77 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 492 -> 331 s, shuffle 7.46 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.81 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 638 -> 143 MB.

@@ -1,20 +1,26 @@
 """Checks on the data itself: what was lost, repeated, malformed or late on its way to the rates."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegauge.functions.clock import PERIOD, floor_to, period_start, received_later_than, utc_day
 from ridegauge.operators.attempts import RUN, SIDES
-from ridegauge.operators.joins import join_summary
+from ridegauge.operators.joins import join_summary, sized_side
 from ridegauge.operators.lines import decode_lines, file_lines, valid_lines
 from ridegauge.operators.ordering import with_previous
-from ridegauge.operators.ranges import in_ranges
+from ridegauge.operators.ranges import in_ranges, range_count
 from ridegauge.sources.inputs import ATTEMPT_FIELDS, COORDINATES
+from ridegauge.sources.scratch import materialize_measured
 
 ALLOWANCES = (0, 60, 300, 600, 1800, 7200)
+# A run with more attempts than this is audited by several tasks.
+CROWDED_RUN = 1 << 16
 
+_ATTEMPTS_PER_TASK = 1 << 18
+_RUN_KEY_BYTES = 64
 _OFFSETS_PER_STRETCH = 1 << 14
 _FAULTS = {
     "n_null": " OR ".join(f"{name} IS NULL" for name in ATTEMPT_FIELDS),
@@ -42,22 +48,24 @@ def quality_profile(raw_attempts: DataFrame) -> DataFrame:
 
 
 def run_audit(attempts: DataFrame) -> DataFrame:
-    """Per run, whether every request was tried once with every driver, and nobody was matched twice."""
-    members = (
-        attempts.groupBy(*RUN, "request_id", "driver_id")
-        .agg(F.count("*").alias("n"), F.max("is_match").alias("is_match"))
-        .selectExpr("*", "explode(array(true, false)) AS is_request")
-        .groupBy(*RUN, "is_request", F.expr("if(is_request, request_id, driver_id)"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("partners"), (F.count_if("is_match") > 1).alias("is_double"))
-    )
-    runs = members.groupBy(*RUN).agg(
-        F.expr("sum(n) FILTER (WHERE is_request) AS n_rows"),
-        F.expr("count_if(is_request) AS n_requests"),
-        F.expr("count_if(NOT is_request) AS n_drivers"),
-        F.expr("sum(partners) FILTER (WHERE is_request) AS n_pairs"),
-        F.expr("count_if(is_request AND is_double) AS double_requests"),
-        F.expr("count_if(NOT is_request AND is_double) AS double_drivers"),
+    """Per run, whether every request was tried once with every driver, and nobody was matched twice.
+
+    All of this is settled within a run, so one shuffle of whole runs does it. Evaluates `attempts` first, to size the
+    tasks and to find the crowded runs. Those would hold up their task, and are shuffled by pair and member instead.
+    """
+    # Runs that share a key only take the same route; the counts go by the ids themselves.
+    keyed = attempts.withColumn("run_key", F.xxhash64(*RUN))
+    sizes, totals = materialize_measured(
+        keyed.groupBy("run_key").agg(F.count("*").alias("n")),
+        n_ordinary_rows=f"coalesce(sum(if(n > {CROWDED_RUN}, 0, n)), 0)",
+        n_crowded_runs=f"count_if(n > {CROWDED_RUN})",
     )
+    if totals.n_crowded_runs:
+        crowded_keys = sized_side(sizes.where(F.col("n") > CROWDED_RUN), totals.n_crowded_runs * _RUN_KEY_BYTES)
+        ordinary, crowded = (keyed.join(crowded_keys, "run_key", how) for how in ("anti", "semi"))
+        runs = _count_whole_runs(ordinary, totals.n_ordinary_rows).unionByName(_count_crowded_runs(crowded))
+    else:
+        runs = _count_whole_runs(attempts, totals.n_ordinary_rows)
     return runs.selectExpr(
         *runs.columns[:-2],
         "n_requests * n_drivers - n_pairs AS n_missing",
@@ -157,6 +165,51 @@ def lost_lines(files: DataFrame, records: DataFrame) -> DataFrame:
     return decode_lines(balance.where("n_missing > 0"))
 
 
+def _count_whole_runs(attempts: DataFrame, n_rows: int) -> DataFrame:
+    """One attempt stands for its pair, a matched one if there is any. A member's second matched pair is a double."""
+    tasks = max(range_count(n_rows), math.ceil(n_rows / _ATTEMPTS_PER_TASK))
+    run = ["computed_at", "matching_id"]
+    # The first two windows share one sort.
+    pair = Window.partitionBy(*run, "request_id", "driver_id").orderBy(F.desc("is_match"))
+    request = Window.partitionBy(*run, "request_id").orderBy("driver_id").rowsBetween(Window.unboundedPreceding, 0)
+    driver = Window.partitionBy(*run, "driver_id").orderBy(F.desc("is_matched_pair"))
+    numbered = (
+        attempts.repartition(tasks, *run)
+        .withColumn("is_pair", F.row_number().over(pair) == 1)
+        .withColumn("is_matched_pair", F.col("is_pair") & F.col("is_match"))
+        .withColumn("request_row", F.row_number().over(request))
+        .withColumn("request_matches", F.count_if("is_matched_pair").over(request))
+        .withColumn("driver_row", F.row_number().over(driver))
+    )
+    return numbered.groupBy(*RUN).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(request_row = 1) AS n_requests"),
+        F.expr("count_if(driver_row = 1) AS n_drivers"),
+        F.expr("count_if(is_pair) AS n_pairs"),
+        F.expr("count_if(is_matched_pair AND request_matches = 2) AS double_requests"),
+        F.expr("count_if(is_matched_pair AND driver_row = 2) AS double_drivers"),
+    )
+
+
+def _count_crowded_runs(attempts: DataFrame) -> DataFrame:
+    """The same counts, summed up before each of three shuffles, so that no run, member or pair gathers in a task."""
+    members = (
+        attempts.groupBy(*RUN, "request_id", "driver_id")
+        .agg(F.count("*").alias("n"), F.max("is_match").alias("is_match"))
+        .selectExpr("*", "explode(array(true, false)) AS is_request")
+        .groupBy(*RUN, "is_request", F.expr("if(is_request, request_id, driver_id)"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("partners"), (F.count_if("is_match") > 1).alias("is_double"))
+    )
+    return members.groupBy(*RUN).agg(
+        F.expr("sum(n) FILTER (WHERE is_request) AS n_rows"),
+        F.expr("count_if(is_request) AS n_requests"),
+        F.expr("count_if(NOT is_request) AS n_drivers"),
+        F.expr("sum(partners) FILTER (WHERE is_request) AS n_pairs"),
+        F.expr("count_if(is_request AND is_double) AS double_requests"),
+        F.expr("count_if(NOT is_request AND is_double) AS double_drivers"),
+    )
+
+
 def _times_sent(files: DataFrame, records: DataFrame) -> DataFrame:
     lines = file_lines(files.select("object_key", "file_text")).select("object_key", "line_text").distinct()
     sent = records.groupBy(F.col("payload").alias("line_text")).agg(F.count("*").alias("n_records"))

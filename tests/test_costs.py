@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from ridegauge.jobs.repair import repair
 from ridegauge.models import predictions
-from ridegauge.operators import ranges
-from ridegauge.operators.audits import quality_profile
+from ridegauge.operators import audits, ranges
+from ridegauge.operators.audits import quality_profile, run_audit
+from ridegauge.plans.audits_sql import MATCHING_RUN_AUDIT
 from ridegauge.plans.inputs import Inputs
 from ridegauge.sources.inputs import stream_table
 from ridegauge.sources.landing import open_bucket
 from ridegauge.sources.topic import FolderTopic
 from ridegauge.streaming.entities import FirstCopies
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import DAY, T0, attempt, deliver, instant, line_of, table, write_files
 
 N_ATTEMPTS = 160_000
@@ -54,7 +55,7 @@ def tiny_ranges(monkeypatch) -> None:
 def costs(spark, tmp_path_factory) -> Callable[[], AbstractContextManager[Counter]]:
     """From a block's event log: the bytes `moved` through shuffles, spills and files, and a task's most `memory`.
 
-    Also the `rows_read` by all scans.
+    Also the `rows_read` by all scans, and the most rows that a shuffle `dealt` to one task.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -79,6 +80,7 @@ def costs(spark, tmp_path_factory) -> Callable[[], AbstractContextManager[Counte
             shuffled = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             spent["moved"] += shuffled + task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
             spent["rows_read"] += task["Input Metrics"]["Records Read"]
+            spent["dealt"] = max(spent["dealt"], task["Shuffle Read Metrics"]["Total Records Read"])
             spent["memory"] = max(spent["memory"], task["Peak Execution Memory"])
 
     return measure
@@ -163,3 +165,42 @@ def test_a_repair_scans_the_topic_once_to_compare_it_and_once_to_count_it(spark,
     assert [(rate.total, rate.n_restored) for rate in rates] == [(n_lines, n_lines // 100)] * 2
     # The third scan is that of the consumed ids.
     assert 0 < spent["rows_read"] / n_lines < 3.5
+
+
+def test_the_run_audit_moves_the_ids_of_an_attempt_once(costs, busy_nights):
+    with costs() as spent:
+        assert len(run_audit(busy_nights).collect()) == N_ATTEMPTS // 16
+    assert 0 < spent["moved"] / N_ATTEMPTS < 60
+
+
+def test_a_crowded_run_is_audited_by_several_tasks(costs, busy_nights, many_tasks):
+    with costs() as spent:
+        (run,) = run_audit(busy_nights.withColumns({"matching_id": F.lit("m"), "computed_at": F.lit(T0)})).collect()
+    assert run.n_rows == N_ATTEMPTS and 0 < spent["dealt"] < N_ATTEMPTS / 3
+
+
+def test_crowded_runs_are_audited_as_ordinary_ones(spark, monkeypatch, odd_dir, tiny_ranges):
+    monkeypatch.setattr(audits, "CROWDED_RUN", 6)
+    runs = run_audit(Inputs(spark, odd_dir).attempts())
+    assert {run.n_rows > 6 for run in runs.collect()} == {False, True}
+    assert_matches_sql(runs, MATCHING_RUN_AUDIT, odd_dir)
+
+
+@pytest.mark.parametrize("crowded_run", [0, 4, 100])
+def test_the_run_audit_of_repeats_nulls_and_no_rows(spark, monkeypatch, crowded_run):
+    monkeypatch.setattr(audits, "CROWDED_RUN", crowded_run)
+    tries = {
+        "repeated": [("a", "x", False), ("a", "x", True), ("a", "x", True), ("a", "y", False)],
+        "doubled": [("a", "w", False), ("a", "x", True), ("a", "y", True), ("a", "z", True), ("b", "x", True)],
+        None: [(None, None, True), (None, "", True), ("", None, None)],
+        "": [("a", "a", True), ("A", "a", False)],
+    }
+    rows = [attempt(*pair, run=run) for run, pairs in tries.items() for pair in pairs]
+    expected = [
+        ("repeated", T0, 4, 1, 2, 2, 0, 0, 0, False),
+        ("doubled", T0, 5, 2, 4, 5, 3, 1, 1, False),
+        (None, T0, 3, 2, 2, 3, 1, 1, 0, False),
+        ("", T0, 2, 2, 1, 2, 0, 0, 0, True),
+    ]
+    assert_rows(run_audit(table(spark, "attempts", rows)), expected)
+    assert run_audit(table(spark, "attempts", [])).isEmpty()
